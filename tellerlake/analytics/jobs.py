@@ -1,101 +1,101 @@
-"""Business reports on an extract."""
+"""Business reports on an extract or a stored environment."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.analytics import accounts, balances, customers, sketches, volumes
-from tellerlake.plans.bank import Bank
 from tellerlake.plans.feeds import TRANSACTIONS
 from tellerlake.sources.scratch import scratch_folder
 from tellerlake.sources.tables import SnapshotTable
+from tellerlake.warehouse.stored import open_bank
 
 
 def monthly_kpi_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report completed volume per month and currency, against the month before and year to date."""
-    return volumes.monthly_by_currency(Bank.from_extract(spark, data_dir).fact())
+    return volumes.monthly_by_currency(open_bank(spark, data_dir).fact())
 
 
 def branch_geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll transactions and customers up from branches to cities, states, regions and the bank."""
-    bank = Bank.from_extract(spark, data_dir)
+    bank = open_bank(spark, data_dir)
     return volumes.geography_rollup(bank.fact(), bank.dim_branch())
 
 
 def channel_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate the load on each channel, and the failure rate, by weekday and hour."""
-    return volumes.channel_load(Bank.from_extract(spark, data_dir).fact())
+    return volumes.channel_load(open_bank(spark, data_dir).fact())
 
 
 def top_merchants_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten merchants with the highest spend in each category and currency."""
-    return volumes.top_merchants(Bank.from_extract(spark, data_dir).fact())
+    return volumes.top_merchants(open_bank(spark, data_dir).fact())
 
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one wide profile per customer from the dimensions and the fact."""
-    bank = Bank.from_extract(spark, data_dir)
+    bank = open_bank(spark, data_dir)
     return customers.profiles(bank.fact(), bank.dim_account(), bank.dim_customer())
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customers from 1 to 5 on the recency, frequency and value of their payments."""
-    bank = Bank.from_extract(spark, data_dir)
+    bank = open_bank(spark, data_dir)
     return customers.rfm_scores(bank.fact(), bank.today)
 
 
 def account_portfolio_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the accounts by every combination of type, tier and status."""
-    return accounts.portfolio_cube(Bank.from_extract(spark, data_dir).dim_account())
+    return accounts.portfolio_cube(open_bank(spark, data_dir).dim_account())
 
 
 def account_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share of the accounts opened in each month are in use in each later month."""
-    bank = Bank.from_extract(spark, data_dir)
+    bank = open_bank(spark, data_dir)
     return accounts.cohort_retention(bank.fact(), bank.dim_account())
 
 
 def inactive_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the Active accounts that their holders have not used for 180 days."""
-    bank = Bank.from_extract(spark, data_dir)
+    bank = open_bank(spark, data_dir)
     return accounts.inactive(bank.fact(), bank.dim_account(), bank.today)
 
 
 def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect subscriptions and standing orders: the same payment in three or more months running."""
-    return accounts.recurring_payments(Bank.from_extract(spark, data_dir).fact())
+    return accounts.recurring_payments(open_bank(spark, data_dir).fact())
 
 
 def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each account's balance after every posting."""
-    return balances.running_balances(Bank.from_extract(spark, data_dir).fact())
+    return balances.running_balances(open_bank(spark, data_dir).fact())
 
 
 def account_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce last year's monthly statements for every account, quiet months included."""
-    bank = Bank.from_extract(spark, data_dir)
+    bank = open_bank(spark, data_dir)
     return balances.monthly_statements(bank.fact(), bank.dim_account(), bank.today.year - 1)
 
 
 def monthly_interest_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accrue last year's interest on end-of-day balances, and set it beside what was credited."""
-    bank = Bank.from_extract(spark, data_dir)
+    bank = open_bank(spark, data_dir)
     return balances.interest_accruals(bank.fact(), bank.dim_account(), bank.today.year - 1)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of active customers per month and channel, and estimate all totals from them."""
     table = SnapshotTable(spark, scratch_folder(spark, "customer-sketches"))
-    table.replace(sketches.customer_sketches(Bank.from_extract(spark, data_dir).fact()))
+    table.replace(sketches.customer_sketches(open_bank(spark, data_dir).fact()))
     return sketches.active_customers(table.read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and extreme amounts per transaction type and currency, for setting limits."""
-    return sketches.amount_quantiles(Bank.from_extract(spark, data_dir).fact())
+    return sketches.amount_quantiles(open_bank(spark, data_dir).fact())
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the accounts and merchants that each make up 0.5% or more of the raw transactions."""
-    raw = Bank.from_extract(spark, data_dir).raw(TRANSACTIONS)
+    raw = open_bank(spark, data_dir).raw(TRANSACTIONS)
     return sketches.heavy_hitters(raw, ["account_id", "merchant_name"])

@@ -86,7 +86,7 @@ def top_merchants(fact: DataFrame, size: int = 10) -> DataFrame:
             F.count_distinct("customer_id").alias("customer_count"),
         )
     )
-    by_spend = [F.desc("total_spend"), "merchant_name"]
+    by_spend = ["total_spend DESC", "merchant_name"]
     markets = merchants.groupBy("market").agg(F.sum("total_spend").alias("market_spend"))
     return (
         top_per_key(merchants, ["market"], by_spend, size, "spend_rank")

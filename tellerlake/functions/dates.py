@@ -22,6 +22,12 @@ def day_of(now: datetime) -> date:
     return now.astimezone(timezone.utc).date()
 
 
+def months_before(today: date, months: int) -> date:
+    """The first day of the month that many months before today's."""
+    year, month = divmod(today.year * 12 + today.month - 1 - months, 12)
+    return date(year, month + 1, 1)
+
+
 def period_number(instant: Column, span: timedelta) -> Column:
     """Which of the back-to-back spans since 1970 holds the instant, in exact arithmetic."""
     elapsed, length = F.unix_micros(instant), F.lit(micros(span))

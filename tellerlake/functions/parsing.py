@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d(?::\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?"
 DATE_SHAPE = rf"\A{_DAY}\z"
-TIMESTAMP_SHAPE = rf"\A{_DAY}(?:[ T]{_TIME})?\z"
+TIMESTAMP_SHAPE = rf"\A\s*{_DAY}(?:[ T]{_TIME})?\s*\z"
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 _MIDNIGHT = "0000-00-00 00:00:00"
@@ -23,11 +23,15 @@ def parse_date(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """An ISO date with an optional time, fraction and zone; UTC unless it names a zone."""
+    # The cast would assume the session's zone, so in any other than UTC the zone is spelled out.
+    castable = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(_zoned(text))
+    return F.when(text.rlike(TIMESTAMP_SHAPE), castable.try_cast("timestamp"))
+
+
+def _zoned(text: Column) -> Column:
     bare = F.btrim(text, F.lit(WHITE_SPACE))
     missing_time = F.substr(F.lit(_MIDNIGHT), F.octet_length(bare) + 1)
-    in_utc = F.concat(bare, missing_time, F.lit("Z")).try_cast("timestamp")
-    in_own_zone = bare.try_cast("timestamp")
-    return F.when(bare.rlike(TIMESTAMP_SHAPE), F.coalesce(in_utc, in_own_zone))
+    return F.when(text.rlike(":.*[Z+-]"), text).otherwise(F.concat(bare, missing_time, F.lit("Z")))
 
 
 def parse_double(text: Column) -> Column:

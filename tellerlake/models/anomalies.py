@@ -8,6 +8,8 @@ little history are judged mostly by the habits of the whole bank.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,28 +49,31 @@ def _observations(fact: DataFrame) -> DataFrame:
     )
 
 
-def _tally(name: str) -> Column:
-    """A group's count, the moments of its sizes, and how often it made each choice."""
-    choices = [
-        f"array({', '.join(f'count_if({habit} = {n})' for n in range(count))}) AS {habit}"
-        for habit, count in CHOICES.items()
-    ]
-    sizes = "count(*) AS n, count(merchant) AS paid, sum(size) AS total, sum(size * size) AS squares"
-    return F.expr(f"struct({sizes}, {', '.join(choices)}) AS {name}")
+def _tallies() -> dict[str, str]:
+    """What is summed for a group: its rows, the moments of their sizes, and each choice made."""
+    moments = {"n": "1", "paid": "int(merchant IS NOT NULL)", "total": "size", "squares": "size * size"}
+    choices = [(habit, choice) for habit, count in CHOICES.items() for choice in range(count)]
+    return moments | {f"{habit}_{choice}": f"int({habit} = {choice})" for habit, choice in choices}
 
 
 def _with_habits(rows: DataFrame) -> DataFrame:
-    merchants = rows.where("merchant IS NOT NULL").groupBy("account_id", "merchant")
-    tables = [
-        rows.groupBy("kind").agg(_tally("bank")),
-        rows.groupBy("account_id").agg(_tally("own")),
-        rows.groupBy("account_id", "kind").agg(_tally("peers")),
-        merchants.agg(F.count("*").alias("visits")),
-    ]
-    joined = rows
-    for table in tables:
-        joined = lookup(joined, table, table.columns[:-1], spread_by=ID, skewed_like=rows)
-    return joined
+    """Add the tallies of the row's ``peers``, of its ``own`` account and of its kind in the ``bank``."""
+    tallies = _tallies()
+
+    def summed(terms: Iterable[str], name: str) -> Column:
+        sums = ", ".join(f"sum({term}) AS {tally}" for tally, term in zip(tallies, terms))
+        return F.expr(f"struct({sums}) AS {name}")
+
+    peers = materialize(rows.groupBy("account_id", "kind").agg(summed(tallies.values(), "peers")))
+    of_peers = [f"peers.{tally}" for tally in tallies]
+    own = peers.groupBy("account_id").agg(summed(of_peers, "own"))
+    bank = materialize(peers.groupBy("kind").agg(summed(of_peers, "bank")))
+    habits = lookup(peers, own, ["account_id"], spread_by="kind")
+    visits = rows.where("merchant IS NOT NULL").groupBy("account_id", "merchant").count()
+
+    joined = lookup(rows, visits, ["account_id", "merchant"], spread_by=ID)
+    joined = lookup(joined, habits, ["account_id", "kind"], spread_by=ID, skewed_like=rows)
+    return lookup(joined, bank, ["kind"], spread_by=ID, skewed_like=rows)
 
 
 def _amount_surprise() -> Column:
@@ -82,13 +87,17 @@ def _amount_surprise() -> Column:
 
 
 def _choice_surprise(habit: str) -> Column:
-    bank = f"{PRIOR_WEIGHT} * bank.{habit}[int({habit})] / bank.n"
-    return F.expr(f"ln((own.n - 1 + {PRIOR_WEIGHT}) / (own.{habit}[int({habit})] - 1 + {bank}))")
+    def chosen(group: str) -> str:
+        counts = ", ".join(f"{group}.{habit}_{choice}" for choice in range(CHOICES[habit]))
+        return f"array({counts})[int({habit})]"
+
+    alike = f"{chosen('own')} - 1 + {PRIOR_WEIGHT} * {chosen('bank')} / bank.n"
+    return F.expr(f"ln((own.n - 1 + {PRIOR_WEIGHT}) / ({alike}))")
 
 
 def _merchant_surprise() -> Column:
     """Halved, since an account has many more merchants than hours or channels. 0 without one."""
-    return F.expr("coalesce(ln(own.paid / visits) / 2, 0)")
+    return F.expr("coalesce(ln(own.paid / count) / 2, 0)")
 
 
 def anomaly_scores(fact: DataFrame) -> DataFrame:

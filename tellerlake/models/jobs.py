@@ -1,47 +1,51 @@
-"""Model jobs on an extract. Those that predict learn from its earlier part and score the later."""
+"""Model jobs on an extract or a stored environment.
+
+Those that predict learn from the earlier part of the history and score the later.
+"""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerlake.functions.dates import months_before
 from tellerlake.models import anomalies, closures, failures, forecast, merchants, segments
-from tellerlake.plans.bank import Bank
 from tellerlake.plans.feeds import ACCOUNTS
-
-LAST_QUARTER = date(2024, 10, 1)
-LAST_FOUR_WEEKS = date(2024, 12, 4)
-CLOSURE_CUTOFFS = (date(2024, 5, 1), date(2024, 9, 1))
+from tellerlake.warehouse.stored import open_bank
 
 
 def transaction_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which transactions tend to fail, and score those of the last quarter."""
-    return failures.failure_probabilities(Bank.from_extract(spark, data_dir).fact(), LAST_QUARTER)
+    bank = open_bank(spark, data_dir)
+    return failures.failure_probabilities(bank.fact(), months_before(bank.today, 3))
 
 
 def merchant_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn merchant categories from names and amounts, for later rows and rows without one."""
-    return merchants.predicted_categories(Bank.from_extract(spark, data_dir).fact(), LAST_QUARTER)
+    bank = open_bank(spark, data_dir)
+    return merchants.predicted_categories(bank.fact(), months_before(bank.today, 3))
 
 
 def account_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict which open accounts will be closed within 120 days."""
-    bank = Bank.from_extract(spark, data_dir)
+    bank = open_bank(spark, data_dir)
     accounts, versions = bank.clean(ACCOUNTS), bank.valid_versions(ACCOUNTS)
-    return closures.closure_probabilities(bank.fact(), accounts, versions, *CLOSURE_CUTOFFS)
+    learn_at, score_at = months_before(bank.today, 8), months_before(bank.today, 4)
+    return closures.closure_probabilities(bank.fact(), accounts, versions, learn_at, score_at)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster customers into four segments by how much and through which channels they bank."""
-    return segments.segments(Bank.from_extract(spark, data_dir).fact())
+    return segments.segments(open_bank(spark, data_dir).fact())
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each branch's daily number of transactions four weeks ahead."""
-    return forecast.branch_forecasts(Bank.from_extract(spark, data_dir).fact(), LAST_FOUR_WEEKS)
+    bank = open_bank(spark, data_dir)
+    return forecast.branch_forecasts(bank.fact(), bank.today - timedelta(weeks=4))
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank transactions by how far they stray from their account's habits, for fraud analysts."""
-    return anomalies.anomaly_scores(Bank.from_extract(spark, data_dir).fact())
+    return anomalies.anomaly_scores(open_bank(spark, data_dir).fact())

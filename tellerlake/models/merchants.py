@@ -32,7 +32,7 @@ def known_merchants(labelled_rows: DataFrame) -> DataFrame:
     votes = labelled_rows.groupBy("name", F.col("merchant_category").alias("predicted_category")).agg(
         F.count("*").alias("votes"), F.round(F.avg("size")).cast("int").alias("size")
     )
-    return first_per_key(votes, ["name"], [F.desc("votes"), "predicted_category"])
+    return first_per_key(votes, ["name"], ["votes DESC", "predicted_category"])
 
 
 def classify(new: DataFrame, known: DataFrame) -> DataFrame:

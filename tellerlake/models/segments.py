@@ -44,24 +44,24 @@ def habits(fact: DataFrame) -> DataFrame:
     )
 
 
-def _standardized(customers: DataFrame) -> Column:
-    """A customer's habits as a vector, each scaled to mean 0 and variance 1."""
+def _standardized(customers: DataFrame) -> list[Column]:
+    """Those habits in which customers differ, each scaled to mean 0 and variance 1."""
     axes = [F.ln("transaction_count"), *map(F.col, ["mean_log_amount", *CHANNEL_GROUPS])]
     moments = [F.array(F.round(F.avg(axis), 9), F.round(F.stddev_pop(axis), 9)) for axis in axes]
-    scaled = [
-        (axis - mean) / spread if spread else F.lit(0.0)
+    return [
+        (axis - mean) / spread
         for axis, (mean, spread) in zip(axes, customers.agg(*moments).first())
+        if spread
     ]
-    return array_to_vector(F.array(*scaled))
 
 
 def segments(fact: DataFrame, count: int = 4, starts: int = 3) -> DataFrame:
     """Customers' habits with a ``segment`` from k-means, keeping the tightest of several starts."""
     customers = materialize(habits(fact))
-    size = customers.count()
-    if not size:
+    axes = _standardized(customers)
+    if not axes:
         return customers.withColumn("segment", F.lit(0))
-    points = customers.withColumn("features", _standardized(customers))
+    size, points = customers.count(), customers.withColumn("features", array_to_vector(F.array(axes)))
     # The first centres are drawn partition by partition, so the layout must follow from the data.
     laid_out = points.repartition(size // CUSTOMERS_PER_TASK + 2, "customer_id")
     training = laid_out.sortWithinPartitions("customer_id").select("features")

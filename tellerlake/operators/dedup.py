@@ -4,26 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], size: int, rank: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, rank: str
 ) -> DataFrame:
     """The first ``size`` rows of each key, numbered from 1 in column ``rank``. Null is one key.
 
-    Spark turns a filtered ``row_number`` into a group limit ahead of the shuffle, so every input
-    task sends at most ``size`` rows per key and a hot key cannot swamp the task that receives it.
+    ``order`` holds SQL sort terms, such as ``"amount DESC"``. Spark turns a filtered ``row_number``
+    into a group limit ahead of the shuffle, so every input task sends at most ``size`` rows per key
+    and a hot key cannot swamp the task that receives it.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= size)
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{place} AS {rank}").where(f"{rank} <= {size}")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """The lowest row of each key. Unlike ``min_by`` on a struct, unused columns are still pruned."""
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The lowest row of each key. Unlike with ``min_by`` on a struct, unused columns are pruned."""
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return first_per_key(rows, keys, [F.desc(name) for name in order])
+    return first_per_key(rows, keys, [f"{name} DESC" for name in order])

@@ -89,6 +89,8 @@ def lookup(
         raise ValueError(f"A lookup cannot be a {how} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    if rows.isStreaming and skewed_like is None:
+        raise ValueError("A stream cannot be sampled: give skewed_like, or join batch by batch")
     for key in keys:
         if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
             raise TypeError(f"{key} must have one type on both sides to be hashed alike")

@@ -53,8 +53,12 @@ class Bank:
             self._stages[feed] = self._stage(feed, self.keys)
         return self._stages[feed]
 
+    def accepted(self, feed: Feed) -> DataFrame:
+        """The valid first records, still with their provenance."""
+        return validation.passed(self.stage(feed), feed.rules)
+
     def clean(self, feed: Feed) -> DataFrame:
-        return validation.passed(self.stage(feed), feed.rules).drop(*PROVENANCE, *feed.unpublished)
+        return self.accepted(feed).drop(*PROVENANCE, *feed.unpublished)
 
     def keys(self, feed: Feed) -> DataFrame:
         return self.stage(feed).where(validation.VERDICT).select(feed.key)

@@ -1,59 +1,60 @@
-"""Data quality reports on an extract."""
+"""Data quality reports on an extract or a stored environment."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake.plans.bank import Bank
+from tellerlake.plans.feeds import TRANSACTIONS
 from tellerlake.quality import outcomes, values
+from tellerlake.warehouse.stored import open_bank
 
 
 def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw dates, timestamps and numbers that cleaning cannot read and turns into null."""
-    return values.unreadable_values(Bank.from_extract(spark, data_dir))
+    return values.unreadable_values(open_bank(spark, data_dir))
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw record as a repeat or as clean, quarantined or undecided."""
-    return outcomes.reconciliation(Bank.from_extract(spark, data_dir))
+    return outcomes.reconciliation(open_bank(spark, data_dir))
 
 
 def rule_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each rule fails, decides the quarantine reason, or is the only obstacle."""
-    return outcomes.rule_failures(Bank.from_extract(spark, data_dir))
+    return outcomes.rule_failures(open_bank(spark, data_dir))
 
 
 def undecided_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the accounts and transactions that reach neither the clean table nor quarantine."""
-    return outcomes.undecided_records(Bank.from_extract(spark, data_dir))
+    return outcomes.undecided_records(open_bank(spark, data_dir))
 
 
 def rejection_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace transactions rejected for their account to the customer, branch or account at fault."""
-    return outcomes.root_causes(Bank.from_extract(spark, data_dir))
+    return outcomes.root_causes(open_bank(spark, data_dir))
 
 
 def duplicate_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records dropped as repeats, and the columns in which they differed."""
-    return outcomes.dropped_repeats(Bank.from_extract(spark, data_dir))
+    return outcomes.dropped_repeats(open_bank(spark, data_dir))
 
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each delivered file by what became of its records, to spot bad deliveries."""
-    return outcomes.file_outcomes(Bank.from_extract(spark, data_dir))
+    return outcomes.file_outcomes(open_bank(spark, data_dir))
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column for nulls, blanks, padding, cardinality and its commonest value."""
-    return values.column_profile(Bank.from_extract(spark, data_dir))
+    return values.column_profile(open_bank(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late clean transactions arrive, and how many dates each day's load touches."""
-    return values.arrival_delays(Bank.from_extract(spark, data_dir).fact(keep=["ingestion_date"]))
+    return values.arrival_delays(open_bank(spark, data_dir).accepted(TRANSACTIONS))
 
 
 def transaction_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find published transactions that contradict their account or themselves."""
-    bank = Bank.from_extract(spark, data_dir)
+    bank = open_bank(spark, data_dir)
     return values.contradictions(bank.fact(), bank.dim_account())

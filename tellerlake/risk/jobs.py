@@ -1,51 +1,51 @@
-"""Fraud and know-your-customer jobs on an extract."""
+"""Fraud and know-your-customer jobs on an extract or a stored environment."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake.plans.bank import Bank
 from tellerlake.plans.feeds import ACCOUNTS, CUSTOMERS
 from tellerlake.risk import networks, sequences
+from tellerlake.warehouse.stored import open_bank
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find payments that were probably charged twice, under different ids within two minutes."""
-    return sequences.double_charges(Bank.from_extract(spark, data_dir).fact())
+    return sequences.double_charges(open_bank(spark, data_dir).fact())
 
 
 def transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every transaction its account's activity in the preceding hour and day."""
-    return sequences.velocity(Bank.from_extract(spark, data_dir).fact())
+    return sequences.velocity(open_bank(spark, data_dir).fact())
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag transactions over eight times the median for their account, type and currency."""
-    return sequences.amount_outliers(Bank.from_extract(spark, data_dir).fact())
+    return sequences.amount_outliers(open_bank(spark, data_dir).fact())
 
 
 def failed_transaction_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each failed transaction whether a retry succeeded within ten minutes."""
-    return sequences.retries(Bank.from_extract(spark, data_dir).fact())
+    return sequences.retries(open_bank(spark, data_dir).fact())
 
 
 def account_state_at_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each transaction the account status, tier and rate that were known at the time."""
-    bank = Bank.from_extract(spark, data_dir)
+    bank = open_bank(spark, data_dir)
     return sequences.account_states(bank.fact(), bank.valid_versions(ACCOUNTS))
 
 
 def customer_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find people registered twice: the same birth date and almost the same name."""
-    return networks.near_duplicates(Bank.from_extract(spark, data_dir).clean(CUSTOMERS))
+    return networks.near_duplicates(open_bank(spark, data_dir).clean(CUSTOMERS))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group customers linked, directly or through others, by an e-mail address or phone number."""
-    return networks.identity_clusters(Bank.from_extract(spark, data_dir).clean(CUSTOMERS))
+    return networks.identity_clusters(open_bank(spark, data_dir).clean(CUSTOMERS))
 
 
 def transfer_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace which accounts chains of transfers connect to a dormant or closed one, and how closely."""
-    bank = Bank.from_extract(spark, data_dir)
+    bank = open_bank(spark, data_dir)
     return networks.transfer_exposure(bank.fact(), bank.dim_account())

@@ -34,6 +34,8 @@ class Files:
         self._system.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:
+        if self.exists(target):
+            raise FileExistsError(f"Cannot move {source} onto {target}")
         destination = self._path(target)
         self._system.mkdirs(destination.getParent())
         if not self._system.rename(self._path(source), destination):

@@ -80,5 +80,6 @@ class Landings:
 
 
 def _escaped(name: str) -> str:
-    """A name that every file system accepts and that Spark does not take for a hidden file."""
-    return re.sub(r"^[._]", lambda mark: f"%{ord(mark[0]):X}", quote(name, safe=""))
+    """A name that any file system accepts, and that Spark takes for neither hidden nor compressed."""
+    misleading = r"^[._]|\.(?!csv$)|_$"
+    return re.sub(misleading, lambda mark: f"%{ord(mark[0]):X}", quote(name, safe=""))

@@ -206,12 +206,20 @@ class AppendTable(PartitionedTable):
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Store a load. A load that is tried again takes the place of its earlier attempt."""
-        self._create(StructType(list(rows.schema)).add(LOAD, "string"))
-        rows.write.mode("overwrite").parquet(f"{self.data}/{LOAD}={load}")
+        self._create(rows.schema)
+        rows.write.mode("overwrite").parquet(self._folder(load))
+
+    def adopt(self, files_in: str, schema: StructType, load: str) -> None:
+        """Take over a folder of Parquet files, if there is one, as a load. Repeating is harmless."""
+        self._create(schema)
+        if self.notes.files.exists(files_in):
+            self.notes.files.move(files_in, self._folder(load))
+        else:
+            self.notes.files.make_folder(self._folder(load))
 
     def only_load(self, load: str) -> DataFrame:
-        """One load's rows, read from its own folder so that their size is known."""
-        return self.spark.read.schema(self._shown()).parquet(f"{self.data}/{LOAD}={load}")
+        """One load's stored rows, read from its own folder so that their size is known."""
+        return self.spark.read.schema(self.schema()).parquet(self._folder(load)).drop(LOAD)
 
     def other_loads(self, load: str) -> DataFrame:
         """The stored rows, apart from what an earlier attempt at ``load`` left."""
@@ -220,3 +228,10 @@ class AppendTable(PartitionedTable):
     def stream(self) -> DataFrame:
         """The rows as a stream. Read it only while no load is unfinished."""
         return self.spark.readStream.schema(self._shown()).options(**ANY_FILE).parquet(self.data)
+
+    def _folder(self, load: str) -> str:
+        return f"{self.data}/{LOAD}={load}"
+
+    def _create(self, schema: StructType) -> None:
+        columns = [field for field in schema if field.name != LOAD]
+        super()._create(StructType(columns).add(LOAD, "string"))

@@ -243,6 +243,7 @@ class ReversalMatches(Monitor):
     within: timedelta = timedelta(days=7)
 
     inputs = ("account_id", "reference_number", "transaction_status", "amount", TIME, ID)
+    shown = ("account_id", "reference_number", "amount")
 
     def follow(self, fact: DataFrame) -> None:
         can_be_undone = terms.is_completed() & (F.col("reference_number") != "")
@@ -250,17 +251,16 @@ class ReversalMatches(Monitor):
         drain(sides, self._progress, self._match)
 
     def read(self) -> DataFrame:
-        reversals = self._table("sides").read().where(terms.is_reversed())
-        its_own = F.col(ID).eqNullSafe(F.col("reversal_id"))
-        return reversals.join(self._table("pairs").read(), its_own, "left").selectExpr(
-            f"{ID} AS reversal_id",
-            "original_id",
-            "account_id",
-            "reference_number",
-            "amount",
-            "seconds_to_reversal IS NOT NULL AS is_matched",
-            "seconds_to_reversal",
+        pairs = self._table("pairs").read()
+        matched = pairs.select(F.col("reversal_id").alias("matched_id")).distinct()
+        unmatched = (
+            self._table("sides")
+            .read()
+            .where(terms.is_reversed())
+            .join(matched, F.col(ID).eqNullSafe(F.col("matched_id")), "left_anti")
+            .selectExpr(f"{ID} AS reversal_id", *self.shown, "false AS is_matched")
         )
+        return pairs.unionByName(unmatched, allowMissingColumns=True)
 
     def _table(self, name: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.path}/{name}")
@@ -282,13 +282,14 @@ class ReversalMatches(Monitor):
             .selectExpr(*keys, f"{ID} AS original_id", f"{TIME} AS made_at")
         )
         reversals = (
-            with_reversals.where(terms.is_reversed())
+            with_reversals.where(terms.is_reversed() & (F.col("reference_number") != ""))
             .withColumn("period", F.explode(F.array(period - 1, period)))
-            .selectExpr(*keys, f"{ID} AS reversal_id", f"{TIME} AS reversed_at")
+            .selectExpr(*keys, f"{ID} AS reversal_id", f"{TIME} AS reversed_at", "amount")
         )
         wait = seconds_between(F.col("made_at"), F.col("reversed_at"))
         return (
             lookup(originals, reversals, keys, "inner", spread_by="original_id")
             .where(wait.between(0, self.within.total_seconds()))
-            .select("reversal_id", "original_id", wait.alias("seconds_to_reversal"))
+            .withColumns({"is_matched": F.lit(True), "seconds_to_reversal": wait})
+            .select("reversal_id", "original_id", *self.shown, "is_matched", "seconds_to_reversal")
         )

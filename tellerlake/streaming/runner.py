@@ -38,8 +38,11 @@ def drain(
             failures.append(failure)
             raise
 
+    spark = stream.sparkSession
+    # The first run fixes the number of state partitions, and Spark's default suits few clusters.
+    slots = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     writer = stream.writeStream.outputMode(output_mode).trigger(availableNow=True)
-    with preferring(stream.sparkSession, STATE_ON_DISK):
+    with preferring(spark, {} if output_mode == "append" else STATE_ON_DISK | slots):
         query = writer.foreachBatch(on_batch).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

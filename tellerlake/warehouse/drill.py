@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tellerlake.operators.validation import REASON
 from tellerlake.plans.feeds import Feed
@@ -19,7 +20,7 @@ class Outage(OSError):
 
 
 class _Unwritable(AppendTable):
-    def append(self, rows: DataFrame, load: str) -> None:
+    def adopt(self, files_in: str, schema: StructType, load: str) -> None:
         raise Outage(f"Recovery drill: {load} stops before writing {self.path}")
 
 
@@ -29,7 +30,7 @@ class _WithoutQuarantine(Warehouse):
 
 
 def stop_and_restart(run: Run, feed: Feed, raw: DataFrame) -> None:
-    """Let the next load store its clean rows and seen keys but not its quarantine; then run anew."""
+    """Let the next load store its clean rows but not its rejects or keys; then run anew."""
     house = run.warehouse
     where = (house.spark, house.env, house.storage)
     try:

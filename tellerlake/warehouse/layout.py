@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
-from functools import cached_property
+from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.plans.feeds import ACCOUNTS, ARRIVAL, BRANCHES, CUSTOMERS, FEEDS, Feed
 from tellerlake.session import side_by_side
@@ -58,7 +58,7 @@ class Warehouse:
         self.key_buckets = key_buckets
         self.root = Files(spark, storage).absolute(f"{storage}/{env}")
         self._notes = Notes(spark, f"{self.root}/notes")
-        self.generation = generation or self._notes.get("generation", "first")
+        self._generation = generation
         for layer in LAYERS:
             catalog.create_namespace(spark, self.namespace(layer), f"{self.root}/{layer}")
 
@@ -67,12 +67,20 @@ class Warehouse:
         """An empty environment whose files last as long as the application."""
         return cls(spark, f"trial_{uuid4().hex[:12]}", scratch_folder(spark, "warehouse"))
 
+    @property
+    def generation(self) -> str:
+        return self._generation or self._notes.get("generation", "first")
+
     def next_generation(self) -> Warehouse:
         """The same bronze tables with empty silver and gold ones, not yet seen by anyone."""
         return Warehouse(self.spark, self.env, self.storage, self.key_buckets, uuid4().hex)
 
-    def make_current(self) -> None:
-        self._notes.set(generation=self.generation)
+    def note_run(self, now: datetime) -> None:
+        """Record a finished run, which makes its generation the current one."""
+        self._notes.set(generation=self.generation, last_run=now.isoformat())
+
+    def last_run(self) -> datetime:
+        return datetime.fromisoformat(self._notes.get("last_run"))
 
     def namespace(self, layer: str) -> str:
         return f"{self.env}_{layer}"
@@ -92,6 +100,9 @@ class Warehouse:
             comment=f"Validated {feed.name}, one current row per id",
         )
 
+    def clean_keys(self, feed: Feed) -> DataFrame:
+        return self.clean(feed).stored().select(feed.key)
+
     def accepted(self, feed: Feed) -> AppendTable:
         """Valid records load by load: the clean table itself, or the changes upserted into it."""
         name = f"silver_{feed.name}_changes" if feed is CUSTOMERS else f"silver_{feed.name}"
@@ -120,7 +131,7 @@ class Warehouse:
         name, comment = DIMENSIONS[feed]
         return AppendTable(**self._place("gold", name), comment=comment)
 
-    @cached_property
+    @property
     def fact(self) -> PartitionedTable:
         return PartitionedTable(
             **self._place("gold", "gold_fact_transactions"),
@@ -131,6 +142,9 @@ class Warehouse:
     def kpi(self, name: str) -> SnapshotTable:
         return SnapshotTable(**self._place("gold", name), comment=KPIS[name])
 
+    def monitor_folder(self, name: str) -> str:
+        return self._place("gold", f"monitor_{name}")["path"]
+
     def main_tables(self) -> list[Table]:
         """The sixteen silver and gold tables that consumers read."""
         return [

@@ -40,14 +40,14 @@ def release_quarantined(run: Run) -> DataFrame:
     house = run.warehouse
     reports = []
     for feed in FEEDS:
-        passing = _passing_now(run, feed, lambda p: house.clean(p).read().select(p.key))
-        released = materialize(passing)
-        quarantine = house.quarantine(feed)
+        released = materialize(_passing_now(run, feed, house.clean_keys))
+        quarantine, accepted = house.quarantine(feed), house.accepted(feed)
         if loads := quarantine.partitions_of(released):
             # A release that stopped midway may have accepted some of these already.
-            earlier = house.accepted(feed).stored().where(F.col(LOAD).startswith("release-"))
+            earlier = accepted.stored().where(F.col(LOAD).startswith("release-"))
             records = released.drop(OLD_REASON, LOAD)
-            run.accept(feed, records, f"release-{uuid4().hex}", unless_in=earlier)
+            accepted.append(records.join(earlier, "row_id", "left_anti"), f"release-{uuid4().hex}")
+            run.upsert_clean(feed, records)
             held = quarantine.stored().where(quarantine.in_partitions(loads))
             quarantine.rewrite(loads, held.join(released, "row_id", "left_anti"))
         key = F.col(feed.key).alias("record_key")

@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tellerlake.operators import validation
+from tellerlake.operators.validation import QUARANTINED_AT, VERDICT, judgement_columns
 from tellerlake.plans import gold, kpis, silver
 from tellerlake.plans.feeds import ACCOUNTS, ARRIVAL, BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from tellerlake.session import side_by_side
 from tellerlake.sources.landing import LANDING_ORDER, LandingFolder
 from tellerlake.sources.scratch import staged
+from tellerlake.streaming.fanout import Route, fan_out
 from tellerlake.streaming.runner import drain
 from tellerlake.streaming.upsert import KeyedTable
 from tellerlake.warehouse.layout import Warehouse
@@ -41,19 +43,19 @@ class Run:
         self.ingest(landing, FEEDS, escaped_names)
         self.load(self._bronze_streams(), LANDING_ORDER)
         self.refresh_kpis()
+        self.warehouse.note_run(self.now)
         self.warehouse.publish()
 
-    def full_refresh(self, raw: Mapping[Feed, DataFrame] | None = None) -> Warehouse:
+    def full_refresh(self, raw: Mapping[Feed, DataFrame] | None = None) -> None:
         """Rebuild silver and gold from streams of all raw records, by default the bronze tables.
 
-        Readers keep the old tables until the new ones are complete. Returns the rebuilt warehouse.
+        Readers keep the old tables until the new ones are complete.
         """
         rebuild = replace(self, warehouse=self.warehouse.next_generation())
         rebuild.load(raw or self._bronze_streams(), ARRIVAL if raw else LANDING_ORDER)
         rebuild.refresh_kpis()
-        rebuild.warehouse.make_current()
-        rebuild.warehouse.publish()
-        return rebuild.warehouse
+        rebuild.warehouse.note_run(self.now)
+        self.warehouse.publish()
 
     def ingest(self, landing: str, feeds: Sequence[Feed], escaped_names: bool = False) -> None:
         """Append new files to the feeds' bronze tables."""
@@ -82,37 +84,32 @@ class Run:
     def load_silver(self, feed: Feed, raw: DataFrame, order: Sequence[str] = ARRIVAL) -> None:
         """Judge the first record of each new key, once, against the parents that are clean now."""
         house = self.warehouse
-        seen = house.seen_keys(feed)
-
-        def parents(parent: Feed) -> DataFrame:
-            return house.clean(parent).read().select(parent.key)
+        seen, accepted, verdict = house.seen_keys(feed), house.accepted(feed), F.col(VERDICT)
+        routes = [
+            Route(verdict, accepted, omit=[*judgement_columns(feed.rules), QUARANTINED_AT]),
+            Route(~verdict, house.quarantine(feed)),
+            Route(verdict.isNull(), house.undecided(feed), omit=[QUARANTINED_AT]),
+        ]
 
         def handle(new: DataFrame, load: str) -> None:
             new = silver.with_known_columns(feed, new)
             fresh = seen.unseen(silver.first_records(feed, new, order), feed.key, load)
             cleaned = silver.clean(feed, fresh, self.strict)
-            with staged(house.spark, silver.judge(feed, cleaned, parents, self.now, new)) as stage:
-                rejected = validation.rejected(stage, self.now).hint("rebalance")
-                undecided = validation.undecided(stage).hint("rebalance")
-                writes = [
-                    lambda: self.accept(feed, validation.passed(stage, feed.rules), load),
-                    lambda: house.quarantine(feed).append(rejected, load),
-                    lambda: house.undecided(feed).append(undecided, load),
-                    lambda: seen.record(stage, feed.key, load),
-                ]
-                side_by_side(house.spark, writes)
-
-        drain(raw, f"{house.accepted(feed).path}/progress", handle)
-
-    def accept(
-        self, feed: Feed, valid: DataFrame, load: str, unless_in: DataFrame | None = None
-    ) -> None:
-        """Add valid records to a feed's clean table, without appending any of ``unless_in`` again."""
-        new = valid if unless_in is None else valid.join(unless_in, "row_id", "left_anti")
-        writes = [lambda: self.warehouse.accepted(feed).append(new, load)]
+            stage = silver.judge(feed, cleaned, house.clean_keys, self.now, new)
+            stamped = stage.withColumn(QUARANTINED_AT, F.lit(self.now))
+            fan_out(stamped, routes, load, f"{accepted.path}/stage")
+
+            valid, *others = [route.table.only_load(load) for route in routes]
+            keys = reduce(DataFrame.union, [rows.select(feed.key) for rows in (valid, *others)])
+            remember = partial(seen.record, keys, feed.key, load)
+            side_by_side(house.spark, [remember, partial(self.upsert_clean, feed, valid)])
+
+        drain(raw, f"{accepted.path}/progress", handle)
+
+    def upsert_clean(self, feed: Feed, accepted: DataFrame) -> None:
+        """Apply accepted records to the feed's clean table, if that is a keyed one."""
         if isinstance(table := self.warehouse.clean(feed), KeyedTable):
-            writes.append(lambda: table.upsert(valid))
-        side_by_side(self.warehouse.spark, writes)
+            table.upsert(accepted)
 
     def load_gold(self, feed: Feed) -> None:
         """Append a feed's new clean records to its dimension, or to the fact."""
@@ -133,6 +130,8 @@ class Run:
 
         handle = add_facts if feed is TRANSACTIONS else add_members
         drain(house.accepted(feed).stream(), f"{table.path}/progress", handle)
+        if not table.exists():
+            handle(house.accepted(feed).read().limit(0), "empty")
 
     def refresh_kpis(self) -> None:
         """Replace the KPI tables, unless the stored fact is as they last saw it."""

@@ -15,11 +15,11 @@ from tellerlake.plans.feeds import ACCOUNTS, FEEDS, TRANSACTIONS
 from tellerlake.quality.outcomes import over_feeds
 from tellerlake.sources.extract import read_raw
 from tellerlake.sources.replay import Deliveries
-from tellerlake.sources.scratch import scratch_folder, staged
+from tellerlake.sources.scratch import materialize, scratch_folder, staged
 from tellerlake.sources.tables import LOAD, AppendTable
 from tellerlake.streaming.runner import drain
 from tellerlake.warehouse import contents
-from tellerlake.warehouse.jobs import CLOCKS, ingested, landing_runs, loaded_once
+from tellerlake.warehouse.backfill import CLOCKS, ingested, landing_runs, loaded_once
 from tellerlake.warehouse.layout import Warehouse
 
 
@@ -62,7 +62,9 @@ def sink_append_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a reader of that table sees after each run: everything appended by then."""
     tables = _growing_table(read_raw(spark, data_dir, ACCOUNTS.name))
-    return reduce(DataFrame.union, (_extent(t.read(), run) for run, t in enumerate(tables, 1)))
+    # Within one plan Spark takes two reads of a folder for the same, so each is settled at once.
+    seen = [materialize(_extent(table.read(), run)) for run, table in enumerate(tables, 1)]
+    return reduce(DataFrame.union, seen)
 
 
 def scan_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
