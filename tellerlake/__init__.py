@@ -1,3 +1 @@
 """Tellerlake turns a retail bank's raw feeds into a checked warehouse, reports and models."""
-
-__version__ = "0.1.0"

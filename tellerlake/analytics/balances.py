@@ -1,4 +1,4 @@
-"""Balances and interest, exact to the cent. The feeds carry no opening balance, so all start at 0."""
+"""Balances and interest, exact to the cent. The feeds have no opening balances; all start at 0."""
 
 from __future__ import annotations
 

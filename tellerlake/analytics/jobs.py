@@ -62,7 +62,7 @@ def inactive_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect subscriptions and standing orders: the same payment in three or more months running."""
+    """Detect subscriptions and standing orders: one payment in three or more months running."""
     return accounts.recurring_payments(open_bank(spark, data_dir).fact())
 
 
@@ -84,14 +84,14 @@ def monthly_interest_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of active customers per month and channel, and estimate all totals from them."""
+    """Store a sketch of active customers per month and channel, and estimate totals from them."""
     table = SnapshotTable(spark, scratch_folder(spark, "customer-sketches"))
     table.replace(sketches.customer_sketches(open_bank(spark, data_dir).fact()))
     return sketches.active_customers(table.read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and extreme amounts per transaction type and currency, for setting limits."""
+    """Estimate typical and extreme amounts per transaction type and currency, to set limits."""
     return sketches.amount_quantiles(open_bank(spark, data_dir).fact())
 
 

@@ -34,7 +34,7 @@ def customer_sketches(fact: DataFrame) -> DataFrame:
 
 
 def active_customers(sketches: DataFrame) -> DataFrame:
-    """Distinct customers by month and year, per channel and for ``All``, from the sketches alone."""
+    """Distinct customers by month and year, per channel and for ``All``, from sketches alone."""
     month = F.col("month_start").cast("string")
     return (
         sketches.withColumn("period", F.explode(F.array(month.substr(1, 7), month.substr(1, 4))))

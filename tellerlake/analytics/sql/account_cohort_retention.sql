@@ -4,7 +4,8 @@ WITH members AS (
     FROM gold_dim_account
     WHERE account_id IS NOT NULL
 )
-SELECT cohort_month, date_diff('month', cohort_month, transaction_date)::INT AS months_since_opening,
+SELECT cohort_month,
+    date_diff('month', cohort_month, transaction_date)::INT AS months_since_opening,
     cohort_size, count(DISTINCT account_id) AS active_accounts,
     count(DISTINCT account_id) / cohort_size AS retention
 FROM members JOIN completed_transactions USING (account_id)

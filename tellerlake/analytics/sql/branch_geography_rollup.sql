@@ -1,6 +1,7 @@
 SELECT
     CASE grouping(region, state, city, branch_id)
-        WHEN 0 THEN 'branch' WHEN 1 THEN 'city' WHEN 3 THEN 'state' WHEN 7 THEN 'region' ELSE 'total'
+        WHEN 0 THEN 'branch' WHEN 1 THEN 'city' WHEN 3 THEN 'state' WHEN 7 THEN 'region'
+        ELSE 'total'
     END AS geo_level,
     region, state, city, branch_id,
     count(*) AS transaction_count, sum(is_failed)::BIGINT AS failed_count,

@@ -9,4 +9,5 @@ SELECT m.*, p.total_value AS previous_month_value, m.total_value / p.total_value
         AS year_to_date_value
 FROM months AS m
 LEFT JOIN months AS p
-    ON p.currency IS NOT DISTINCT FROM m.currency AND p.month_start + INTERVAL 1 MONTH = m.month_start
+    ON p.currency IS NOT DISTINCT FROM m.currency
+    AND p.month_start + INTERVAL 1 MONTH = m.month_start

@@ -17,7 +17,7 @@ GEOGRAPHY = {"region": "region", "state": "state", "city": "city", "branch": "br
 
 
 def monthly_by_currency(fact: DataFrame) -> DataFrame:
-    """Completed volume per calendar month and currency, against the month before and year to date."""
+    """Completed volume per month and currency, against the month before and year to date."""
     months = (
         fact.where(terms.is_completed())
         .groupBy(month_start(F.col("transaction_date")).alias("month_start"), "currency")
@@ -58,7 +58,7 @@ def geography_rollup(fact: DataFrame, branches: DataFrame) -> DataFrame:
 
 
 def channel_load(fact: DataFrame) -> DataFrame:
-    """For each of the week's 168 hours, the count per channel and the failed and reversed shares."""
+    """For each hour of the week, the count per channel and the failed and reversed shares."""
     slot = ["transaction_day_of_week", "transaction_hour"]
     counts = {
         f"{name.lower().replace(' ', '_')}_count": F.count_if(F.col("transaction_channel") == name)

@@ -22,7 +22,8 @@ _BARE = r"regexp_replace(@, '^\s+|\s+$', '', 'g')"
 SHORTHANDS = {
     "trimmed": "trim(@, ' ')",
     "title_case": (
-        "array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN string_split(trim(@, ' '), ' ')], ' ')"
+        "array_to_string("
+        "[upper(word[1]) || lower(word[2:]) FOR word IN string_split(trim(@, ' '), ' ')], ' ')"
     ),
     "as_date": f"if(regexp_full_match(@, '{_DAY}') AND @ >= '0001', TRY_CAST(@ AS DATE), NULL)",
     "as_timestamp": (

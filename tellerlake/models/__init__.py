@@ -1 +1 @@
-"""Models learned from the star schema. The same rows give the same model, however they are split."""
+"""Models learned from the star schema. The same rows give the same model, however partitioned."""

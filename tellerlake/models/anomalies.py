@@ -20,7 +20,7 @@ from tellerlake.plans.feeds import CHANNELS
 from tellerlake.sources.scratch import materialize
 
 ID = "transaction_id"
-HABITS = ("amount", "hour", "channel", "merchant")
+SHOWN = (ID, "account_id", "transaction_timestamp", "amount")
 
 # The bank's habits weigh as much as this many of the account's own transactions.
 PRIOR_WEIGHT = 5
@@ -31,88 +31,99 @@ LEAST_VARIANCE = 0.05
 TAIL = 8
 
 # Habits with a fixed number of choices.
-CHOICES = {"hour": 24 // HOURS_PER_BAND, "channel": len(CHANNELS)}
+CHOICES = {"hour": range(1, 24 // HOURS_PER_BAND + 1), "channel": range(1, len(CHANNELS) + 1)}
 
 
 def _observations(fact: DataFrame) -> DataFrame:
-    # NaN and infinite amounts count as the largest that can be booked.
+    """Choices are numbered from 1. NaN and infinite amounts count as the largest bookable one."""
+    channel = F.array_position(F.lit(list(CHANNELS)), F.col("transaction_channel"))
+    merchant = F.when(F.col("merchant_name") != "", F.xxhash64(F.lower("merchant_name")))
     return fact.select(
-        ID,
-        "account_id",
-        "transaction_timestamp",
-        "amount",
+        *SHOWN,
         F.xxhash64("transaction_type", "currency").alias("kind"),
         F.ln(F.least("amount", F.lit(LARGEST_BOOKABLE))).alias("size"),
-        F.expr(f"int(transaction_hour div {HOURS_PER_BAND}) AS hour"),
-        (F.array_position(F.lit(list(CHANNELS)), F.col("transaction_channel")) - 1).alias("channel"),
-        F.when(F.col("merchant_name") != "", F.xxhash64(F.lower("merchant_name"))).alias("merchant"),
+        F.expr(f"int(transaction_hour div {HOURS_PER_BAND} + 1) AS hour"),
+        channel.cast("int").alias("channel"),
+        merchant.alias("merchant"),
     )
 
 
-def _tallies() -> dict[str, str]:
-    """What is summed for a group: its rows, the moments of their sizes, and each choice made."""
-    moments = {"n": "1", "paid": "int(merchant IS NOT NULL)", "total": "size", "squares": "size * size"}
-    choices = [(habit, choice) for habit, count in CHOICES.items() for choice in range(count)]
-    return moments | {f"{habit}_{choice}": f"int({habit} = {choice})" for habit, choice in choices}
-
-
-def _with_habits(rows: DataFrame) -> DataFrame:
-    """Add the tallies of the row's ``peers``, of its ``own`` account and of its kind in the ``bank``."""
-    tallies = _tallies()
+def _tallies(rows: DataFrame) -> DataFrame:
+    """Per account and kind, the sums of these ``peers``, their ``own`` account and the ``bank``."""
+    terms = {"n": "1", "paid": "int(merchant IS NOT NULL)", "size": "size", "square": "size * size"}
+    for habit, choices in CHOICES.items():
+        terms |= {f"{habit}_{choice}": f"int({habit} = {choice})" for choice in choices}
 
-    def summed(terms: Iterable[str], name: str) -> Column:
-        sums = ", ".join(f"sum({term}) AS {tally}" for tally, term in zip(tallies, terms))
+    def summed(values: Iterable[str], name: str) -> Column:
+        sums = ", ".join(f"sum({value}) AS {term}" for term, value in zip(terms, values))
         return F.expr(f"struct({sums}) AS {name}")
 
-    peers = materialize(rows.groupBy("account_id", "kind").agg(summed(tallies.values(), "peers")))
-    of_peers = [f"peers.{tally}" for tally in tallies]
+    peers = materialize(rows.groupBy("account_id", "kind").agg(summed(terms.values(), "peers")))
+    of_peers = [f"peers.{term}" for term in terms]
     own = peers.groupBy("account_id").agg(summed(of_peers, "own"))
     bank = materialize(peers.groupBy("kind").agg(summed(of_peers, "bank")))
-    habits = lookup(peers, own, ["account_id"], spread_by="kind")
-    visits = rows.where("merchant IS NOT NULL").groupBy("account_id", "merchant").count()
+    with_own = lookup(peers, own, ["account_id"], spread_by="kind")
+    return lookup(with_own, bank, ["kind"], spread_by="account_id", skewed_like=peers)
 
-    joined = lookup(rows, visits, ["account_id", "merchant"], spread_by=ID)
-    joined = lookup(joined, habits, ["account_id", "kind"], spread_by=ID, skewed_like=rows)
-    return lookup(joined, bank, ["kind"], spread_by=ID, skewed_like=rows)
 
+def _habits(tallies: DataFrame) -> DataFrame:
+    """What a row is judged by: the blended moments of sizes, and each choice's surprise."""
 
-def _amount_surprise() -> Column:
-    def blended(moment: str, own: str) -> str:
-        bank = f"{PRIOR_WEIGHT} * bank.{moment} / bank.n"
-        return f"(peers.{moment} - {own} + {bank}) / (peers.n - 1 + {PRIOR_WEIGHT})"
+    def blended(group: str, term: str) -> str:
+        return f"({group}.{term} + {PRIOR_WEIGHT} * bank.{term} / bank.n)"
 
-    mean, mean_square = F.expr(blended("total", "size")), F.expr(blended("squares", "size * size"))
-    variance = F.greatest(mean_square - mean**2, F.lit(LEAST_VARIANCE))
-    return (TAIL + 1) / 2 * F.log1p((F.col("size") - mean) ** 2 / (TAIL * variance))
+    def surprise(choice: str) -> str:
+        return f"ln(try_divide({blended('own', 'n')} - 1, {blended('own', choice)} - 1))"
 
+    return tallies.selectExpr(
+        "account_id",
+        "kind",
+        "own.paid",
+        f"{blended('peers', 'n')} - 1 AS others",
+        f"{blended('peers', 'size')} AS sizes",
+        f"{blended('peers', 'square')} AS squares",
+        *[
+            f"array({', '.join(surprise(f'{habit}_{choice}') for choice in choices)}) AS by_{habit}"
+            for habit, choices in CHOICES.items()
+        ],
+    )
 
-def _choice_surprise(habit: str) -> Column:
-    def chosen(group: str) -> str:
-        counts = ", ".join(f"{group}.{habit}_{choice}" for choice in range(CHOICES[habit]))
-        return f"array({counts})[int({habit})]"
 
-    alike = f"{chosen('own')} - 1 + {PRIOR_WEIGHT} * {chosen('bank')} / bank.n"
-    return F.expr(f"ln((own.n - 1 + {PRIOR_WEIGHT}) / ({alike}))")
+def _surprises() -> dict[str, Column]:
+    mean = F.expr("(sizes - size) / others")
+    variance = F.expr("(squares - size * size) / others") - mean**2
+    deviation = (F.col("size") - mean) ** 2 / F.greatest(variance, F.lit(LEAST_VARIANCE))
+    return {
+        "amount": (TAIL + 1) / 2 * F.log1p(deviation / TAIL),
+        "hour": F.expr("element_at(by_hour, hour)"),
+        "channel": F.expr("element_at(by_channel, channel)"),
+        # Halved, since an account has many more merchants than hours or channels.
+        "merchant": F.expr("coalesce(ln(paid / visits) / 2, 0)"),
+    }
 
 
-def _merchant_surprise() -> Column:
-    """Halved, since an account has many more merchants than hours or channels. 0 without one."""
-    return F.expr("coalesce(ln(own.paid / count) / 2, 0)")
+def _to_four_places(value: Column) -> Column:
+    """Drops the digits that depend on the order of summing, so that they cannot decide a rank."""
+    return F.rint(value * 1e4) / 1e4
 
 
 def anomaly_scores(fact: DataFrame) -> DataFrame:
     """Every transaction with its four surprises, their sum, the largest, and its rank from 1."""
-    surprises = [_amount_surprise(), *map(_choice_surprise, CHOICES), _merchant_surprise()]
-    names = [f"{habit}_surprise" for habit in HABITS]
-    largest = ", ".join(f"({name} AS size, '{habit}' AS habit)" for name, habit in zip(names, HABITS))
-    shown = (ID, "account_id", "transaction_timestamp", "amount")
+    rows = materialize(_observations(fact))
+    payments = rows.where("merchant IS NOT NULL").groupBy("account_id", "merchant")
+    visits = payments.agg(F.count("*").alias("visits"))
+    judged = lookup(rows, visits, ["account_id", "merchant"], spread_by=ID)
+    habits = _habits(_tallies(rows))
+    judged = lookup(judged, habits, ["account_id", "kind"], spread_by=ID, skewed_like=rows)
+
+    surprises = {f"{habit}_surprise": _to_four_places(s) for habit, s in _surprises().items()}
+    reasons = [f"({name} AS size, '{name.partition('_')[0]}' AS habit)" for name in surprises]
     scored = materialize(
-        _with_habits(materialize(_observations(fact)))
-        .select(*shown, *[F.round(each, 4).alias(name) for each, name in zip(surprises, names)])
-        .selectExpr(
-            "*",
-            f"round({' + '.join(names)}, 4) AS anomaly_score",
-            f"greatest({largest}).habit AS main_reason",
+        judged.withColumns(surprises).select(
+            *SHOWN,
+            *surprises,
+            _to_four_places(F.expr(" + ".join(surprises))).alias("anomaly_score"),
+            F.expr(f"greatest({', '.join(reasons)}).habit AS main_reason"),
         )
     )
     by_score = scored.withColumn("usualness", -F.col("anomaly_score"))

@@ -74,7 +74,8 @@ def branch_forecasts(fact: DataFrame, start: date, horizon_days: int = 28) -> Da
     grid = branches.selectExpr(
         "*", f"stack({len(days)}, {calendar}) AS (forecast_date, weekday, bank_volume, bank_count)"
     )
-    leaning = f"(volumes[weekday] + {WEEKDAY_EVIDENCE}) / (share * bank_volume + {WEEKDAY_EVIDENCE})"
+    seen, expected = "volumes[weekday]", "share * bank_volume"
+    leaning = f"({seen} + {WEEKDAY_EVIDENCE}) / ({expected} + {WEEKDAY_EVIDENCE})"
     actual = daily.toDF("branch_id", "forecast_date", "actual_count")
     return grid.join(actual, ["branch_id", "forecast_date"], "left").selectExpr(
         "branch_id",

@@ -29,14 +29,15 @@ def traits() -> Column:
 
 def known_merchants(labelled_rows: DataFrame) -> DataFrame:
     """Each name with its commonest category, the smallest on a tie, and its amounts' usual size."""
-    votes = labelled_rows.groupBy("name", F.col("merchant_category").alias("predicted_category")).agg(
+    category = F.col("merchant_category").alias("predicted_category")
+    votes = labelled_rows.groupBy("name", category).agg(
         F.count("*").alias("votes"), F.round(F.avg("size")).cast("int").alias("size")
     )
     return first_per_key(votes, ["name"], ["votes DESC", "predicted_category"])
 
 
 def classify(new: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``predicted_category``. Each known merchant counts once, so large ones do not dominate."""
+    """Add ``predicted_category``. A known merchant counts once, so large ones do not dominate."""
     by_merchants = known.groupBy("predicted_category").count()
     ranked = by_merchants.orderBy(F.desc("count"), "predicted_category").take(MOST_CATEGORIES)
     if not ranked:
@@ -54,7 +55,7 @@ def classify(new: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def predicted_categories(fact: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from categorized rows dated before ``cutoff``, and predict all other merchants' rows."""
+    """Learn from categorized rows dated before ``cutoff``; predict all others with a merchant."""
     shown = ["transaction_id", "merchant_name", "merchant_category"]
     teaches = (F.col("transaction_date") < cutoff) & (F.col("merchant_category") != "")
     rows = materialize(

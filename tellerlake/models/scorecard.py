@@ -31,7 +31,9 @@ def thresholds(name: str, value: Column, steps: Sequence[float]) -> Column:
     return F.transform(reached, lambda step: F.concat(F.lit(f"{name}>="), step))
 
 
-def commonest_traits(rows: DataFrame, weight: Column, most: int, least_weight: int = 1) -> list[str]:
+def commonest_traits(
+    rows: DataFrame, weight: Column, most: int, least_weight: int = 1
+) -> list[str]:
     """The vocabulary for a model: up to ``most`` of the values in the arrays ``traits``."""
     each = rows.select("*", F.explode("traits").alias("trait"))
     weighed = each.groupBy("trait").agg(weight.alias("weight")).where(f"weight >= {least_weight}")
@@ -69,7 +71,11 @@ class Scorecard:
         regression = GeneralizedLinearRegression(
             family="binomial", weightCol="rows", regParam=caution / total, maxIter=25, tol=1e-3
         )
-        model = regression.fit(vectorized(cells, vocabulary))
+        examples = vectorized(cells, vocabulary).drop("traits").persist()
+        try:
+            model = regression.fit(examples)
+        finally:
+            examples.unpersist()
         points = [round(float(weight), 6) for weight in model.coefficients]
         return cls(round(model.intercept, 6), dict(zip(vocabulary, points)))
 

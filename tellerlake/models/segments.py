@@ -28,7 +28,7 @@ def _exact_mean(value: Column) -> Column:
 
 
 def habits(fact: DataFrame) -> DataFrame:
-    """Each customer's number of completed transactions, their usual size and their channel shares."""
+    """Each customer's completed transactions: their number, usual size and channel shares."""
     channel = F.col("transaction_channel")
     return (
         fact.where(terms.is_completed() & is_finite(F.col("amount")))
@@ -61,7 +61,8 @@ def segments(fact: DataFrame, count: int = 4, starts: int = 3) -> DataFrame:
     axes = _standardized(customers)
     if not axes:
         return customers.withColumn("segment", F.lit(0))
-    size, points = customers.count(), customers.withColumn("features", array_to_vector(F.array(axes)))
+    size = customers.count()
+    points = customers.withColumn("features", array_to_vector(F.array(axes)))
     # The first centres are drawn partition by partition, so the layout must follow from the data.
     laid_out = points.repartition(size // CUSTOMERS_PER_TASK + 2, "customer_id")
     training = laid_out.sortWithinPartitions("customer_id").select("features")

@@ -49,7 +49,7 @@ def _renamed(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str) -
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each linked ``node``, the smallest node of its ``component`` and the component's ``size``.
+    """For each linked ``node``, the smallest node of its ``component``, and that one's ``size``.
 
     Each pass merges every node into the nearby node with the lowest hash. Whatever the ids, that
     shrinks a component by a constant factor, so the number of passes is logarithmic in its size.

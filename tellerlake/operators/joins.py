@@ -24,7 +24,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size())) <= limit
+    sizes = [inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size())]
+    return sum(int(str(size)) for size in sizes) <= limit
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

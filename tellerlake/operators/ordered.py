@@ -52,7 +52,7 @@ def _frame(keys: Sequence[str], order: Sequence[str], scope: Scope) -> WindowSpe
 
 
 def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which rises along the order of a large key and is null for any other key."""
+    """Add ``_sliced``, true for a large key, and ``_slice``, which rises along that key's order."""
     slices = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     most_cuts = 2 * slices
     stride = rows.count() // (slices * SAMPLES_PER_SLICE) + 1
@@ -66,14 +66,14 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
         .groupBy("_hash")
         .agg(F.sort_array(F.collect_list("_point")).alias("_cuts"))
     )
-    # A binary search for the number of cuts below the row.
-    steps = ", ".join(str(1 << power) for power in reversed(range(most_cuts.bit_length())))
-    search = "(below, step) -> if(get(_cuts, below + step - 1) < _point, below + step, below)"
-    return (
-        placed.join(F.broadcast(cuts), "_hash", "left")
-        .withColumn("_slice", F.expr(f"nvl2(_cuts, aggregate(array({steps}), 0, {search}), NULL)"))
-        .select(*rows.columns, "_slice")
-    )
+    placed = placed.join(F.broadcast(cuts), "_hash", "left").withColumn("_slice", F.lit(0))
+    # A binary search for the number of cuts below the row. Filter by _sliced, never by _slice:
+    # to push such a filter down, Spark would copy each step three times into the next.
+    for power in reversed(range(most_cuts.bit_length())):
+        further = f"_slice + {1 << power}"
+        step = f"if(get(_cuts, {further} - 1) < _point, {further}, _slice)"
+        placed = placed.withColumn("_slice", F.expr(step))
+    return placed.selectExpr(*rows.columns, "_slice", "_cuts IS NOT NULL AS _sliced")
 
 
 def running(
@@ -93,7 +93,7 @@ def running(
 
     # One row per slice, so the number of cuts bounds this broadcast too.
     others = (
-        valued.where("_slice IS NOT NULL")
+        valued.where("_sliced")
         .groupBy(*piece)
         .agg(*[measure.over(name).alias(name) for name, measure in measures.items()])
         .select(
@@ -105,5 +105,5 @@ def running(
         valued.withColumns(own | {"_piece": F.struct(*piece)})
         .join(F.broadcast(others), "_piece", "left")
         .withColumns({n: m.joined(F.col(n), F.col(f"_others.{n}")) for n, m in measures.items()})
-        .drop("_piece", "_slice", "_others")
+        .drop("_piece", "_slice", "_sliced", "_others")
     )

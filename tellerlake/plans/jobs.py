@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.functions import parsing, text
+from tellerlake.functions import text
 from tellerlake.operators import joins, validation
 from tellerlake.operators.validation import QUARANTINED_AT, REASON, VERDICT
 from tellerlake.plans import gold, kpis
@@ -31,7 +31,8 @@ def _rule(spark: SparkSession, data_dir: str, feed: Feed, flag: str, *inputs: st
 
 def _parsed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raw = Bank.from_extract(spark, data_dir).raw(TRANSACTIONS)
-    return raw.select("row_id", F.col(name).alias("raw_value"), TRANSACTIONS.cleaned[name].alias(name))
+    parsed = TRANSACTIONS.cleaned[name].alias(name)
+    return raw.select("row_id", F.col(name).alias("raw_value"), parsed)
 
 
 def _masked(
@@ -42,7 +43,7 @@ def _masked(
 
 
 def mask_contacts_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer contact details as an engineer sees them, in clear, and as an analyst does, masked."""
+    """Contact details as an engineer sees them, in clear, and as an analyst does, masked."""
     bank = Bank.from_extract(spark, data_dir)
     columns = ("customer_id", "full_name", "email", "phone")
     views = [
@@ -187,7 +188,8 @@ def derive_days_since(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_account_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account record's age in days, and whether it is active."""
     bank = Bank.from_extract(spark, data_dir)
-    dated = bank.cleaned(ACCOUNTS).select("row_id", "account_status", "opening_date", "closing_date")
+    records = bank.cleaned(ACCOUNTS)
+    dated = records.select("row_id", "account_status", "opening_date", "closing_date")
     return dated.withColumns(gold.account_activity(bank.today))
 
 

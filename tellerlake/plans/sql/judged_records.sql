@@ -1,5 +1,6 @@
 -- The outcome of every record of all four feeds.
-SELECT feed, record_key, row_id, file_name, ingestion_date, is_valid_record, quarantine_reason, arrival
+SELECT feed, record_key, row_id, file_name, ingestion_date,
+    is_valid_record, quarantine_reason, arrival
 FROM (
     SELECT 'customers' AS feed, customer_id AS record_key, * FROM judged_customers
     UNION ALL BY NAME SELECT 'branches' AS feed, branch_id AS record_key, * FROM judged_branches

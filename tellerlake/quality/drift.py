@@ -23,7 +23,7 @@ def file_columns(archive: DataFrame) -> DataFrame:
 
 
 def discovered_schemas(sightings: DataFrame) -> DataFrame:
-    """From ``file_columns``, each feed's columns, the file that first had them, and if it came later."""
+    """From ``file_columns``: each column, its first file, and whether the feed gained it later."""
     columns = sightings.groupBy("feed", "column_name").agg(
         F.count("*").alias("file_count"), F.min(F.struct("landed_at", "file_name")).alias("first")
     )

@@ -74,12 +74,14 @@ def file_outcomes(bank: Bank) -> DataFrame:
         )
     )
     return files.selectExpr(
-        "* EXCEPT (top)", "quarantined_rows / raw_rows AS reject_rate", f"top.{REASON} AS top_reason"
+        "* EXCEPT (top)",
+        "quarantined_rows / raw_rows AS reject_rate",
+        f"top.{REASON} AS top_reason",
     )
 
 
 def rule_failures(bank: Bank) -> DataFrame:
-    """For each rule, how often it fails, is unknown, decides the reason, or is the only obstacle."""
+    """How often each rule fails, is unknown, decides the reason, or is the only obstacle."""
 
     def counts(feed: Feed) -> DataFrame:
         flags = [rule.flag for rule in feed.rules]
@@ -99,7 +101,8 @@ def rule_failures(bank: Bank) -> DataFrame:
             f"array_position(array({', '.join(flags)}), false) AS first_false",
             " + ".join(f"int({flag} IS NOT TRUE)" for flag in flags) + " AS obstacles",
         )
-        return summarized.selectExpr(f"array({', '.join(rules)}) AS rules").select(F.inline("rules"))
+        counted = summarized.selectExpr(f"array({', '.join(rules)}) AS rules")
+        return counted.select(F.inline("rules"))
 
     return over_feeds(counts)
 
@@ -177,4 +180,5 @@ def root_causes(bank: Bank) -> DataFrame:
         .selectExpr(feed.key, f"coalesce({REASON}, 'undecided')"),
         ACCOUNTS.with_ancestors,
     ).toDF("root_feed", "root_key", "root_reason")
-    return reasons.join(roots, ["root_feed", "root_key"], "right").fillna({"root_reason": "missing"})
+    explained = reasons.join(roots, ["root_feed", "root_key"], "right")
+    return explained.fillna({"root_reason": "missing"})

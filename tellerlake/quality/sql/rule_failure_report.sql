@@ -4,7 +4,8 @@ WITH rules AS (
     FROM (VALUES
         ('customers', ['customer_id', 'email', 'name', 'date']),
         ('branches', ['branch_id', 'branch_type', 'date']),
-        ('accounts', ['customer', 'branch', 'account_type', 'account_status', 'dates', 'status_date']),
+        ('accounts',
+            ['customer', 'branch', 'account_type', 'account_status', 'dates', 'status_date']),
         ('transactions',
             ['account', 'transaction_type', 'transaction_status', 'channel', 'amount', 'dates'])
     ) AS listed(feed, names)

@@ -63,7 +63,7 @@ def column_profile(bank: Bank) -> DataFrame:
 
 
 def arrival_delays(transactions: DataFrame, on_time_days: int = 1) -> DataFrame:
-    """For each day's load of clean transactions, how late they were and how many dates it touched."""
+    """For each day's load of clean transactions, how late they were and the dates they touched."""
     load_date = utc_date(F.col("ingestion_date"))
     delays = transactions.groupBy(
         load_date.alias("load_date"), F.datediff(load_date, "transaction_date").alias("delay")

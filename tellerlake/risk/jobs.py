@@ -46,6 +46,6 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace which accounts chains of transfers connect to a dormant or closed one, and how closely."""
+    """Trace how closely chains of transfers connect each account to a dormant or closed one."""
     bank = open_bank(spark, data_dir)
     return networks.transfer_exposure(bank.fact(), bank.dim_account())

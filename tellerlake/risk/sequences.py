@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 from tellerlake.functions.checks import holds
 from tellerlake.functions.dates import DAY, HOUR, micros, seconds_between
 from tellerlake.functions.money import MONEY, is_bookable, is_finite, to_cents
-from tellerlake.operators.joins import lookup
+from tellerlake.operators.joins import hot_keys, lookup
 from tellerlake.operators.ordered import Running, running
 from tellerlake.plans import terms
 from tellerlake.sources.scratch import materialize
 
 TIME, ID = "transaction_timestamp", "transaction_id"
 
+# Each measure of velocity: what is summed, and over how long.
+SPANS = {
+    "count_1h": ("1", HOUR),
+    "count_24h": ("1", DAY),
+    "failed_24h": ("failed", DAY),
+    "completed_amount_24h": ("completed", DAY),
+}
+
 
 def double_charges(fact: DataFrame, within: timedelta = timedelta(minutes=2)) -> DataFrame:
     """Payments that closely follow one of the same account, merchant, amount and currency."""
@@ -66,9 +74,8 @@ def retries(fact: DataFrame, within: timedelta = timedelta(minutes=10)) -> DataF
 def velocity(fact: DataFrame) -> DataFrame:
     """Each transaction with its account's activity in the hour and the day that end with it.
 
-    A transaction enters the totals at its own time and leaves them an hour and a day later. A
-    running sum of these changes, read at each transaction, takes linear time however many rows
-    share a span, where a sliding frame would add them all up again for every row.
+    Both ways of summing take linear time, where a sliding frame would add up a span anew for every
+    row. They give the same totals; the second moves more rows but can split an account.
     """
     amount = F.col("amount")
     completed = F.when(terms.is_completed() & is_bookable(amount), to_cents(amount)).otherwise(0)
@@ -76,30 +83,45 @@ def velocity(fact: DataFrame) -> DataFrame:
         fact.select(
             ID,
             "account_id",
-            F.unix_micros(TIME).alias("made"),
+            F.unix_micros(TIME).alias("instant"),
             terms.is_failed().cast("int").alias("failed"),
-            completed.alias("value"),
+            completed.alias("completed"),
         )
     )
-    # Steps order what happens at one instant. The last one changes nothing and reads the totals.
-    measures = ("count_1h", "count_24h", "failed_24h", "completed_amount_24h")
+    is_hot = F.xxhash64("account_id").isin(list(hot_keys(rows, ["account_id"])))
+    totals = _spans_by_difference(rows.where(~is_hot)).union(_spans_by_changes(rows.where(is_hot)))
+    exact = totals.withColumn("completed_amount_24h", F.col("completed_amount_24h").cast(MONEY))
+    return exact.select(ID, "account_id", F.timestamp_micros("instant").alias(TIME), *SPANS)
+
+
+def _spans_by_difference(rows: DataFrame) -> DataFrame:
+    """A span's total is all up to its end less all up to its start."""
+    up_to = "PARTITION BY account_id ORDER BY instant RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    totals = [
+        f"sum({value}) OVER ({up_to} CURRENT ROW)"
+        f" - coalesce(sum({value}) OVER ({up_to} {micros(length)} PRECEDING), 0) AS {name}"
+        for name, (value, length) in SPANS.items()
+    ]
+    return rows.selectExpr(ID, "account_id", "instant", *totals)
+
+
+def _spans_by_changes(rows: DataFrame) -> DataFrame:
+    """A row enters the totals at its time and leaves each a span later; a last step reads them."""
+
+    def leaving(age: timedelta) -> list[str]:
+        gone = [f"-{value}" if length == age else "NULL" for value, length in SPANS.values()]
+        return [f"instant + {micros(age)}", *gone]
+
+    entering = ["instant", *(value for value, _ in SPANS.values())]
+    reading = ["instant", *("NULL" for _ in SPANS)]
+    steps = [entering, leaving(HOUR), leaving(DAY), reading]
+    listed = ", ".join(f"{number}, {', '.join(step)}" for number, step in enumerate(steps, 1))
     changes = rows.selectExpr(
-        ID,
-        "account_id",
-        f"""stack(4,
-            made,                  0,  1,  1,  failed,  value,
-            made + {micros(HOUR)}, 1, -1,  0,  NULL,    NULL,
-            made + {micros(DAY)},  2,  0, -1, -failed, -value,
-            made,                  3,  0,  0,  NULL,    NULL
-        ) AS (instant, step, {", ".join(measures)})""",
-    )
-    totals = {name: Running("sum", F.col(name)) for name in measures}
-    return (
-        running(changes, ["account_id"], ["instant", "step", ID], **totals)
-        .where("step = 3")
-        .withColumn("completed_amount_24h", F.col("completed_amount_24h").cast(MONEY))
-        .select(ID, "account_id", F.timestamp_micros("instant").alias(TIME), *measures)
+        ID, "account_id", f"stack({len(steps)}, {listed}) AS (step, instant, {', '.join(SPANS)})"
     )
+    sums = {name: Running("sum", F.col(name)) for name in SPANS}
+    totals = running(changes, ["account_id"], ["instant", "step", ID], **sums)
+    return totals.where(F.col("step") == len(steps)).select(ID, "account_id", "instant", *SPANS)
 
 
 def amount_outliers(fact: DataFrame, factor: float = 8, least_peers: int = 10) -> DataFrame:
@@ -118,7 +140,8 @@ def amount_outliers(fact: DataFrame, factor: float = 8, least_peers: int = 10) -
         peer_count=Running("sum", F.lit(1), "whole"),
     )
     middle = ranked.where(f"peer_count >= {least_peers} AND place = (peer_count + 1) div 2")
-    medians = materialize(middle.select(peers, F.col("amount").alias("median_amount"), "peer_count"))
+    median = F.col("amount").alias("median_amount")
+    medians = materialize(middle.select(peers, median, "peer_count"))
     return (
         lookup(rows, medians, ["peers"], "inner", spread_by=ID)
         .where(F.col("amount") > factor * F.col("median_amount"))
@@ -139,8 +162,9 @@ def account_states(fact: DataFrame, versions: DataFrame) -> DataFrame:
     questions = fact.selectExpr("account_id", TIME, "true AS asks", ID)
     timeline = materialize(loads.unionByName(questions, allowMissingColumns=True))
     version = F.when(~F.col("asks"), F.struct(TIME, "row_id", *state))
+    order = [TIME, "asks", "row_id", ID]
     return (
-        running(timeline, ["account_id"], [TIME, "asks", "row_id", ID], known=Running("max", version))
+        running(timeline, ["account_id"], order, known=Running("max", version))
         .where("asks")
         .selectExpr(
             ID,

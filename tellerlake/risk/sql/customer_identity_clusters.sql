@@ -14,4 +14,6 @@ WITH RECURSIVE contacts AS (
     UNION
     SELECT customer_id, other FROM reach JOIN links ON one = member
 )
-SELECT customer_id, min(member) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY customer_id
+SELECT customer_id, min(member) AS cluster_id, count(*) AS cluster_size
+FROM reach
+GROUP BY customer_id

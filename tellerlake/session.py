@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_CHANGING_SETTINGS = RLock()
+_LOCK = Lock()
+_HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -44,16 +46,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those settings that the session has not chosen for itself."""
-    with _CHANGING_SETTINGS:
-        open_choices = [name for name in settings if spark.conf.get(name, None) is None]
+    """Within the block, apply those tuning settings that the session has not chosen for itself.
+
+    Blocks may overlap in several threads. A setting is taken back when the last of them ends.
+    """
+    with _LOCK:
+        open_choices = [
+            name for name in settings if _HOLDERS[spark, name] or spark.conf.get(name, None) is None
+        ]
         for name in open_choices:
             spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
+            _HOLDERS[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _LOCK:
             for name in open_choices:
-                spark.conf.unset(name)
+                _HOLDERS[spark, name] -= 1
+                if not _HOLDERS[spark, name]:
+                    del _HOLDERS[spark, name]
+                    spark.conf.unset(name)
 
 
 def side_by_side(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:

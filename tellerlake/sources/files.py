@@ -25,8 +25,6 @@ class Files:
 
     def count(self, folder: str, pattern: str) -> int:
         """How many entries of a folder match a glob pattern."""
-        if not self.exists(folder):
-            return 0
         matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
         return len(self._system.listStatus(self._path(folder), matching))
 
@@ -90,21 +88,27 @@ class Notes:
     def __init__(self, spark: SparkSession, folder: str):
         self.files = Files(spark, folder)
         self._folder = folder
+        self._version = 0
+        self._values: dict[str, Any] = {}
 
     def version(self) -> int:
-        return self.files.count(self._folder, "*.json")
+        """How many changes there have been, through this object or any other."""
+        if self.files.exists(self._file(self._version + 1)):
+            latest = self.files.count(self._folder, "*.json")
+            self._values = json.loads(self.files.read_text(self._file(latest)))
+            self._version = latest
+        return self._version
 
     def get(self, name: str, default: Any = None) -> Any:
-        return self._values(self.version()).get(name, default)
+        self.version()
+        return self._values.get(name, default)
 
     def set(self, **changes: Any) -> None:
-        version = self.version()
-        values = self._values(version)
-        if values | changes != values:
-            self.files.write_text(self._file(version + 1), json.dumps(values | changes))
-
-    def _values(self, version: int) -> dict[str, Any]:
-        return json.loads(self.files.read_text(self._file(version))) if version else {}
+        following = self.version() + 1
+        values = self._values | changes
+        if values != self._values:
+            self.files.write_text(self._file(following), json.dumps(values))
+            self._values, self._version = values, following
 
     def _file(self, version: int) -> str:
         return f"{self._folder}/{version:08d}.json"

@@ -79,7 +79,7 @@ def name_columns(
 
 
 def describe_splits(lines: DataFrame) -> DataFrame:
-    """One row per file split: its first line number, its line count and, at offset 0, the header."""
+    """One row per file split: its first line's number, its line count and any header."""
     at_start = F.col("offset") == 0
     # With a collecting aggregate among them, Spark hashes the groups rather than sorting all lines.
     splits = lines.groupBy("uri", F.col("offset").alias("split")).agg(

@@ -65,6 +65,9 @@ class Landings:
         )
         # The text writer ends each value with a line feed of its own.
         contents = self._archive.select("slot", F.regexp_replace("content", "\n\\z", ""))
+        tasks = archive.sparkSession.sparkContext.defaultParallelism
+        if contents.rdd.getNumPartitions() < tasks:
+            contents = contents.repartition(tasks, "slot")
         contents.write.partitionBy("slot").text(self._held, compression="none")
 
     def land(self, delivery: int) -> None:
@@ -80,6 +83,6 @@ class Landings:
 
 
 def _escaped(name: str) -> str:
-    """A name that any file system accepts, and that Spark takes for neither hidden nor compressed."""
+    """A name that any file system accepts, and Spark takes for neither hidden nor compressed."""
     misleading = r"^[._]|\.(?!csv$)|_$"
     return re.sub(misleading, lambda mark: f"%{ord(mark[0]):X}", quote(name, safe=""))

@@ -7,11 +7,11 @@ job at a time may write a table.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,9 +72,8 @@ class Table:
     def publish(self) -> None:
         """Make the table available to SQL under its name."""
         partitioned = self._published_partitioning()
-        layout = (
-            f"PARTITIONED BY ({partitioned})" if partitioned else "OPTIONS (recursiveFileLookup true)"
-        )
+        flat = "OPTIONS (recursiveFileLookup true)"
+        layout = f"PARTITIONED BY ({partitioned})" if partitioned else flat
         catalog.register(self.spark, self.name, self.data, self._shown(), layout, self.comment)
         if partitioned:
             catalog.find_partitions(self.spark, self.name)
@@ -141,13 +140,12 @@ class PartitionedTable(Table):
         attempt = self.notes.get("attempt", 0) + 1
         self.notes.set(started=load, attempt=attempt)
         # Under a number of its own, a write cannot commit the leftovers of one that was killed.
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").parquet(self.data)
+        self._write(rows, "append", {"mapreduce.job.application.attempt.id": str(attempt)})
         self.notes.set(finished=load)
 
     def fill(self, rows: DataFrame) -> None:
         """Write a new table's first rows. It exists only once they are all there."""
-        self._writer(rows).mode("overwrite").parquet(self.data)
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "static"})
         self._widen(rows.schema)
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame) -> None:
@@ -170,14 +168,13 @@ class PartitionedTable(Table):
         staging.remove()
 
     def recover(self) -> None:
-        """Complete a rewrite that was staged. Call this before reading rows in order to change them."""
+        """Complete any staged rewrite. Call this before reading rows in order to change them."""
         pending = self.notes.get("pending")
         if not pending:
             return
         staged, partitions = pending
         rows = self.spark.read.schema(self.schema()).parquet(staged)
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.data)
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
         # A dynamic overwrite passes over the partitions that have no rows any more.
         nothing = rows.drop(self.partition_by).limit(0)
         for value in set(partitions).difference(self.partitions_of(rows)):
@@ -190,9 +187,13 @@ class PartitionedTable(Table):
         self.notes.files.make_folder(self.data)
         self._widen(schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
         """Rebalancing gives a small partition one file, and splits a large one among tasks."""
-        return rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        writer = rows.hint("rebalance", self.partition_by).write.options(**options)
+        # Few rows can still mean many files, which one task would have to open in turn.
+        spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+        with preferring(rows.sparkSession, spread):
+            writer.parquet(self.data, mode, [self.partition_by])
 
     def _published_partitioning(self) -> str | None:
         return None if self.partition_by in self.hidden else self.partition_by
@@ -210,7 +211,7 @@ class AppendTable(PartitionedTable):
         rows.write.mode("overwrite").parquet(self._folder(load))
 
     def adopt(self, files_in: str, schema: StructType, load: str) -> None:
-        """Take over a folder of Parquet files, if there is one, as a load. Repeating is harmless."""
+        """Take over a folder of Parquet files, if there is one, as a load. Safe to repeat."""
         self._create(schema)
         if self.notes.files.exists(files_in):
             self.notes.files.move(files_in, self._folder(load))

@@ -31,7 +31,8 @@ def fan_out(rows: DataFrame, routes: Sequence[Route], load: str, folder: str) ->
     notes, written = Notes(rows.sparkSession, f"{folder}/notes"), f"{folder}/{load}"
     if notes.get("written") != load:
         number = F.coalesce(*[F.when(route.condition, n) for n, route in enumerate(routes)])
-        rows.withColumn("_route", number).write.parquet(written, "overwrite", ["_route"])
+        writer = rows.withColumn("_route", number).write.option("partitionOverwriteMode", "static")
+        writer.parquet(written, "overwrite", ["_route"])
         notes.set(written=load)
     for n, route in enumerate(routes):
         schema = StructType([field for field in rows.schema if field.name not in route.omit])

@@ -69,7 +69,10 @@ def transaction_corrections_merge(spark: SparkSession, data_dir: str) -> DataFra
     bank, key = Bank.from_extract(spark, data_dir), TRANSACTIONS.key
     accounts, deliveries = side_by_side(
         spark,
-        [lambda: materialize(bank.keys(ACCOUNTS)), lambda: Deliveries(bank.raw(TRANSACTIONS), CUTS)],
+        [
+            lambda: materialize(bank.keys(ACCOUNTS)),
+            lambda: Deliveries(bank.raw(TRANSACTIONS), CUTS),
+        ],
     )
     folder = scratch_folder(spark, "transactions")
     table = KeyedTable(spark, folder, [key], ARRIVAL, omit=LINEAGE, partition_by="transaction_date")

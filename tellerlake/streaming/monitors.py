@@ -273,7 +273,7 @@ class ReversalMatches(Monitor):
         self._table("pairs").append(pairs, load)
 
     def _pairs(self, with_originals: DataFrame, with_reversals: DataFrame) -> DataFrame:
-        """Rows meet only within one period or two adjacent ones, however often a number is reused."""
+        """Rows meet only within a period or two adjacent ones, however often a number is reused."""
         keys = ["account_id", "reference_number", "period"]
         period = period_number(F.col(TIME), self.within)
         originals = (

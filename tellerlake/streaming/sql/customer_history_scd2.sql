@@ -7,7 +7,8 @@ WITH changes AS (
     FROM changes QUALIFY arrival = max(arrival) OVER (PARTITION BY customer_id, valid_from)
 ), starts AS (
     FROM counting
-    QUALIFY details IS DISTINCT FROM lag(details) OVER (PARTITION BY customer_id ORDER BY valid_from)
+    QUALIFY details
+        IS DISTINCT FROM lag(details) OVER (PARTITION BY customer_id ORDER BY valid_from)
 )
 SELECT customer_id, first_name, last_name, email, phone, address, date_of_birth,
     (row_number() OVER timeline)::INT AS version,

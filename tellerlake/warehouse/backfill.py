@@ -51,7 +51,8 @@ def loaded_once(
 ) -> Warehouse:
     """A warehouse after one run over the raw history of a feed and its ancestors."""
     warehouse = Warehouse.temporary(spark)
-    Run(warehouse, YEAR_END).load(raw_streams(spark, data_dir, feed.with_ancestors), to_gold=to_gold)
+    history = raw_streams(spark, data_dir, feed.with_ancestors)
+    Run(warehouse, YEAR_END).load(history, to_gold=to_gold)
     warehouse.publish()
     return warehouse
 

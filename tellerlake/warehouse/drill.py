@@ -1,4 +1,4 @@
-"""A recovery drill: stop a load when it is partly written, and see that a restart makes it whole."""
+"""A recovery drill: stop a partly written load, and see that a restart makes it whole."""
 
 from __future__ import annotations
 

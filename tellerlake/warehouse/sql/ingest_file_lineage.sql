@@ -1 +1,3 @@
-SELECT file_name, update_date, ingestion_date, count(*) AS row_count FROM bronze_accounts GROUP BY ALL
+SELECT file_name, update_date, ingestion_date, count(*) AS row_count
+FROM bronze_accounts
+GROUP BY ALL

@@ -22,9 +22,12 @@ WITH customers AS (
         AND account_id IN (SELECT record_key FROM accounts)
 ), earliest AS (
     SELECT feed, record_key, first(row_id ORDER BY ingestion_date, row_id) AS recovered_row_id
-    FROM (FROM customers UNION ALL FROM branches UNION ALL FROM accounts UNION ALL FROM transactions)
+    FROM (
+        FROM customers UNION ALL FROM branches UNION ALL FROM accounts UNION ALL FROM transactions
+    )
     GROUP BY ALL
 )
-SELECT feed, record_key, row_id AS rejected_row_id, recovered_row_id, quarantine_reason AS old_reason
+SELECT feed, record_key, row_id AS rejected_row_id, recovered_row_id,
+    quarantine_reason AS old_reason
 FROM judged_records JOIN earliest USING (feed, record_key)
 WHERE arrival = 1 AND is_valid_record IS NOT TRUE AND record_key <> ''

@@ -87,7 +87,7 @@ def sink_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_materialized_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the monthly KPI after each of two deliveries of the fact, and read the last result."""
+    """Refresh the monthly KPI after each of two deliveries of the fact, and read it back."""
     fact = Bank.from_extract(spark, data_dir).fact(keep=["ingestion_date"])
     view = Warehouse.temporary(spark).kpi("kpi_transaction_by_month")
     for table in _growing_table(fact.select(*kpis.FACT_INPUTS, "ingestion_date")):
@@ -96,7 +96,7 @@ def sink_materialized_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_staging_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How one pass over the accounts was divided among the clean, quarantine and undecided tables."""
+    """How one pass divided the accounts among the clean, quarantine and undecided tables."""
     stage = contents.stage(loaded_once(spark, data_dir, ACCOUNTS), ACCOUNTS)
     return stage.groupBy(VERDICT).agg(F.count("*").alias("row_count"))
 
@@ -113,7 +113,8 @@ def stream_dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = AppendTable(spark, scratch_folder(spark, "first-records"))
 
     def keep_first(new: DataFrame, load: str) -> None:
-        with staged(spark, seen.unseen(silver.first_records(TRANSACTIONS, new), key, load)) as first:
+        fresh = seen.unseen(silver.first_records(TRANSACTIONS, new), key, load)
+        with staged(spark, fresh) as first:
             kept.append(first, load)
             seen.record(first, key, load)
 

@@ -47,14 +47,15 @@ class Inventor:
 
     def customers(self) -> list:
         pick, number = self.pick, self.random.randrange
+        emails = [f" U{number(70)}@Example.TEST", "b@x.test", f"v{number(99)}@x.test"]
         return [
             self.key("C", 90),
             pick(["ann", " ANNA ", "änn", "nan", "an n", "ира", "a😀n"], [None, "", "  "]),
             pick(["o'NEIL", "lee", "le"], [None, "\t"]),
-            pick([f" U{number(70)}@Example.TEST", "b@x.test", f"v{number(99)}@x.test"], [None, "@"]),
+            pick(emails, [None, "@"]),
             pick([f"+1 (555) 010-{number(40)}", f"1555010{number(40)}", "12", "", None]),
             pick(['1 "Oak" Row, Town ', "2 Elm Row", None]),
-            pick(["1900-01-01", "1900-01-01", "1990-05-01"], [*BAD_DAYS, "1899-12-31", DAYS[7]], 0.2),
+            pick(["1900-01-01"] * 2 + ["1990-05-01"], [*BAD_DAYS, "1899-12-31", DAYS[7]], 0.2),
             pick([None, "soon", "2024-01-01", "2024-03-10T02:30", "2024-03-10 08:00:00+05:30"]),
         ]
 
@@ -137,7 +138,7 @@ ANCHORS = {
         ["HOT", "C-HOT", "B-HOT", "Current", "Active", "2020-01-01", None, "INR", None, "2"]
     ],
     "transactions": [
-        [None, "HOT", "Payment", "ATM", "Failed", "10", "INR", DAYS[2], DAYS[2], "Shop"] + [None] * 3
+        [None, "HOT", "Payment", "ATM", "Failed", "10", "INR", DAYS[2], DAYS[2], *[None] * 4]
     ],
 }
 SIZES = {"customers": 260, "branches": 40, "accounts": 200, "transactions": 4000}

@@ -42,8 +42,9 @@ def fact_of(spark: SparkSession, changes: Iterable[Mapping]) -> DataFrame:
     rows = []
     for number, change in enumerate(changes):
         moment = change.get("transaction_timestamp", NOON)
-        varying = {"amount": 10.0, "transaction_date": moment.date(), "transaction_timestamp": moment}
-        rows.append(tuple((PAYMENT | {"transaction_id": f"T{number}"} | varying | change).values()))
+        timed = {"transaction_date": moment.date(), "transaction_timestamp": moment}
+        ordinary = PAYMENT | {"transaction_id": f"T{number}", "amount": 10.0} | timed
+        rows.append(tuple((ordinary | change).values()))
     texts = ", ".join(f"{name} string" for name in (*PAYMENT, "transaction_id"))
     schema = f"{texts}, amount double, transaction_date date, transaction_timestamp timestamp"
     return materialize(gold.fact_transactions(frame(spark, schema, rows), YEAR_END))

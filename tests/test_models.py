@@ -36,21 +36,24 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
 
 
 def test_failure_model_beats_the_channel_rate_and_ignores_later_outcomes(fact, record_property):
-    rows = fact.select("transaction_id", "transaction_date", "transaction_channel", "is_failed").toPandas()
+    columns = ("transaction_id", "transaction_date", "transaction_channel", "is_failed")
+    rows = fact.select(*columns).toPandas()
     past = rows[rows.transaction_date < OCTOBER]
     result = failures.failure_probabilities(fact, OCTOBER)
     scored = result.toPandas().merge(rows)
     assert len(scored) == len(rows) - len(past)
 
-    by_channel = scored.transaction_channel.map(past.groupby("transaction_channel").is_failed.mean())
-    area, baseline = (area_under_curve(scored.is_failed, s) for s in (scored.failure_probability, by_channel))
+    channel_rates = past.groupby("transaction_channel").is_failed.mean()
+    area = area_under_curve(scored.is_failed, scored.failure_probability)
+    baseline = area_under_curve(scored.is_failed, scored.transaction_channel.map(channel_rates))
     record_property("failure area, baseline", (area, baseline))
     assert area > baseline + 0.03
     error = ((scored.failure_probability - scored.is_failed) ** 2).mean()
     assert error < ((past.is_failed.mean() - scored.is_failed) ** 2).mean()
 
     flipped = F.when(F.col("transaction_date") < OCTOBER, F.col("is_failed")).otherwise(1)
-    again = failures.failure_probabilities(fact.withColumn("is_failed", flipped).repartition(3), OCTOBER)
+    changed = fact.withColumn("is_failed", flipped).repartition(3)
+    again = failures.failure_probabilities(changed, OCTOBER)
     columns = ("transaction_id", "failure_probability")
     assert tuples(again, *columns) == tuples(result, *columns)
 
@@ -71,7 +74,8 @@ def test_failure_model_on_two_rows(spark, channel):
 
 
 def test_merchant_model_beats_memorizing_names(fact, record_property):
-    past = fact.where(f"transaction_date < '{OCTOBER}' AND merchant_name != '' AND merchant_category != ''")
+    categorized = fact.where("merchant_name != '' AND merchant_category != ''")
+    past = categorized.where(F.col("transaction_date") < OCTOBER)
     past = past.selectExpr("lower(merchant_name) AS name", "merchant_category").toPandas()
     scored = merchants.predicted_categories(fact, OCTOBER).toPandas()
     assert len(scored) == fact.where("merchant_name != ''").count() - len(past)
@@ -89,9 +93,14 @@ def test_merchant_model_beats_memorizing_names(fact, record_property):
 
 
 def test_merchant_model_with_little_to_learn_from(spark):
-    asked = [LATER | {"merchant_name": "SHOP"}, LATER | {"merchant_name": "?", "amount": float("nan")}]
-    asked += [{"merchant_category": ""}, LATER | {"merchant_name": ""}]
-    for past, expected in (([], None), ([{}], "Grocery"), ([{}, {"merchant_name": "A Shop"}], "Grocery")):
+    asked = [
+        LATER | {"merchant_name": "SHOP"},
+        LATER | {"merchant_name": "?", "amount": float("nan")},
+        LATER | {"merchant_name": ""},
+        {"merchant_category": ""},
+    ]
+    two_shops = [{}, {"merchant_name": "A Shop"}]
+    for past, expected in (([], None), ([{}], "Grocery"), (two_shops, "Grocery")):
         scored = merchants.predicted_categories(fact_of(spark, past + asked), OCTOBER)
         assert tuples(scored, "predicted_category") == [(expected,)] * 3
 
@@ -107,11 +116,13 @@ def test_closure_model_beats_days_of_silence(bank, fact, record_property):
         .withColumn("silence", F.datediff(F.lit(cutoff), F.coalesce("last", "opening_date")))
         .toPandas()
     )
-    area, baseline = (area_under_curve(scored.did_close, s) for s in (scored.closure_probability, scored.silence))
+    area = area_under_curve(scored.did_close, scored.closure_probability)
+    baseline = area_under_curve(scored.did_close, scored.silence)
     record_property("closure area, baseline", (area, baseline))
     assert area > baseline + 0.03
 
-    closed = versions.where("account_status = 'Closed'").toPandas().groupby("account_id").closing_date.min()
+    closings = versions.where("account_status = 'Closed'").toPandas()
+    closed = closings.groupby("account_id").closing_date.min()
     expected = {
         account: int((closed.get(account, date.max) - cutoff).days < 120)
         for account, opened in tuples(accounts, "account_id", "opening_date")
@@ -123,7 +134,8 @@ def test_closure_model_beats_days_of_silence(bank, fact, record_property):
 def test_segments_are_tight_and_repeatable(fact, record_property):
     result = segments.segments(fact)
     customers = result.toPandas().set_index("customer_id")
-    points = customers.drop(columns="segment").assign(transaction_count=np.log(customers.transaction_count))
+    points = customers.drop(columns="segment")
+    points["transaction_count"] = np.log(customers.transaction_count)
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(customers.segment).mean()
     assert list(centres.index) == [0, 1, 2, 3]
@@ -138,19 +150,22 @@ def test_segments_are_tight_and_repeatable(fact, record_property):
 
 @pytest.mark.parametrize("customers", [0, 1, 9])
 def test_equal_customers_share_a_segment(spark, customers):
-    rows = [{"customer_id": f"C{n}", "amount": 0.1} for n in range(customers)] + [{"amount": float("inf")}]
+    rows = [{"customer_id": f"C{n}", "amount": 0.1} for n in range(customers)]
+    rows.append({"amount": float("inf")})
     assert tuples(segments.segments(fact_of(spark, rows)), "segment") == [(0,)] * customers
 
 
 def test_forecast_beats_the_recent_mean_and_ignores_the_future(fact, record_property):
     result = forecast.branch_forecasts(fact, DECEMBER)
     days = result.toPandas()
-    rows = fact.select("branch_id", F.datediff("transaction_date", F.lit(DECEMBER)).alias("day")).toPandas()
+    day = F.datediff("transaction_date", F.lit(DECEMBER)).alias("day")
+    rows = fact.select("branch_id", day).toPandas()
     known = set(rows.branch_id[rows.day < 0])
     assert len(days) == 28 * len(known) and (days.forecast_count >= 0).all()
     assert days.actual_count.sum() == (rows.day.between(0, 27) & rows.branch_id.isin(known)).sum()
 
-    mean = days.branch_id.map(rows.branch_id[rows.day.between(-56, -1)].value_counts() / 56).fillna(0)
+    recent = rows.branch_id[rows.day.between(-56, -1)].value_counts()
+    mean = days.branch_id.map(recent / 56).fillna(0)
     error, baseline = (((f - days.actual_count) ** 2).sum() for f in (days.forecast_count, mean))
     record_property("forecast error over baseline", error / baseline)
     assert error <= 0.95 * baseline

@@ -30,7 +30,8 @@ def follow(spark, folder, kind, deliveries: list[list[dict]], *columns: str) ->
 
 
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
-    deliveries = [[at(0), at(60, "Failed"), at(90.01), at(30.5, transaction_channel="System")], [at(30)]]
+    posted = at(30.5, transaction_channel="System")
+    deliveries = [[at(0), posted, at(60, "Failed"), at(90.01)], [at(30)]]
     columns = ("transaction_count", "failed_count", "completed_value")
     apart, joined = follow(spark, tmp_path, monitors.AccountSessions, deliveries, *columns)
     assert apart == [(1, 0, 10), (1, 0, 10), (1, 1, 0)]
@@ -66,7 +67,9 @@ def test_a_reversal_is_matched_when_its_originals_come_later(spark, tmp_path):
         (monitors.ReversalMatches, "count(*)", 1),
     ],
 )
-def test_a_stop_after_writing_counts_nothing_twice(spark, tmp_path, monkeypatch, kind, count, expected):
+def test_a_stop_after_writing_counts_nothing_twice(
+    spark, tmp_path, monkeypatch, kind, count, expected
+):
     same, inbox = {"reference_number": "R1"}, AppendTable(spark, f"{tmp_path}/inbox")
     monitor = kind(spark, f"{tmp_path}/monitor")
     inbox.append(fact_of(spark, [at(0, **same), *(at(n, "Failed") for n in (1, 2, 3))]), "0")
@@ -90,7 +93,8 @@ def test_a_late_change_turns_a_repeat_into_a_version(spark, tmp_path):
     def merge(load: str, *changes: tuple) -> list[tuple]:
         history = History(spark, str(tmp_path), "id", ["town"], ["seq"])
         rows = [("c", town, day(number), seq) for town, number, seq in changes]
-        history.merge(frame(spark, "id string, town string, valid_from timestamp, seq int", rows), load)
+        schema = "id string, town string, valid_from timestamp, seq int"
+        history.merge(frame(spark, schema, rows), load)
         return tuples(history.read(), "version", "town", "valid_from", "valid_to", "is_current")
 
     assert merge("0", ("Ash", 1, 1), ("Ash", 5, 2)) == [(1, "Ash", day(1), None, True)]

@@ -73,10 +73,10 @@ def test_a_key_check_neither_adds_nor_drops_rows(spark):
 def test_running_measures_match_brute_force(spark, keys):
     random = Random(3)
     pick = random.choice
-    rows = [
-        (pick(["x", "x", None]), pick([None, "x", str(n % 40)]), pick([None, 1, 2]), n, pick([None, n]))
-        for n in random.sample(range(-600, 600), 1200)
-    ]
+    rows = []
+    for n in random.sample(range(-600, 600), 1200):
+        a, b = pick(["x", "x", None]), pick([None, "x", str(n % 40)])
+        rows.append((a, b, pick([None, 1, 2]), n, pick([None, n])))
     folds, scopes = {"sum": sum, "max": max, "min": min}, ["through", "before", "after", "whole"]
     measures = {f"{f}_{s}": Running(f, F.col("value"), s) for f, s in product(folds, scopes)}
     stored = materialize(frame(spark, "a string, b string, t int, id int, value bigint", rows))
@@ -92,7 +92,8 @@ def test_running_measures_match_brute_force(spark, keys):
             expected.append((row[3], *results))
 
     assert sliced(stored, keys, ["t", "id"]).agg(F.max("_slice")).first()[0] > 2
-    assert tuples(running(stored, keys, ["t", "id"], **measures), "id", *measures) == sorted(expected)
+    measured = running(stored, keys, ["t", "id"], **measures)
+    assert tuples(measured, "id", *measures) == sorted(expected)
 
 
 def test_a_key_at_a_single_instant_is_still_sliced(spark):

@@ -142,13 +142,14 @@ def test_dimensions_after_the_first_run(story):
         ("Bo Li", "b@***@example.test", "******12"),
         ("Cy Wu", "cy***@example.test", None),
     ]
-    ages = story.after("first run", "gold_dim_account", "account_id", "account_age_days", "is_active")
+    columns = ("account_id", "account_age_days", "is_active")
+    ages = story.after("first run", "gold_dim_account", *columns)
     assert ages == [("A1", 182, True), ("A2", 30, False), ("A3", None, False)]
 
 
 def test_rejected_and_undecided_records_are_kept_apart(story):
-    reasons = story.after("first run", "silver_accounts_quarantine", "account_id", "quarantine_reason")
-    assert reasons == [
+    columns = ("account_id", "quarantine_reason")
+    assert story.after("first run", "silver_accounts_quarantine", *columns) == [
         ("A4", "Customer ID not found in customers table"),
         ("A6", "Branch ID not found in branches table"),
         ("A9", "Customer ID not found in customers table"),
@@ -224,7 +225,8 @@ def test_a_refresh_rebuilds_everything_at_its_own_time(story):
 
 def test_sql_on_the_fact_reads_only_the_dates_asked_for(story, spark):
     story.tables_after("refresh")
-    day = spark.sql("FROM story_gold.gold_fact_transactions |> WHERE transaction_date = '2024-01-07'")
+    fact = "story_gold.gold_fact_transactions"
+    day = spark.sql(f"SELECT * FROM {fact} WHERE transaction_date = '2024-01-07'")
     assert "InMemoryFileIndex(1 paths)" in plan_of(day)
     columns = ("transaction_date", "transaction_day_of_week", "transaction_hour")
     assert tuples(day, *columns) == [(date(2024, 1, 7), 1, 9)]
@@ -233,7 +235,8 @@ def test_sql_on_the_fact_reads_only_the_dates_asked_for(story, spark):
 def test_reports_and_monitors_read_the_stored_tables(story, spark, tmp_path):
     story.tables_after("refresh")
     stored = str(story.folder / "lake/story")
-    cli.main(["job", "feed_reconciliation", "--data", stored, "--output", f"{tmp_path}/report"], spark)
+    output = ["--output", f"{tmp_path}/report"]
+    cli.main(["job", "feed_reconciliation", "--data", stored, *output], spark)
     assert ("transactions", 9, 2, 6, 1, 0) in tuples(spark.read.parquet(f"{tmp_path}/report"))
     files = JOBS["monthly_kpi_by_currency"](spark, stored).inputFiles()
     assert files and all("gold_fact_transactions" in file for file in files)

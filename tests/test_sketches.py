@@ -17,8 +17,9 @@ def test_active_customers_count_once_across_months_and_channels(spark):
     for _ in range(90_000):
         day = random.choice([date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29)])
         channel, customer = random.choice(["ATM", "Mobile"]), f"C{random.randrange(50_000)}"
-        rows.append({"transaction_date": day, "transaction_channel": channel, "customer_id": customer})
-    rows.append({"transaction_date": date(999, 1, 1), "transaction_channel": "ATM", "customer_id": " "})
+        rows.append((day, channel, customer))
+    columns = ("transaction_date", "transaction_channel", "customer_id")
+    rows = [dict(zip(columns, row)) for row in [*rows, (date(999, 1, 1), "ATM", " ")]]
     for row in rows:
         for length in (4, 7):
             for channel in (row["transaction_channel"], "All"):
@@ -33,7 +34,8 @@ def test_active_customers_count_once_across_months_and_channels(spark):
 
 def test_quantiles_are_amounts_near_their_rank(spark):
     random = Random(2)
-    groups = {"INR": sorted(round(random.lognormvariate(5, 2), 1) for _ in range(60_000)), None: [3.0]}
+    long_tailed = sorted(round(random.lognormvariate(5, 2), 1) for _ in range(60_000))
+    groups = {"INR": long_tailed, None: [3.0]}
     rows = [{"currency": name, "amount": amount} for name in groups for amount in groups[name]]
     rows += [{"amount": float("nan")}, {"amount": float("inf")}, {"transaction_status": "Failed"}]
 
@@ -47,7 +49,7 @@ def test_quantiles_are_amounts_near_their_rank(spark):
 
 
 def test_heavy_hitters_among_more_values_than_the_sketch_holds(spark):
-    counts = Counter({"hot": 60_000, "edge": 1000, "under": 799} | {f"v{n}": 1 for n in range(138_201)})
+    counts = Counter(hot=60_000, edge=1000, under=799) + Counter(f"v{n}" for n in range(138_201))
     values = [f" {value}" for value in counts.elements()] + [None, "", "  "] * 2000
     Random(3).shuffle(values)
     rows = frame(spark, "busy string, blank string", [(value, None) for value in values])

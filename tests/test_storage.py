@@ -72,7 +72,7 @@ def test_an_interrupted_rewrite_is_finished_by_the_next_writer(spark, tmp_path,
     untouched = files_in(tmp_path / f"data/day={FRIDAY}")
 
     with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
-        stop.setattr(table, "_writer", lambda rows: 1 / 0)
+        stop.setattr(table, "_write", lambda *_: 1 / 0)
         changed = table.read().where("n = 1").selectExpr("n + 10 AS n", "day")
         table.rewrite([str(MONDAY), str(TUESDAY)], changed)
     table.add(frame(spark, "n int, day date", [(4, MONDAY)]), "later", ["n"])
@@ -114,10 +114,12 @@ def test_a_correction_moves_its_row_and_spares_other_partitions(spark, tmp_path)
 def test_seen_keys_outlive_the_catalog_and_are_not_shuffled(unhelpful_spark, tmp_path):
     spark = unhelpful_spark
     name = f"{Warehouse(spark, 'keys', str(tmp_path)).namespace('silver')}.seen"
-    SeenKeys(spark, str(tmp_path), name, 3).record(frame(spark, "k string", zip([None, "a"])), "k", "1")
+    earlier = frame(spark, "k string", [(None,), ("a",)])
+    SeenKeys(spark, str(tmp_path), name, buckets=3).record(earlier, "k", "1")
     spark.sql(f"DROP TABLE {name}")
 
-    seen, offered = SeenKeys(spark, str(tmp_path), name), frame(spark, "k string", zip([None, "", "a"]))
+    seen = SeenKeys(spark, str(tmp_path), name)
+    offered = frame(spark, "k string", [(None,), ("",), ("a",)])
     assert tuples(seen.unseen(offered, "k", "2")) == [("",)]
     assert seen.unseen(offered, "k", "1").count() == 3
     above_the_scan = plan_of(seen.unseen(offered, "k", "2")).partition("FileScan")[0]
@@ -179,4 +181,5 @@ def test_a_failed_ingest_is_repeated_with_the_same_numbers(landing, monkeypatch)
 
 def test_colliding_headers_get_columns_of_their_own():
     named = name_columns({"a": "a"}, ["A", "Email", "email", "", "row_id", "a"], ["email"])
-    assert named == {"a": "a", "A": "A_2", "Email": "Email_2", "email": "email", "row_id": "row_id_2"}
+    numbered = {"A": "A_2", "Email": "Email_2", "row_id": "row_id_2"}
+    assert named == {"a": "a", "email": "email"} | numbered
