@@ -40,7 +40,7 @@ def monthly_by_currency(fact: DataFrame) -> DataFrame:
 def geography_rollup(fact: DataFrame, branches: DataFrame) -> DataFrame:
     """Activity and distinct customers by branch, city, state, region and for the whole bank."""
     # The rollup copies each row five times, so it starts from customers, not from transactions.
-    customers = fact.groupBy("branch_id", "customer_id").agg(*terms.activity_totals())
+    customers = materialize(fact.groupBy("branch_id", "customer_id").agg(*terms.activity_totals()))
     places = branches.select(*GEOGRAPHY.values())
     finest_first = F.lit([*reversed(GEOGRAPHY), "total"])
     return (

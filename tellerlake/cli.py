@@ -14,6 +14,7 @@ from tellerlake.session import build_session
 from tellerlake.streaming import monitors
 from tellerlake.warehouse import repairs
 from tellerlake.warehouse.layout import Warehouse
+from tellerlake.warehouse.refresh import refresh_kpis
 from tellerlake.warehouse.run import Run
 
 MONITORS = {
@@ -53,7 +54,7 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
     run = _open_run(spark, args)
     repairs.reload_fact_dates(run, args.first, args.last)
-    run.refresh_kpis()
+    refresh_kpis(run.warehouse)
     run.warehouse.publish()
 
 

@@ -16,16 +16,20 @@ MOST_HOT_KEYS = 1000
 PIECES_PER_PARTITION = 4
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are read from; enormous where Spark does not know it."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all that ``table`` is read from is within the session's broadcast threshold.
+    """Whether the table's inputs are within the session's broadcast threshold.
 
     This bounds a table made by filtering, deduplicating or aggregating its inputs. Spark's own
     estimate multiplies sizes at every join, and so misses these cases until it has shuffled.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size())]
-    return sum(int(str(size)) for size in sizes) <= limit
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

@@ -66,14 +66,16 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
         .groupBy("_hash")
         .agg(F.sort_array(F.collect_list("_point")).alias("_cuts"))
     )
-    placed = placed.join(F.broadcast(cuts), "_hash", "left").withColumn("_slice", F.lit(0))
-    # A binary search for the number of cuts below the row. Filter by _sliced, never by _slice:
-    # to push such a filter down, Spark would copy each step three times into the next.
+    # A binary search for the number of cuts below the row. A projection per step keeps it in
+    # generated code, which reads the broadcast array in place; a lambda would copy it for each row.
+    placed = placed.join(F.broadcast(cuts), "_hash", "left").withColumn("_below", F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
-        further = f"_slice + {1 << power}"
-        step = f"if(get(_cuts, {further} - 1) < _point, {further}, _slice)"
-        placed = placed.withColumn("_slice", F.expr(step))
-    return placed.selectExpr(*rows.columns, "_slice", "_cuts IS NOT NULL AS _sliced")
+        further = f"_below + {1 << power}"
+        step = f"if(get(_cuts, {further} - 1) < _point, {further}, _below)"
+        placed = placed.withColumn("_below", F.expr(step))
+    found = placed.selectExpr(*rows.columns, "_cuts IS NOT NULL AS _sliced", "_below")
+    # The generator stops the optimizer from inlining step into step, which is exponential.
+    return found.selectExpr("* EXCEPT (_below)", "explode(array(_below)) AS _slice")
 
 
 def running(

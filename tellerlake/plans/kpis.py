@@ -1,7 +1,7 @@
 """The four headline figures. Amounts are taken at face value, whatever their currency.
 
-Three of them are read off one summary of at most 24 rows, so a refresh of all four scans the fact
-twice.
+Three of them are read off one summary of at most 24 rows. The summary and the flows per account
+can both be combined from parts, so new rows can be folded in without reading the old ones.
 """
 
 from __future__ import annotations
@@ -33,6 +33,15 @@ def monthly_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def combined_summary(summaries: DataFrame) -> DataFrame:
+    """One summary from those of several parts of the fact."""
+    return summaries.groupBy("transaction_month", "is_successful").agg(
+        *[F.sum(name).alias(name) for name in ("ids", "amounts", "total")],
+        F.max("largest").alias("largest"),
+        F.min("smallest").alias("smallest"),
+    )
+
+
 def _values() -> list[Column]:
     return [
         F.sum("total").alias("total_transaction_value"),
@@ -66,3 +75,9 @@ def transaction_by_month(summary: DataFrame) -> DataFrame:
 def account_outflow_inflow(fact: DataFrame) -> DataFrame:
     """Money in, money out and transfers per account, over all statuses."""
     return fact.groupBy("account_id").agg(*flow_totals())
+
+
+def combined_flows(flows: DataFrame) -> DataFrame:
+    """One row per account from the flows of several parts of the fact."""
+    totals = [F.sum(name).alias(name) for name in flows.columns if name != "account_id"]
+    return flows.groupBy("account_id").agg(*totals)

@@ -57,4 +57,4 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find published transactions that contradict their account or themselves."""
     bank = open_bank(spark, data_dir)
-    return values.contradictions(bank.fact(), bank.dim_account())
+    return values.contradictions(bank.fact(), bank.dim_account(), bank.cleaned(TRANSACTIONS))

@@ -83,8 +83,13 @@ def arrival_delays(transactions: DataFrame, on_time_days: int = 1) -> DataFrame:
     )
 
 
-def contradictions(fact: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Transactions at odds with their account or with themselves in ways that no rule checks."""
+def contradictions(
+    fact: DataFrame, accounts: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Transactions at odds with their account or with themselves in ways that no rule checks.
+
+    ``skewed_like`` is as for ``lookup``.
+    """
     terms = accounts.selectExpr(
         "account_id", "opening_date", "closing_date", "account_status", "currency AS held_in"
     )
@@ -97,7 +102,7 @@ def contradictions(fact: DataFrame, accounts: DataFrame) -> DataFrame:
         "date_mismatch": booked != utc_date(F.col("transaction_timestamp")),
     }
     return (
-        lookup(fact, terms, ["account_id"], spread_by="transaction_id")
+        lookup(fact, terms, ["account_id"], spread_by="transaction_id", skewed_like=skewed_like)
         .withColumns({name: holds(found) for name, found in findings.items()})
         .where(" OR ".join(findings))
         .select("transaction_id", "account_id", *findings)

@@ -10,6 +10,7 @@ import re
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,11 +99,14 @@ class SnapshotTable(Table):
     def data(self) -> str:
         return f"{self.path}/data/{self.notes.get('side')}"
 
-    def replace(self, rows: DataFrame) -> None:
-        """Write beside the copy in use and then switch, so a failure leaves that copy intact."""
+    def replace(self, rows: DataFrame, **noted: Any) -> None:
+        """Write beside the copy in use and then switch, so a failure leaves that copy intact.
+
+        ``noted`` goes into the table's notes in the same step as the switch.
+        """
         side = "b" if self.notes.get("side") == "a" else "a"
         rows.write.mode("overwrite").parquet(f"{self.path}/data/{side}")
-        self.notes.set(side=side, schema=rows.schema.toNullable().jsonValue())
+        self.notes.set(side=side, schema=rows.schema.toNullable().jsonValue(), **noted)
 
 
 class PartitionedTable(Table):
@@ -181,7 +185,7 @@ class PartitionedTable(Table):
             folder = f"{self.data}/{self.partition_by}={value}"
             if self.notes.files.exists(folder):
                 nothing.write.mode("overwrite").parquet(folder)
-        self.notes.set(pending=None)
+        self.notes.set(pending=None, rewrites=self.notes.get("rewrites", 0) + 1)
 
     def _create(self, schema: StructType) -> None:
         self.notes.files.make_folder(self.data)

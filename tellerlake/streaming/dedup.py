@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerlake.operators.joins import input_bytes
 from tellerlake.sources import catalog
 from tellerlake.sources.files import Notes
 from tellerlake.sources.tables import LOAD
 
+# Of a load's files, per bucket; the keys are a small part of that.
+MOST_HASHED_BYTES = 64 << 20
+
 _SCHEMA = StructType().add("seen_key", "string").add(LOAD, "string")
 
 
@@ -41,7 +45,10 @@ class SeenKeys:
         """Those rows, one per key, whose key no other load has brought."""
         if not self._any():
             return rows
-        offered = rows.select(_as_seen(key).alias("seen_key")).repartition(self.buckets, "seen_key")
+        offered = self._bucketed(rows, key)
+        # Hashing a daily load spares sorting the history. A load too large for that is merged.
+        if input_bytes(rows) <= self.buckets * MOST_HASHED_BYTES:
+            offered = offered.hint("shuffle_hash")
         earlier = self.spark.table(self.name).where(F.col(LOAD) != load)
         repeats = earlier.join(offered, "seen_key", "left_semi").select("seen_key")
         return rows.join(repeats, _as_seen(key) == repeats.seen_key, "left_anti")
@@ -49,12 +56,15 @@ class SeenKeys:
     def record(self, rows: DataFrame, key: str, load: str) -> None:
         """Remember a load's keys, in place of any that an earlier attempt at it recorded."""
         self._notes.set(buckets=self.buckets)
-        keys = rows.select(_as_seen(key).alias("seen_key")).repartition(self.buckets, "seen_key")
+        keys = self._bucketed(rows, key)
         keys.sparkSession.sql(
             f"INSERT OVERWRITE {self.name} PARTITION ({LOAD} = '{load}') SELECT * FROM {{keys}}",
             keys=keys,
         )
         self.spark.catalog.refreshTable(self.name)
 
+    def _bucketed(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.select(_as_seen(key).alias("seen_key")).repartition(self.buckets, "seen_key")
+
     def _any(self) -> bool:
         return self._notes.version() > 0

@@ -70,6 +70,7 @@ def loaded_in_runs(
     for now, *streams in zip(CLOCKS, *deliveries):
         warehouse = Warehouse(spark, first.env, first.storage)
         Run(warehouse, now).load(dict(zip(feeds, streams)), to_gold=to_gold)
+    warehouse.publish()
     return warehouse
 
 

@@ -17,7 +17,7 @@ from tellerlake.quality import drift
 from tellerlake.session import side_by_side
 from tellerlake.sources.extract import LINEAGE, MID_YEAR, YEAR_END, read_landing_archive, read_raw
 from tellerlake.sources.replay import Deliveries
-from tellerlake.sources.scratch import materialize, scratch_folder
+from tellerlake.sources.scratch import materialize, scratch_folder, staged
 from tellerlake.streaming.upsert import KeyedTable
 from tellerlake.warehouse import contents, drill, repairs
 from tellerlake.warehouse.backfill import (
@@ -27,8 +27,9 @@ from tellerlake.warehouse.backfill import (
     loaded_once,
     raw_streams,
 )
-from tellerlake.warehouse.layout import Warehouse
-from tellerlake.warehouse.run import Run, store_kpis
+from tellerlake.warehouse.layout import KPIS, Warehouse
+from tellerlake.warehouse.refresh import kpi_of
+from tellerlake.warehouse.run import Run
 
 
 def _judged_columns(feed: Feed) -> list[str]:
@@ -58,17 +59,13 @@ def _dimension(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return loaded_once(spark, data_dir, feed, to_gold=[feed]).dimension(feed).read()
 
 
-def _kpi(name: str, rows: DataFrame) -> DataFrame:
-    table = Warehouse.temporary(rows.sparkSession).kpi(name)
-    table.replace(rows)
+def _kpi(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    table = Warehouse.temporary(spark).kpi(name)
+    table.replace(kpi_of(name, Bank.from_extract(spark, data_dir).fact()))
     table.publish()
     return table.read()
 
 
-def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.monthly_summary(Bank.from_extract(spark, data_dir).fact())
-
-
 def landing_to_kpis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the landed files through to the KPIs in two runs, and total every stored table."""
     warehouse = Warehouse.temporary(spark)
@@ -150,18 +147,22 @@ def sql_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the KPIs and the account and branch quarantines, and read all six back by SQL."""
     warehouse, bank = Warehouse.temporary(spark), Bank.from_extract(spark, data_dir)
     feeds = (ACCOUNTS, BRANCHES)
-    fact = bank.fact().select(*kpis.FACT_INPUTS)
-    writes = [partial(warehouse.quarantine(f).append, bank.quarantine(f), "all") for f in feeds]
-    side_by_side(spark, [lambda: store_kpis(warehouse, materialize(fact)), *writes])
+    fact = materialize(bank.fact().select(*kpis.FACT_INPUTS))
+    writes = [partial(warehouse.kpi(name).replace, kpi_of(name, fact)) for name in KPIS]
+    writes += [partial(warehouse.quarantine(f).append, bank.quarantine(f), "all") for f in feeds]
+    side_by_side(spark, writes)
     warehouse.publish()
     return contents.published_values(warehouse, feeds)
 
 
 def ingest_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record every file's header, and report each feed's columns and which of them came later."""
+    """Record the files' headers run by run; report each feed's columns and which came later."""
     keys = ["feed", "column_name", "file_name"]
     registry = KeyedTable(spark, scratch_folder(spark, "feed-columns"), keys, ["landed_at"])
-    registry.upsert(drift.file_columns(read_landing_archive(spark, data_dir)))
+    archive, early = read_landing_archive(spark, data_dir), F.col("landed_at") <= MID_YEAR
+    for landed in (early, ~early):
+        with staged(spark, drift.file_columns(archive.where(landed))) as headers:
+            registry.upsert(headers)
     return drift.discovered_schemas(registry.read())
 
 
@@ -274,23 +275,19 @@ def gold_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_total_transaction_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total, mean, largest and smallest amount of successful transactions."""
-    rows = kpis.total_transaction_value(_summary(spark, data_dir))
-    return _kpi("kpi_total_transaction_value", rows)
+    return _kpi(spark, data_dir, "kpi_total_transaction_value")
 
 
 def kpi_total_transaction_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of successful transactions."""
-    rows = kpis.total_transaction_count(_summary(spark, data_dir))
-    return _kpi("kpi_total_transaction_count", rows)
+    return _kpi(spark, data_dir, "kpi_total_transaction_count")
 
 
 def kpi_transaction_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction count and value for each month of the year."""
-    rows = kpis.transaction_by_month(_summary(spark, data_dir))
-    return _kpi("kpi_transaction_by_month", rows)
+    return _kpi(spark, data_dir, "kpi_transaction_by_month")
 
 
 def kpi_account_outflow_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money in, money out and transfers for each account."""
-    rows = kpis.account_outflow_inflow(Bank.from_extract(spark, data_dir).fact())
-    return _kpi("kpi_account_outflow_inflow", rows)
+    return _kpi(spark, data_dir, "kpi_account_outflow_inflow")

@@ -14,7 +14,7 @@ from tellerlake.sources import catalog
 from tellerlake.sources.extract import PROVENANCE
 from tellerlake.sources.files import Files, Notes
 from tellerlake.sources.scratch import scratch_folder
-from tellerlake.sources.tables import AppendTable, PartitionedTable, SnapshotTable, Table
+from tellerlake.sources.tables import LOAD, AppendTable, PartitionedTable, SnapshotTable, Table
 from tellerlake.streaming.dedup import SeenKeys
 from tellerlake.streaming.upsert import KeyedTable
 
@@ -136,12 +136,17 @@ class Warehouse:
         return PartitionedTable(
             **self._place("gold", "gold_fact_transactions"),
             partition_by="transaction_date",
+            hidden=[LOAD],
             comment="Clean transactions with dimension keys, calendar parts and status flags",
         )
 
     def kpi(self, name: str) -> SnapshotTable:
         return SnapshotTable(**self._place("gold", name), comment=KPIS[name])
 
+    @property
+    def kpi_summary(self) -> SnapshotTable:
+        return SnapshotTable(**self._place("gold", "monthly_summary"))
+
     def monitor_folder(self, name: str) -> str:
         return self._place("gold", f"monitor_{name}")["path"]
 

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.validation import QUARANTINED_AT, VERDICT, judgement_columns
-from tellerlake.plans import gold, kpis, silver
+from tellerlake.plans import gold, silver
 from tellerlake.plans.feeds import ACCOUNTS, ARRIVAL, BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from tellerlake.session import side_by_side
 from tellerlake.sources.landing import LANDING_ORDER, LandingFolder
-from tellerlake.sources.scratch import staged
+from tellerlake.sources.tables import LOAD
 from tellerlake.streaming.fanout import Route, fan_out
 from tellerlake.streaming.runner import drain
 from tellerlake.streaming.upsert import KeyedTable
 from tellerlake.warehouse.layout import Warehouse
+from tellerlake.warehouse.refresh import refresh_kpis
 
 # The feeds of a wave need only those of earlier waves.
 WAVES = ((CUSTOMERS, BRANCHES), (ACCOUNTS,), (TRANSACTIONS,))
@@ -42,7 +43,7 @@ class Run:
         """The scheduled job: carry new files in ``<landing>/<feed>`` through to the KPIs."""
         self.ingest(landing, FEEDS, escaped_names)
         self.load(self._bronze_streams(), LANDING_ORDER)
-        self.refresh_kpis()
+        refresh_kpis(self.warehouse)
         self.warehouse.note_run(self.now)
         self.warehouse.publish()
 
@@ -53,7 +54,7 @@ class Run:
         """
         rebuild = replace(self, warehouse=self.warehouse.next_generation())
         rebuild.load(raw or self._bronze_streams(), ARRIVAL if raw else LANDING_ORDER)
-        rebuild.refresh_kpis()
+        refresh_kpis(rebuild.warehouse)
         rebuild.warehouse.note_run(self.now)
         self.warehouse.publish()
 
@@ -118,7 +119,8 @@ class Run:
 
         def add_facts(new: DataFrame, load: str) -> None:
             enriched = gold.with_account_details(new, house.clean(ACCOUNTS).read())
-            table.add(gold.fact_transactions(enriched, self.now), load, [feed.key])
+            rows = gold.fact_transactions(enriched, self.now).withColumn(LOAD, F.lit(load))
+            table.add(rows, load, [feed.key])
 
         def add_members(new: DataFrame, load: str) -> None:
             build = {
@@ -133,38 +135,5 @@ class Run:
         if not table.exists():
             handle(house.accepted(feed).read().limit(0), "empty")
 
-    def refresh_kpis(self) -> None:
-        """Replace the KPI tables, unless the stored fact is as they last saw it."""
-        house = self.warehouse
-        version, marker = house.fact.notes.version(), house.kpi("kpi_transaction_by_month").notes
-        if marker.get("fact_version") != version:
-            store_kpis(house, house.fact.read())
-            marker.set(fact_version=version)
-
     def _bronze_streams(self) -> dict[Feed, DataFrame]:
         return {feed: self.warehouse.bronze(feed).stream() for feed in FEEDS}
-
-
-def store_kpis(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Replace the four KPI tables by those of ``fact``."""
-    spark = warehouse.spark
-    from_summary = {
-        "kpi_total_transaction_value": kpis.total_transaction_value,
-        "kpi_total_transaction_count": kpis.total_transaction_count,
-        "kpi_transaction_by_month": kpis.transaction_by_month,
-    }
-
-    def store_totals() -> None:
-        with staged(spark, kpis.monthly_summary(fact)) as summary:
-            side_by_side(
-                spark,
-                [
-                    partial(warehouse.kpi(name).replace, plan(summary))
-                    for name, plan in from_summary.items()
-                ],
-            )
-
-    def store_flows() -> None:
-        warehouse.kpi("kpi_account_outflow_inflow").replace(kpis.account_outflow_inflow(fact))
-
-    side_by_side(spark, [store_totals, store_flows])

@@ -8,15 +8,17 @@ from datetime import date
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tellerlake.sources.extract import MID_YEAR, YEAR_END
 from tellerlake.sources.landing import LandingFolder, name_columns
 from tellerlake.sources.scratch import materialize, staged
-from tellerlake.sources.tables import AppendTable, PartitionedTable, SnapshotTable
+from tellerlake.sources.tables import LOAD, AppendTable, PartitionedTable, SnapshotTable
 from tellerlake.streaming.dedup import SeenKeys
 from tellerlake.streaming.upsert import KeyedTable
+from tellerlake.warehouse import refresh
 from tellerlake.warehouse.layout import Warehouse
-from tests.building import frame, plan_of, tuples
+from tests.building import NOON, fact_of, frame, plan_of, tuples
 
 MONDAY, TUESDAY, FRIDAY = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 5)
 
@@ -183,3 +185,27 @@ def test_colliding_headers_get_columns_of_their_own():
     named = name_columns({"a": "a"}, ["A", "Email", "email", "", "row_id", "a"], ["email"])
     numbered = {"A": "A_2", "Email": "Email_2", "row_id": "row_id_2"}
     assert named == {"a": "a", "email": "email"} | numbered
+
+
+def test_kpis_fold_in_each_load_once_and_start_over_after_a_rewrite(spark, tmp_path, monkeypatch):
+    house = Warehouse(spark, "folding", str(tmp_path))
+
+    def load(number: int, amount: float) -> None:
+        rows = fact_of(spark, [{"transaction_id": f"T{number}", "amount": amount}])
+        house.fact.add(rows.withColumn(LOAD, F.lit(str(number))), str(number), ["transaction_id"])
+
+    def totals() -> list[tuple]:
+        refresh.refresh_kpis(house)
+        names = ("kpi_total_transaction_value", "kpi_account_outflow_inflow")
+        return [row for name in names for row in tuples(house.kpi(name).read())]
+
+    load(1, 10.0)
+    assert totals() == [(10, 10, 10, 10), ("A1", 0, 10, 0)]
+    load(2, 30.0)
+    with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
+        stop.setitem(refresh.FROM_SUMMARY, "kpi_total_transaction_value", lambda _: 1 / 0)
+        totals()
+    assert totals() == [(40, 20, 30, 10), ("A1", 0, 40, 0)]
+    house.fact.rewrite([str(NOON.date())], fact_of(spark, [{"amount": 5.0}]))
+    load(3, 1.0)
+    assert totals() == [(6, 3, 5, 1), ("A1", 0, 6, 0)]
