@@ -123,7 +123,3 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         rows.write.parquet(args.output)
     elif rows is not None:
         rows.show(truncate=60)
-
-
-if __name__ == "__main__":
-    main()

@@ -16,6 +16,7 @@ FROM_LANDED_FILES = "-- Reads the landed files in place of the raw tables."
 
 _DAY = r"\d{4}-\d\d-\d\d"
 _TIME = r"([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?"
+_NUMBER = r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)"
 _BARE = r"regexp_replace(@, '^\s+|\s+$', '', 'g')"
 
 # Shorthands that definitions may apply to a column, which stands in for the @.
@@ -30,7 +31,7 @@ SHORTHANDS = {
         f"if(regexp_full_match({_BARE}, '{_DAY}([ T]{_TIME})?') AND {_BARE} >= '0001', "
         f"TRY_CAST({_BARE} AS TIMESTAMPTZ), NULL)"
     ),
-    "as_number": "if(contains(@, '_'), NULL, TRY_CAST(@ AS DOUBLE))",
+    "as_number": f"if(regexp_full_match({_BARE}, '{_NUMBER}'), TRY_CAST(@ AS DOUBLE), NULL)",
     "as_cents": "TRY_CAST(@::VARCHAR AS DECIMAL(38, 2))",
 }
 

@@ -5,16 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.checks import holds
-from tellerlake.models.scorecard import Scorecard, labelled, thresholds
+from tellerlake.models.scorecard import Category, Scale, Scorecard
 from tellerlake.plans import terms
 from tellerlake.sources.scratch import materialize
 
 RECENT_DAYS, EARLIER_DAYS = 60, 180
-IDLE_STEPS = (7, 14, 30, 60, 90, 130, 180, 240, 365)
+
+INPUTS = (
+    Category("account_type"),
+    Category("account_tier"),
+    Scale("age_days", (60, 180, 365), "datediff(cutoff, opening_date)"),
+    Scale("idle_days", (0, 7, 14, 30, 60, 90, 130, 180, 240, 365)),
+    Scale("unused_days", (0, 30, 90, 180)),
+    # How many transactions the silence would have held at the account's former pace.
+    Scale("missed", (0.5, 1, 2, 4, 8), "transactions * idle_days / (seen_days - idle_days + 30)"),
+    Scale("recent", (1, 2, 4, 8)),
+    Scale("decline", (1, 2, 4, 8), "(earlier + 1) / (recent + 1)"),
+)
 
 
 def closure_dates(versions: DataFrame) -> DataFrame:
@@ -58,21 +69,6 @@ def candidates(
     )
 
 
-def traits() -> Column:
-    # How many transactions the silence would have held at the account's former pace.
-    missed = F.expr("transactions * idle_days / (seen_days - idle_days + 30)")
-    return F.concat(
-        labelled("account_type"),
-        labelled("account_tier"),
-        thresholds("age_days", F.datediff("cutoff", "opening_date"), (60, 180, 365)),
-        thresholds("idle_days", F.col("idle_days"), (0, *IDLE_STEPS)),
-        thresholds("unused_days", F.col("unused_days"), (0, 30, 90, 180)),
-        thresholds("missed", missed, (0.5, 1, 2, 4, 8)),
-        thresholds("recent", F.col("recent"), (1, 2, 4, 8)),
-        thresholds("decline", F.expr("(earlier + 1) / (recent + 1)"), (1, 2, 4, 8)),
-    )
-
-
 def closure_probabilities(
     fact: DataFrame,
     accounts: DataFrame,
@@ -87,7 +83,6 @@ def closure_probabilities(
     cutoffs = [learn_at, score_at]
     rows = materialize(candidates(fact, accounts, closure_dates(versions), cutoffs, horizon_days))
     past, present = (rows.where(F.col("cutoff") == cutoff) for cutoff in cutoffs)
-    described = traits()
-    card = Scorecard.fit(past, described, F.col("did_close"), caution=200.0)
-    probability = card.probability(described).alias("closure_probability")
+    card = Scorecard.fit(past, INPUTS, "did_close", caution=200.0)
+    probability = card.probability().alias("closure_probability")
     return present.select("account_id", "did_close", probability)

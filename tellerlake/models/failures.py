@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.models.scorecard import Scorecard, labelled, thresholds
+from tellerlake.models.scorecard import Category, Scale, Scorecard
 from tellerlake.sources.scratch import materialize
 
 CATEGORIES = (
@@ -18,17 +18,12 @@ CATEGORIES = (
     "account_type",
     "currency",
 )
-AMOUNT_STEPS = [2**power for power in range(4, 22)]
-
-
-def traits() -> Column:
-    route = F.concat_ws(" by ", "transaction_type", "transaction_channel")
-    return F.concat(
-        *map(labelled, CATEGORIES),
-        labelled("route", route),
-        labelled("weekend", F.col("transaction_day_of_week").isin(1, 7)),
-        thresholds("amount", F.col("amount"), AMOUNT_STEPS),
-    )
+INPUTS = (
+    *map(Category, CATEGORIES),
+    Category("route", "concat_ws(' by ', transaction_type, transaction_channel)"),
+    Category("weekend", "transaction_day_of_week IN (1, 7)"),
+    Scale("amount", [2**power for power in range(4, 22)]),
+)
 
 
 def failure_probabilities(fact: DataFrame, cutoff: date) -> DataFrame:
@@ -36,7 +31,6 @@ def failure_probabilities(fact: DataFrame, cutoff: date) -> DataFrame:
     known = (*CATEGORIES, "transaction_day_of_week", "amount", "transaction_date")
     rows = materialize(fact.select("transaction_id", "is_failed", *known))
     is_past = F.col("transaction_date") < cutoff
-    described = traits()
-    card = Scorecard.fit(rows.where(is_past), described, F.col("is_failed"))
-    probability = card.probability(described).alias("failure_probability")
+    card = Scorecard.fit(rows.where(is_past), INPUTS, "is_failed")
+    probability = card.probability().alias("failure_probability")
     return rows.where(~is_past).select("transaction_id", "is_failed", probability)

@@ -12,7 +12,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.models.scorecard import commonest_traits, labelled, vectorized
+from tellerlake.models.traits import commonest_traits, vectorized
 from tellerlake.operators.dedup import first_per_key
 from tellerlake.operators.joins import lookup
 from tellerlake.sources.scratch import materialize
@@ -24,7 +24,7 @@ MOST_WORDS = 5_000
 
 def traits() -> Column:
     words = F.regexp_extract_all("name", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.concat(F.array_distinct(words), labelled("size"))
+    return F.array_append(F.array_distinct(words), F.concat_ws("=", F.lit("size"), "size"))
 
 
 def known_merchants(labelled_rows: DataFrame) -> DataFrame:

@@ -3,70 +3,90 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.models.traits import commonest_traits, vectorized
 from tellerlake.sources.scratch import materialize
 
 MOST_TRAITS = 500
 
 
-def labelled(name: str, value: Column | None = None) -> Column:
-    """The one trait ``name=value``, by default of the column with that name."""
-    text = (F.col(name) if value is None else value).cast("string")
-    return F.array(F.concat_ws("=", F.lit(name), text))
+@dataclass(frozen=True)
+class Category:
+    """Gives a row the trait ``name=value``. The value is that of the column, or of ``sql``."""
+
+    name: str
+    sql: str = ""
+
+    def level(self) -> Column:
+        return F.expr(f"coalesce(string({self.sql or self.name}), '')")
 
+    def traits(self, level: Column) -> Column:
+        return F.array(F.concat(F.lit(f"{self.name}="), level))
 
-def thresholds(name: str, value: Column, steps: Sequence[float]) -> Column:
-    """A trait ``name>=step`` for each step that the value reaches.
+    def earned(self, points: Mapping[str, float]) -> Column:
+        prefix = f"{self.name}="
+        own = [(t.removeprefix(prefix), p) for t, p in points.items() if t.startswith(prefix)]
+        table = F.create_map(*[F.lit(part) for entry in own for part in entry])
+        return F.coalesce(table.cast("map<string,double>")[self.level()], F.lit(0.0))
+
+
+@dataclass(frozen=True)
+class Scale:
+    """Gives a row the trait ``name>=step`` for each of the rising steps that its value reaches.
 
     Each step earns its own points, so the effect can bend, and thin bands borrow from neighbours.
     """
-    listed = F.split(F.lit(" ".join(map(str, steps))), " ")
-    reached = F.filter(listed, lambda step: value >= step.cast("double"))
-    return F.transform(reached, lambda step: F.concat(F.lit(f"{name}>="), step))
 
+    name: str
+    steps: Sequence[float]
+    sql: str = ""
+
+    def level(self) -> Column:
+        value = self.sql or self.name
+        return F.expr(" + ".join(f"if({value} >= {step}, 1, 0)" for step in self.steps))
 
-def commonest_traits(
-    rows: DataFrame, weight: Column, most: int, least_weight: int = 1
-) -> list[str]:
-    """The vocabulary for a model: up to ``most`` of the values in the arrays ``traits``."""
-    each = rows.select("*", F.explode("traits").alias("trait"))
-    weighed = each.groupBy("trait").agg(weight.alias("weight")).where(f"weight >= {least_weight}")
-    return [row.trait for row in weighed.orderBy(F.desc("weight"), "trait").take(most)]
+    def traits(self, level: Column) -> Column:
+        return F.slice(F.lit(self._names()), 1, level)
 
+    def earned(self, points: Mapping[str, float]) -> Column:
+        totals = accumulate((points.get(name, 0.0) for name in self._names()), initial=0.0)
+        return F.lit(list(totals))[self.level()]
 
-def vectorized(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Add ``features``, a sparse vector that marks which of the known traits a row has."""
-    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features").transform(rows)
+    def _names(self) -> list[str]:
+        return [f"{self.name}>={step}" for step in self.steps]
 
 
 @dataclass(frozen=True)
 class Scorecard:
     """Log-odds as a ``base`` plus the ``points`` of each trait. Unknown traits score nothing."""
 
+    inputs: Sequence[Category | Scale]
     base: float
-    points: Mapping[str, float] = field(default_factory=dict)
+    points: Mapping[str, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, traits: Column, label: Column, caution: float = 2.0) -> Scorecard:
+    def fit(
+        cls, rows: DataFrame, inputs: Sequence[Category | Scale], label: str, caution: float = 2.0
+    ) -> Scorecard:
         """Learn a 0/1 ``label``. ``caution`` pulls points to zero, less so as the rows grow.
 
         Rows with the same traits are counted first, so the iterations never see the rows
         themselves. If there is only one label, or none, the answer is always that label, or 0.
         """
-        cells = materialize(
-            rows.groupBy(traits.alias("traits")).agg(
-                F.count("*").alias("rows"), F.avg(label).alias("label")
-            )
-        )
+        alike = rows.groupBy(*[each.level().alias(each.name) for each in inputs])
+        counted = materialize(alike.agg(F.count("*").alias("rows"), F.avg(label).alias("label")))
+        traits = F.concat(*[each.traits(F.col(each.name)) for each in inputs])
+        cells = counted.select(traits.alias("traits"), "rows", "label")
         total, lowest, highest = cells.selectExpr("sum(rows)", "min(label)", "max(label)").first()
         if not highest or lowest == 1:
-            return cls(float("inf") if highest else float("-inf"))
+            return cls(inputs, float("inf") if highest else float("-inf"), {})
+
         vocabulary = commonest_traits(cells, F.sum("rows"), MOST_TRAITS)
         regression = GeneralizedLinearRegression(
             family="binomial", weightCol="rows", regParam=caution / total, maxIter=25, tol=1e-3
@@ -77,11 +97,8 @@ class Scorecard:
         finally:
             examples.unpersist()
         points = [round(float(weight), 6) for weight in model.coefficients]
-        return cls(round(model.intercept, 6), dict(zip(vocabulary, points)))
+        return cls(inputs, round(model.intercept, 6), dict(zip(vocabulary, points)))
 
-    def probability(self, traits: Column) -> Column:
-        entries = [F.lit(part) for entry in self.points.items() for part in entry]
-        table = F.create_map(*entries).cast("map<string,double>")
-        earned = F.transform(traits, lambda trait: F.coalesce(table[trait], F.lit(0.0)))
-        log_odds = F.aggregate(earned, F.lit(self.base), lambda total, points: total + points)
+    def probability(self) -> Column:
+        log_odds = sum((each.earned(self.points) for each in self.inputs), F.lit(self.base))
         return 1 / (1 + F.exp(-log_odds))

@@ -1,0 +1,21 @@
+"""Turning an array of words in the column ``traits`` into a vector for MLlib."""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def commonest_traits(
+    rows: DataFrame, weight: Column, most: int, least_weight: int = 1
+) -> list[str]:
+    """A model's vocabulary. Unlike in ``CountVectorizer``, ties always fall the same way."""
+    each = rows.select("*", F.explode("traits").alias("trait"))
+    weighed = each.groupBy("trait").agg(weight.alias("weight")).where(f"weight >= {least_weight}")
+    return [row.trait for row in weighed.orderBy(F.desc("weight"), "trait").take(most)]
+
+
+def vectorized(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Add ``features``, a sparse vector that marks which of the known traits a row has."""
+    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features").transform(rows)

@@ -103,6 +103,12 @@ def lookup(
     return salted_join(rows, table, keys, how, spread_by, pieces)
 
 
+def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose unique key is not among those of ``others``. Here null is a key too."""
+    key = F.struct(*keys)
+    return rows.join(others.select(key.alias("_taken")), key == F.col("_taken"), "left_anti")
+
+
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that a child can point to."""
     return rows.select(key).dropna().distinct()

@@ -56,6 +56,9 @@ def judge(
         named = None if raw is None else raw.select(feed.cleaned[key].alias(key))
         rows = flag_known(rows, parents(parent), key, flag, spread_by="row_id", skewed_like=named)
     judged = validate(rows, feed.rules, day_of(now))
+    if not feed.parents:
+        return judged
+    # The joins have moved their keys to the front.
     leading = [*cleaned.columns, *judgement_columns(feed.rules)]
     inherited = [name for name in judged.columns if name not in leading]
     return judged.selectExpr(*map(quoted, leading + inherited))

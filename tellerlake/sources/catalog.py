@@ -23,8 +23,8 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
 
 def register(
     spark: SparkSession, name: str, location: str, schema: StructType, layout: str, comment: str
-) -> bool:
-    """Point ``name`` at a Parquet folder, and tell whether its entry had to be made anew.
+) -> None:
+    """Point ``name`` at a Parquet folder.
 
     Only an entry that this function made is ever replaced. Those are external tables, so no data
     goes with them.
@@ -41,10 +41,9 @@ def register(
             raise ValueError(f"The name {name} belongs to a table that was made elsewhere")
         if registered == digest:
             spark.catalog.refreshTable(name)
-            return False
+            return
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} {definition} TBLPROPERTIES ('{DEFINITION}' = '{digest}')")
-    return True
 
 
 def find_partitions(spark: SparkSession, name: str) -> None:

@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Mapping, Sequence
-from functools import reduce
-from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerlake.operators.joins import without
 from tellerlake.session import preferring
 from tellerlake.sources import catalog
 from tellerlake.sources.files import Notes, OwnFolder
@@ -122,24 +121,24 @@ class PartitionedTable(Table):
         return [value for (value,) in values.collect()]
 
     def in_partitions(self, partitions: Collection[str]) -> Column:
-        return F.array_contains(
-            F.split(F.lit(" ".join(partitions)), " "), F.col(self.partition_by).cast("string")
-        )
+        return F.col(self.partition_by).cast("string").isin(list(partitions))
+
+    def rewritten(self) -> DataFrame | None:
+        """The stored rows of the partitions that have ever been rewritten, if any have."""
+        self.recover()
+        partitions = self.notes.get("rewritten")
+        return self.stored().where(self.in_partitions(partitions)) if partitions else None
 
     def add(self, rows: DataFrame, load: str, keys: Sequence[str]) -> None:
         """Add a load's rows to their partitions, once, however often the load is tried.
 
-        Stored keys are consulted only where a row could be there already: after an unfinished
-        attempt, and in partitions that ``rewrite`` has filled from elsewhere.
+        The stored keys are consulted only after an attempt that did not finish.
         """
         self.recover()
         if self.notes.get("finished") == load:
             return
-        retry, rewritten = self.notes.get("started") == load, self.notes.get("rewritten")
-        if self.exists() and (retry or rewritten):
-            stored = self.stored() if retry else self.stored().where(self.in_partitions(rewritten))
-            same = reduce(and_, [rows[key].eqNullSafe(stored[key]) for key in keys])
-            rows = rows.join(stored, same, "left_anti")
+        if self.notes.get("started") == load:
+            rows = without(rows, self.stored(), keys)
         self._create(rows.schema)
         attempt = self.notes.get("attempt", 0) + 1
         self.notes.set(started=load, attempt=attempt)

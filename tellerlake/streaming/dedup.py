@@ -38,7 +38,8 @@ class SeenKeys:
         self._notes.files.make_folder(f"{path}/data")
         layout = f"PARTITIONED BY ({LOAD}) CLUSTERED BY (seen_key) INTO {self.buckets} BUCKETS"
         comment = "Keys that have been loaded, valid or not"
-        if catalog.register(spark, name, f"{path}/data", _SCHEMA, layout, comment) and self._any():
+        catalog.register(spark, name, f"{path}/data", _SCHEMA, layout, comment)
+        if self._any():
             catalog.find_partitions(spark, name)
 
     def unseen(self, rows: DataFrame, key: str, load: str) -> DataFrame:

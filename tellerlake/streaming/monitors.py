@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions.dates import micros, period_number, seconds_between
-from tellerlake.operators.joins import lookup
+from tellerlake.operators.joins import lookup, without
 from tellerlake.operators.ordered import Running, running
 from tellerlake.plans import terms
 from tellerlake.sources.scratch import staged
@@ -252,14 +252,13 @@ class ReversalMatches(Monitor):
 
     def read(self) -> DataFrame:
         pairs = self._table("pairs").read()
-        matched = pairs.select(F.col("reversal_id").alias("matched_id")).distinct()
-        unmatched = (
+        reversals = (
             self._table("sides")
             .read()
             .where(terms.is_reversed())
-            .join(matched, F.col(ID).eqNullSafe(F.col("matched_id")), "left_anti")
             .selectExpr(f"{ID} AS reversal_id", *self.shown, "false AS is_matched")
         )
+        unmatched = without(reversals, pairs.select("reversal_id").distinct(), ["reversal_id"])
         return pairs.unionByName(unmatched, allowMissingColumns=True)
 
     def _table(self, name: str) -> AppendTable:

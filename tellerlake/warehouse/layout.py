@@ -20,6 +20,9 @@ from tellerlake.streaming.upsert import KeyedTable
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Marks the fact rows that a reload took from quarantine, ahead of their release.
+UNRELEASED = "is_unreleased"
+
 DIMENSIONS = {
     CUSTOMERS: ("gold_dim_customer", "Customers with full names and masked contact details"),
     BRANCHES: ("gold_dim_branch", "Branches with their location and age when first loaded"),
@@ -136,7 +139,7 @@ class Warehouse:
         return PartitionedTable(
             **self._place("gold", "gold_fact_transactions"),
             partition_by="transaction_date",
-            hidden=[LOAD],
+            hidden=[LOAD, UNRELEASED],
             comment="Clean transactions with dimension keys, calendar parts and status flags",
         )
 

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from tellerlake.operators import validation
 from tellerlake.operators.dedup import first_per_key
+from tellerlake.operators.joins import without
 from tellerlake.operators.validation import QUARANTINED_AT, REASON, VERDICT
 from tellerlake.plans import gold, silver
 from tellerlake.plans.bank import Bank
 from tellerlake.plans.feeds import ACCOUNTS, FEEDS, TRANSACTIONS, Feed
 from tellerlake.sources.scratch import materialize
 from tellerlake.sources.tables import LOAD, SnapshotTable
+from tellerlake.warehouse.layout import UNRELEASED
 from tellerlake.warehouse.run import Run
 
 OLD_REASON = "old_reason"
+RELEASE = "release-"
 
 
 def _passing_now(run: Run, feed: Feed, parents: silver.Parents) -> DataFrame:
@@ -31,6 +34,12 @@ def _passing_now(run: Run, feed: Feed, parents: silver.Parents) -> DataFrame:
     return validation.passed(silver.judge(feed, cleaned, parents, run.now), feed.rules)
 
 
+def _not_accepted(run: Run, feed: Feed, passing: DataFrame) -> DataFrame:
+    """Without the records that a release accepted before it was stopped midway."""
+    released = run.warehouse.accepted(feed).stored().where(F.col(LOAD).startswith(RELEASE))
+    return without(passing, released, [feed.key])
+
+
 def release_quarantined(run: Run) -> DataFrame:
     """Move to the clean tables the quarantined records that pass now, and list them.
 
@@ -43,13 +52,11 @@ def release_quarantined(run: Run) -> DataFrame:
         released = materialize(_passing_now(run, feed, house.clean_keys))
         quarantine, accepted = house.quarantine(feed), house.accepted(feed)
         if loads := quarantine.partitions_of(released):
-            # A release that stopped midway may have accepted some of these already.
-            earlier = accepted.stored().where(F.col(LOAD).startswith("release-"))
             records = released.drop(OLD_REASON, LOAD)
-            accepted.append(records.join(earlier, "row_id", "left_anti"), f"release-{uuid4().hex}")
+            accepted.append(_not_accepted(run, feed, records), f"{RELEASE}{uuid4().hex}")
             run.upsert_clean(feed, records)
             held = quarantine.stored().where(quarantine.in_partitions(loads))
-            quarantine.rewrite(loads, held.join(released, "row_id", "left_anti"))
+            quarantine.rewrite(loads, without(held, released, [feed.key]))
         key = F.col(feed.key).alias("record_key")
         reports.append(released.select(F.lit(feed.name).alias("feed"), "row_id", key, OLD_REASON))
     return reduce(DataFrame.union, reports)
@@ -62,20 +69,21 @@ def reload_fact_dates(run: Run, first: date, last: date, loaded_at: datetime | N
     held back by a late parent. A later release of these does not double them in the fact.
     """
     house = run.warehouse
+    # Clean rows that the fact has yet to take in would otherwise be added to it a second time.
+    run.load_gold(TRANSACTIONS)
 
     @cache
     def complete(feed: Feed) -> DataFrame:
-        late = _passing_now(run, feed, lambda parent: complete(parent).select(parent.key))
-        columns = [name for name in feed.columns if name not in feed.unpublished]
-        rows = house.clean(feed).read().select(*columns).union(late.select(*columns))
-        if feed is TRANSACTIONS:
-            rows = rows.where(F.col("transaction_date").between(first, last))
-        # After a release that stopped midway, a record can be in both tables.
-        return rows.distinct()
+        """The clean records and those that would be released; of transactions, only the dates'."""
+        wanted = F.col("transaction_date").between(first, last) if feed is TRANSACTIONS else "true"
+        passing = _passing_now(run, feed, lambda parent: complete(parent).select(parent.key))
+        late = materialize(_not_accepted(run, feed, passing.where(wanted)))
+        clean = house.accepted(feed).read().where(wanted)
+        return clean.unionByName(late.withColumn(UNRELEASED, F.lit(True)), allowMissingColumns=True)
 
     enriched = gold.with_account_details(complete(TRANSACTIONS), complete(ACCOUNTS))
     days = [str(first + timedelta(days=day)) for day in range((last - first).days + 1)]
-    house.fact.rewrite(days, gold.fact_transactions(enriched, loaded_at or run.now))
+    house.fact.rewrite(days, gold.fact_transactions(enriched, loaded_at or run.now, [UNRELEASED]))
 
 
 def recover_corrections(bank: Bank, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.operators.joins import without
 from tellerlake.operators.validation import QUARANTINED_AT, VERDICT, judgement_columns
 from tellerlake.plans import gold, silver
 from tellerlake.plans.feeds import ACCOUNTS, ARRIVAL, BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
@@ -19,7 +20,7 @@ from tellerlake.sources.tables import LOAD
 from tellerlake.streaming.fanout import Route, fan_out
 from tellerlake.streaming.runner import drain
 from tellerlake.streaming.upsert import KeyedTable
-from tellerlake.warehouse.layout import Warehouse
+from tellerlake.warehouse.layout import UNRELEASED, Warehouse
 from tellerlake.warehouse.refresh import refresh_kpis
 
 # The feeds of a wave need only those of earlier waves.
@@ -118,6 +119,8 @@ class Run:
         table = house.fact if feed is TRANSACTIONS else house.dimension(feed)
 
         def add_facts(new: DataFrame, load: str) -> None:
+            if (reloaded := table.rewritten()) is not None:
+                new = without(new, reloaded.where(UNRELEASED), [feed.key])
             enriched = gold.with_account_details(new, house.clean(ACCOUNTS).read())
             rows = gold.fact_transactions(enriched, self.now).withColumn(LOAD, F.lit(load))
             table.add(rows, load, [feed.key])

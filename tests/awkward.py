@@ -31,7 +31,7 @@ BAD_DAYS = [None, "", "2024-02-30", " 2024-01-05", "2024-1-5", "05/01/2024", "20
 MOMENTS = [0, 0, 120, 120.000001, 600, 600.5, 1800, 3600, 3600.25, 5400.25, 9000, 86400, 604800]
 TYPES = ["payment", "TRANSFER"] * 4 + ["Deposit", "fee", "interest credit", "withdrawal"]
 AMOUNTS = ["10", "10", "10", "10.00", " 1e1 ", "80", "80.01", "1.005", "2.675", "0.004", "+900"]
-BAD_AMOUNTS = [None, "", "0", "-5", "1,5", "INR 4", "1e15", "999999999999999.9"]
+BAD_AMOUNTS = [None, "", "0", "-5", "+-5", "1,5", "INR 4", "1e15", "999999999999999.9"]
 
 
 class Inventor:

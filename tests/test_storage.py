@@ -138,7 +138,7 @@ def test_files_are_read_once_by_header_name(landing):
     folder, source = landing
     source.ingest(MID_YEAR)
     assert source.table.read().isEmpty()
-    (folder / "first.csv").write_bytes(b'\xef\xbb\xbfid,name\r\n1," a, \\"b\\" "\r\n\r\n2\r\n')
+    (folder / "first.csv").write_bytes(b'\xef\xbb\xbfid,name\r\n1," a, \\"b\\" "\r\n\r\n#2\r\n')
     source.ingest(MID_YEAR)
     (folder / "back fill+.csv").write_text('name,tier,id\n"",03,#3,surplus\n,,')
     os.utime(folder / "back fill+.csv", (1e9, 1e9))
@@ -149,7 +149,7 @@ def test_files_are_read_once_by_header_name(landing):
     columns = ("row_id", "id", "name", "tier", "file_name", "ingestion_date")
     assert tuples(source.table.read(), *columns) == [
         (0, "1", ' a, "b" ', None, "first.csv", MID_YEAR),
-        (1, "2", None, None, "first.csv", MID_YEAR),
+        (1, "#2", None, None, "first.csv", MID_YEAR),
         (2, "#3", None, "03", "back fill+.csv", YEAR_END),
         (3, None, None, None, "back fill+.csv", YEAR_END),
     ]
