@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +17,26 @@ MOST_HOT_KEYS = 1000
 PIECES_PER_PARTITION = 4
 
 
+def _estimated_bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that the rows are read from; enormous where Spark does not know it."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+    return sum(_estimated_bytes(inputs.apply(n)) for n in range(inputs.size()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's inputs are within the session's broadcast threshold.
+    """Whether the table is known to be within the session's broadcast threshold.
 
-    This bounds a table made by filtering, deduplicating or aggregating its inputs. Spark's own
-    estimate multiplies sizes at every join, and so misses these cases until it has shuffled.
+    Its inputs bound a table that is made by filtering, deduplicating or aggregating them. Spark's
+    estimate allows for the columns left out, but multiplies sizes at every join. Either will do.
     """
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if input_bytes(table) <= limit:
+        return True
+    return _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -83,16 +90,18 @@ def lookup(
     *,
     spread_by: str,
     skewed_like: DataFrame | None = None,
+    no_larger_than: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a table: by broadcast if its size allows, otherwise with hot keys salted.
 
     ``spread_by`` is a column that varies among the rows of a key, such as their id. Hot keys are
-    looked for in ``skewed_like`` if given, which saves computing costly rows twice. Null keys
-    match nothing.
+    looked for in ``skewed_like`` if given, which saves computing costly rows twice. The size is
+    judged by ``no_larger_than`` if given, such as the rows that the table was picked from. Null
+    keys match nothing.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    if fits_broadcast(table):
+    if fits_broadcast(table if no_larger_than is None else no_larger_than):
         return rows.join(F.broadcast(table), list(keys), how)
     if rows.isStreaming and skewed_like is None:
         raise ValueError("A stream cannot be sampled: give skewed_like, or join batch by batch")
@@ -114,19 +123,10 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key).dropna().distinct()
 
 
-def flag_known(
-    rows: DataFrame,
-    parent: DataFrame,
-    key: str,
-    flag: str,
-    *,
-    spread_by: str,
-    skewed_like: DataFrame | None = None,
-) -> DataFrame:
+def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str, **advice) -> DataFrame:
     """Add ``flag``, true where ``key`` is in ``parent``, and any other columns of the parent.
 
-    The parent must hold each key once; see ``distinct_keys``.
+    The parent must hold each key once; see ``distinct_keys``. ``advice`` is for ``lookup``.
     """
-    marked = parent.withColumn(flag, F.lit(True))
-    joined = lookup(rows, marked, [key], spread_by=spread_by, skewed_like=skewed_like)
+    joined = lookup(rows, parent.selectExpr("*", f"true AS {flag}"), [key], **advice)
     return joined.withColumn(flag, F.col(flag).isNotNull())

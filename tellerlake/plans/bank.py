@@ -40,8 +40,7 @@ class Bank:
 
     def judged(self, feed: Feed, parents: silver.Parents | None = None) -> DataFrame:
         """Every raw record, repeats included, cleaned and judged."""
-        parents = parents or self.keys
-        return silver.judge(feed, self.cleaned(feed), parents, self.now, self.raw(feed))
+        return self._judge(feed, self.cleaned(feed), parents or self.keys)
 
     def valid_versions(self, feed: Feed) -> DataFrame:
         """Every raw record that passes the rules, repeats included."""
@@ -60,8 +59,9 @@ class Bank:
     def clean(self, feed: Feed) -> DataFrame:
         return self.accepted(feed).drop(*PROVENANCE, *feed.unpublished)
 
-    def keys(self, feed: Feed) -> DataFrame:
-        return self.stage(feed).where(validation.VERDICT).select(feed.key)
+    def keys(self, feed: Feed, details: Sequence[str] = ()) -> DataFrame:
+        """The clean keys, with any other columns that children should inherit."""
+        return self.stage(feed).where(validation.VERDICT).selectExpr(feed.key, *details)
 
     def quarantine(self, feed: Feed) -> DataFrame:
         return validation.rejected(self.stage(feed), self.now)
@@ -77,11 +77,13 @@ class Bank:
 
     def fact(self, keep: Sequence[str] = ()) -> DataFrame:
         """The fact. One join both checks a transaction's account and brings its details."""
-        accounts = self.clean(ACCOUNTS).select(ACCOUNTS.key, *gold.ACCOUNT_DETAILS)
-        stage = self._stage(TRANSACTIONS, lambda _: accounts)
+        stage = self._stage(TRANSACTIONS, lambda parent: self.keys(parent, gold.ACCOUNT_DETAILS))
         return gold.fact_transactions(stage.where(validation.VERDICT), self.now, keep)
 
     def _stage(self, feed: Feed, parents: silver.Parents) -> DataFrame:
-        raw = self.raw(feed)
-        first = silver.first_records(feed, raw, self.order)
-        return silver.judge(feed, silver.clean(feed, first), parents, self.now, raw)
+        first = silver.first_records(feed, self.cleaned(feed), self.order)
+        return self._judge(feed, first, parents)
+
+    def _judge(self, feed: Feed, cleaned: DataFrame, parents: silver.Parents) -> DataFrame:
+        raw = {each: self.raw(each) for each in (feed, *feed.parents.values())}
+        return silver.judge(feed, cleaned, parents, self.now, raw)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -26,12 +26,6 @@ def with_known_columns(feed: Feed, raw: DataFrame) -> DataFrame:
     return raw.withColumns(dict.fromkeys(missing, F.lit(None).cast("string"))) if missing else raw
 
 
-def first_records(feed: Feed, raw: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
-    """The first raw record of each cleaned key, valid or not; null is one key."""
-    keyed = raw.withColumn(feed.key, feed.cleaned[feed.key])
-    return first_per_key(keyed, [feed.key], order)
-
-
 def clean(feed: Feed, raw: DataFrame, strict: bool = False) -> DataFrame:
     """Normalize text and parse typed columns; unknown columns pass through.
 
@@ -43,18 +37,35 @@ def clean(feed: Feed, raw: DataFrame, strict: bool = False) -> DataFrame:
     return raw.withColumns(values)
 
 
+def first_records(feed: Feed, cleaned: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
+    """The first record of each key, valid or not; null is one key.
+
+    Cleaning comes first because typed values are smaller to shuffle, and because filters cannot be
+    pushed past this step, where they would have every value parsed a second time.
+    """
+    return first_per_key(cleaned, [feed.key], order)
+
+
 def judge(
-    feed: Feed, cleaned: DataFrame, parents: Parents, now: datetime, raw: DataFrame | None = None
+    feed: Feed,
+    cleaned: DataFrame,
+    parents: Parents,
+    now: datetime,
+    raw: Mapping[Feed, DataFrame] | None = None,
 ) -> DataFrame:
     """Check cleaned records against their parents and the feed's rules.
 
-    ``raw`` is what the records were made from, a cheaper place to look for hot parents.
+    ``raw`` only helps to plan the joins. The feed's raw records are a cheap place to look for hot
+    parents, and a parent's raw records bound the size of its clean ones.
     """
-    rows = cleaned
+    rows, raw = cleaned, raw or {}
     for flag, parent in feed.parents.items():
-        key = parent.key
-        named = None if raw is None else raw.select(feed.cleaned[key].alias(key))
-        rows = flag_known(rows, parents(parent), key, flag, spread_by="row_id", skewed_like=named)
+        key, known, advice = parent.key, parents(parent), {}
+        if feed in raw:
+            advice["skewed_like"] = raw[feed].select(feed.cleaned[key].alias(key))
+        if parent in raw:
+            advice["no_larger_than"] = raw[parent].selectExpr(*known.columns)
+        rows = flag_known(rows, known, key, flag, spread_by="row_id", **advice)
     judged = validate(rows, feed.rules, day_of(now))
     if not feed.parents:
         return judged

@@ -95,9 +95,9 @@ class Run:
 
         def handle(new: DataFrame, load: str) -> None:
             new = silver.with_known_columns(feed, new)
-            fresh = seen.unseen(silver.first_records(feed, new, order), feed.key, load)
-            cleaned = silver.clean(feed, fresh, self.strict)
-            stage = silver.judge(feed, cleaned, house.clean_keys, self.now, new)
+            first = silver.first_records(feed, silver.clean(feed, new, self.strict), order)
+            fresh = seen.unseen(first, feed.key, load)
+            stage = silver.judge(feed, fresh, house.clean_keys, self.now, {feed: new})
             stamped = stage.withColumn(QUARANTINED_AT, F.lit(self.now))
             fan_out(stamped, routes, load, f"{accepted.path}/stage")
 

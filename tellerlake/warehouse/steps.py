@@ -120,7 +120,8 @@ def stream_dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
     raw = read_raw(spark, data_dir, TRANSACTIONS.name).select(key, "row_id", "ingestion_date")
     for stream in Deliveries(raw, CLOCKS[:-1]):
-        drain(stream, f"{kept.path}/progress", keep_first)
+        cleaned = stream.withColumn(key, TRANSACTIONS.cleaned[key])
+        drain(cleaned, f"{kept.path}/progress", keep_first)
     return kept.read()
 
 

@@ -29,8 +29,8 @@ class StoredBank(Bank):
     def accepted(self, feed: Feed) -> DataFrame:
         return self.warehouse.accepted(feed).stored().drop(LOAD)
 
-    def keys(self, feed: Feed) -> DataFrame:
-        return self.warehouse.clean_keys(feed)
+    def keys(self, feed: Feed, details: Sequence[str] = ()) -> DataFrame:
+        return self.warehouse.clean(feed).read().select(feed.key, *details)
 
     def quarantine(self, feed: Feed) -> DataFrame:
         return self.warehouse.quarantine(feed).read()

@@ -6,17 +6,21 @@ All people and payments in the files are made up for the test.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from tellerlake import cli
 from tellerlake.jobs import JOBS
-from tellerlake.plans.feeds import FEEDS
+from tellerlake.plans.feeds import BRANCHES, FEEDS
 from tellerlake.session import side_by_side
+from tellerlake.sources.extract import YEAR_END
 from tellerlake.warehouse.layout import LAYERS, Warehouse
+from tellerlake.warehouse.run import Run
 from tests.building import plan_of, tuples
 
 ACCOUNT_HEADER = "account_id,customer_id,branch_id,account_type,account_status,opening_date"
@@ -254,6 +258,20 @@ def test_a_first_run_without_files_publishes_empty_tables(spark, tmp_path, capsy
     assert " 0|" in capsys.readouterr().out
 
 
+def test_a_strict_run_stops_at_unreadable_text_and_a_lenient_one_goes_on(spark, tmp_path):
+    (tmp_path / "in/branches").mkdir(parents=True)
+    (tmp_path / "in/branches/1.csv").write_text("branch_id,branch_type,opening_date\nB1,Metro,May")
+    run = Run(Warehouse(spark, "strict", str(tmp_path)), YEAR_END)
+    run.ingest(str(tmp_path / "in"), [BRANCHES])
+    raw = run.warehouse.bronze(BRANCHES).stream()
+
+    with pytest.raises(SparkRuntimeException, match="Unreadable opening_date: May"):
+        replace(run, strict=True).load_silver(BRANCHES, raw)
+    run.load_silver(BRANCHES, raw)
+    branches = run.warehouse.clean(BRANCHES).read()
+    assert tuples(branches, "branch_id", "opening_date") == [("B1", None)]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["jobs"])
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
