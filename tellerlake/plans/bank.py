@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.functions.dates import day_of
 from tellerlake.operators import validation
+from tellerlake.operators.dedup import first_per_key
 from tellerlake.plans import gold, silver
 from tellerlake.plans.feeds import ACCOUNTS, ARRIVAL, BRANCHES, CUSTOMERS, TRANSACTIONS, Feed
 from tellerlake.sources.extract import PROVENANCE, YEAR_END, read_raw_columns
@@ -81,7 +82,9 @@ class Bank:
         return gold.fact_transactions(stage.where(validation.VERDICT), self.now, keep)
 
     def _stage(self, feed: Feed, parents: silver.Parents) -> DataFrame:
-        first = silver.first_records(feed, self.cleaned(feed), self.order)
+        # Cleaning comes first: typed values are smaller to shuffle, and no filter can be pushed
+        # past the choice of records, where it would have every value parsed a second time.
+        first = first_per_key(self.cleaned(feed), [feed.key], self.order)
         return self._judge(feed, first, parents)
 
     def _judge(self, feed: Feed, cleaned: DataFrame, parents: silver.Parents) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from tellerlake.functions.dates import day_of
 from tellerlake.functions.parsing import or_fail
 from tellerlake.functions.text import quoted
-from tellerlake.operators.dedup import first_per_key
 from tellerlake.operators.joins import flag_known
 from tellerlake.operators.validation import judgement_columns, validate
-from tellerlake.plans.feeds import ARRIVAL, Feed
+from tellerlake.plans.feeds import Feed
 
 # Gives a parent feed's clean keys, each once, with any columns that its children should inherit.
 Parents = Callable[[Feed], DataFrame]
@@ -37,15 +36,6 @@ def clean(feed: Feed, raw: DataFrame, strict: bool = False) -> DataFrame:
     return raw.withColumns(values)
 
 
-def first_records(feed: Feed, cleaned: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
-    """The first record of each key, valid or not; null is one key.
-
-    Cleaning comes first because typed values are smaller to shuffle, and because filters cannot be
-    pushed past this step, where they would have every value parsed a second time.
-    """
-    return first_per_key(cleaned, [feed.key], order)
-
-
 def judge(
     feed: Feed,
     cleaned: DataFrame,

@@ -11,6 +11,7 @@ a quote inside, and no record spans lines.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from itertools import chain, count
 from urllib.parse import unquote
@@ -60,15 +61,18 @@ def header_names(line: Column) -> Column:
 
 
 def name_columns(
-    known: Mapping[str, str], headers: Iterable[str], expected: Collection[str]
+    known: Mapping[str, str],
+    headers: Iterable[str],
+    expected: Collection[str],
+    reserved: Collection[str] = (),
 ) -> dict[str, str]:
     """Extend a mapping of header names to stored column names.
 
-    Spark ignores case in column names. A header that would collide with another column, with one
-    the loader adds or with an ``expected`` one therefore gets a number: ``Email`` as ``Email_2``.
+    Spark ignores case in column names. A header that would collide with another column, or with
+    an ``expected`` or ``reserved`` name, therefore gets a number: ``Email`` becomes ``Email_2``.
     """
     named = dict(known)
-    taken = {name.lower() for name in (*named.values(), *expected, *PROVENANCE, LOAD)}
+    taken = {name.lower() for name in (*named.values(), *expected, *reserved, *PROVENANCE, LOAD)}
     for header in headers:
         if header and header not in named:
             choices = chain([header], (f"{header}_{number}" for number in count(2)))
@@ -91,30 +95,26 @@ def describe_splits(lines: DataFrame) -> DataFrame:
     return splits.withColumn("header", header_names(F.col("header"))).drop("split")
 
 
+@dataclass
 class LandingFolder:
     """A feed's landing folder and the table of raw text that it is loaded into.
 
-    ``expected`` names the columns that later steps rely on; it declares no schema. With
-    ``escaped_names``, file names are taken to be percent-encoded and are recorded decoded.
+    ``expected`` names the columns that later steps read, and ``reserved`` those that they add;
+    neither declares a schema. With ``escaped_names``, file names are taken to be percent-encoded
+    and are recorded decoded.
     """
 
-    def __init__(
-        self,
-        folder: str,
-        table: AppendTable,
-        expected: Collection[str] = (),
-        escaped_names: bool = False,
-    ):
-        self.spark = table.spark
-        self.folder = folder
-        self.table = table
-        self.expected = expected
-        self.escaped_names = escaped_names
+    folder: str
+    table: AppendTable
+    expected: Collection[str] = ()
+    reserved: Collection[str] = ()
+    escaped_names: bool = False
 
     def ingest(self, now: datetime) -> None:
         """Append the records of all files that no earlier run has read, subfolders included."""
-        Files(self.spark, self.folder).make_folder(self.folder)
-        reader = self.spark.readStream.options(**ANY_FILE, maxFilesPerTrigger=MOST_FILES_PER_LOAD)
+        spark = self.table.spark
+        Files(spark, self.folder).make_folder(self.folder)
+        reader = spark.readStream.options(**ANY_FILE, maxFilesPerTrigger=MOST_FILES_PER_LOAD)
         lines = reader.text(self.folder, lineSep="\n").selectExpr(
             "value",
             "_metadata.file_path AS uri",
@@ -123,19 +123,18 @@ class LandingFolder:
         )
         drain(lines, f"{self.table.path}/progress", lambda new, load: self._load(new, load, now))
         if not self.table.exists():
-            self._load(self.spark.createDataFrame([], lines.schema), "empty", now)
+            self._load(spark.createDataFrame([], lines.schema), "empty", now)
 
     def _load(self, new: DataFrame, load: str, now: datetime) -> None:
         text = F.col("value")
         # A load's splits are fixed, so both passes, and any retried task, number lines alike.
-        lines = new.where(F.ltrim(text, F.lit(BLANK)) != "").withColumns(
-            {"value": F.rtrim(text, F.lit("\r")), "line": F.monotonically_increasing_id()}
-        )
+        filled = new.where(F.ltrim(text, F.lit(BLANK)) != "")
+        lines = filled.withColumn("line", F.monotonically_increasing_id())
         splits = sorted(describe_splits(lines).collect(), key=lambda row: (row.uri, row.offset))
 
         notes = self.table.notes
         headers = (name for split in splits for name in split.header or ())
-        columns = name_columns(notes.get("columns", {}), headers, self.expected)
+        columns = name_columns(notes.get("columns", {}), headers, self.expected, self.reserved)
         retry = notes.get("load") == load
         first_row_id = notes.get("first_row_id" if retry else "next_row_id", 0)
         next_row_id = first_row_id + sum(split.lines - (split.offset == 0) for split in splits)
@@ -143,7 +142,8 @@ class LandingFolder:
 
         width = max((len(split.header or ()) for split in splits), default=1)
         layouts = new.sparkSession.createDataFrame(self._layouts(splits, columns, first_row_id))
-        fields = F.from_csv("value", ", ".join(f"c{place} string" for place in range(width)))
+        record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+        fields = F.from_csv(record, ", ".join(f"c{place} string" for place in range(width)))
         records = (
             lines.join(layouts, ["uri", "offset"])
             .where("line >= first_record")

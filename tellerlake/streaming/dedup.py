@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerlake.operators.dedup import first_per_key
 from tellerlake.operators.joins import input_bytes
 from tellerlake.sources import catalog
 from tellerlake.sources.files import Notes
@@ -14,7 +17,8 @@ from tellerlake.sources.tables import LOAD
 # Of a load's files, per bucket; the keys are a small part of that.
 MOST_HASHED_BYTES = 64 << 20
 
-_SCHEMA = StructType().add("seen_key", "string").add(LOAD, "string")
+SEEN = "_seen_key"
+_SCHEMA = StructType().add(SEEN, "string").add(LOAD, "string")
 
 
 def _as_seen(key: str) -> Column:
@@ -36,36 +40,37 @@ class SeenKeys:
         self._notes = Notes(spark, f"{path}/notes")
         self.buckets = self._notes.get("buckets", buckets or spark.sparkContext.defaultParallelism)
         self._notes.files.make_folder(f"{path}/data")
-        layout = f"PARTITIONED BY ({LOAD}) CLUSTERED BY (seen_key) INTO {self.buckets} BUCKETS"
+        layout = f"PARTITIONED BY ({LOAD}) CLUSTERED BY ({SEEN}) INTO {self.buckets} BUCKETS"
         comment = "Keys that have been loaded, valid or not"
         catalog.register(spark, name, f"{path}/data", _SCHEMA, layout, comment)
         if self._any():
             catalog.find_partitions(spark, name)
 
-    def unseen(self, rows: DataFrame, key: str, load: str) -> DataFrame:
-        """Those rows, one per key, whose key no other load has brought."""
+    def first_unseen(self, rows: DataFrame, key: str, order: Sequence[str], load: str) -> DataFrame:
+        """The first row in ``order`` of each key that no other load has brought; null is one key.
+
+        Both steps go by the same column, so the rows are shuffled only once.
+        """
+        keyed = rows.withColumn(SEEN, _as_seen(key))
+        first = first_per_key(keyed, [SEEN], order)
         if not self._any():
-            return rows
-        offered = self._bucketed(rows, key)
+            return first.drop(SEEN)
+        offered = keyed.select(SEEN).distinct().repartition(self.buckets, SEEN)
         # Hashing a daily load spares sorting the history. A load too large for that is merged.
         if input_bytes(rows) <= self.buckets * MOST_HASHED_BYTES:
             offered = offered.hint("shuffle_hash")
         earlier = self.spark.table(self.name).where(F.col(LOAD) != load)
-        repeats = earlier.join(offered, "seen_key", "left_semi").select("seen_key")
-        return rows.join(repeats, _as_seen(key) == repeats.seen_key, "left_anti")
+        return first.join(earlier.join(offered, SEEN, "left_semi"), SEEN, "left_anti").drop(SEEN)
 
     def record(self, rows: DataFrame, key: str, load: str) -> None:
         """Remember a load's keys, in place of any that an earlier attempt at it recorded."""
         self._notes.set(buckets=self.buckets)
-        keys = self._bucketed(rows, key)
+        keys = rows.select(_as_seen(key).alias(SEEN)).repartition(self.buckets, SEEN)
         keys.sparkSession.sql(
             f"INSERT OVERWRITE {self.name} PARTITION ({LOAD} = '{load}') SELECT * FROM {{keys}}",
             keys=keys,
         )
         self.spark.catalog.refreshTable(self.name)
 
-    def _bucketed(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows.select(_as_seen(key).alias("seen_key")).repartition(self.buckets, "seen_key")
-
     def _any(self) -> bool:
         return self._notes.version() > 0

@@ -1,4 +1,7 @@
-"""Filling a temporary warehouse from an extract, in one run or in two."""
+"""Filling a temporary warehouse from an extract, in one run or in two.
+
+A run keeps nothing in memory. The second knows only what the first one stored.
+"""
 
 from __future__ import annotations
 
@@ -57,18 +60,36 @@ def loaded_once(
     return warehouse
 
 
-def loaded_in_runs(
+def awaiting(spark: SparkSession, data_dir: str, feed: Feed) -> tuple[Warehouse, Deliveries]:
+    """A warehouse in which a feed's ancestors are complete, and the feed as two deliveries."""
+    warehouse = Warehouse.temporary(spark)
+
+    def load_ancestors() -> None:
+        history = raw_streams(spark, data_dir, feed.with_ancestors[:-1])
+        Run(warehouse, YEAR_END).load(history, to_gold=())
+
+    _, deliveries = side_by_side(spark, [load_ancestors, partial(_halves, spark, data_dir, feed)])
+    return warehouse, deliveries
+
+
+def loaded_in_deliveries(
     spark: SparkSession, data_dir: str, feed: Feed, to_gold: Collection[Feed] = ()
 ) -> Warehouse:
-    """The same after two runs, of which the second knows only what the first one stored."""
-    feeds, first = feed.with_ancestors, Warehouse.temporary(spark)
+    """The same rows as ``loaded_once``, with a restart between two deliveries of the feed."""
+    warehouse, deliveries = awaiting(spark, data_dir, feed)
+    for stream in deliveries:
+        Run(warehouse, YEAR_END).load({feed: stream}, to_gold=to_gold)
+    warehouse.publish()
+    return warehouse
 
-    def split(each: Feed) -> Deliveries:
-        return Deliveries(read_raw(spark, data_dir, each.name), CLOCKS[:-1])
 
-    deliveries = side_by_side(spark, [partial(split, each) for each in feeds])
+def loaded_in_runs(
+    spark: SparkSession, data_dir: str, feed: Feed, to_gold: Collection[Feed] = ()
+) -> Warehouse:
+    """A warehouse after two runs, each with its own clock and what all feeds had sent by then."""
+    feeds, warehouse = feed.with_ancestors, Warehouse.temporary(spark)
+    deliveries = side_by_side(spark, [partial(_halves, spark, data_dir, each) for each in feeds])
     for now, *streams in zip(CLOCKS, *deliveries):
-        warehouse = Warehouse(spark, first.env, first.storage)
         Run(warehouse, now).load(dict(zip(feeds, streams)), to_gold=to_gold)
     warehouse.publish()
     return warehouse
@@ -77,3 +98,7 @@ def loaded_in_runs(
 def raw_streams(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
     opening = [partial(stream_raw, spark, data_dir, feed.name) for feed in feeds]
     return dict(zip(feeds, side_by_side(spark, opening)))
+
+
+def _halves(spark: SparkSession, data_dir: str, feed: Feed) -> Deliveries:
+    return Deliveries(read_raw(spark, data_dir, feed.name), CLOCKS[:-1])

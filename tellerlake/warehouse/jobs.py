@@ -15,14 +15,15 @@ from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, FEEDS, TRANSAC
 from tellerlake.plans.silver import with_known_columns
 from tellerlake.quality import drift
 from tellerlake.session import side_by_side
-from tellerlake.sources.extract import LINEAGE, MID_YEAR, YEAR_END, read_landing_archive, read_raw
-from tellerlake.sources.replay import Deliveries
+from tellerlake.sources.extract import LINEAGE, MID_YEAR, YEAR_END, read_landing_archive
 from tellerlake.sources.scratch import materialize, scratch_folder, staged
 from tellerlake.streaming.upsert import KeyedTable
 from tellerlake.warehouse import contents, drill, repairs
 from tellerlake.warehouse.backfill import (
+    awaiting,
     ingested,
     landing_runs,
+    loaded_in_deliveries,
     loaded_in_runs,
     loaded_once,
     raw_streams,
@@ -42,11 +43,12 @@ def _bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def _stage(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return contents.stage(loaded_once(spark, data_dir, feed), feed).select(_judged_columns(feed))
+    rows = contents.stage(loaded_in_deliveries(spark, data_dir, feed), feed)
+    return rows.select(_judged_columns(feed))
 
 
 def _clean(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    rows = loaded_once(spark, data_dir, feed).clean(feed).read()
+    rows = loaded_in_deliveries(spark, data_dir, feed).clean(feed).read()
     return rows.select([name for name in feed.columns if name not in feed.unpublished])
 
 
@@ -96,13 +98,7 @@ def incremental_dimension_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the last transaction load midway, restart it, and show where every record went."""
-    warehouse, deliveries = side_by_side(
-        spark,
-        [
-            lambda: loaded_once(spark, data_dir, ACCOUNTS),
-            lambda: Deliveries(read_raw(spark, data_dir, TRANSACTIONS.name), [MID_YEAR]),
-        ],
-    )
+    warehouse, deliveries = awaiting(spark, data_dir, TRANSACTIONS)
     run = Run(warehouse, YEAR_END)
     run.load_silver(TRANSACTIONS, next(deliveries))
     drill.stop_and_restart(run, TRANSACTIONS, next(deliveries))

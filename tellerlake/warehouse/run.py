@@ -64,7 +64,8 @@ class Run:
 
         def ingest_feed(feed: Feed) -> None:
             folder, table = f"{landing}/{feed.name}", self.warehouse.bronze(feed)
-            LandingFolder(folder, table, feed.columns, escaped_names).ingest(self.now)
+            added = [*judgement_columns(feed.rules), QUARANTINED_AT]
+            LandingFolder(folder, table, feed.columns, added, escaped_names).ingest(self.now)
 
         side_by_side(self.warehouse.spark, [partial(ingest_feed, feed) for feed in feeds])
 
@@ -95,8 +96,7 @@ class Run:
 
         def handle(new: DataFrame, load: str) -> None:
             new = silver.with_known_columns(feed, new)
-            first = silver.first_records(feed, silver.clean(feed, new, self.strict), order)
-            fresh = seen.unseen(first, feed.key, load)
+            fresh = seen.first_unseen(silver.clean(feed, new, self.strict), feed.key, order, load)
             stage = silver.judge(feed, fresh, house.clean_keys, self.now, {feed: new})
             stamped = stage.withColumn(QUARANTINED_AT, F.lit(self.now))
             fan_out(stamped, routes, load, f"{accepted.path}/stage")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.operators.validation import VERDICT
-from tellerlake.plans import kpis, silver
+from tellerlake.plans import kpis
 from tellerlake.plans.bank import Bank
-from tellerlake.plans.feeds import ACCOUNTS, FEEDS, TRANSACTIONS
+from tellerlake.plans.feeds import ACCOUNTS, ARRIVAL, FEEDS, TRANSACTIONS
 from tellerlake.quality.outcomes import over_feeds
 from tellerlake.sources.extract import read_raw
 from tellerlake.sources.replay import Deliveries
@@ -113,8 +113,7 @@ def stream_dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = AppendTable(spark, scratch_folder(spark, "first-records"))
 
     def keep_first(new: DataFrame, load: str) -> None:
-        fresh = seen.unseen(silver.first_records(TRANSACTIONS, new), key, load)
-        with staged(spark, fresh) as first:
+        with staged(spark, seen.first_unseen(new, key, ARRIVAL, load)) as first:
             kept.append(first, load)
             seen.record(first, key, load)
 

@@ -115,6 +115,7 @@ class Inventor:
         """Records under a shuffled header that may lack a column and may have new ones."""
         header = self.random.sample(columns, len(columns) - (self.random.random() < 0.15))
         header += self.pick([[], ["note"], ["note", "a.b `c`, d"], ["Note", "file_name"]])
+        header += self.pick([[], ["is_valid_account", "is_valid_customer", "quarantine_reason"]])
 
         def field(value: str | None) -> str:
             if value is not None and ({",", '"'} & set(value) or self.random.random() < 0.2):

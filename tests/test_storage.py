@@ -121,11 +121,13 @@ def test_seen_keys_outlive_the_catalog_and_are_not_shuffled(unhelpful_spark, tmp
     spark.sql(f"DROP TABLE {name}")
 
     seen = SeenKeys(spark, str(tmp_path), name)
-    offered = frame(spark, "k string", [(None,), ("",), ("a",)])
-    assert tuples(seen.unseen(offered, "k", "2")) == [("",)]
-    assert seen.unseen(offered, "k", "1").count() == 3
-    above_the_scan = plan_of(seen.unseen(offered, "k", "2")).partition("FileScan")[0]
-    assert "Exchange" not in above_the_scan.rpartition("LeftSemi")[2]
+    offered = frame(spark, "k string, n int", [(None, 1), ("", 3), ("", 2), ("a", 4)])
+    fresh = seen.first_unseen(offered, "k", ["n"], "2")
+    above, _, below = plan_of(fresh).partition("LeftSemi")
+    assert "Exchange" not in above.partition("Window")[0]
+    assert "Exchange" not in below.partition("FileScan")[0]
+    assert tuples(fresh) == [("", 2)]
+    assert seen.first_unseen(offered, "k", ["n"], "1").count() == 3
 
 
 @pytest.fixture
