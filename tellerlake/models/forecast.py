@@ -55,6 +55,7 @@ def branch_forecasts(fact: DataFrame, start: date, horizon_days: int = 28) -> Da
     daily = materialize(fact.groupBy("branch_id", "transaction_date").count())
     past = daily.withColumn("ago", days_since(F.col("transaction_date"), start)).where("ago > 0")
     recent = past.where(F.col("ago") <= HISTORY_DAYS)
+    # At most one row per day of the history leaves the cluster.
     totals = dict(recent.groupBy("transaction_date").sum("count").collect())
 
     weekday_volume = [0.0] * 7

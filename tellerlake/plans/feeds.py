@@ -69,6 +69,7 @@ def _known_parent(flag: str, reason: str) -> Rule:
     return Rule(flag, reason, lambda _: F.col(flag))
 
 
+# Column names are those of the files. Flags and reasons are as the quarantine tables publish them.
 CUSTOMERS = Feed(
     name="customers",
     key="customer_id",

@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 # The clock of jobs on an extract, and that of the earlier run where a job replays two.
 YEAR_END = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -24,7 +25,13 @@ LINEAGE_SCHEMA = (
 
 
 def read_raw(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/raw_{feed}.parquet")
+    """A raw table with all its columns. Times stored without a zone are taken to be in UTC."""
+    path = f"{data_dir}/raw_{feed}.parquet"
+    fields = [
+        StructField(field.name, TimestampType()) if field.dataType == TimestampNTZType() else field
+        for field in spark.read.parquet(path).schema
+    ]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def read_raw_columns(
@@ -44,4 +51,6 @@ def stream_raw(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 def read_landing_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered CSV file: its name, feed, two times and whole content."""
-    return spark.read.parquet(f"{data_dir}/landing_files.parquet")
+    schema = "file_name string, feed string, modified_at timestamp, landed_at timestamp"
+    reader = spark.read.schema(f"{schema}, content string")
+    return reader.parquet(f"{data_dir}/landing_files.parquet")

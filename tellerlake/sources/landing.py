@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.sources.extract import PROVENANCE
 from tellerlake.sources.files import Files
-from tellerlake.sources.tables import ANY_FILE, LOAD, AppendTable
+from tellerlake.sources.tables import ANY_FILE, LOAD, AppendTable, no_rows
 from tellerlake.streaming.runner import drain
 
 MOST_FILES_PER_LOAD = 10_000
@@ -123,13 +123,14 @@ class LandingFolder:
         )
         drain(lines, f"{self.table.path}/progress", lambda new, load: self._load(new, load, now))
         if not self.table.exists():
-            self._load(spark.createDataFrame([], lines.schema), "empty", now)
+            self._load(no_rows(spark, lines.schema), "empty", now)
 
     def _load(self, new: DataFrame, load: str, now: datetime) -> None:
         text = F.col("value")
         # A load's splits are fixed, so both passes, and any retried task, number lines alike.
         filled = new.where(F.ltrim(text, F.lit(BLANK)) != "")
         lines = filled.withColumn("line", F.monotonically_increasing_id())
+        # One small row per split, of which Spark already holds a list in order to plan the scan.
         splits = sorted(describe_splits(lines).collect(), key=lambda row: (row.uri, row.offset))
 
         notes = self.table.notes

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.sources.files import Files
 from tellerlake.sources.scratch import scratch_folder
-from tellerlake.sources.tables import ANY_FILE
+from tellerlake.sources.tables import ANY_FILE, no_rows
 
 
 def _delivery_number(arrival: Column, cuts: Sequence[datetime]) -> Column:
@@ -42,7 +42,7 @@ class Deliveries:
         if files.exists(held):
             files.move(held, f"{inbox}/{number}")
         else:
-            self._spark.createDataFrame([], self._schema).write.parquet(f"{inbox}/{number}")
+            no_rows(self._spark, self._schema).write.parquet(f"{inbox}/{number}")
         return self._spark.readStream.schema(self._schema).options(**ANY_FILE).parquet(inbox)
 
 

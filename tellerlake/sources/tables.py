@@ -25,6 +25,12 @@ LOAD = "load_id"
 ANY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "3650000d"}
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that, unlike one made from a list, needs no Python on the executors."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls)
+
+
 class Table:
     """A stored table. ``hidden`` columns are kept in the files but not shown to readers."""
 

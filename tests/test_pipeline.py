@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -19,6 +20,7 @@ from tellerlake.jobs import JOBS
 from tellerlake.plans.feeds import BRANCHES, FEEDS
 from tellerlake.session import side_by_side
 from tellerlake.sources.extract import YEAR_END
+from tellerlake.sources.tables import AppendTable
 from tellerlake.warehouse.layout import LAYERS, Warehouse
 from tellerlake.warehouse.run import Run
 from tests.building import plan_of, tuples
@@ -106,6 +108,9 @@ class Story:
         yield "idle run"
         command("reload", "2024-03-01", "2024-03-31", "--now", "2025-01-03")
         yield "reload"
+        outage = patch.object(AppendTable, "rewrite", side_effect=OSError("stopped midway"))
+        with outage, pytest.raises(OSError, match="stopped midway"):
+            command("release", "--now", "2025-01-04")
         for _ in range(2):
             command("release", "--now", "2025-01-04")
         run("2025-01-04")
