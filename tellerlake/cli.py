@@ -115,8 +115,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name}: {job.__doc__}")
+        print("".join(f"{name}: {job.__doc__}\n" for name, job in JOBS.items()), end="")
         return
     rows = args.action(spark or build_session(), args)
     if rows is not None and args.output:

@@ -185,14 +185,15 @@ class FailureStreaks(Monitor):
     def _revise(self, new: DataFrame, load: str) -> None:
         outcomes = AppendTable(self.spark, f"{self.path}/outcomes")
         outcomes.append(new, load)
-        affected = self._affected(outcomes.only_load(load), load)
+        # Stored, the affected accounts are judged by their own size, which is far below the load's.
+        with staged(self.spark, self._affected(outcomes.only_load(load), load)) as affected:
 
-        def of_affected(rows: DataFrame, spread_by: str = "first_transaction_id") -> DataFrame:
-            return lookup(rows, affected, ["account_id"], "left_semi", spread_by=spread_by)
+            def of_affected(rows: DataFrame, spread_by: str = "first_transaction_id") -> DataFrame:
+                return lookup(rows, affected, ["account_id"], "left_semi", spread_by=spread_by)
 
-        with staged(self.spark, of_affected(outcomes.read(), ID)) as history:
-            old = self._alerts().before(load, of_affected)
-            self._alerts().revise(load, old, self._streaks(history))
+            with staged(self.spark, of_affected(outcomes.read(), ID)) as history:
+                old = self._alerts().before(load, of_affected)
+                self._alerts().revise(load, old, self._streaks(history))
 
     def _affected(self, new: DataFrame, load: str) -> DataFrame:
         news = new.groupBy("account_id").agg(
