@@ -74,6 +74,7 @@ class OwnFolder(Files):
 
     def remove(self) -> None:
         self._system.delete(self._path(self.path), True)
+        self._system.cancelDeleteOnExit(self._path(self.path))
 
     def remove_on_exit(self) -> None:
         self._system.deleteOnExit(self._path(self.path))

@@ -6,11 +6,19 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerlake.session import preferring
 from tellerlake.sources.files import OwnFolder
 
+# Once rows are stored, nothing reads the shuffle files that led to them.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_COPIES: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -18,38 +26,48 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(-cluster)?(\[.*])?", context.master):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tellerlake-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that lasts as long as the application."""
+def _lasting_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     folder = OwnFolder(spark, shared_folder(spark), f"tellerlake-{purpose}")
     folder.remove_on_exit()
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new shared folder that lasts as long as the application."""
+    return _lasting_folder(spark, purpose).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back from shared storage.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and read them back from shared storage, in their own session by default.
 
     This cuts the lineage, and later steps see the rows' real size and read only the columns they
-    need.
+    need. The copy lasts until it is given to ``discard``, or until the application ends.
     """
-    return _store(rows, rows.sparkSession, scratch_folder(rows.sparkSession, "rows"))
+    reader = reader or rows.sparkSession
+    folder = _lasting_folder(reader, "rows")
+    with preferring(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(f"{folder.path}/data")
+    copy = reader.read.schema(rows.schema).parquet(f"{folder.path}/data")
+    _COPIES[copy] = folder
+    return copy
+
+
+def discard(*copies: DataFrame) -> None:
+    """Free copies that ``materialize`` returned, once nothing will read them again."""
+    for copy in copies:
+        _COPIES.pop(copy).remove()
 
 
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are needed only within the block."""
-    folder = OwnFolder(spark, shared_folder(spark), "tellerlake-staged")
+    copy = materialize(rows, spark)
     try:
-        yield _store(rows, spark, folder.path)
+        yield copy
     finally:
-        folder.remove()
-
-
-def _store(rows: DataFrame, reader: SparkSession, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/data")
-    return reader.read.schema(rows.schema).parquet(f"{folder}/data")
+        discard(copy)
