@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
-from tellerlake.sources.scratch import materialize
+from tellerlake.sources.scratch import discard, materialize
 
 STEPS_PER_PASS = 5
 PASSES_WITHOUT_SHORTCUTS = 5
@@ -53,6 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the nearby node with the lowest hash. Whatever the ids, that
     shrinks a component by a constant factor, so the number of passes is logarithmic in its size.
+    The result is stored.
     """
     links, merges = _links(edges), []
     while not merges or not links.isEmpty():
@@ -62,15 +63,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = materialize(nearby.selectExpr("node", "label.src AS leader"))
         merges.append(leaders)
         half_merged = _renamed(links.where("src < dst"), "src", leaders, "dst")
-        links = _links(_renamed(half_merged, "dst", leaders, "src"))
+        former, links = links, _links(_renamed(half_merged, "dst", leaders, "src"))
+        discard(former)
 
-    members = merges.pop()
-    while merges:
-        members = _renamed(merges.pop(), "leader", members, "node")
-    components = members.groupBy("leader").agg(
+    members = merges[-1]
+    for earlier in reversed(merges[:-1]):
+        members = _renamed(earlier, "leader", members, "node")
+    totals = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup(members, components, ["leader"], spread_by="node").drop("leader")
+    components = materialize(lookup(members, totals, ["leader"], spread_by="node").drop("leader"))
+    discard(links, *merges)
+    return components
 
 
 def _with_shortcuts(links: DataFrame) -> DataFrame:
