@@ -8,7 +8,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = r"\x20\x09-\x0D"
+WORD = f"[^{WHITE_SPACE}]+"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -14,7 +14,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.corpus import let, matches_of, row_key, whole_text, with_findings
+from tellerlake.llm.corpus import matches_of, row_key, whole_text, with_findings
+from tellerlake.llm.spans import covered, cut_out, merged, span
 from tellerlake.operators.joins import lookup
 from tellerlake.sources.scratch import discard, materialize
 
@@ -56,17 +57,8 @@ def _suspects(docs: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def _spans(places: Column) -> Column:
-    """The runs in an ascending array of places, each from its ``start`` to before its ``end``."""
-    starts = F.filter(places, lambda place, n: ~F.get(places, n - 1).eqNullSafe(place - 1))
-    lasts = F.filter(places, lambda place, n: ~F.get(places, n + 1).eqNullSafe(place + 1))
-    return F.zip_with(
-        starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end"))
-    )
-
-
 def _hits(docs: DataFrame, benchmark: DataFrame, length: int, broadcast_windows: int) -> DataFrame:
-    """For the ``key`` of each document with a hit: ``n_hit``, ``hit_spans`` and ``item_ids``."""
+    """For the ``key`` of each document with a hit: the ``spans`` and the ``item_ids``."""
     windows = materialize(benchmark_windows(benchmark, length))
     passes = max(math.ceil(windows.count() / broadcast_windows), 1)
     suspects = [
@@ -76,22 +68,11 @@ def _hits(docs: DataFrame, benchmark: DataFrame, length: int, broadcast_windows:
     confirmed = lookup(
         reduce(DataFrame.union, suspects), windows, ["window"], "inner", spread_by="key"
     )
-
-    def united(arrays: Column | str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
-
     gathered = confirmed.groupBy("key").agg(
-        united(F.expr("sequence(start, start + size(window) - 1)")).alias("places"),
-        united("item_ids").alias("item_ids"),
-    )
-    hits = materialize(
-        gathered.select(
-            "key",
-            F.size("places").cast("long").alias("n_hit"),
-            _spans(F.col("places")).alias("hit_spans"),
-            "item_ids",
-        )
+        merged(F.collect_set(span(F.col("start"), F.col("start") + F.size("window")))),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))),
     )
+    hits = materialize(gathered.toDF("key", "spans", "item_ids"))
     discard(windows, *suspects)
     return hits
 
@@ -117,10 +98,11 @@ def find_contamination(
     """
 
     def described(hit: Column) -> Column:
-        n_hit = F.coalesce(hit["n_hit"], F.lit(0))
+        spans = F.coalesce(hit["spans"], F.array())
+        n_hit = covered(spans)
         return F.struct(
             n_hit.alias("n_hit"),
-            F.coalesce(hit["hit_spans"], F.array()).alias("hit_spans"),
+            spans.alias("hit_spans"),
             F.coalesce(hit["item_ids"], F.array()).alias("item_ids"),
             ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated"),
         )
@@ -136,15 +118,5 @@ def without_documents(found: DataFrame) -> DataFrame:
 
 
 def without_spans(found: DataFrame) -> DataFrame:
-    """All rows of ``find_contamination``, less the hit words and what follows them up to the next."""
-    spans = F.col("hit_spans")
-
-    def rest(tokens: Column) -> Column:
-        starts = F.array_prepend(spans["end"], 0)
-        ends = F.array_append(spans["start"], F.size(tokens))
-        gaps = F.zip_with(starts, ends, lambda start, end: F.slice(tokens, start + 1, end - start))
-        return F.array_join(F.flatten(gaps), "")
-
-    lead = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)
-    cut = F.concat(lead, let(matches_of(F.col("text"), f"{_WORD}[{_SEPARATORS}]*"), rest))
-    return found.withColumn("text", F.when(F.col("n_hit") > 0, cut).otherwise(F.col("text")))
+    """All rows of ``find_contamination``, with the hit words cut out of their texts."""
+    return found.withColumn("text", cut_out(F.col("text"), F.col("hit_spans"), _SEPARATORS))

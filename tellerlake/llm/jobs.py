@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.llm.byte_pairs import BytePairCodec
-from tellerlake.llm.corpus import read_table, whole_text
+from tellerlake.llm.corpus import matches_of, read_table, whole_text
 from tellerlake.llm.decontamination import find_contamination
+from tellerlake.llm.near_duplicates import near_duplicate_classes
 from tellerlake.llm.pseudonyms import pseudonymize
 from tellerlake.llm.quality_rules import REPEATED_WORDS, TOO_SHORT, judge_quality
+from tellerlake.llm.repeats import remove_repeats
 from tellerlake.llm.sharding import plan_shards
 from tellerlake.llm.token_counts import count_tokens
+from tellerlake.llm.toxicity import score_toxicity, train_toxicity
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -43,6 +46,25 @@ def _joined_sha256(strings: Column, separator: str) -> Column:
     return F.sha2(F.concat_ws(separator, strings), 256)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in repeated passages, and a digest of the others."""
+    kept = _joined_sha256(matches_of(whole_text()), " ").alias("kept_sha256")
+    return remove_repeats(_texts(spark, data_dir)).select("doc_id", "n_words", "n_removed", kept)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a held-out fifth."""
+    docs = _texts(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the least id in its class of exact and near copies."""
+    return near_duplicate_classes(_texts(spark, data_dir)).drop("text")
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pieces each document's best segmentation has."""
     return count_tokens(_texts(spark, data_dir), PIECE_MODEL_FILE).drop("text")

@@ -150,7 +150,7 @@ FORMATS = {
     "ip_address": Format(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ip_address),
     "phone": Format(
         r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
-        r"|\+[0-9](?:[ -]?[0-9]){7,13}",
+        r"|\+[0-9](?:[ -]?[0-9]){7,13}(?![/-][0-9])",
         _phone,
     ),
 }
