@@ -23,13 +23,21 @@ TRACKED_VALUES = 10_000
 MERGING_TASKS = 256
 
 
+def _merger() -> Column:
+    """The tasks' sketches are merged in two steps, so that no task has to take in all of them."""
+    return F.spark_partition_id() % MERGING_TASKS
+
+
 def customer_sketches(fact: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the customers with a completed transaction, per month and channel."""
     month = month_start(F.col("transaction_date")).alias("month_start")
     return (
         fact.where(terms.is_completed())
-        .groupBy(month, "transaction_channel")
+        .withColumn("merger", _merger())
+        .groupBy(month, "transaction_channel", "merger")
         .agg(F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("customers"))
+        .groupBy("month_start", "transaction_channel")
+        .agg(F.hll_union_agg("customers").alias("customers"))
     )
 
 
@@ -71,9 +79,8 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = 0.005)
         .withColumn("value", F.trim("value"))
         .where("value != ''")
     )
-    # The tasks' sketches are merged in two steps, so that no task has to take in all of them.
     return (
-        values.withColumn("merger", F.spark_partition_id() % MERGING_TASKS)
+        values.withColumn("merger", _merger())
         .groupBy("column_name", "merger")
         .agg(
             F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES}) AS sketch"),

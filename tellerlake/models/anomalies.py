@@ -17,7 +17,7 @@ from tellerlake.functions.money import LARGEST_BOOKABLE
 from tellerlake.operators.joins import lookup
 from tellerlake.operators.ordered import Running, running
 from tellerlake.plans.feeds import CHANNELS
-from tellerlake.sources.scratch import materialize
+from tellerlake.sources.scratch import materialize, superseding
 
 ID = "transaction_id"
 SHOWN = (ID, "account_id", "transaction_timestamp", "amount")
@@ -63,7 +63,8 @@ def _tallies(rows: DataFrame) -> DataFrame:
     own = peers.groupBy("account_id").agg(summed(of_peers, "own"))
     bank = materialize(peers.groupBy("kind").agg(summed(of_peers, "bank")))
     with_own = lookup(peers, own, ["account_id"], spread_by="kind")
-    return lookup(with_own, bank, ["kind"], spread_by="account_id", skewed_like=peers)
+    tallies = lookup(with_own, bank, ["kind"], spread_by="account_id", skewed_like=peers)
+    return superseding([peers, bank], tallies)
 
 
 def _habits(tallies: DataFrame) -> DataFrame:
@@ -113,18 +114,20 @@ def anomaly_scores(fact: DataFrame) -> DataFrame:
     payments = rows.where("merchant IS NOT NULL").groupBy("account_id", "merchant")
     visits = payments.agg(F.count("*").alias("visits"))
     judged = lookup(rows, visits, ["account_id", "merchant"], spread_by=ID)
-    habits = _habits(_tallies(rows))
+    tallies = _tallies(rows)
+    habits = _habits(tallies)
     judged = lookup(judged, habits, ["account_id", "kind"], spread_by=ID, skewed_like=rows)
 
     surprises = {f"{habit}_surprise": _to_four_places(s) for habit, s in _surprises().items()}
     reasons = [f"({name} AS size, '{name.partition('_')[0]}' AS habit)" for name in surprises]
-    scored = materialize(
+    scored = superseding(
+        [rows, tallies],
         judged.withColumns(surprises).select(
             *SHOWN,
             *surprises,
             _to_four_places(F.expr(" + ".join(surprises))).alias("anomaly_score"),
             F.expr(f"greatest({', '.join(reasons)}).habit AS main_reason"),
-        )
+        ),
     )
     by_score = scored.withColumn("usualness", -F.col("anomaly_score"))
     ranked = running(by_score, [], ["usualness", ID], anomaly_rank=Running("sum", F.lit(1)))

@@ -84,5 +84,4 @@ def closure_probabilities(
     rows = materialize(candidates(fact, accounts, closure_dates(versions), cutoffs, horizon_days))
     past, present = (rows.where(F.col("cutoff") == cutoff) for cutoff in cutoffs)
     card = Scorecard.fit(past, INPUTS, "did_close", caution=200.0)
-    probability = card.probability().alias("closure_probability")
-    return present.select("account_id", "did_close", probability)
+    return card.scored(present, ["account_id", "did_close"], "closure_probability")

@@ -32,5 +32,4 @@ def failure_probabilities(fact: DataFrame, cutoff: date) -> DataFrame:
     rows = materialize(fact.select("transaction_id", "is_failed", *known))
     is_past = F.col("transaction_date") < cutoff
     card = Scorecard.fit(rows.where(is_past), INPUTS, "is_failed")
-    probability = card.probability().alias("failure_probability")
-    return rows.where(~is_past).select("transaction_id", "is_failed", probability)
+    return card.scored(rows.where(~is_past), ["transaction_id", "is_failed"], "failure_probability")

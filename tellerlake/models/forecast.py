@@ -2,6 +2,7 @@
 
 Most branches are too small to show a pattern of their own. The bank's total is therefore forecast
 from its trend, weekday and day of the month, and shared out as the branches have lately shared it.
+Every earlier day is learned from, with a weight that falls with its age.
 """
 
 from __future__ import annotations
@@ -16,27 +17,39 @@ from pyspark.sql import functions as F
 from tellerlake.functions.dates import days_since
 from tellerlake.sources.scratch import materialize
 
-HISTORY_DAYS = 364
+# Days without rows count as days without business this close to the start or after a day with rows.
+# A longer silence is a hole in the records, as between a stray date of 1970 and the real history.
+QUIET_DAYS = 28
 # The age in days at which a day counts half, for the bank's pattern and for a branch's share.
 PATTERN_HALF_LIFE, SHARE_HALF_LIFE = 120, 60
+# However old a day is, its weight does not round to nothing.
+MOST_HALVINGS = 40
 # A branch's share on one weekday weighs as much as its overall share at this many transactions.
 WEEKDAY_EVIDENCE = 200
 
 
+def _weight(ago: int, half_life: int) -> float:
+    return 0.5 ** min(ago / half_life, MOST_HALVINGS)
+
+
 def bank_forecast(totals: Mapping[date, int], start: date, days: Sequence[date]) -> list[float]:
     """The bank's count on ``days``, by Poisson regression on its daily totals before ``start``."""
     if not totals:
         return [0.0] * len(days)
-    past = [start - timedelta(days=ago) for ago in range(1, (start - min(totals)).days + 1)]
+    busy = [(start - day).days for day in totals]
+    marks = [*busy, min(QUIET_DAYS, max(busy))]
+    ages = sorted({ago for mark in marks for ago in range(max(mark - QUIET_DAYS, 1), mark + 1)})
+    past = [start - timedelta(days=ago) for ago in ages]
 
     def design(dates: Sequence[date]) -> np.ndarray:
-        years = np.array([(day - start).days / 365 for day in dates])
+        # The trend levels off in the far past, where one stray row could otherwise tilt it.
+        years = 2 * np.tanh([(day - start).days / 730 for day in dates])
         weekday = np.eye(7)[[day.weekday() for day in dates]]
         day_of_month = np.eye(31)[[day.day - 1 for day in dates]]
         return np.column_stack([np.ones(len(dates)), years, weekday, day_of_month])
 
     known, counts = design(past), np.array([totals.get(day, 0) for day in past], dtype=float)
-    trust = 0.5 ** (np.arange(len(past)) / PATTERN_HALF_LIFE)
+    trust = np.array([_weight(ago, PATTERN_HALF_LIFE) for ago in ages])
     level = np.average(counts, weights=trust)
     # Effects are pulled to zero, by a part that outlasts any volume since days also vary by chance.
     penalty = np.diag([0.0] + [20 + level / 20] * 8 + [50 + level / 2] * 31)
@@ -54,19 +67,18 @@ def branch_forecasts(fact: DataFrame, start: date, horizon_days: int = 28) -> Da
     days = [start + timedelta(days=ahead) for ahead in range(horizon_days)]
     daily = materialize(fact.groupBy("branch_id", "transaction_date").count())
     past = daily.withColumn("ago", days_since(F.col("transaction_date"), start)).where("ago > 0")
-    recent = past.where(F.col("ago") <= HISTORY_DAYS)
     # At most one row per day of the history leaves the cluster.
-    totals = dict(recent.groupBy("transaction_date").sum("count").collect())
+    totals = dict(past.groupBy("transaction_date").sum("count").collect())
 
     weekday_volume = [0.0] * 7
     for day, total in sorted(totals.items()):
-        weekday_volume[day.weekday()] += total * 0.5 ** ((start - day).days / SHARE_HALF_LIFE)
+        weekday_volume[day.weekday()] += total * _weight((start - day).days, SHARE_HALF_LIFE)
     calendar = ", ".join(
         f"DATE '{day}', {day.weekday()}, {weekday_volume[day.weekday()]}D, {total}D"
         for day, total in zip(days, bank_forecast(totals, start, days))
     )
 
-    weight = f"if(ago <= {HISTORY_DAYS}, count * pow(0.5, ago / {SHARE_HALF_LIFE}), 0)"
+    weight = f"count * pow(0.5, least(ago / {SHARE_HALF_LIFE}, {MOST_HALVINGS}))"
     volumes = ", ".join(f"sum(if(weekday(transaction_date) = {n}, {weight}, 0))" for n in range(7))
     branches = past.groupBy("branch_id").agg(
         F.expr(f"array({volumes}) AS volumes"),

@@ -1,25 +1,23 @@
 """Filling in merchant categories.
 
 A known merchant gets the category that its payments most often had. A new one is classified by
-naive Bayes on the words of its name and the size of the amount.
+naive Bayes on the words of its name and the size of the amount. The model is a table of counts that
+is joined to the names, so it can have any number of words and categories.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.models.traits import commonest_traits, vectorized
 from tellerlake.operators.dedup import first_per_key
 from tellerlake.operators.joins import lookup
-from tellerlake.sources.scratch import materialize
+from tellerlake.sources.scratch import materialize, superseding
 
-# The size of the classifier for new merchants. Known merchants may have any category.
-MOST_CATEGORIES = 200
-MOST_WORDS = 5_000
+# Every word counts as seen this often in every category, besides its real counts.
+SMOOTHING = 0.1
 
 
 def traits() -> Column:
@@ -37,21 +35,37 @@ def known_merchants(labelled_rows: DataFrame) -> DataFrame:
 
 
 def classify(new: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``predicted_category``. A known merchant counts once, so large ones do not dominate."""
-    by_merchants = known.groupBy("predicted_category").count()
-    ranked = by_merchants.orderBy(F.desc("count"), "predicted_category").take(MOST_CATEGORIES)
-    if not ranked:
-        return new.withColumn("predicted_category", F.lit(None).cast("string"))
-    categories = F.lit([row.predicted_category for row in ranked])
-    label = F.array_position(categories, F.col("predicted_category")) - 1
-    examples = known.select(traits().alias("traits"), label.alias("label")).where("label >= 0")
+    """The ``predicted_category`` for each array of ``traits`` of which any has been seen.
+
+    A known merchant counts once, so large ones do not dominate. Only the categories that have one
+    of the traits compete.
+    """
+    seen = known.select("predicted_category", F.explode(traits()).alias("trait"))
+    counts = materialize(seen.groupBy("trait", "predicted_category").count())
     # A word that only one merchant has says nothing about the others.
-    vocabulary = commonest_traits(examples, F.count("*"), MOST_WORDS, least_weight=2)
-    if not vocabulary:
-        return new.withColumn("predicted_category", categories[0])
-    model = NaiveBayes(smoothing=0.1).fit(vectorized(examples, vocabulary))
-    scored = model.transform(vectorized(new.withColumn("traits", traits()), vocabulary))
-    return scored.withColumn("predicted_category", categories[F.col("prediction").cast("int")])
+    shared = counts.groupBy("trait").agg(F.sum("count").alias("merchants")).where("merchants > 1")
+    vocabulary = materialize(shared.select("trait"))
+    categories = known.groupBy("predicted_category").agg(
+        F.ln(F.count("*")).alias("prior"),
+        F.ln(F.sum(F.size(traits())) + SMOOTHING * vocabulary.count()).alias("dilution"),
+    )
+
+    each = new.select("traits").distinct().withColumn("trait", F.explode("traits"))
+    asked = (
+        lookup(each, vocabulary, ["trait"], "left_semi", spread_by="traits")
+        .groupBy("traits")
+        .agg(F.collect_list("trait").alias("telling"))
+        .select("traits", F.size("telling").alias("telling"), F.explode("telling").alias("trait"))
+    )
+    evidence = (
+        lookup(asked, counts, ["trait"], "inner", spread_by="traits", skewed_like=each)
+        .groupBy("traits", "telling", "predicted_category")
+        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"))
+    )
+    rivals = lookup(evidence, categories, ["predicted_category"], spread_by="traits")
+    order = ["round(prior + evidence - telling * dilution, 9) DESC", "predicted_category"]
+    best = first_per_key(rivals, ["traits"], order).select("traits", "predicted_category")
+    return superseding([counts, vocabulary], best)
 
 
 def predicted_categories(fact: DataFrame, cutoff: date) -> DataFrame:
@@ -70,6 +84,8 @@ def predicted_categories(fact: DataFrame, cutoff: date) -> DataFrame:
     answers = known.select("name", "predicted_category")
     asked = lookup(rows.where("NOT teaches"), answers, ["name"], spread_by="transaction_id")
     is_new = F.col("predicted_category").isNull()
-    columns = [*shown, "predicted_category"]
-    guessed = classify(asked.where(is_new), known).select(columns)
-    return asked.where(~is_new).select(columns).union(guessed)
+    new = materialize(asked.where(is_new).select(*shown, traits().alias("traits")))
+    commonest = known.agg(F.mode("predicted_category", True)).first()[0]
+    guessed = lookup(new, classify(new, known), ["traits"], spread_by="transaction_id")
+    guessed = guessed.select(*shown, F.coalesce("predicted_category", F.lit(commonest)))
+    return asked.where(~is_new).select(*shown, "predicted_category").union(guessed)

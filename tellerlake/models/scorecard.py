@@ -1,24 +1,26 @@
-"""Logistic regression on named traits, kept as a table of points that an analyst can read."""
+"""Logistic regression on categories and scales, kept as points that an analyst can read."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from dataclasses import dataclass, field, replace
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.models.traits import commonest_traits, vectorized
-from tellerlake.sources.scratch import materialize
+from tellerlake.operators.joins import lookup
+from tellerlake.sources.scratch import discard, materialize, superseding
 
-MOST_TRAITS = 500
+# A level starts from as many average rows as would have this many of the rarer label.
+PRIOR_EVENTS = 2
 
 
 @dataclass(frozen=True)
 class Category:
-    """Gives a row the trait ``name=value``. The value is that of the column, or of ``sql``."""
+    """A column, or ``sql``, with any number of levels. It enters as its level's own log-odds."""
 
     name: str
     sql: str = ""
@@ -26,19 +28,13 @@ class Category:
     def level(self) -> Column:
         return F.expr(f"coalesce(string({self.sql or self.name}), '')")
 
-    def traits(self, level: Column) -> Column:
-        return F.array(F.concat(F.lit(f"{self.name}="), level))
-
-    def earned(self, points: Mapping[str, float]) -> Column:
-        prefix = f"{self.name}="
-        own = [(t.removeprefix(prefix), p) for t, p in points.items() if t.startswith(prefix)]
-        table = F.create_map(*[F.lit(part) for entry in own for part in entry])
-        return F.coalesce(table.cast("map<string,double>")[self.level()], F.lit(0.0))
+    def features(self) -> dict[str, Column]:
+        return {self.name: F.col(self.name)}
 
 
 @dataclass(frozen=True)
 class Scale:
-    """Gives a row the trait ``name>=step`` for each of the rising steps that its value reaches.
+    """A number that enters as the feature ``name>=step`` for each of the rising steps.
 
     Each step earns its own points, so the effect can bend, and thin bands borrow from neighbours.
     """
@@ -51,24 +47,32 @@ class Scale:
         value = self.sql or self.name
         return F.expr(" + ".join(f"if({value} >= {step}, 1, 0)" for step in self.steps))
 
-    def traits(self, level: Column) -> Column:
-        return F.slice(F.lit(self._names()), 1, level)
+    def features(self) -> dict[str, Column]:
+        steps = enumerate(self.steps)
+        return {f"{self.name}>={step}": F.expr(f"double({self.name} > {n})") for n, step in steps}
 
-    def earned(self, points: Mapping[str, float]) -> Column:
-        totals = accumulate((points.get(name, 0.0) for name in self._names()), initial=0.0)
-        return F.lit(list(totals))[self.level()]
 
-    def _names(self) -> list[str]:
-        return [f"{self.name}>={step}" for step in self.steps]
+def _level_odds(cells: DataFrame, names: Sequence[str], rate: float) -> DataFrame:
+    """For each ``input`` and ``level``, how far its smoothed log-``odds`` exceed those of all rows."""
+    prior = PRIOR_EVENTS / min(rate, 1 - rate)
+    hits, misses = (f"sum(rows * {share})" for share in ("label", "(1 - label)"))
+    ratio = f"({hits} / {rate}D + {prior}D) / ({misses} / {1 - rate}D + {prior}D)"
+    levels = cells.unpivot(["rows", "label"], list(names), "input", "level")
+    return levels.groupBy("input", "level").agg(F.expr(f"round(ln({ratio}), 6) AS odds"))
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Log-odds as a ``base`` plus the ``points`` of each trait. Unknown traits score nothing."""
+    """Log-odds as a ``base`` plus each feature times its ``points``.
+
+    The log-odds of the categories' ``levels`` stay in a table that is joined to the rows, so every
+    level counts, however many there are. An unknown level scores nothing.
+    """
 
     inputs: Sequence[Category | Scale]
     base: float
-    points: Mapping[str, float]
+    levels: DataFrame | None = None
+    points: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
     def fit(
@@ -76,29 +80,44 @@ class Scorecard:
     ) -> Scorecard:
         """Learn a 0/1 ``label``. ``caution`` pulls points to zero, less so as the rows grow.
 
-        Rows with the same traits are counted first, so the iterations never see the rows
+        Rows with the same levels are counted first, so the iterations never see the rows
         themselves. If there is only one label, or none, the answer is always that label, or 0.
         """
         alike = rows.groupBy(*[each.level().alias(each.name) for each in inputs])
-        counted = materialize(alike.agg(F.count("*").alias("rows"), F.avg(label).alias("label")))
-        traits = F.concat(*[each.traits(F.col(each.name)) for each in inputs])
-        cells = counted.select(traits.alias("traits"), "rows", "label")
-        total, lowest, highest = cells.selectExpr("sum(rows)", "min(label)", "max(label)").first()
-        if not highest or lowest == 1:
-            return cls(inputs, float("inf") if highest else float("-inf"), {})
-
-        vocabulary = commonest_traits(cells, F.sum("rows"), MOST_TRAITS)
-        regression = GeneralizedLinearRegression(
+        cells = materialize(alike.agg(F.count("*").alias("rows"), F.avg(label).alias("label")))
+        total, hits = cells.selectExpr("sum(rows)", "round(sum(rows * label))").first()
+        if not hits or hits == total:
+            discard(cells)
+            return cls((), math.inf if hits else -math.inf)
+
+        names = [each.name for each in inputs if isinstance(each, Category)]
+        levels = materialize(_level_odds(cells, names, hits / total)) if names else None
+        card = cls(inputs, 0.0, levels)
+        vector = array_to_vector(F.array(*card._features().values())).alias("features")
+        examples = superseding([cells], card._encoded(cells).select("rows", "label", vector))
+        model = GeneralizedLinearRegression(
             family="binomial", weightCol="rows", regParam=caution / total, maxIter=25, tol=1e-3
-        )
-        examples = vectorized(cells, vocabulary).drop("traits").persist()
-        try:
-            model = regression.fit(examples)
-        finally:
-            examples.unpersist()
-        points = [round(float(weight), 6) for weight in model.coefficients]
-        return cls(inputs, round(model.intercept, 6), dict(zip(vocabulary, points)))
-
-    def probability(self) -> Column:
-        log_odds = sum((each.earned(self.points) for each in self.inputs), F.lit(self.base))
-        return 1 / (1 + F.exp(-log_odds))
+        ).fit(examples)
+        discard(examples)
+        weights = [round(float(weight), 6) for weight in model.coefficients]
+        points = dict(zip(card._features(), weights))
+        return replace(card, base=round(model.intercept, 6), points=points)
+
+    def scored(self, rows: DataFrame, shown: Sequence[str], name: str) -> DataFrame:
+        """The ``shown`` columns of each row, and its probability under ``name``."""
+        levels = rows.select(*shown, *[each.level().alias(each.name) for each in self.inputs])
+        earned = (value * self.points[feature] for feature, value in self._features().items())
+        probability = 1 / (1 + F.exp(-sum(earned, F.lit(self.base))))
+        return self._encoded(levels).select(*shown, probability.alias(name))
+
+    def _features(self) -> dict[str, Column]:
+        return {name: value for each in self.inputs for name, value in each.features().items()}
+
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        """Put each category's log-odds in place of its level."""
+        encoded = rows.withColumn("row_hash", F.xxhash64("*"))
+        for name in (each.name for each in self.inputs if isinstance(each, Category)):
+            odds = self.levels.where(F.col("input") == name).selectExpr(f"level AS {name}", "odds")
+            joined = lookup(encoded, odds, [name], spread_by="row_hash", skewed_like=rows)
+            encoded = joined.withColumn(name, F.coalesce("odds", F.lit(0.0))).drop("odds")
+        return encoded

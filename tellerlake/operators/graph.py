@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
-from tellerlake.sources.scratch import discard, materialize
+from tellerlake.sources.scratch import discard, materialize, superseding
 
 STEPS_PER_PASS = 5
 PASSES_WITHOUT_SHORTCUTS = 5
@@ -72,16 +72,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     totals = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    components = materialize(lookup(members, totals, ["leader"], spread_by="node").drop("leader"))
-    discard(links, *merges)
-    return components
+    components = lookup(members, totals, ["leader"], spread_by="node").drop("leader")
+    return superseding([links, *merges], components)
 
 
 def _with_shortcuts(links: DataFrame) -> DataFrame:
-    """Add jumps of 2, 4, 8, ... links along chains, that is, through nodes with two neighbours."""
+    """Add jumps of 2, 4, 8, ... links along chains, that is, through nodes with two neighbours.
+
+    The result takes the place of the stored ``links``.
+    """
     steps = links.where("length = 1")
     inner_nodes = materialize(steps.groupBy("src").count().where("count = 2").select("src"))
     jumps = steps.selectExpr("src", "dst", "length", "dst AS after_src", "src AS before_dst")
+    spent = [links, inner_nodes]
     for _ in range(inner_nodes.count().bit_length()):
         arriving = lookup(jumps, inner_nodes.toDF("dst"), ["dst"], "left_semi", spread_by="src")
         leaving = lookup(jumps, inner_nodes, ["src"], "left_semi", spread_by="dst")
@@ -92,10 +95,11 @@ def _with_shortcuts(links: DataFrame) -> DataFrame:
                 "a.src", "b.dst", "a.length + b.length AS length", "a.after_src", "b.before_dst"
             )
         )
+        spent.append(jumps)
         if jumps.isEmpty():
             break
         links = links.union(jumps.select(links.columns))
-    return materialize(links)
+    return superseding(spent, links)
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -111,15 +115,17 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     best = linked.selectExpr(
         "src AS node", "struct(0 AS hops, src AS source) AS label", "true AS improved"
     )
+    best = materialize(best)
     for passes in count():
-        best = materialize(best)
         frontier = best.where("improved")
         if frontier.isEmpty():
             break
         if passes == PASSES_WITHOUT_SHORTCUTS:
-            spread = _spreading(_with_shortcuts(links), sent)
+            links = _with_shortcuts(links)
+            spread = _spreading(links, sent)
         offers = spread(frontier).withColumn("improved", F.lit(True))
         rivals = best.withColumn("improved", F.lit(False)).union(offers)
         winner = F.min(F.struct("label", "improved")).alias("winner")
-        best = rivals.groupBy("node").agg(winner).select("node", "winner.*")
+        best = superseding([best], rivals.groupBy("node").agg(winner).select("node", "winner.*"))
+    discard(links)
     return best.select("node", "label.*")

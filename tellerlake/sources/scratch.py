@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakKeyDictionary
@@ -63,6 +63,13 @@ def discard(*copies: DataFrame) -> None:
         _COPIES.pop(copy).remove()
 
 
+def superseding(spent: Iterable[DataFrame], rows: DataFrame) -> DataFrame:
+    """Materialize rows, and then discard the copies that they were the last to read."""
+    copy = materialize(rows)
+    discard(*spent)
+    return copy
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are needed only within the block."""

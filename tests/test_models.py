@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tellerlake.jobs import JOBS
 from tellerlake.models import anomalies, closures, failures, forecast, merchants, segments
 from tellerlake.plans.bank import Bank
 from tellerlake.plans.feeds import ACCOUNTS
@@ -21,8 +22,18 @@ LATER = {"transaction_date": DECEMBER}
 
 
 @pytest.fixture(scope="module")
-def bank(spark, data_root):
-    return Bank.from_extract(spark, f"{data_root}/sf0.1")
+def extract(data_root):
+    return f"{data_root}/sf0.1"
+
+
+@pytest.fixture(scope="module")
+def job(spark, extract):
+    return lambda name: JOBS[name](spark, extract)
+
+
+@pytest.fixture(scope="module")
+def bank(spark, extract):
+    return Bank.from_extract(spark, extract)
 
 
 @pytest.fixture(scope="module")
@@ -35,18 +46,18 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[labels == 1].mean() - (positives + 1) / 2) / negatives
 
 
-def test_failure_model_beats_the_channel_rate_and_ignores_later_outcomes(fact, record_property):
+def test_failure_model_beats_the_channel_rate_and_ignores_later_outcomes(fact, job):
     columns = ("transaction_id", "transaction_date", "transaction_channel", "is_failed")
     rows = fact.select(*columns).toPandas()
     past = rows[rows.transaction_date < OCTOBER]
-    result = failures.failure_probabilities(fact, OCTOBER)
+    result = job("transaction_failure_model")
     scored = result.toPandas().merge(rows)
     assert len(scored) == len(rows) - len(past)
 
     channel_rates = past.groupby("transaction_channel").is_failed.mean()
     area = area_under_curve(scored.is_failed, scored.failure_probability)
     baseline = area_under_curve(scored.is_failed, scored.transaction_channel.map(channel_rates))
-    record_property("failure area, baseline", (area, baseline))
+    print("failure area, baseline", (area, baseline))
     assert area > baseline + 0.03
     error = ((scored.failure_probability - scored.is_failed) ** 2).mean()
     assert error < ((past.is_failed.mean() - scored.is_failed) ** 2).mean()
@@ -73,11 +84,33 @@ def test_failure_model_on_two_rows(spark, channel):
     assert all(0 <= probability <= 1 for (probability,) in tuples(scored, "failure_probability"))
 
 
-def test_merchant_model_beats_memorizing_names(fact, record_property):
+def test_failure_model_learns_from_the_rarest_of_many_levels(spark):
+    levels = [{"merchant_category": f"K{n}"} for n in range(700)]
+    past = [
+        level | {"transaction_status": "Failed" if n % 2 else "Completed"}
+        for n, level in enumerate(levels)
+        for _ in range(20 if n < 500 else 10)
+    ]
+    rows = [*past, *(level | LATER | {"transaction_id": f"{n:03}"} for n, level in enumerate(levels))]
+    scored = tuples(failures.failure_probabilities(fact_of(spark, rows), OCTOBER))
+    assert all(abs(probability - n % 2) < 0.1 for n, (_, _, probability) in enumerate(scored))
+
+
+def test_merchant_model_learns_every_word_and_category(spark):
+    def shops(branch: str) -> list[dict]:
+        names = (f"word{n} {branch}" for n in range(8000))
+        return [{"merchant_name": name, "merchant_category": f"K{n % 250}"} for n, name in enumerate(names)]
+
+    rows = [*shops("north"), *shops("south"), *(row | LATER for row in shops("new"))]
+    scored = merchants.predicted_categories(fact_of(spark, rows), OCTOBER)
+    assert scored.where("predicted_category = merchant_category").count() == 8000
+
+
+def test_merchant_model_beats_memorizing_names(fact, job):
     categorized = fact.where("merchant_name != '' AND merchant_category != ''")
     past = categorized.where(F.col("transaction_date") < OCTOBER)
     past = past.selectExpr("lower(merchant_name) AS name", "merchant_category").toPandas()
-    scored = merchants.predicted_categories(fact, OCTOBER).toPandas()
+    scored = job("merchant_category_model").toPandas()
     assert len(scored) == fact.where("merchant_name != ''").count() - len(past)
     assert scored.predicted_category.isin(past.merchant_category).all()
 
@@ -86,8 +119,8 @@ def test_merchant_model_beats_memorizing_names(fact, record_property):
     memorized = scored.merchant_name.str.lower().map(commonest)
     baseline = memorized.fillna(past.merchant_category.mode()[0]) == scored.merchant_category
     right, new = scored.predicted_category == scored.merchant_category, memorized.isna()
-    record_property("merchant accuracy, baseline", (right.mean(), baseline.mean()))
-    record_property("new merchant accuracy, baseline", (right[new].mean(), baseline[new].mean()))
+    print("merchant accuracy, baseline", (right.mean(), baseline.mean()))
+    print("new merchant accuracy, baseline", (right[new].mean(), baseline[new].mean()))
     assert right.mean() >= baseline.mean()
     assert right[new].mean() > baseline[new].mean() + 0.2
 
@@ -105,12 +138,15 @@ def test_merchant_model_with_little_to_learn_from(spark):
         assert tuples(scored, "predicted_category") == [(expected,)] * 3
 
 
-def test_closure_model_beats_days_of_silence(bank, fact, record_property):
+def test_closure_model_beats_days_of_silence(bank, fact, job):
     accounts, cutoff = bank.clean(ACCOUNTS), date(2024, 9, 1)
     versions = bank.valid_versions(ACCOUNTS)
+    result = job("account_closure_model")
+    stated = closures.closure_probabilities(fact, accounts, versions, date(2024, 5, 1), cutoff)
+    assert tuples(result) == tuples(stated)
     last = fact.where(F.col("transaction_date") < cutoff).groupBy("account_id")
     scored = (
-        closures.closure_probabilities(fact, accounts, versions, date(2024, 5, 1), cutoff)
+        result
         .join(accounts, "account_id")
         .join(last.agg(F.max("transaction_date").alias("last")), "account_id", "left")
         .withColumn("silence", F.datediff(F.lit(cutoff), F.coalesce("last", "opening_date")))
@@ -118,7 +154,7 @@ def test_closure_model_beats_days_of_silence(bank, fact, record_property):
     )
     area = area_under_curve(scored.did_close, scored.closure_probability)
     baseline = area_under_curve(scored.did_close, scored.silence)
-    record_property("closure area, baseline", (area, baseline))
+    print("closure area, baseline", (area, baseline))
     assert area > baseline + 0.03
 
     closings = versions.where("account_status = 'Closed'").toPandas()
@@ -131,8 +167,8 @@ def test_closure_model_beats_days_of_silence(bank, fact, record_property):
     assert dict(zip(scored.account_id, scored.did_close)) == expected
 
 
-def test_segments_are_tight_and_repeatable(fact, record_property):
-    result = segments.segments(fact)
+def test_segments_are_tight_and_repeatable(fact, job):
+    result = job("customer_segments")
     customers = result.toPandas().set_index("customer_id")
     points = customers.drop(columns="segment")
     points["transaction_count"] = np.log(customers.transaction_count)
@@ -142,7 +178,7 @@ def test_segments_are_tight_and_repeatable(fact, record_property):
 
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     own = distances[np.arange(len(points)), customers.segment]
-    record_property("share of variance left", own.sum() / points.size)
+    print("share of variance left", own.sum() / points.size)
     assert (own == distances.min(axis=1)).mean() >= 0.97
     assert own.sum() <= 0.7 * points.size
     assert tuples(segments.segments(fact.repartition(7))) == tuples(result)
@@ -155,8 +191,8 @@ def test_equal_customers_share_a_segment(spark, customers):
     assert tuples(segments.segments(fact_of(spark, rows)), "segment") == [(0,)] * customers
 
 
-def test_forecast_beats_the_recent_mean_and_ignores_the_future(fact, record_property):
-    result = forecast.branch_forecasts(fact, DECEMBER)
+def test_forecast_beats_the_recent_mean_and_ignores_the_future(fact, job):
+    result = job("daily_volume_forecast")
     days = result.toPandas()
     day = F.datediff("transaction_date", F.lit(DECEMBER)).alias("day")
     rows = fact.select("branch_id", day).toPandas()
@@ -167,7 +203,7 @@ def test_forecast_beats_the_recent_mean_and_ignores_the_future(fact, record_prop
     recent = rows.branch_id[rows.day.between(-56, -1)].value_counts()
     mean = days.branch_id.map(recent / 56).fillna(0)
     error, baseline = (((f - days.actual_count) ** 2).sum() for f in (days.forecast_count, mean))
-    record_property("forecast error over baseline", error / baseline)
+    print("forecast error over baseline", error / baseline)
     assert error <= 0.95 * baseline
 
     blind = forecast.branch_forecasts(fact.where(F.col("transaction_date") < DECEMBER), DECEMBER)
@@ -182,6 +218,29 @@ def test_forecast_from_a_single_row(spark, day):
     assert len(days) == 28 and all(0 <= count <= 1.01 for (count,) in days)
 
 
+def test_forecast_learns_from_old_days_but_not_from_the_hole_after_a_stray_date(spark):
+    steady = [{"transaction_date": DECEMBER - timedelta(days=ago)} for ago in range(1, 430)] * 10
+    old = [{"transaction_date": DECEMBER - timedelta(days=400 + n), "branch_id": "old"} for n in range(29)]
+
+    def means(*strays: date) -> dict[str, float]:
+        rows = [*steady, *old, *({"transaction_date": day} for day in strays)]
+        days = forecast.branch_forecasts(fact_of(spark, rows), DECEMBER)
+        return dict(tuples(days.groupBy("branch_id").avg("forecast_count")))
+
+    usual = means()
+    assert usual["old"] > 0 and usual["B1"] == pytest.approx(10, rel=0.02)
+    assert means(date(1970, 1, 1), date(1, 1, 1)) == pytest.approx(usual, rel=1e-3)
+
+
+def test_confirmed_frauds_rank_above_genuine_transactions(spark, extract, job):
+    reviews = spark.read.parquet(f"{extract}/fraud_reviews.parquet")
+    decided = reviews.where("outcome IN ('Fraud', 'Genuine')")
+    scored = job("transaction_anomaly_scores").join(decided, "transaction_id").toPandas()
+    area = area_under_curve((scored.outcome == "Fraud").astype(int), scored.anomaly_score)
+    print("anomaly area on reviewed transactions", area)
+    assert area > 0.6
+
+
 def test_each_kind_of_anomaly_is_ranked_high_for_its_own_reason(spark):
     random = Random(7)
     night = {"transaction_timestamp": NOON - timedelta(hours=10)}

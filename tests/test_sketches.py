@@ -8,8 +8,10 @@ from datetime import date
 from random import Random
 
 from tellerlake.analytics import sketches
+from tellerlake.jobs import JOBS
 from tellerlake.sources.scratch import materialize
 from tests.building import fact_of, frame, tuples
+from tests.comparing import defined
 
 
 def test_active_customers_count_once_across_months_and_channels(spark):
@@ -58,3 +60,26 @@ def test_heavy_hitters_among_more_values_than_the_sketch_holds(spark):
     assert [row[:2] for row in found] == [("busy", "edge"), ("busy", "hot")]
     for _, value, estimate, total in found:
         assert total == 200_000 and abs(estimate - counts[value]) <= total / 1000
+
+
+def test_the_sketch_jobs_are_near_the_exact_figures_of_an_extract(spark, data_root):
+    extract = f"{data_root}/sf0.001"
+    completed = defined("completed_transactions", extract).to_pandas()
+
+    estimates = {row[:2]: row[2] for row in tuples(JOBS["approx_active_customers"](spark, extract))}
+    for month, rows in completed.groupby(completed.transaction_date.astype(str).str[:7]):
+        assert abs(estimates[month, "All"] - rows.customer_id.nunique()) <= 2
+
+    quantiles = JOBS["approx_amount_quantiles"](spark, extract)
+    payments = "transaction_type == 'Payment' and currency == 'INR'"
+    amounts = sorted(completed.query(f"{payments} and amount < inf").amount)
+    rows = tuples(quantiles.where(payments), "percentile", "row_count", "approx_amount")
+    assert [row[:2] for row in rows] == [(p, len(amounts)) for p in (50, 90, 95, 99)]
+    for percentile, count, amount in rows:
+        assert amount in amounts[count * percentile // 100 - 2 :][:4]
+
+    raw = spark.read.parquet(f"{extract}/raw_transactions.parquet").toPandas()
+    accounts = Counter(filter(None, raw.account_id.dropna().str.strip(" ")))
+    found = JOBS["approx_heavy_hitters"](spark, extract).where("column_name = 'account_id'")
+    sure, possible = ({a for a, n in accounts.items() if n >= s * accounts.total()} for s in (0.005, 0.004))
+    assert sure <= {account for (account,) in tuples(found, "key_value")} <= possible
