@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow))
 
 
+def after(seconds: float, status: str = "Completed", **values) -> dict:
+    """The values of a transaction that long after noon."""
+    moment = NOON + timedelta(seconds=seconds)
+    return {"transaction_timestamp": moment, "transaction_status": status} | values
+
+
 def fact_of(spark: SparkSession, changes: Iterable[Mapping]) -> DataFrame:
     """A stored fact whose rows are an ordinary payment, but for the values given."""
     rows = []
