@@ -9,10 +9,11 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.jobs import JOBS
-from tellerlake.plans.feeds import TRANSACTIONS
+from tellerlake.plans.feeds import FEEDS
 from tellerlake.session import build_session
+from tellerlake.sources.landing import CSV_FILES
 from tellerlake.streaming import monitors
-from tellerlake.warehouse import repairs
+from tellerlake.warehouse import erasure, repairs
 from tellerlake.warehouse.layout import Warehouse
 from tellerlake.warehouse.refresh import refresh_kpis
 from tellerlake.warehouse.run import Run
@@ -33,11 +34,27 @@ def _instant(text: str) -> datetime:
 
 def _open_run(spark: SparkSession, args: argparse.Namespace) -> Run:
     warehouse = Warehouse(spark, args.env, args.storage, args.key_buckets)
-    return Run(warehouse, args.now or datetime.now(timezone.utc), args.group, args.strict)
+    now = args.now or datetime.now(timezone.utc)
+    return Run(warehouse, now, args.group, args.strict, args.pattern or CSV_FILES)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    _open_run(spark, args).from_landing(args.landing)
+    run = _open_run(spark, args)
+    run.from_landing(args.landing)
+    for feed in FEEDS:
+        for path in run.landing_folder(args.landing, feed).passed_over():
+            print(f"Passed over {path}")
+
+
+def _malformed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    run = _open_run(spark, args)
+    records = run.set_aside_malformed(args.landing)
+    run.warehouse.publish()
+    return records
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    erasure.erase_former_customers(_open_run(spark, args), args.cutoff)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -61,8 +78,9 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.env, args.storage)
     monitor = MONITORS[args.name](spark, warehouse.monitor_folder(args.name))
-    # The clean transactions are the fact's rows, in files that a reload never rewrites.
-    monitor.follow(warehouse.accepted(TRANSACTIONS).stream())
+    received = warehouse.fact_subscription("monitors")
+    received.catch_up(*dict.fromkeys(name for kind in MONITORS.values() for name in kind.inputs))
+    monitor.follow(received.stream())
     return monitor.read()
 
 
@@ -83,7 +101,10 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--now", type=_instant, help="the run's clock; by default the time")
     loading.add_argument("--group", action="append", default=[], help="a group of the caller's")
     loading.add_argument("--strict", action="store_true", help="fail on unreadable values")
-    loading.add_argument("--key-buckets", type=int, help="buckets for new tables of seen keys")
+    loading.add_argument("--key-buckets", type=int, help="least buckets of new tables of seen keys")
+    loading.add_argument("--pattern", action="append", help="landed files to read; by default CSV")
+    landing = argparse.ArgumentParser(add_help=False)
+    landing.add_argument("--landing", required=True, help="folder with a subfolder per feed")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="new Parquet folder; without it a few rows are shown")
 
@@ -95,8 +116,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    run = command("run", _run, [place, loading], "carry new CSV files through to the KPIs")
-    run.add_argument("--landing", required=True, help="folder with a subfolder per feed")
+    command("run", _run, [place, loading, landing], "carry new CSV files through to the KPIs")
+    command("malformed", _malformed, [place, loading, landing, result], "list misshapen records")
+    erase = command("erase", _erase, [place, loading], "erase customers who left before a date")
+    erase.add_argument("cutoff", type=date.fromisoformat)
     command("refresh", _refresh, [place, loading], "rebuild silver and gold from bronze")
     command("release", _release, [place, loading, result], "free quarantined rows that now pass")
     reload = command("reload", _reload, [place, loading], "rebuild some dates of the fact")

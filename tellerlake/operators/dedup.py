@@ -6,6 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tellerlake.names import working
+
+_PLACE = working("place")
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, rank: str
@@ -22,7 +26,7 @@ def top_per_key(
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The lowest row of each key. Unlike with ``min_by`` on a struct, unused columns are pruned."""
-    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+    return top_per_key(rows, keys, order, 1, _PLACE).drop(_PLACE)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -9,13 +9,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.names import working
 from tellerlake.session import shuffle_partitions
 
 SAMPLE_RATE = 0.01
-MOST_HOT_KEYS = 1000
 # Pieces are hashed to partitions, so several small ones per partition even out better than one.
 PIECES_PER_PARTITION = 4
 
+_KEY_HASH, _PIECES, _SALT, _TAKEN = map(working, ("key_hash", "pieces", "salt", "taken"))
+
 
 def _estimated_bytes(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))
@@ -52,11 +54,25 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .where(F.col("count") > 1)
         .orderBy(F.desc("count"), "key_hash")
     )
-    sampled = dict(counts.take(MOST_HOT_KEYS + 1))
-    piece = sampled.pop(None, 0) / (PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    # A hot key has more than one of this many equal pieces, so there are fewer of them than that.
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sampled = dict(counts.take(pieces + 1))
+    piece = sampled.pop(None, 0) / pieces
     return {key: math.ceil(count / piece) for key, count in sampled.items() if count > piece}
 
 
+def _salted(rows: DataFrame, keys: Sequence[str], spread_by: str, pieces: dict[int, int]) -> DataFrame:
+    """Deal each listed key's rows into that many pieces, or if it is negative copy them to all."""
+    listed = ", ".join(f"({key}L, {count})" for key, count in pieces.items())
+    hot = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot({_KEY_HASH}, {_PIECES})"))
+    count = F.coalesce(_PIECES, F.lit(1))
+    # The salt is a function of the row, so a retried task deals its rows the same way again.
+    dealt = F.array(F.pmod(F.xxhash64(spread_by), count).cast("int"))
+    salts = F.when(count > 0, dealt).otherwise(F.sequence(F.lit(0), -count - 1))
+    marked = rows.withColumn(_KEY_HASH, F.xxhash64(*keys)).join(hot, _KEY_HASH, "left")
+    return marked.withColumn(_SALT, F.explode(salts)).drop(_KEY_HASH, _PIECES)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -64,22 +80,25 @@ def salted_join(
     how: str,
     spread_by: str,
     pieces: dict[int, int],
+    table_spread_by: str | None = None,
 ) -> DataFrame:
     """Join with each hot key's rows dealt into pieces, and its partners copied to every piece."""
     if not pieces:
         return rows.join(table, list(keys), how)
-    listed = ", ".join(f"({key}L, {count})" for key, count in pieces.items())
-    hot = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot(_key_hash, _pieces)"))
-    count = F.coalesce("_pieces", F.lit(1))
+    mirrored = {key: -count for key, count in pieces.items()}
+    partners = _salted(table, keys, table_spread_by or keys[0], mirrored)
+    return _salted(rows, keys, spread_by, pieces).join(partners, [*keys, _SALT], how).drop(_SALT)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_pieces")
 
-    # The salt is a function of the row, so a retried task deals its rows the same way again.
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), count).cast("int"))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+def pair_up(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: tuple[str, str]
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side. The hotter side is dealt out."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(keys))
+    pieces = hot_keys(left, keys)
+    pieces |= {key: -n for key, n in hot_keys(right, keys).items() if n > pieces.get(key, 0)}
+    return salted_join(left, right, keys, "inner", spread_by[0], pieces, spread_by[1])
 
 
 def lookup(
@@ -115,7 +134,7 @@ def lookup(
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose unique key is not among those of ``others``. Here null is a key too."""
     key = F.struct(*keys)
-    return rows.join(others.select(key.alias("_taken")), key == F.col("_taken"), "left_anti")
+    return rows.join(others.select(key.alias(_TAKEN)), key == F.col(_TAKEN), "left_anti")
 
 
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:

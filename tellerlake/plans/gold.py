@@ -107,9 +107,12 @@ def status_flags() -> dict[str, Column]:
 def with_account_details(
     transactions: DataFrame, accounts: DataFrame, spread_by: str = "transaction_id"
 ) -> DataFrame:
-    """Add the account's customer, branch and type; null where there is no such account."""
+    """Add the account's customer, branch and type; null where there is no such account.
+
+    They take the place of any columns with those names that the transactions have brought.
+    """
     details = accounts.select("account_id", *ACCOUNT_DETAILS)
-    return lookup(transactions, details, ["account_id"], spread_by=spread_by)
+    return lookup(transactions.drop(*ACCOUNT_DETAILS), details, ["account_id"], spread_by=spread_by)
 
 
 def fact_transactions(enriched: DataFrame, now: datetime, keep: Sequence[str] = ()) -> DataFrame:

@@ -7,25 +7,18 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.text import quoted
 from tellerlake.plans.feeds import Feed
-from tellerlake.sources.landing import BLANK, header_names
 from tellerlake.sources.tables import AppendTable
 
 
-def file_columns(archive: DataFrame) -> DataFrame:
-    """One row per archived file and name in its header, which is its first line with content."""
-    header = F.regexp_extract("content", f"\\A(?:[{BLANK}]*+\n)*+([^\n]*)", 1)
-    names = F.array_remove(F.array_distinct(header_names(F.col("header"))), "")
-    return (
-        archive.withColumn("header", header)
-        .where(F.ltrim(F.col("header"), F.lit(BLANK)) != "")
-        .select("feed", "file_name", "landed_at", F.explode(names).alias("column_name"))
-    )
-
+def discovered_schemas(headers: DataFrame) -> DataFrame:
+    """From each feed's ingested headers: every column, its first file, and whether it came later.
 
-def discovered_schemas(sightings: DataFrame) -> DataFrame:
-    """From ``file_columns``: each column, its first file, and whether the feed gained it later."""
-    columns = sightings.groupBy("feed", "column_name").agg(
-        F.count("*").alias("file_count"), F.min(F.struct("landed_at", "file_name")).alias("first")
+    As in a run, files count in the order of their paths.
+    """
+    names = F.explode(F.array_remove(F.array_distinct("header"), ""))
+    columns = headers.withColumn("column_name", names).groupBy("feed", "column_name")
+    columns = columns.agg(
+        F.count("*").alias("file_count"), F.min(F.struct("file_path", "file_name")).alias("first")
     )
     feed_began = F.min("first").over(Window.partitionBy("feed"))
     return columns.select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from hashlib import sha256
 
 from pyspark.sql import SparkSession
@@ -23,8 +24,8 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
 
 def register(
     spark: SparkSession, name: str, location: str, schema: StructType, layout: str, comment: str
-) -> None:
-    """Point ``name`` at a Parquet folder.
+) -> dict[str, str]:
+    """Point ``name`` at a Parquet folder. If it did so already, return the entry's properties.
 
     Only an entry that this function made is ever replaced. Those are external tables, so no data
     goes with them.
@@ -36,14 +37,26 @@ def register(
     )
     digest = sha256(definition.encode()).hexdigest()
     if spark.catalog.tableExists(name):
-        registered = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(DEFINITION)
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        registered = properties.get(DEFINITION)
         if registered is None:
             raise ValueError(f"The name {name} belongs to a table that was made elsewhere")
         if registered == digest:
             spark.catalog.refreshTable(name)
-            return
+            return properties
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} {definition} TBLPROPERTIES ('{DEFINITION}' = '{digest}')")
+    return {}
+
+
+def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})")
+
+
+def add_partitions(spark: SparkSession, name: str, column: str, values: Collection[str]) -> None:
+    if values:
+        partitions = " ".join(f"PARTITION ({column} = {_literal(value)})" for value in values)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
 
 
 def find_partitions(spark: SparkSession, name: str) -> None:

@@ -39,9 +39,23 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
-    def only_match(self, pattern: str) -> str:
-        (status,) = self._system.globStatus(self._path(pattern))
-        return status.getPath().toString()
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, the last modified last."""
+        found = self._system.globStatus(self._path(pattern)) or ()
+        in_order = sorted(found, key=lambda status: status.getModificationTime())
+        return [status.getPath().toString() for status in in_order]
+
+    def below(self, folder: str, deep: bool = False) -> list[str]:
+        """A folder's entries by relative path; if ``deep``, all files in and under it instead."""
+        paths_of = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        as_sequence = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+        root, paths, listed = f"{self.absolute(folder)}/", self._path(folder), None
+        while True:
+            # A whole level is listed and spelled out in one call. Listing a file gives that file.
+            paths = paths_of(self._system.listStatus(paths))
+            former, listed = listed, as_sequence(paths).mkString("\0")
+            if not deep or listed == former:
+                return sorted(path.removeprefix(root) for path in listed.split("\0") if path)
 
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._system.setTimes(self._path(path), epoch_millis, -1)
@@ -104,6 +118,11 @@ class Notes:
         self.version()
         return self._values.get(name, default)
 
+    def since(self, version: int) -> list[dict[str, Any]]:
+        """The values as they were after each change that came after that version."""
+        later = range(version + 1, self.version() + 1)
+        return [json.loads(self.files.read_text(self._file(each))) for each in later]
+
     def set(self, **changes: Any) -> None:
         following = self.version() + 1
         values = self._values | changes

@@ -10,22 +10,26 @@ a quote inside, and no record spans lines.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import chain, count
+from fnmatch import fnmatchcase
+from itertools import chain, count, groupby
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tellerlake.names import WORKING_PREFIX
 from tellerlake.sources.extract import PROVENANCE
 from tellerlake.sources.files import Files
 from tellerlake.sources.tables import ANY_FILE, LOAD, AppendTable, no_rows
 from tellerlake.streaming.runner import drain
 
 MOST_FILES_PER_LOAD = 10_000
+CSV_FILES = ("*.csv", "*.CSV", "*.csv.gz", "*.csv.bz2")
 
 # Within a run, files count as having arrived in the order of their paths. Senders that stamp their
 # subfolders or file names with the time thereby decide which record of a key is the first.
@@ -46,14 +50,35 @@ _SPLITS = pa.schema(
         "places": pa.list_(pa.int32()),
     }
 )
+_LINE_NUMBERS = pa.schema(
+    {
+        "uri": pa.string(),
+        "offset": pa.int64(),
+        "file_name": pa.string(),
+        "shift": pa.int64(),
+        "expected_fields": pa.int32(),
+    }
+)
+
+
+def _fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+
+
+def _has_content() -> Column:
+    return F.ltrim(F.col("value"), F.lit(BLANK)) != ""
+
+
+def _record() -> Column:
+    text = F.col("value")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def header_names(line: Column) -> Column:
     """The column names in a header line, in order."""
     bare = F.regexp_replace(line, f"\\A{BYTE_ORDER_MARK}|\r\\z", "")
-    fields = F.regexp_extract_all(F.concat(bare, F.lit(",")), F.lit(_FIELD))
     return F.transform(
-        fields,
+        _fields(bare),
         lambda field: F.when(
             field.like('"%"'), F.regexp_replace(field, r'\A"|"\z|\\(["\\])', "$1")
         ).otherwise(field),
@@ -69,30 +94,41 @@ def name_columns(
     """Extend a mapping of header names to stored column names.
 
     Spark ignores case in column names. A header that would collide with another column, or with
-    an ``expected`` or ``reserved`` name, therefore gets a number: ``Email`` becomes ``Email_2``.
+    an ``expected``, ``reserved`` or working name, gets a number: ``Email`` becomes ``Email_2``.
     """
     named = dict(known)
     taken = {name.lower() for name in (*named.values(), *expected, *reserved, *PROVENANCE, LOAD)}
     for header in headers:
         if header and header not in named:
-            choices = chain([header], (f"{header}_{number}" for number in count(2)))
+            plain = [] if header.lower().startswith(WORKING_PREFIX) else [header]
+            choices = chain(plain, (f"{header}_{number}" for number in count(2)))
             free = next(name for name in choices if name.lower() not in taken)
             named[header] = header if header in expected else free
             taken.add(named[header].lower())
     return named
 
 
-def describe_splits(lines: DataFrame) -> DataFrame:
-    """One row per file split: its first line's number, its line count and any header."""
-    at_start = F.col("offset") == 0
+def ingested_headers(table: AppendTable) -> DataFrame:
+    """The ``header`` of every file that was loaded into a table, with its name and path."""
+    reader = table.spark.read.schema("file_name string, file_path string, header array<string>")
+    return reader.json(f"{table.path}/headers")
+
+
+def describe_splits(lines: DataFrame) -> list[Row]:
+    """Each file split in order: its first line's number, its line count and any header.
+
+    That is one small row per split, of which Spark already holds a list in order to plan the scan.
+    """
+    leading = (F.col("offset") == 0) & _has_content()
     # With a collecting aggregate among them, Spark hashes the groups rather than sorting all lines.
     splits = lines.groupBy("uri", F.col("offset").alias("split")).agg(
         F.collect_set("offset")[0].alias("offset"),
         F.min("line").alias("first_line"),
         F.count("*").alias("lines"),
-        F.min_by(F.when(at_start, F.col("value")), "line").alias("header"),
+        F.min_by("value", F.when(leading, F.col("line"))).alias("header"),
     )
-    return splits.withColumn("header", header_names(F.col("header"))).drop("split")
+    described = splits.withColumn("header", header_names(F.col("header"))).drop("split")
+    return sorted(described.collect(), key=lambda row: (row.uri, row.offset))
 
 
 @dataclass
@@ -100,8 +136,8 @@ class LandingFolder:
     """A feed's landing folder and the table of raw text that it is loaded into.
 
     ``expected`` names the columns that later steps read, and ``reserved`` those that they add;
-    neither declares a schema. With ``escaped_names``, file names are taken to be percent-encoded
-    and are recorded decoded.
+    neither declares a schema. Only files whose names match one of the ``patterns`` are read. With
+    ``escaped_names``, all are: their names are taken to be percent-encoded, and recorded decoded.
     """
 
     folder: str
@@ -109,29 +145,86 @@ class LandingFolder:
     expected: Collection[str] = ()
     reserved: Collection[str] = ()
     escaped_names: bool = False
+    patterns: Sequence[str] = CSV_FILES
 
     def ingest(self, now: datetime) -> None:
         """Append the records of all files that no earlier run has read, subfolders included."""
+        lines = self._lines()
+        drain(lines, f"{self.table.path}/progress", lambda new, load: self._load(new, load, now))
+        if not self.table.exists():
+            self._load(no_rows(self.table.spark, lines.schema), "empty", now)
+
+    def passed_over(self) -> list[str]:
+        """The files that are never read: they match no pattern, or Spark takes them for hidden."""
+        if self.escaped_names:
+            return []
+
+        def is_read(path: str) -> bool:
+            *_, name = steps = path.split("/")
+            hidden = any(s.startswith(".") or s.startswith("_") and "=" not in s for s in steps)
+            return not hidden and any(fnmatchcase(name, pattern) for pattern in self.patterns)
+
+        paths = Files(self.table.spark, self.folder).below(self.folder, deep=True)
+        return [f"{self.folder}/{path}" for path in paths if not is_read(path)]
+
+    def set_aside_malformed(self, malformed: AppendTable) -> None:
+        """List the new files' records that ``ingest`` pads or cuts to fit their header."""
+
+        def check(new: DataFrame, load: str) -> None:
+            lines = new.withColumn("line", F.monotonically_increasing_id())
+            layouts = []
+            for uri, splits in groupby(describe_splits(lines), lambda split: split.uri):
+                above, header = 0, None
+                for split in splits:
+                    header = header or split.header or ()
+                    shift = above + 1 - split.first_line
+                    values = (uri, split.offset, self._place(uri)["file_name"], shift, len(header))
+                    layouts.append(dict(zip(_LINE_NUMBERS.names, values)))
+                    above += split.lines
+            known = new.sparkSession.createDataFrame(pa.Table.from_pylist(layouts, _LINE_NUMBERS))
+            records = lines.join(known, ["uri", "offset"]).where(_has_content())
+            counted = records.select(
+                "file_name",
+                F.expr("line + shift AS line_number"),
+                "expected_fields",
+                F.size(_fields(_record())).alias("found_fields"),
+                _record().alias("raw_line"),
+            )
+            malformed.append(counted.where("found_fields != expected_fields"), load)
+
+        stream = self._lines()
+        drain(stream, f"{malformed.path}/progress", check)
+        if not malformed.exists():
+            check(no_rows(malformed.spark, stream.schema), "empty")
+
+    def _lines(self) -> DataFrame:
         spark = self.table.spark
         Files(spark, self.folder).make_folder(self.folder)
+        wanted = "*" if self.escaped_names else f"{{{','.join(self.patterns)}}}"
         reader = spark.readStream.options(**ANY_FILE, maxFilesPerTrigger=MOST_FILES_PER_LOAD)
-        lines = reader.text(self.folder, lineSep="\n").selectExpr(
+        return reader.text(self.folder, lineSep="\n", pathGlobFilter=wanted).selectExpr(
             "value",
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS offset",
             "_metadata.file_modification_time AS update_date",
         )
-        drain(lines, f"{self.table.path}/progress", lambda new, load: self._load(new, load, now))
-        if not self.table.exists():
-            self._load(no_rows(spark, lines.schema), "empty", now)
+
+    def _place(self, uri: str) -> dict[str, str]:
+        folder, _, name = unquote(uri).rpartition("/")
+        name = unquote(name) if self.escaped_names else name
+        return {"file_name": name, "file_path": f"{folder}/{name}"}
+
+    def _note_headers(self, splits: Sequence[Row], load: str) -> None:
+        files, path = self.table.notes.files, f"{self.table.path}/headers/{load}.json"
+        headers = [self._place(each.uri) | {"header": each.header} for each in splits if each.header]
+        if not files.exists(path):
+            files.write_text(path, "\n".join(map(json.dumps, headers)))
 
     def _load(self, new: DataFrame, load: str, now: datetime) -> None:
-        text = F.col("value")
         # A load's splits are fixed, so both passes, and any retried task, number lines alike.
-        filled = new.where(F.ltrim(text, F.lit(BLANK)) != "")
-        lines = filled.withColumn("line", F.monotonically_increasing_id())
-        # One small row per split, of which Spark already holds a list in order to plan the scan.
-        splits = sorted(describe_splits(lines).collect(), key=lambda row: (row.uri, row.offset))
+        lines = new.where(_has_content()).withColumn("line", F.monotonically_increasing_id())
+        splits = describe_splits(lines)
+        self._note_headers(splits, load)
 
         notes = self.table.notes
         headers = (name for split in splits for name in split.header or ())
@@ -143,8 +236,7 @@ class LandingFolder:
 
         width = max((len(split.header or ()) for split in splits), default=1)
         layouts = new.sparkSession.createDataFrame(self._layouts(splits, columns, first_row_id))
-        record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-        fields = F.from_csv(record, ", ".join(f"c{place} string" for place in range(width)))
+        fields = F.from_csv(_record(), ", ".join(f"c{place} string" for place in range(width)))
         records = (
             lines.join(layouts, ["uri", "offset"])
             .where("line >= first_record")
@@ -170,14 +262,11 @@ class LandingFolder:
         layouts = []
         for split in splits:
             header, header_lines = header_of[split.uri], int(split.offset == 0)
-            folder, _, name = unquote(split.uri).rpartition("/")
-            name = unquote(name) if self.escaped_names else name
             layouts.append(
                 {
                     "uri": split.uri,
                     "offset": split.offset,
-                    "file_name": name,
-                    "file_path": f"{folder}/{name}",
+                    **self._place(split.uri),
                     "first_record": split.first_line + header_lines,
                     "first_row_id": row_id,
                     "places": [header.index(each) if each in header else None for each in headers],

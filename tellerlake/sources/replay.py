@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from itertools import batched
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.names import working
 from tellerlake.sources.files import Files
 from tellerlake.sources.scratch import scratch_folder
 from tellerlake.sources.tables import ANY_FILE, no_rows
 
+MOVING_THREADS = 16
+MOVES_AT_ONCE = 10_000
+
+_DELIVERY = working("delivery")
+
 
 def _delivery_number(arrival: Column, cuts: Sequence[datetime]) -> Column:
     """From 0; what arrives exactly at a cut belongs to the delivery before it."""
@@ -28,8 +36,8 @@ class Deliveries:
         self._schema = rows.schema
         self._folder = scratch_folder(self._spark, "deliveries")
         self._numbers = iter(range(len(cuts) + 1))
-        numbered = rows.withColumn("_delivery", _delivery_number(F.col("ingestion_date"), cuts))
-        numbered.write.partitionBy("_delivery").parquet(f"{self._folder}/held")
+        numbered = rows.withColumn(_DELIVERY, _delivery_number(F.col("ingestion_date"), cuts))
+        numbered.write.partitionBy(_DELIVERY).parquet(f"{self._folder}/held")
 
     def __iter__(self) -> Iterator[DataFrame]:
         return self
@@ -38,7 +46,7 @@ class Deliveries:
         """Make the next delivery, and return the stream of all made so far."""
         number = next(self._numbers)
         files, inbox = Files(self._spark, self._folder), f"{self._folder}/inbox"
-        held = f"{self._folder}/held/_delivery={number}"
+        held = f"{self._folder}/held/{_DELIVERY}={number}"
         if files.exists(held):
             files.move(held, f"{inbox}/{number}")
         else:
@@ -74,12 +82,16 @@ class Landings:
         due = self._archive.where(F.col("delivery") == delivery).select(
             "slot", "feed", "file_name", F.unix_micros("landed_at"), F.unix_millis("modified_at")
         )
-        for slot, feed, name, landed, modified in due.toLocalIterator():
-            stamp = datetime(1970, 1, 1) + timedelta(microseconds=landed)
-            path = f"{self.folder}/{_escaped(feed)}/{stamp:%Y%m%dT%H%M%S%f}/{_escaped(name)}"
-            written = self._files.only_match(f"{self._held}/slot={slot}/part-*")
-            self._files.set_modified(written, modified)
-            self._files.move(written, path)
+        with ThreadPoolExecutor(MOVING_THREADS) as pool:
+            for files in batched(due.toLocalIterator(), MOVES_AT_ONCE):
+                list(pool.map(self._move, *zip(*files)))
+
+    def _move(self, slot: str, feed: str, name: str, landed: int, modified: int) -> None:
+        stamp = datetime(1970, 1, 1) + timedelta(microseconds=landed)
+        path = f"{self.folder}/{_escaped(feed)}/{stamp:%Y%m%dT%H%M%S%f}/{_escaped(name)}"
+        (written,) = self._files.matches(f"{self._held}/slot={slot}/part-*")
+        self._files.set_modified(written, modified)
+        self._files.move(written, path)
 
 
 def _escaped(name: str) -> str:

@@ -8,21 +8,28 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerlake.names import working
 from tellerlake.operators.joins import without
-from tellerlake.session import preferring
+from tellerlake.session import preferring, side_by_side
 from tellerlake.sources import catalog
 from tellerlake.sources.files import Notes, OwnFolder
 
 LOAD = "load_id"
+# Marks rows that were stored again in new files, and so are no news to a stream.
+RESTATED = working("restated")
+# The catalog property that says up to which of a table's writes its partitions are registered.
+REGISTERED = "tellerlake.registered"
 
 # A file stream otherwise skips a new file that is over a week older than the newest it has seen.
-ANY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "3650000d"}
+ANY_AGE = {"maxFileAge": "3650000d"}
+ANY_FILE = ANY_AGE | {"recursiveFileLookup": "true"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -65,27 +72,26 @@ class Table:
 
     def stored(self) -> DataFrame:
         """All rows as they are now, hidden columns included."""
-        schema = self.schema()
-        # Spark would list the partitions with a task each.
-        slots = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": slots}
-        with preferring(self.spark, listing):
-            return self.spark.read.schema(schema).parquet(self.data).to(schema)
+        return self._scan(self.data)
 
     def read(self) -> DataFrame:
         return self.stored().drop(*self.hidden)
 
     def publish(self) -> None:
         """Make the table available to SQL under its name."""
-        partitioned = self._published_partitioning()
-        flat = "OPTIONS (recursiveFileLookup true)"
-        layout = f"PARTITIONED BY ({partitioned})" if partitioned else flat
-        catalog.register(self.spark, self.name, self.data, self._shown(), layout, self.comment)
-        if partitioned:
-            catalog.find_partitions(self.spark, self.name)
+        self._register("OPTIONS (recursiveFileLookup true)")
 
-    def _published_partitioning(self) -> str | None:
-        return None
+    def _register(self, layout: str) -> dict[str, str]:
+        return catalog.register(self.spark, self.name, self.data, self._shown(), layout, self.comment)
+
+    def _scan(self, *folders: str) -> DataFrame:
+        schema = self.schema()
+        # Spark would list the partitions with a task each.
+        slots = str(self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": slots}
+        with preferring(self.spark, listing):
+            reader = self.spark.read.schema(schema).option("basePath", self.data)
+            return reader.parquet(*folders).to(schema)
 
     def _shown(self) -> StructType:
         return StructType([field for field in self.schema() if field.name not in self.hidden])
@@ -113,27 +119,77 @@ class SnapshotTable(Table):
         rows.write.mode("overwrite").parquet(f"{self.path}/data/{side}")
         self.notes.set(side=side, schema=rows.schema.toNullable().jsonValue(), **noted)
 
+    def clear(self) -> None:
+        """Leave no rows in either copy."""
+        for _ in "ab":
+            self.replace(no_rows(self.spark, self.schema()))
+
 
 class PartitionedTable(Table):
-    """A table with a folder per value of one column: a date, a number or a plain word."""
+    """A table with a folder per value of one column: a date, a number or a plain word.
+
+    A journal lists the partitions of each write, so that whoever follows the table need not look
+    at the others.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str, **details):
         super().__init__(spark, path, **details)
         self.partition_by = partition_by
+        self._journal = Notes(spark, f"{path}/journal")
+
+    def partitions(self) -> set[str]:
+        prefix, names = f"{self.partition_by}=", self.notes.files.below(self.data)
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows belong to: no more values than the table has folders."""
         values = rows.select(F.col(self.partition_by).cast("string")).distinct()
         return [value for (value,) in values.collect()]
 
+    def rewritten_partitions(self) -> list[str]:
+        """The partitions that have ever been rewritten."""
+        self.recover()
+        return self.notes.get("rewritten", [])
+
+    def version(self) -> int:
+        return self._journal.version()
+
+    def written_since(self, version: int) -> set[str]:
+        return {each for entry in self._journal.since(version) for each in entry["partitions"]}
+
     def in_partitions(self, partitions: Collection[str]) -> Column:
-        return F.col(self.partition_by).cast("string").isin(list(partitions))
+        return F.col(self.partition_by).cast("string").isin(sorted(partitions))
+
+    def only(self, partitions: Collection[str]) -> DataFrame:
+        """The stored rows of some partitions. The files of the others are not even listed."""
+        present = sorted(self.partitions().intersection(partitions))
+        if not present:
+            return no_rows(self.spark, self.schema())
+        return self._scan(*map(self._folder, present)).where(self.in_partitions(present))
+
+    def stream(self) -> DataFrame:
+        """The rows as a stream, in which those of a rewritten partition come again.
 
-    def rewritten(self) -> DataFrame | None:
-        """The stored rows of the partitions that have ever been rewritten, if any have."""
+        Read it only while no write is unfinished.
+        """
         self.recover()
-        partitions = self.notes.get("rewritten")
-        return self.stored().where(self.in_partitions(partitions)) if partitions else None
+        # A file that has gone since it was listed was rewritten, and its rows come with the new one.
+        reader = self.spark.readStream.options(**ANY_AGE, ignoreMissingFiles=True)
+        return reader.schema(self._shown()).parquet(self.data)
+
+    def publish(self) -> None:
+        if self.partition_by in self.hidden:
+            super().publish()
+            return
+        registered = self._register(f"PARTITIONED BY ({self.partition_by})").get(REGISTERED)
+        if registered == str(self.version()):
+            return
+        if registered is None:
+            catalog.find_partitions(self.spark, self.name)
+        else:
+            written = self.partitions() & self.written_since(int(registered))
+            catalog.add_partitions(self.spark, self.name, self.partition_by, written)
+        catalog.set_property(self.spark, self.name, REGISTERED, str(self.version()))
 
     def add(self, rows: DataFrame, load: str, keys: Sequence[str]) -> None:
         """Add a load's rows to their partitions, once, however often the load is tried.
@@ -143,18 +199,21 @@ class PartitionedTable(Table):
         self.recover()
         if self.notes.get("finished") == load:
             return
-        if self.notes.get("started") == load:
-            rows = without(rows, self.stored(), keys)
-        self._create(rows.schema)
-        attempt = self.notes.get("attempt", 0) + 1
-        self.notes.set(started=load, attempt=attempt)
-        # Under a number of its own, a write cannot commit the leftovers of one that was killed.
-        self._write(rows, "append", {"mapreduce.job.application.attempt.id": str(attempt)})
-        self.notes.set(finished=load)
+        retry = self.notes.get("started") == load
+        missing = without(rows, self.only(self.partitions_of(rows)), keys) if retry else rows
+        steps = [partial(self.partitions_of, rows), partial(self._append, missing, started=load)]
+        partitions, _ = side_by_side(self.spark, steps)
+        self._note_written(partitions)
+        self.notes.set(finished=load, finished_at=self.version(), last_added=partitions)
+
+    def last_added(self) -> list[str]:
+        """The partitions of the last load that ``add`` finished."""
+        return self.notes.get("last_added", [])
 
     def fill(self, rows: DataFrame) -> None:
         """Write a new table's first rows. It exists only once they are all there."""
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "static"})
+        self._write(self._arranged(rows), "overwrite", {"partitionOverwriteMode": "static"})
+        self._note_written(self.partitions())
         self._widen(rows.schema)
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame) -> None:
@@ -164,55 +223,88 @@ class PartitionedTable(Table):
         """
         if not partitions:
             return
-        if not all(re.fullmatch(r"[\w-]+", value or "") for value in partitions):
-            raise ValueError(f"Every {self.partition_by} must be a date, a number or a plain word")
         self.recover()
         staging = OwnFolder(self.spark, self.path, "staged")
         staged = f"{staging.path}/data"
         rows.where(self.in_partitions(partitions)).write.parquet(staged)
         self._create(rows.schema)
         rewritten = sorted({*self.notes.get("rewritten", ()), *partitions})
-        self.notes.set(pending=[staged, list(partitions)], rewritten=rewritten)
+        self.notes.set(pending=[staged, sorted(partitions)], rewritten=rewritten)
         self.recover()
         staging.remove()
 
     def recover(self) -> None:
         """Complete any staged rewrite. Call this before reading rows in order to change them."""
-        pending = self.notes.get("pending")
-        if not pending:
-            return
-        staged, partitions = pending
-        rows = self.spark.read.schema(self.schema()).parquet(staged)
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        if overwriting := self.notes.get("overwriting"):
+            # Spark commits a partition by dropping the old folder and then renaming the new one.
+            for value in set(overwriting) - self.partitions():
+                pattern = f"{self.data}/.spark-staging-*/{self.partition_by}={value}"
+                if not (written := self.notes.files.matches(pattern)):
+                    raise FileNotFoundError(f"A failed write has lost {self._folder(value)}")
+                self.notes.files.move(written[-1], self._folder(value))
+            self.notes.set(overwriting=None)
+        if pending := self.notes.get("pending"):
+            staged, partitions = pending
+            self._replace(partitions, self.spark.read.schema(self.schema()).parquet(staged))
+            self._note_written(partitions)
+            self.notes.set(pending=None, rewrites=self.notes.get("rewrites", 0) + 1)
+
+    def _overwrite(self, partitions: Collection[str], rows: DataFrame, filled: Collection[str]) -> None:
+        """Like ``rewrite`` in a single write. A stop leaves each partition either old or new."""
+        self._create(rows.schema)
+        self.notes.set(overwriting=sorted(partitions))
+        self._replace(partitions, rows, filled)
+        self.notes.set(overwriting=None)
+
+    def _replace(
+        self, partitions: Collection[str], rows: DataFrame, filled: Collection[str] = ()
+    ) -> None:
+        """``filled`` names partitions that are known to get rows, which saves looking."""
         # A dynamic overwrite passes over the partitions that have no rows any more.
-        nothing = rows.drop(self.partition_by).limit(0)
-        for value in set(partitions).difference(self.partitions_of(rows)):
-            folder = f"{self.data}/{self.partition_by}={value}"
-            if self.notes.files.exists(folder):
-                nothing.write.mode("overwrite").parquet(folder)
-        self.notes.set(pending=None, rewrites=self.notes.get("rewrites", 0) + 1)
+        if emptied := set(partitions).difference(filled):
+            emptied -= set(self.partitions_of(rows))
+        balanced = rows.hint("rebalance", self.partition_by)
+        self._write(balanced, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        for value in emptied & self.partitions():
+            nothing = no_rows(self.spark, rows.drop(self.partition_by).schema)
+            nothing.write.mode("overwrite").parquet(self._folder(value))
+
+    def _append(self, rows: DataFrame, **noted: Any) -> None:
+        self._create(rows.schema)
+        attempt = self.notes.get("attempt", 0) + 1
+        self.notes.set(attempt=attempt, **noted)
+        # Under a number of its own, a write cannot commit the leftovers of one that was killed.
+        own_number = {"mapreduce.job.application.attempt.id": str(attempt)}
+        self._write(self._arranged(rows), "append", own_number)
+
+    def _note_written(self, partitions: Collection[str]) -> None:
+        self._journal.set(write=self.version() + 1, partitions=sorted(partitions))
+
+    def _folder(self, value: str) -> str:
+        if not re.fullmatch(r"[\w+-]+", value or ""):
+            raise ValueError(f"Every {self.partition_by} must be a date, a number or a plain word")
+        return f"{self.data}/{self.partition_by}={value}"
 
     def _create(self, schema: StructType) -> None:
         self.notes.files.make_folder(self.data)
         self._widen(schema)
 
-    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file, and splits a large one among tasks."""
-        writer = rows.hint("rebalance", self.partition_by).write.options(**options)
+        return rows.hint("rebalance", self.partition_by)
+
+    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
         # Few rows can still mean many files, which one task would have to open in turn.
         spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
         with preferring(rows.sparkSession, spread):
-            writer.parquet(self.data, mode, [self.partition_by])
-
-    def _published_partitioning(self) -> str | None:
-        return None if self.partition_by in self.hidden else self.partition_by
+            rows.write.options(**options).parquet(self.data, mode, [self.partition_by])
 
 
 class AppendTable(PartitionedTable):
     """A table that grows by a folder per load, and can be read as a stream."""
 
     def __init__(self, spark: SparkSession, path: str, *, hidden: Collection[str] = (), **details):
-        super().__init__(spark, path, LOAD, hidden=(*hidden, LOAD), **details)
+        super().__init__(spark, path, LOAD, hidden=(*hidden, LOAD, RESTATED), **details)
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Store a load. A load that is tried again takes the place of its earlier attempt."""
@@ -231,16 +323,10 @@ class AppendTable(PartitionedTable):
         """One load's stored rows, read from its own folder so that their size is known."""
         return self.spark.read.schema(self.schema()).parquet(self._folder(load)).drop(LOAD)
 
-    def other_loads(self, load: str) -> DataFrame:
-        """The stored rows, apart from what an earlier attempt at ``load`` left."""
-        return self.stored().where(F.col(LOAD) != load)
-
     def stream(self) -> DataFrame:
-        """The rows as a stream. Read it only while no load is unfinished."""
-        return self.spark.readStream.schema(self._shown()).options(**ANY_FILE).parquet(self.data)
-
-    def _folder(self, load: str) -> str:
-        return f"{self.data}/{LOAD}={load}"
+        """The rows as a stream, but for restated ones. Read it only while no load is unfinished."""
+        reader = self.spark.readStream.schema(self._shown().add(RESTATED, "boolean"))
+        return reader.options(**ANY_FILE).parquet(self.data).where(F.isnull(RESTATED)).drop(RESTATED)
 
     def _create(self, schema: StructType) -> None:
         columns = [field for field in schema if field.name != LOAD]

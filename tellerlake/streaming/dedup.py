@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerlake.names import working
 from tellerlake.operators.dedup import first_per_key
 from tellerlake.operators.joins import input_bytes
 from tellerlake.sources import catalog
 from tellerlake.sources.files import Notes
 from tellerlake.sources.tables import LOAD
 
+KEYS_PER_BUCKET = 20_000_000
 # Of a load's files, per bucket; the keys are a small part of that.
 MOST_HASHED_BYTES = 64 << 20
 
-SEEN = "_seen_key"
+SEEN = working("seen_key")
 _SCHEMA = StructType().add(SEEN, "string").add(LOAD, "string")
 
 
@@ -31,21 +33,21 @@ class SeenKeys:
 
     A streaming ``dropDuplicates`` would keep an arbitrary record of each load. With the keys in a
     table the caller picks the record, and the history is scanned in place but never shuffled.
-    ``buckets`` is fixed when the table is made; it defaults to the cluster's task slots.
+    The number of buckets is ``buckets`` at least, and doubles as often as the keys require.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str, buckets: int | None = None):
         self.spark = spark
         self.name = name
+        self._path = path
         self._notes = Notes(spark, f"{path}/notes")
-        self.buckets = self._notes.get("buckets", buckets or spark.sparkContext.defaultParallelism)
-        self._notes.files.make_folder(f"{path}/data")
-        layout = f"PARTITIONED BY ({LOAD}) CLUSTERED BY ({SEEN}) INTO {self.buckets} BUCKETS"
-        comment = "Keys that have been loaded, valid or not"
-        catalog.register(spark, name, f"{path}/data", _SCHEMA, layout, comment)
-        if self._any():
+        self._use(self._notes.get("buckets", buckets or 1))
+        if self.any():
             catalog.find_partitions(spark, name)
 
+    def any(self) -> bool:
+        return self._notes.version() > 0
+
     def first_unseen(self, rows: DataFrame, key: str, order: Sequence[str], load: str) -> DataFrame:
         """The first row in ``order`` of each key that no other load has brought; null is one key.
 
@@ -53,7 +55,7 @@ class SeenKeys:
         """
         keyed = rows.withColumn(SEEN, _as_seen(key))
         first = first_per_key(keyed, [SEEN], order)
-        if not self._any():
+        if not self.any():
             return first.drop(SEEN)
         offered = keyed.select(SEEN).distinct().repartition(self.buckets, SEEN)
         # Hashing a daily load spares sorting the history. A load too large for that is merged.
@@ -64,13 +66,29 @@ class SeenKeys:
 
     def record(self, rows: DataFrame, key: str, load: str) -> None:
         """Remember a load's keys, in place of any that an earlier attempt at it recorded."""
-        self._notes.set(buckets=self.buckets)
-        keys = rows.select(_as_seen(key).alias(SEEN)).repartition(self.buckets, SEEN)
+        earlier = self._notes.get("earlier" if self._notes.get("load") == load else "total", 0)
+        total = earlier + rows.count()
+        if doublings := (max(total - 1, 0) // (self.buckets * KEYS_PER_BUCKET)).bit_length():
+            kept = self.spark.read.schema(_SCHEMA).parquet(self._folder()).where(F.col(LOAD) != load)
+            self._use(self.buckets << doublings)
+            self._insert(kept.select(SEEN), "earlier")
+        self._notes.set(buckets=self.buckets, load=load, earlier=earlier, total=total)
+        self._insert(rows.select(_as_seen(key).alias(SEEN)), load)
+
+    def _folder(self) -> str:
+        return f"{self._path}/data-{self.buckets}"
+
+    def _use(self, buckets: int) -> None:
+        self.buckets = buckets
+        self._notes.files.make_folder(self._folder())
+        layout = f"PARTITIONED BY ({LOAD}) CLUSTERED BY ({SEEN}) INTO {buckets} BUCKETS"
+        comment = "Keys that have been loaded, valid or not"
+        catalog.register(self.spark, self.name, self._folder(), _SCHEMA, layout, comment)
+
+    def _insert(self, keys: DataFrame, load: str) -> None:
+        keys.sparkSession.catalog.refreshTable(self.name)
         keys.sparkSession.sql(
             f"INSERT OVERWRITE {self.name} PARTITION ({LOAD} = '{load}') SELECT * FROM {{keys}}",
-            keys=keys,
+            keys=keys.repartition(self.buckets, SEEN),
         )
         self.spark.catalog.refreshTable(self.name)
-
-    def _any(self) -> bool:
-        return self._notes.version() > 0

@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerlake.names import working
 from tellerlake.sources.files import Notes
 from tellerlake.sources.tables import AppendTable
 
+_ROUTE = working("route")
+
 
 class Route(NamedTuple):
     """The rows that meet ``condition`` go to ``table``, whose schema leaves out ``omit``."""
@@ -31,9 +34,9 @@ def fan_out(rows: DataFrame, routes: Sequence[Route], load: str, folder: str) ->
     notes, written = Notes(rows.sparkSession, f"{folder}/notes"), f"{folder}/{load}"
     if notes.get("written") != load:
         number = F.coalesce(*[F.when(route.condition, n) for n, route in enumerate(routes)])
-        writer = rows.withColumn("_route", number).write.option("partitionOverwriteMode", "static")
-        writer.parquet(written, "overwrite", ["_route"])
+        writer = rows.withColumn(_ROUTE, number).write.option("partitionOverwriteMode", "static")
+        writer.parquet(written, "overwrite", [_ROUTE])
         notes.set(written=load)
     for n, route in enumerate(routes):
         schema = StructType([field for field in rows.schema if field.name not in route.omit])
-        route.table.adopt(f"{written}/_route={n}", schema, load)
+        route.table.adopt(f"{written}/{_ROUTE}={n}", schema, load)

@@ -40,7 +40,7 @@ class History:
         self.tracked = tracked
         self.sequence = sequence
         self._changes = AppendTable(spark, f"{path}/changes")
-        self._versions = RevisedTable(spark, f"{path}/versions")
+        self._versions = RevisedTable(spark, f"{path}/versions", order_by=key)
 
     def follow(self, changes: DataFrame) -> None:
         """Merge what a stream of changes has brought since the last call."""

@@ -7,18 +7,20 @@ so far, which depends neither on the order of the rows nor on how they were batc
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tellerlake.functions.dates import micros, period_number, seconds_between
-from tellerlake.operators.joins import lookup, without
+from tellerlake.functions.dates import micros, period_number, seconds_between, utc_date
+from tellerlake.operators.joins import lookup, pair_up, without
 from tellerlake.operators.ordered import Running, running
 from tellerlake.plans import terms
 from tellerlake.sources.scratch import staged
-from tellerlake.sources.tables import AppendTable
+from tellerlake.sources.tables import LOAD, AppendTable, PartitionedTable
 from tellerlake.streaming.revisions import RevisedTable
 from tellerlake.streaming.runner import drain
 from tellerlake.streaming.upsert import KeyedTable
@@ -49,6 +51,7 @@ class _Totals(Monitor):
     """A streaming aggregate whose changed groups are upserted into a table."""
 
     keys = ()
+    layout = {}
 
     @abstractmethod
     def aggregate(self, fact: DataFrame) -> DataFrame: ...
@@ -66,7 +69,8 @@ class _Totals(Monitor):
 
     def _table(self) -> KeyedTable:
         # A group's count only ever rises, so it tells the newer totals from the older.
-        return KeyedTable(self.spark, f"{self.path}/totals", self.keys, ["transaction_count"])
+        folder, sequence = f"{self.path}/totals", ["transaction_count"]
+        return KeyedTable(self.spark, folder, self.keys, sequence, **self.layout)
 
 
 class AccountFlows(_Totals):
@@ -88,10 +92,11 @@ class ChannelWindows(_Totals):
 
     inputs = ("transaction_channel", "transaction_status", "amount", TIME)
     keys = ("window_start", "transaction_channel")
+    layout = {"partition_by": "day", "omit": ["day"], "keys_move": False}
 
     def aggregate(self, fact: DataFrame) -> DataFrame:
         windows = fact.groupBy(F.window(TIME, "1 hour", "15 minutes"), "transaction_channel")
-        return windows.agg(*terms.activity_totals()).selectExpr(
+        totals = windows.agg(*terms.activity_totals()).selectExpr(
             "window.start AS window_start",
             "window.end AS window_end",
             "transaction_channel",
@@ -100,6 +105,7 @@ class ChannelWindows(_Totals):
             "failed_count / transaction_count AS failure_rate",
             "completed_value",
         )
+        return totals.withColumn("day", utc_date(F.col("window_start")))
 
 
 @dataclass
@@ -122,13 +128,14 @@ class AccountSessions(Monitor):
         return self._sessions().read()
 
     def _sessions(self) -> RevisedTable:
-        return RevisedTable(self.spark, f"{self.path}/sessions")
+        return RevisedTable(self.spark, f"{self.path}/sessions", order_by="session_end")
 
     def _extend(self, new: DataFrame, load: str) -> None:
         cell = period_number(F.col(TIME), self.gap).alias("cell")
         summed = new.groupBy("account_id", cell).agg(*_span(TIME, TIME), *terms.activity_totals())
         with staged(self.spark, summed.drop("cell")) as cells:
-            near = self._sessions().before(load, lambda stored: self._near(stored, cells))
+            recent = F.col("session_end") >= _earliest(cells, "session_start", self.gap)
+            near = self._sessions().before(load, lambda old: self._near(old.where(recent), cells))
             pieces = cells if near is None else cells.unionByName(near)
             self._sessions().revise(load, near, self._merged(pieces))
 
@@ -156,6 +163,12 @@ class AccountSessions(Monitor):
         )
 
 
+def _earliest(rows: DataFrame, column: str, less: timedelta = timedelta()) -> Column:
+    """The first instant in a column as a constant, which lets a scan skip files by their statistics."""
+    first = rows.agg(F.min(F.unix_micros(column))).first()[0]
+    return F.timestamp_micros(F.lit(first).cast("long") - micros(less))
+
+
 def _span(start: str = "session_start", end: str = "session_end") -> list[Column]:
     return [F.min(start).alias("session_start"), F.max(end).alias("session_end")]
 
@@ -164,72 +177,96 @@ def _span(start: str = "session_start", end: str = "session_end") -> list[Column
 class FailureStreaks(Monitor):
     """An alert for each run of at least ``least`` consecutive failures on an account.
 
-    A late row can fall anywhere, so every outcome is kept. A load looks again only at accounts that
-    have a new failure, or a new row that could cut or close one of their alerts.
+    Runs of every length are kept, each with the time of the row that closed it. A load takes an
+    account up again at its earliest new row, and carries over the run that was open then. A late row
+    can fall anywhere, so all outcomes are kept too, but those of earlier periods are not read.
     """
 
     least: int = 3
 
     inputs = ("account_id", "transaction_status", TIME, ID)
+    period = timedelta(days=28)
 
     def follow(self, fact: DataFrame) -> None:
-        outcomes = fact.select("account_id", TIME, ID, terms.is_failed().alias("failed"))
+        period = period_number(F.col(TIME), self.period).alias("period")
+        outcomes = fact.select("account_id", TIME, ID, terms.is_failed().alias("failed"), period)
         drain(outcomes, self._progress, self._revise)
 
     def read(self) -> DataFrame:
-        return self._alerts().read()
+        alerts = self._runs().read().where(F.col("failure_count") >= self.least)
+        return alerts.withColumn("is_open", F.isnull("closed_at")).drop("closed_at")
 
-    def _alerts(self) -> RevisedTable:
-        return RevisedTable(self.spark, f"{self.path}/alerts")
+    def _runs(self) -> RevisedTable:
+        return RevisedTable(self.spark, f"{self.path}/runs", order_by="closed_at")
 
     def _revise(self, new: DataFrame, load: str) -> None:
-        outcomes = AppendTable(self.spark, f"{self.path}/outcomes")
-        outcomes.append(new, load)
-        # Stored, the affected accounts are judged by their own size, which is far below the load's.
-        with staged(self.spark, self._affected(outcomes.only_load(load), load)) as affected:
-
-            def of_affected(rows: DataFrame, spread_by: str = "first_transaction_id") -> DataFrame:
-                return lookup(rows, affected, ["account_id"], "left_semi", spread_by=spread_by)
-
-            with staged(self.spark, of_affected(outcomes.read(), ID)) as history:
-                old = self._alerts().before(load, of_affected)
-                self._alerts().revise(load, old, self._streaks(history))
-
-    def _affected(self, new: DataFrame, load: str) -> DataFrame:
-        news = new.groupBy("account_id").agg(
-            F.max("failed").alias("failed"), F.min(TIME).alias("since")
+        outcomes = PartitionedTable(self.spark, f"{self.path}/outcomes", "period")
+        outcomes.add(new, load, [ID])
+        firsts = new.groupBy("account_id").agg(F.min(TIME).alias("since"))
+        with ExitStack() as scratch:
+
+            def stored(rows: DataFrame) -> DataFrame:
+                return scratch.enter_context(staged(self.spark, rows))
+
+            news = stored(firsts)
+            touched = self._runs().before(load, partial(self._touched, news))
+            if touched is None:
+                pieces = self._pieces(outcomes.read())
+            else:
+                touched = stored(touched)
+                pieces = stored(self._taken_up(outcomes, news, touched))
+            self._runs().revise(load, touched, self._streaks(pieces))
+
+    def _touched(self, news: DataFrame, runs: DataFrame) -> DataFrame:
+        """The runs that were not closed yet at their account's earliest new row."""
+        closed = F.col("closed_at")
+        recent = runs.where(closed.isNull() | (closed >= _earliest(news, "since")))
+        compared = lookup(recent, news, ["account_id"], "inner", spread_by="first_transaction_id")
+        return compared.where(closed.isNull() | (closed >= F.col("since"))).drop("since")
+
+    def _taken_up(self, outcomes: PartitionedTable, news: DataFrame, runs: DataFrame) -> DataFrame:
+        """The touched runs that ended before the new rows, and all outcomes that follow those."""
+        runs = lookup(runs, news, ["account_id"], "inner", spread_by="first_transaction_id")
+        carried, cut = runs.where("ended_at < since"), runs.where("ended_at >= since")
+        restarts = (
+            news.selectExpr("account_id", f"since AS {TIME}", f"string(NULL) AS {ID}")
+            .union(cut.select("account_id", "started_at", "first_transaction_id"))
+            .groupBy("account_id")
+            .agg(F.min(F.struct(TIME, ID)).alias("restart"))
         )
-        alerts = self._alerts().before(load, lambda stored: stored)
-        if alerts is None:
-            return news.where("failed").select("account_id")
-        alerted = alerts.groupBy("account_id").agg(
-            F.max("is_open").alias("is_open"), F.max("ended_at").alias("until")
-        )
-        compared = news.join(alerted, "account_id", "left")
-        return compared.where("failed OR is_open OR since <= until").select("account_id")
-
-    def _streaks(self, outcomes: DataFrame) -> DataFrame:
-        """The failures of a streak are those with equally many other outcomes before them."""
-        other = (~F.col("failed")).cast("int")
-        counted = running(
-            outcomes,
-            ["account_id"],
-            [TIME, ID],
-            others_before=Running("sum", other),
-            others=Running("sum", other, "whole"),
+        first = restarts.agg(period_number(F.min(f"restart.{TIME}"), self.period)).first()[0]
+        periods = [each for each in outcomes.partitions() if first is not None and int(each) >= first]
+        recent = lookup(outcomes.only(periods), restarts, ["account_id"], "inner", spread_by=ID)
+        later = self._pieces(recent.where(F.struct(TIME, ID) >= F.col("restart")))
+        return later.union(carried.select(later.columns))
+
+    def _pieces(self, outcomes: DataFrame) -> DataFrame:
+        """Each outcome as a run of one failure, or of none."""
+        return outcomes.selectExpr(
+            "account_id",
+            f"{ID} AS first_transaction_id",
+            f"{TIME} AS started_at",
+            f"{TIME} AS ended_at",
+            "bigint(failed) AS failure_count",
         )
+
+    def _streaks(self, pieces: DataFrame) -> DataFrame:
+        """A run's failures, and the row that closes it, have equally many others before them."""
+        failed = F.col("failure_count") > 0
+        others = Running("sum", F.when(~failed, 1), "before")
+        order = ["started_at", "first_transaction_id"]
         return (
-            counted.where("failed")
-            .groupBy("account_id", "others_before")
+            running(pieces, ["account_id"], order, others=others)
+            .groupBy("account_id", "others")
             .agg(
-                F.min(F.struct(TIME, ID))[ID].alias("first_transaction_id"),
-                F.min(TIME).alias("started_at"),
-                F.max(TIME).alias("ended_at"),
-                F.count("*").alias("failure_count"),
-                (F.max("others") == F.col("others_before")).alias("is_open"),
+                F.min(F.struct(*order))["first_transaction_id"].alias("first_transaction_id"),
+                F.min("started_at").alias("started_at"),
+                F.max(F.when(failed, F.col("ended_at"))).alias("ended_at"),
+                F.sum("failure_count").alias("failure_count"),
+                F.max(F.when(~failed, F.col("ended_at"))).alias("closed_at"),
             )
-            .where(F.col("failure_count") >= self.least)
-            .drop("others_before")
+            .where(failed)
+            .drop("others")
         )
 
 
@@ -238,7 +275,8 @@ class ReversalMatches(Monitor):
     """Reversals with the completed transactions that they undo, whichever of the two came first.
 
     An original has the reversal's account and reference number and is at most ``within`` older.
-    A match is never taken back, so each load only appends the pairs that it completes.
+    A match is never taken back, so each load only appends the pairs that it completes. Both sides
+    are stored in periods of that length, and a load reads only those next to its own.
     """
 
     within: timedelta = timedelta(days=7)
@@ -249,12 +287,13 @@ class ReversalMatches(Monitor):
     def follow(self, fact: DataFrame) -> None:
         can_be_undone = terms.is_completed() & (F.col("reference_number") != "")
         sides = fact.where(terms.is_reversed() | can_be_undone).select(*self.inputs)
-        drain(sides, self._progress, self._match)
+        period = period_number(F.col(TIME), self.within)
+        drain(sides.withColumn("period", period), self._progress, self._match)
 
     def read(self) -> DataFrame:
-        pairs = self._table("pairs").read()
+        pairs = self._matches().read()
         reversals = (
-            self._table("sides")
+            self._sides()
             .read()
             .where(terms.is_reversed())
             .selectExpr(f"{ID} AS reversal_id", *self.shown, "false AS is_matched")
@@ -262,24 +301,25 @@ class ReversalMatches(Monitor):
         unmatched = without(reversals, pairs.select("reversal_id").distinct(), ["reversal_id"])
         return pairs.unionByName(unmatched, allowMissingColumns=True)
 
-    def _table(self, name: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/{name}")
+    def _sides(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.path}/sides", "period")
+
+    def _matches(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/pairs")
 
     def _match(self, rows: DataFrame, load: str) -> None:
-        sides = self._table("sides")
-        sides.append(rows, load)
-        new, earlier = sides.only_load(load), sides.other_loads(load)
-        pairs = self._pairs(sides.read(), new).union(self._pairs(new, earlier))
-        self._table("pairs").append(pairs, load)
+        sides = self._sides()
+        sides.add(rows.withColumn(LOAD, F.lit(load)), load, [ID])
+        near = sides.only({str(int(own) + step) for own in sides.last_added() for step in (-1, 0, 1)})
+        new, earlier = near.where(F.col(LOAD) == load), near.where(F.col(LOAD) != load)
+        self._matches().append(self._pairs(near, new).union(self._pairs(new, earlier)), load)
 
     def _pairs(self, with_originals: DataFrame, with_reversals: DataFrame) -> DataFrame:
         """Rows meet only within a period or two adjacent ones, however often a number is reused."""
         keys = ["account_id", "reference_number", "period"]
-        period = period_number(F.col(TIME), self.within)
-        originals = (
-            with_originals.where(terms.is_completed())
-            .withColumn("period", period)
-            .selectExpr(*keys, f"{ID} AS original_id", f"{TIME} AS made_at")
+        period = F.col("period")
+        originals = with_originals.where(terms.is_completed()).selectExpr(
+            *keys, f"{ID} AS original_id", f"{TIME} AS made_at"
         )
         reversals = (
             with_reversals.where(terms.is_reversed() & (F.col("reference_number") != ""))
@@ -288,7 +328,7 @@ class ReversalMatches(Monitor):
         )
         wait = seconds_between(F.col("made_at"), F.col("reversed_at"))
         return (
-            lookup(originals, reversals, keys, "inner", spread_by="original_id")
+            pair_up(originals, reversals, keys, spread_by=("original_id", "reversal_id"))
             .where(wait.between(0, self.within.total_seconds()))
             .withColumns({"is_matched": F.lit(True), "seconds_to_reversal": wait})
             .select("reversal_id", "original_id", *self.shown, "is_matched", "seconds_to_reversal")

@@ -1,40 +1,72 @@
-"""Stored results that a late row can change, kept as a log of what each load added and withdrew."""
+"""Stored results that a late row can change, kept as a snapshot and a short log of later changes."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.sources.tables import LOAD, AppendTable
+from tellerlake.operators.joins import without
+from tellerlake.sources.tables import SnapshotTable, no_rows
 
 CHANGE = "change"
+LOGGED_LOADS = 8
+
+Filter = Callable[[DataFrame], DataFrame]
 
 
 def _net(log: DataFrame) -> DataFrame:
     """The rows whose additions and withdrawals do not cancel out."""
-    columns = [name for name in log.columns if name not in (CHANGE, LOAD)]
-    return log.groupBy(*columns).agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) != 0)
+    rows = log.groupBy(*log.drop(CHANGE).columns)
+    return rows.agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) != 0)
 
 
-class RevisedTable(AppendTable):
-    """A table of distinct rows, of which each load stores only what it changes.
+class RevisedTable(SnapshotTable):
+    """A table of distinct rows, of which each load stores only what it adds and withdraws.
 
     Late rows are scattered over all accounts and months, so rewriting the partitions that they
-    touch would mean rewriting everything.
+    touch would mean rewriting everything. Instead the log is folded into the snapshot every few
+    loads, and its folders are then used again. The snapshot is sorted by ``order_by``, so that a
+    filter on that column skips most of it.
     """
 
+    def __init__(self, spark: SparkSession, path: str, order_by: str):
+        super().__init__(spark, path)
+        self._order_by = order_by
+
     def read(self) -> DataFrame:
-        return _net(self.stored()).drop(CHANGE)
+        return self._after(self._logged(), lambda rows: rows)
 
-    def before(self, load: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    def before(self, load: str, narrow: Filter) -> DataFrame | None:
         """The rows in force before a load that pass ``narrow``, a filter that is applied first."""
-        return _net(narrow(self.other_loads(load))).drop(CHANGE) if self.exists() else None
+        if not self.exists():
+            return None
+        if load not in self._logged() and len(self._logged()) >= LOGGED_LOADS:
+            self.replace(self.read().orderBy(self._order_by), loads=[])
+        return self._after(self._logged(but=load), narrow)
 
     def revise(self, load: str, old: DataFrame | None, new: DataFrame) -> None:
         """Record that the rows ``old``, as given by ``before``, are replaced by ``new``."""
         changes = new.withColumn(CHANGE, F.lit(1).cast("bigint"))
         if old is not None:
             changes = _net(changes.unionByName(old.withColumn(CHANGE, F.lit(-1))))
-        self.append(changes, load)
+        earlier = self._logged(but=load)
+        changes.write.mode("overwrite").parquet(self._slot(len(earlier)))
+        self.notes.set(loads=[*earlier, load], schema=new.schema.toNullable().jsonValue())
+
+    def _logged(self, but: str | None = None) -> list[str]:
+        return [load for load in self.notes.get("loads", ()) if load != but]
+
+    def _slot(self, number: int) -> str:
+        return f"{self.path}/log/{number}"
+
+    def _after(self, loads: Sequence[str], narrow: Filter) -> DataFrame:
+        has_snapshot = self.notes.get("side") is not None
+        snapshot = narrow(self.stored()) if has_snapshot else no_rows(self.spark, self.schema())
+        if not loads:
+            return snapshot
+        reader = self.spark.read.schema(self.schema().add(CHANGE, "long"))
+        changes = _net(narrow(reader.parquet(*map(self._slot, range(len(loads))))))
+        added, withdrawn = (changes.where(f"{CHANGE} {sign} 0").drop(CHANGE) for sign in "><")
+        return without(snapshot, withdrawn, added.columns).union(added) if has_snapshot else added

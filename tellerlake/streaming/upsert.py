@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.names import working
 from tellerlake.operators.dedup import last_per_key
+from tellerlake.operators.joins import without
+from tellerlake.sources.scratch import staged
 from tellerlake.sources.tables import PartitionedTable
 from tellerlake.streaming.runner import drain
 
-BUCKET = "key_bucket"
-MOST_BUCKETS = 1024
+PIECE, _KEY, _OLDEST, _HOMES = map(working, ("piece", "key", "oldest", "homes"))
 
 
 class KeyedTable(PartitionedTable):
@@ -20,8 +22,12 @@ class KeyedTable(PartitionedTable):
 
     A winner replaces the whole row, and nothing is deleted, so neither the order of changes nor
     their repetition matters. ``omit`` lists columns to leave out; those in the sequence are kept
-    hidden, so that an older change can be recognized. Only partitions that a change touches are
-    rewritten. They follow ``partition_by``, which must never be null, or else a hash of the key.
+    hidden, so that an older change can be recognized. After a stop, apply the same changes again.
+
+    New keys are appended, and only partitions in which a stored row loses are written anew. By
+    default a partition is the new keys that one task of one load wrote, so its size is bounded
+    however the table grows. A ``partition_by`` column must never be null. If it follows from the
+    key, ``keys_move=False`` spares looking for the keys in other partitions.
     """
 
     def __init__(
@@ -32,43 +38,62 @@ class KeyedTable(PartitionedTable):
         sequence: Sequence[str],
         *,
         omit: Collection[str] = (),
-        partition_by: str = BUCKET,
+        partition_by: str = PIECE,
+        keys_move: bool = True,
         **details,
     ):
-        super().__init__(spark, path, partition_by, hidden=(*omit, BUCKET), **details)
+        super().__init__(spark, path, partition_by, hidden=(*omit, PIECE), **details)
         self.keys = keys
         self.sequence = sequence
-        self._dropped = [name for name in omit if name not in sequence]
+        self._keys_move = keys_move
+        self._dropped = [name for name in omit if name not in (*sequence, partition_by)]
 
     def follow(self, changes: DataFrame) -> None:
         """Apply what a stream of changes has brought since the last call."""
         drain(changes, f"{self.path}/progress", lambda new, _: self.upsert(new))
 
     def upsert(self, changes: DataFrame) -> None:
-        changes = self._placed(changes.drop(*self._dropped))
+        changes = changes.drop(*self._dropped)
         if not self.exists():
-            self.fill(last_per_key(changes, self.keys, self.sequence))
+            self.fill(self._placed(last_per_key(changes, self.keys, self.sequence)))
             return
         self.recover()
-        stored = self.stored()
-        touched = self.partitions_of(self._homes(changes, stored))
-        rivals = stored.where(self.in_partitions(touched)).unionByName(changes, True)
-        self.rewrite(touched, last_per_key(rivals, self.keys, self.sequence))
-
-    def _placed(self, changes: DataFrame) -> DataFrame:
-        if self.partition_by != BUCKET:
-            return changes
-        slots = self.spark.sparkContext.defaultParallelism
-        buckets = self.notes.get("buckets", min(slots, MOST_BUCKETS))
-        self.notes.set(buckets=buckets)
-        return changes.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(buckets)))
-
-    def _homes(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
-        """The partitions that the changes go to, and those that their keys may have to leave."""
-        targets = changes.select(self.partition_by)
-        if self.partition_by == BUCKET:
-            return targets
-        key = F.struct(*self.keys).alias("key")
-        changed = changes.select(key).distinct()
-        leaving = stored.select(key, self.partition_by).join(changed, "key", "left_semi")
-        return targets.union(leaving.drop("key"))
+        with staged(self.spark, self._winners(changes)) as winners:
+            places = winners.select(F.explode_outer(_HOMES), F.col(self.partition_by).cast("string"))
+            losing, gaining = places.toDF("a", "b").agg(*map(F.collect_set, "ab")).first()
+            rows, in_losing = winners.drop(_HOMES), self.in_partitions(losing)
+            self._note_written(gaining)
+            if losing:
+                survivors = without(self.only(losing), rows, self.keys)
+                self._overwrite(losing, survivors.unionByName(rows.where(in_losing), True), gaining)
+            if set(gaining).difference(losing):
+                self._append(rows.where(~in_losing))
+
+    def _winners(self, changes: DataFrame) -> DataFrame:
+        """The changes that are new or beat a stored row, with the partitions that hold their key.
+
+        Only a stop in mid-write can leave a key in two partitions.
+        """
+        key, order = F.struct(*self.keys), F.struct(*self.sequence)
+        stored = self.stored() if self._keys_move else self.only(self.partitions_of(changes))
+        rivals = (
+            stored.withColumn(_KEY, key)
+            .join(changes.select(key.alias(_KEY)).distinct(), _KEY, "left_semi")
+            .groupBy(_KEY)
+            .agg(F.min(order), F.collect_set(F.col(self.partition_by).cast("string")))
+            .toDF(_KEY, _OLDEST, _HOMES)
+        )
+        latest = last_per_key(changes.withColumn(_KEY, key), [_KEY], self.sequence)
+        compared = latest.join(rivals, _KEY, "left")
+        winners = compared.where(F.isnull(_OLDEST) | (order > F.col(_OLDEST)))
+        return self._placed(winners.drop(_KEY, _OLDEST), F.array_min(_HOMES))
+
+    def _placed(self, rows: DataFrame, *home: Column) -> DataFrame:
+        if self.partition_by != PIECE:
+            return rows
+        fresh = F.concat(F.lit(f"load-{self.version()}-"), F.spark_partition_id())
+        return rows.withColumn(PIECE, F.coalesce(*home, fresh))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows of a piece lie together already."""
+        return rows if self.partition_by == PIECE else super()._arranged(rows)

@@ -83,16 +83,25 @@ def loaded_in_deliveries(
     return warehouse
 
 
+def two_runs(
+    warehouse: Warehouse, data_dir: str, feed: Feed, to_gold: Collection[Feed] = ()
+) -> Iterator[Run]:
+    """Make and then yield each run, with its own clock and what all feeds had sent by then."""
+    spark, feeds = warehouse.spark, feed.with_ancestors
+    deliveries = side_by_side(spark, [partial(_halves, spark, data_dir, each) for each in feeds])
+    for now, *streams in zip(CLOCKS, *deliveries):
+        run = Run(warehouse, now)
+        run.load(dict(zip(feeds, streams)), to_gold=to_gold)
+        yield run
+
+
 def loaded_in_runs(
     spark: SparkSession, data_dir: str, feed: Feed, to_gold: Collection[Feed] = ()
 ) -> Warehouse:
-    """A warehouse after two runs, each with its own clock and what all feeds had sent by then."""
-    feeds, warehouse = feed.with_ancestors, Warehouse.temporary(spark)
-    deliveries = side_by_side(spark, [partial(_halves, spark, data_dir, each) for each in feeds])
-    for now, *streams in zip(CLOCKS, *deliveries):
-        Run(warehouse, now).load(dict(zip(feeds, streams)), to_gold=to_gold)
-    warehouse.publish()
-    return warehouse
+    """A warehouse after ``two_runs``."""
+    *_, run = two_runs(Warehouse.temporary(spark), data_dir, feed, to_gold)
+    run.warehouse.publish()
+    return run.warehouse
 
 
 def raw_streams(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:

@@ -14,11 +14,12 @@ from tellerlake.plans.bank import Bank
 from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from tellerlake.plans.silver import with_known_columns
 from tellerlake.quality import drift
+from tellerlake.quality.outcomes import over_feeds
 from tellerlake.session import side_by_side
-from tellerlake.sources.extract import LINEAGE, MID_YEAR, YEAR_END, read_landing_archive
-from tellerlake.sources.scratch import materialize, scratch_folder, staged
-from tellerlake.streaming.upsert import KeyedTable
-from tellerlake.warehouse import contents, drill, repairs
+from tellerlake.sources.extract import LINEAGE, MID_YEAR, YEAR_END, read_raw
+from tellerlake.sources.landing import ingested_headers
+from tellerlake.sources.scratch import materialize, scratch_folder
+from tellerlake.warehouse import contents, drill, erasure, repairs
 from tellerlake.warehouse.backfill import (
     awaiting,
     ingested,
@@ -27,11 +28,15 @@ from tellerlake.warehouse.backfill import (
     loaded_in_runs,
     loaded_once,
     raw_streams,
+    two_runs,
 )
 from tellerlake.warehouse.layout import KPIS, Warehouse
 from tellerlake.warehouse.refresh import kpi_of
 from tellerlake.warehouse.run import Run
 
+RELOAD_FROM, RELOAD_THROUGH = date(2024, 3, 1), date(2024, 3, 31)
+RETAINED_FROM = date(2024, 1, 1)
+
 
 def _judged_columns(feed: Feed) -> list[str]:
     return ["row_id", *feed.columns, *LINEAGE, *judgement_columns(feed.rules)]
@@ -121,10 +126,7 @@ def late_parent_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_month_reload(
-    spark: SparkSession,
-    data_dir: str,
-    first: date = date(2024, 3, 1),
-    last: date = date(2024, 3, 31),
+    spark: SparkSession, data_dir: str, first: date = RELOAD_FROM, last: date = RELOAD_THROUGH
 ) -> DataFrame:
     """Reload some dates of the fact on the day after two runs; total it by date and load time."""
     warehouse = loaded_in_runs(spark, data_dir, TRANSACTIONS, to_gold=[TRANSACTIONS])
@@ -133,6 +135,42 @@ def fact_month_reload(
     return by_load.agg(F.count("*").alias("row_count"), F.sum("amount").alias("total_amount"))
 
 
+def published_fact_stream(
+    spark: SparkSession, data_dir: str, first: date = RELOAD_FROM, last: date = RELOAD_THROUGH
+) -> DataFrame:
+    """What a consumer of the fact has after two runs and a reload: every transaction, once."""
+    warehouse = Warehouse.temporary(spark)
+    wanted = ["transaction_id", "account_id", "transaction_type", "transaction_status", "amount"]
+
+    def resume(write: int) -> None:
+        received = F.lit(write).alias("received_after")
+        warehouse.fact_subscription("downstream").catch_up(*wanted, "fact_loaded_at", received)
+
+    for write, run in enumerate(two_runs(warehouse, data_dir, TRANSACTIONS, [TRANSACTIONS]), 1):
+        resume(write)
+    repairs.reload_fact_dates(run, first, last, run.now + timedelta(days=1))
+    resume(write + 1)
+    received = warehouse.fact_subscription("downstream").read()
+    return received.select(*wanted, "transaction_date", "fact_loaded_at", "received_after")
+
+
+def customer_erasure_run(
+    spark: SparkSession, data_dir: str, cutoff: date = RETAINED_FROM
+) -> DataFrame:
+    """Erase former customers from a loaded warehouse, and count every table before and after."""
+    run = Run(Warehouse.temporary(spark), YEAR_END)
+    bronze = {feed: run.warehouse.bronze(feed) for feed in FEEDS}
+    loads = [partial(bronze[f].append, read_raw(spark, data_dir, f.name), "all") for f in FEEDS]
+    side_by_side(spark, loads)
+    run.full_refresh({feed: table.stream() for feed, table in bronze.items()})
+    tables = [*bronze.values(), *run.warehouse.main_tables()]
+    before = contents.control_totals(tables).selectExpr("table_name", "row_count AS rows_before")
+    before = materialize(before)
+    erasure.erase_former_customers(run, cutoff)
+    after = contents.control_totals(tables).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "table_name")
+
+
 def quarantine_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover failed records that were corrected later, and the children that they held back."""
     bank = Bank.from_extract(spark, data_dir)
@@ -153,13 +191,15 @@ def sql_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the files' headers run by run; report each feed's columns and which came later."""
-    keys = ["feed", "column_name", "file_name"]
-    registry = KeyedTable(spark, scratch_folder(spark, "feed-columns"), keys, ["landed_at"])
-    archive, early = read_landing_archive(spark, data_dir), F.col("landed_at") <= MID_YEAR
-    for landed in (early, ~early):
-        with staged(spark, drift.file_columns(archive.where(landed))) as headers:
-            registry.upsert(headers)
-    return drift.discovered_schemas(registry.read())
+    warehouse = ingested(spark, data_dir, FEEDS)
+    return drift.discovered_schemas(over_feeds(lambda f: ingested_headers(warehouse.bronze(f))))
+
+
+def malformed_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the landed records with too few or too many fields, which ingest pads or cuts."""
+    for run, landing in landing_runs(Warehouse.temporary(spark), data_dir, FEEDS):
+        malformed = run.set_aside_malformed(landing, escaped_names=True)
+    return malformed
 
 
 def ingest_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

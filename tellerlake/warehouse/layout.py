@@ -8,7 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake.plans.feeds import ACCOUNTS, ARRIVAL, BRANCHES, CUSTOMERS, FEEDS, Feed
+from tellerlake.names import working
+from tellerlake.plans.feeds import ACCOUNTS, ARRIVAL, BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from tellerlake.session import side_by_side
 from tellerlake.sources import catalog
 from tellerlake.sources.extract import PROVENANCE
@@ -16,12 +17,13 @@ from tellerlake.sources.files import Files, Notes
 from tellerlake.sources.scratch import scratch_folder
 from tellerlake.sources.tables import LOAD, AppendTable, PartitionedTable, SnapshotTable, Table
 from tellerlake.streaming.dedup import SeenKeys
+from tellerlake.streaming.subscription import Subscription
 from tellerlake.streaming.upsert import KeyedTable
 
 LAYERS = ("bronze", "silver", "gold")
 
 # Marks the fact rows that a reload took from quarantine, ahead of their release.
-UNRELEASED = "is_unreleased"
+UNRELEASED = working("unreleased")
 
 DIMENSIONS = {
     CUSTOMERS: ("gold_dim_customer", "Customers with full names and masked contact details"),
@@ -42,7 +44,7 @@ class Warehouse:
 
     Silver and gold belong to a *generation*, together with their progress and seen keys. A full
     refresh builds the next generation beside the current one and then switches over.
-    ``key_buckets`` sizes the tables of seen keys when a generation is first loaded.
+    ``key_buckets`` is the number of buckets that new tables of seen keys start from.
     """
 
     def __init__(
@@ -92,6 +94,10 @@ class Warehouse:
         comment = f"Raw {feed.name} as delivered, with file lineage"
         return AppendTable(**self._place("bronze", f"bronze_{feed.name}"), comment=comment)
 
+    def malformed(self, feed: Feed) -> AppendTable:
+        comment = f"Landed {feed.name} with more or fewer fields than their file's header"
+        return AppendTable(**self._place("bronze", f"bronze_{feed.name}_malformed"), comment=comment)
+
     def clean(self, feed: Feed) -> Table:
         if feed is not CUSTOMERS:
             return self.accepted(feed)
@@ -150,6 +156,15 @@ class Warehouse:
     def kpi_summary(self) -> SnapshotTable:
         return SnapshotTable(**self._place("gold", "monthly_summary"))
 
+    @property
+    def erasure_list(self) -> SnapshotTable:
+        return SnapshotTable(**self._place("silver", "erasure_list"))
+
+    def fact_subscription(self, consumer: str) -> Subscription:
+        """A consumer's own table of the transactions that it has received from the fact."""
+        path = self._place("gold", f"subscription_{consumer}")["path"]
+        return Subscription(self.fact, path, [TRANSACTIONS.key])
+
     def monitor_folder(self, name: str) -> str:
         return self._place("gold", f"monitor_{name}")["path"]
 
@@ -165,7 +180,8 @@ class Warehouse:
 
     def publish(self) -> None:
         """Register every table that has been written. Doing so again is harmless."""
-        tables = [*self.main_tables(), *map(self.bronze, FEEDS), *map(self.undecided, FEEDS)]
+        others = (self.bronze, self.malformed, self.undecided)
+        tables = [*self.main_tables(), *(table(feed) for table in others for feed in FEEDS)]
         side_by_side(self.spark, [table.publish for table in tables if table.exists()])
 
     def _place(self, layer: str, table: str) -> dict:

@@ -33,12 +33,14 @@ def kpi_of(name: str, fact: DataFrame) -> DataFrame:
 def refresh_kpis(warehouse: Warehouse) -> None:
     """Replace those KPI tables that are behind the stored fact.
 
-    Loads added since the last refresh are folded into the totals so far. The whole fact is read
-    only the first time, and after some of its dates have been reloaded.
+    Loads added since the last refresh are folded into the totals so far. They are read from
+    just the dates that they wrote. The whole fact is read only the first time, and after some
+    of its dates have been rewritten.
     """
     fact, summary = warehouse.fact, warehouse.kpi_summary
     fact.recover()
     mark = {"load": fact.notes.get("finished"), "rewrites": fact.notes.get("rewrites", 0)}
+    mark["version"] = fact.notes.get("finished_at", 0)
 
     def update(table: SnapshotTable, rows: Callable[[], DataFrame]) -> None:
         if table.notes.get("covers") != mark:
@@ -66,8 +68,9 @@ def _folded(
     """An aggregate of the fact up to ``mark``, built on what the table covers where possible."""
     covered, load = table.notes.get("covers"), F.col(LOAD)
     # Reloaded rows belong to no load, and those of an unfinished one must wait.
-    finished = fact.stored().where(load.isNull() | (load <= mark["load"]))
+    finished = load.isNull() | (load <= mark["load"])
     if covered is None or covered["rewrites"] != mark["rewrites"]:
-        return aggregate(finished)
+        return aggregate(fact.stored().where(finished))
+    written = fact.only(fact.written_since(covered["version"]))
     # A file holds a single load, so its statistics let the scan skip it if that is an older one.
-    return combine(table.read().union(aggregate(finished.where(load > covered["load"]))))
+    return combine(table.read().union(aggregate(written.where(finished & (load > covered["load"])))))

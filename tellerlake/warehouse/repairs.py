@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.names import working
 from tellerlake.operators import validation
 from tellerlake.operators.dedup import first_per_key
 from tellerlake.operators.joins import without
@@ -24,12 +25,14 @@ from tellerlake.warehouse.run import Run
 OLD_REASON = "old_reason"
 RELEASE = "release-"
 
+_HELD_FOR = working("held_for")
+
 
 def _passing_now(run: Run, feed: Feed, parents: silver.Parents) -> DataFrame:
     """The quarantined records that pass the rules at the run's time, with their old reason."""
     quarantine = run.warehouse.quarantine(feed)
     quarantine.recover()
-    held = quarantine.stored().withColumnRenamed(REASON, OLD_REASON)
+    held = quarantine.stored().withColumnRenamed(REASON, _HELD_FOR)
     cleaned = held.drop(*validation.judgement_columns(feed.rules), QUARANTINED_AT)
     return validation.passed(silver.judge(feed, cleaned, parents, run.now), feed.rules)
 
@@ -52,13 +55,12 @@ def release_quarantined(run: Run) -> DataFrame:
         released = materialize(_passing_now(run, feed, house.clean_keys))
         quarantine, accepted = house.quarantine(feed), house.accepted(feed)
         if loads := quarantine.partitions_of(released):
-            records = released.drop(OLD_REASON, LOAD)
+            records = released.drop(_HELD_FOR, LOAD)
             accepted.append(_not_accepted(run, feed, records), f"{RELEASE}{uuid4().hex}")
             run.upsert_clean(feed, records)
-            held = quarantine.stored().where(quarantine.in_partitions(loads))
-            quarantine.rewrite(loads, without(held, released, [feed.key]))
-        key = F.col(feed.key).alias("record_key")
-        reports.append(released.select(F.lit(feed.name).alias("feed"), "row_id", key, OLD_REASON))
+            quarantine.rewrite(loads, without(quarantine.only(loads), released, [feed.key]))
+        key, reason = F.col(feed.key).alias("record_key"), F.col(_HELD_FOR).alias(OLD_REASON)
+        reports.append(released.select(F.lit(feed.name).alias("feed"), "row_id", key, reason))
     return reduce(DataFrame.union, reports)
 
 

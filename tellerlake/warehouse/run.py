@@ -10,12 +10,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.operators.joins import without
+from tellerlake.operators.joins import fits_broadcast, without
 from tellerlake.operators.validation import QUARANTINED_AT, VERDICT, judgement_columns
 from tellerlake.plans import gold, silver
 from tellerlake.plans.feeds import ACCOUNTS, ARRIVAL, BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from tellerlake.session import side_by_side
-from tellerlake.sources.landing import LANDING_ORDER, LandingFolder
+from tellerlake.sources.landing import CSV_FILES, LANDING_ORDER, LandingFolder
 from tellerlake.sources.tables import LOAD
 from tellerlake.streaming.fanout import Route, fan_out
 from tellerlake.streaming.runner import drain
@@ -32,13 +32,15 @@ class Run:
     """A run in a warehouse at the time ``now``, by a caller who is in ``groups``.
 
     With ``strict``, text that cannot be read as its date or number fails the run instead of
-    becoming null. Only one run at a time may work in a warehouse.
+    becoming null. Landed files are read if they match one of the ``patterns``. Only one run at a
+    time may work in a warehouse.
     """
 
     warehouse: Warehouse
     now: datetime
     groups: Collection[str] = ()
     strict: bool = False
+    patterns: Sequence[str] = CSV_FILES
 
     def from_landing(self, landing: str, escaped_names: bool = False) -> None:
         """The scheduled job: carry new files in ``<landing>/<feed>`` through to the KPIs."""
@@ -61,13 +63,25 @@ class Run:
 
     def ingest(self, landing: str, feeds: Sequence[Feed], escaped_names: bool = False) -> None:
         """Append new files to the feeds' bronze tables."""
+        folders = [self.landing_folder(landing, feed, escaped_names) for feed in feeds]
+        side_by_side(self.warehouse.spark, [partial(each.ingest, self.now) for each in folders])
 
-        def ingest_feed(feed: Feed) -> None:
-            folder, table = f"{landing}/{feed.name}", self.warehouse.bronze(feed)
-            added = [*judgement_columns(feed.rules), QUARANTINED_AT]
-            LandingFolder(folder, table, feed.columns, added, escaped_names).ingest(self.now)
+    def landing_folder(self, landing: str, feed: Feed, escaped_names: bool = False) -> LandingFolder:
+        folder, table = f"{landing}/{feed.name}", self.warehouse.bronze(feed)
+        added = [*judgement_columns(feed.rules), QUARANTINED_AT]
+        return LandingFolder(folder, table, feed.columns, added, escaped_names, self.patterns)
 
-        side_by_side(self.warehouse.spark, [partial(ingest_feed, feed) for feed in feeds])
+    def set_aside_malformed(self, landing: str, escaped_names: bool = False) -> DataFrame:
+        """Store the new files' records with too few or too many fields, and list all so far."""
+        house = self.warehouse
+
+        def checked(feed: Feed) -> DataFrame:
+            folder = self.landing_folder(landing, feed, escaped_names)
+            folder.set_aside_malformed(house.malformed(feed))
+            return house.malformed(feed).read().select(F.lit(feed.name).alias("feed"), "*")
+
+        tables = side_by_side(house.spark, [partial(checked, feed) for feed in FEEDS])
+        return reduce(DataFrame.union, tables)
 
     def load(
         self,
@@ -95,11 +109,18 @@ class Run:
         ]
 
         def handle(new: DataFrame, load: str) -> None:
-            new = silver.with_known_columns(feed, new)
-            fresh = seen.first_unseen(silver.clean(feed, new, self.strict), feed.key, order, load)
-            stage = silver.judge(feed, fresh, house.clean_keys, self.now, {feed: new})
-            stamped = stage.withColumn(QUARANTINED_AT, F.lit(self.now))
-            fan_out(stamped, routes, load, f"{accepted.path}/stage")
+            cleaned = silver.clean(feed, silver.with_known_columns(feed, new), self.strict)
+            parents = {parent: house.clean_keys(parent) for parent in feed.parents.values()}
+            # Looking for earlier keys or for hot parents would otherwise scan the files again.
+            if seen.any() or not all(map(fits_broadcast, parents.values())):
+                cleaned.persist()
+            try:
+                fresh = seen.first_unseen(cleaned, feed.key, order, load)
+                stage = silver.judge(feed, fresh, parents.get, self.now, {feed: cleaned})
+                stamped = stage.withColumn(QUARANTINED_AT, F.lit(self.now))
+                fan_out(stamped, routes, load, f"{accepted.path}/stage")
+            finally:
+                cleaned.unpersist()
 
             valid, *others = [route.table.only_load(load) for route in routes]
             keys = reduce(DataFrame.union, [rows.select(feed.key) for rows in (valid, *others)])
@@ -119,8 +140,9 @@ class Run:
         table = house.fact if feed is TRANSACTIONS else house.dimension(feed)
 
         def add_facts(new: DataFrame, load: str) -> None:
-            if (reloaded := table.rewritten()) is not None:
-                new = without(new, reloaded.where(UNRELEASED), [feed.key])
+            new = new.select(*feed.columns)
+            if (reloaded := table.rewritten_partitions()) and UNRELEASED in table.schema().names:
+                new = without(new, table.only(reloaded).where(UNRELEASED), [feed.key])
             enriched = gold.with_account_details(new, house.clean(ACCOUNTS).read())
             rows = gold.fact_transactions(enriched, self.now).withColumn(LOAD, F.lit(load))
             table.add(rows, load, [feed.key])

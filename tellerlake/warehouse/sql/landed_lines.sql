@@ -4,7 +4,7 @@ WITH lines AS (
         rtrim(unnest(texts), chr(13)) AS text, generate_subscripts(texts, 1) AS place
     FROM (SELECT *, string_split(ltrim(content, chr(65279)), chr(10)) AS texts FROM landing_files)
 )
-SELECT feed, file_name, landed_at, modified_at,
+SELECT feed, file_name, landed_at, modified_at, place, text,
     row_number() OVER (PARTITION BY file_name ORDER BY place) AS line,
     [
         nullif(if(field LIKE '"%"', replace(field[2:-2], '\"', '"'), field), '')

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tellerlake.plans import kpis
 from tellerlake.plans.bank import Bank
 from tellerlake.plans.feeds import ACCOUNTS, ARRIVAL, FEEDS, TRANSACTIONS
 from tellerlake.quality.outcomes import over_feeds
-from tellerlake.sources.extract import read_raw
+from tellerlake.sources.extract import LINEAGE, read_raw
 from tellerlake.sources.replay import Deliveries
 from tellerlake.sources.scratch import materialize, scratch_folder, staged
 from tellerlake.sources.tables import LOAD, AppendTable
@@ -23,9 +23,9 @@ from tellerlake.warehouse.backfill import CLOCKS, ingested, landing_runs, loaded
 from tellerlake.warehouse.layout import Warehouse
 
 
-def _growing_table(rows: DataFrame) -> Iterator[AppendTable]:
-    """Stream rows into a table in two runs, yielding the table after each."""
-    table = AppendTable(rows.sparkSession, scratch_folder(rows.sparkSession, "appended"))
+def _growing_table(rows: DataFrame, table: AppendTable | None = None) -> Iterator[AppendTable]:
+    """Stream rows into a table, by default a nameless one, in two runs, yielding it after each."""
+    table = table or AppendTable(rows.sparkSession, scratch_folder(rows.sparkSession, "appended"))
     for stream in Deliveries(rows, CLOCKS[:-1]):
         drain(stream, f"{table.path}/progress", table.append)
         yield table
@@ -47,16 +47,19 @@ def ingest_csv_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ingested account file: when it was modified and loaded, and how many records it gave."""
-    records = ingested(spark, data_dir, [ACCOUNTS]).bronze(ACCOUNTS).read()
-    files = records.groupBy("file_name", "update_date", "ingestion_date")
-    return files.agg(F.count("*").alias("row_count"))
+    """Each ingested file: where it lay, when it was loaded and modified, and its number of records."""
+    warehouse = ingested(spark, data_dir, FEEDS)
+    records = over_feeds(lambda feed: warehouse.bronze(feed).read().select(*LINEAGE))
+    return records.groupBy("feed", *LINEAGE).agg(F.count("*").alias("row_count"))
 
 
 def sink_append_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the raw accounts to a table in two runs, and count what each load stored."""
-    *_, table = _growing_table(read_raw(spark, data_dir, ACCOUNTS.name))
-    return table.stored().groupBy(LOAD).agg(F.count("*").alias("row_count"))
+    """Stream the raw accounts into a named, described table in two runs, and count each load."""
+    named = Warehouse.temporary(spark).bronze(ACCOUNTS)
+    for table in _growing_table(read_raw(spark, data_dir, ACCOUNTS.name), named):
+        table.publish()
+    load = F.regexp_extract("_metadata.file_path", f"{LOAD}=([^/]+)", 1).alias(LOAD)
+    return spark.table(named.name).groupBy(load).agg(F.count("*").alias("row_count"))
 
 
 def scan_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +83,14 @@ def scan_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact by date, and count the rows of each partition."""
+    """Stream the fact into a named, described table by date in two runs, and count each date."""
     table = Warehouse.temporary(spark).fact
-    table.add(Bank.from_extract(spark, data_dir).fact(), "all", [TRANSACTIONS.key])
-    return table.read().groupBy("transaction_date").agg(F.count("*").alias("row_count"))
+    fact = Bank.from_extract(spark, data_dir).fact(keep=["ingestion_date"])
+    for stream in Deliveries(fact, CLOCKS[:-1]):
+        add = partial(table.add, keys=[TRANSACTIONS.key])
+        drain(stream.drop("ingestion_date"), f"{table.path}/progress", add)
+        table.publish()
+    return spark.table(table.name).groupBy("transaction_date").agg(F.count("*").alias("row_count"))
 
 
 def sink_materialized_view(spark: SparkSession, data_dir: str) -> DataFrame:

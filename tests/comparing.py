@@ -57,7 +57,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def comparable(name: str, result: DataFrame) -> pa.Table:
     """A job's rows, with the path of an ingested file cut down to the name that it ends in."""
-    if name.startswith("bronze_"):
+    if name.startswith(("bronze_", "ingest_file_lineage")):
         ending = F.expr("right(file_path, length(file_name))")
         result = result.withColumn("file_path", ending)
     return result.toArrow()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import timedelta
+from itertools import groupby
+from random import Random
 
 import pytest
 
-from tellerlake.sources.tables import AppendTable
-from tellerlake.streaming import monitors, runner
+from tellerlake.sources.tables import AppendTable, PartitionedTable
+from tellerlake.streaming import monitors, revisions, runner
 from tellerlake.streaming.history import History
 from tests.building import NOON, fact_of, frame, tuples
 
@@ -45,6 +47,57 @@ def test_late_rows_lengthen_close_and_cancel_a_streak(spark, tmp_path):
     assert alerts == [[("F2", 3, True)], [("F1", 4, True)], [("F1", 4, False)], []]
 
 
+def test_streaks_do_not_depend_on_how_tied_and_late_rows_are_delivered(spark, tmp_path):
+    random, statuses = Random(5), ["Failed", "Failed", "Completed"]
+    rows = [
+        at(n % 30 // 3, random.choice(statuses), account_id=f"A{n // 30}", transaction_id=f"T{n:04}")
+        for n in range(1200)
+    ]
+    deliveries = [[], [], []]
+    for n, row in enumerate(rows):
+        deliveries[random.randrange(3) if random.random() < 0.05 else n % 30 // 10].append(row)
+    runs = groupby(rows, lambda row: (row["account_id"], row["transaction_status"]))
+    failures = [[row["transaction_id"] for row in run] for (_, status), run in runs if status == "Failed"]
+    expected = [(ids[0], len(ids), int(ids[-1][1:]) % 30 == 29) for ids in failures if len(ids) > 2]
+
+    columns = ("first_transaction_id", "failure_count", "is_open")
+    *_, alerts = follow(spark, tmp_path, monitors.FailureStreaks, deliveries, *columns)
+    assert alerts == expected
+
+
+@pytest.mark.parametrize(
+    ("kind", "column", "expected"),
+    [(monitors.FailureStreaks, "failure_count", 3), (monitors.ReversalMatches, "is_matched", True)],
+)
+def test_a_timely_load_reads_no_old_period(spark, tmp_path, monkeypatch, kind, column, expected):
+    year, same, read = 365 * 24 * 60, {"reference_number": "R1"}, []
+    deliveries = [
+        [at(-year, **same), at(1 - year, "Failed"), at(2 - year, "Failed")],
+        [at(0, "Failed"), at(1, **same), at(2, "Reversed", **same)],
+    ]
+    inbox, monitor = AppendTable(spark, f"{tmp_path}/inbox"), kind(spark, f"{tmp_path}/monitor")
+    next(follow(spark, tmp_path, kind, deliveries[:1]))
+    (old,) = tmp_path.glob("monitor/*/data/period=*")
+
+    inbox.append(fact_of(spark, deliveries[1]), "1")
+    scan = PartitionedTable._scan
+    with monkeypatch.context() as watch:
+        watch.setattr(PartitionedTable, "_scan", lambda t, *paths: read.extend(paths) or scan(t, *paths))
+        monitor.follow(inbox.stream())
+    assert read and all("period=" in path and old.name not in path for path in read)
+    assert tuples(monitor.read(), column) == [(expected,)]
+
+
+def test_a_log_of_revisions_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revisions, "LOGGED_LOADS", 2)
+    table = revisions.RevisedTable(spark, str(tmp_path), order_by="key")
+    for load in (0, 1, 1, 2, 2, 3, 4):
+        old = table.before(str(load), lambda rows: rows.where("key IS NULL"))
+        table.revise(str(load), old, frame(spark, "key int, load int", [(None, load), (load, load)]))
+    assert tuples(table.read()) == [(None, 4), *((load, load) for load in range(5))]
+    assert len(list(tmp_path.glob("log/*"))) == 2 and table.stored().count() == 5
+
+
 def test_a_reversal_is_matched_when_its_originals_come_later(spark, tmp_path):
     week, same = 7 * 24 * 60, {"reference_number": "R1"}
     deliveries = [

@@ -54,6 +54,20 @@ def test_salting_spreads_hot_and_null_keys(unhelpful_spark):
     assert sum(sizes) == 60_000 and max(sizes) < 6_000
 
 
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_pairing_spreads_a_key_that_is_hot_on_either_side(unhelpful_spark, hot_side):
+    spark = unhelpful_spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    left, right = (
+        spark.range(50_000 if side == hot_side else 2).selectExpr("int(id < 0) AS key", f"id AS {name}")
+        for side, name in enumerate("ab")
+    )
+    pairs = joins.pair_up(left, right, ["key"], ("a", "b"))
+    sizes = [size for _, size in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == pairs.distinct().count() == 100_000 and max(sizes) < 50_000
+
+
 def test_broadcast_depends_on_the_size_of_the_input(spark):
     session = spark.newSession()
     table = skewed(session).groupBy("key").count()

@@ -5,12 +5,14 @@ All people and payments in the files are made up for the test.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
@@ -59,13 +61,17 @@ T7,A9,Deposit,ATM,Completed,2,2024-04-02,2024-04-02
 T9,A1,Deposit,atm,Completed,1,2024-01-01,2024-01-01""",
 }
 
+# Headers that a join or a job's working column could collide with.
+CLASHING = "old_reason,_place,key_bucket,_salt,_route,is_unreleased,tellerlake_place"
+INHERITED = "branch_id,customer_id,account_type"
+
 SECOND_FILES = {
-    "customers": """segment,email,last_name,first_name,customer_id
+    "customers": f"""segment,email,last_name,first_name,customer_id,{CLASHING}
 Retail,changed@example.test,Neil,Asha,C1
 Retail,ma@example.test,Ma,Al,C6
-Premier,late@example.test,Late,Lee,C9""",
-    "transactions": f"""{TRANSACTION_HEADER}
-T2,A1,Payment,Mobile,Failed,40,2023-01-15,2023-01-15 10:00:00
+Premier,late@example.test,Late,Lee,C9,1,2,3,4,5,6,7""",
+    "transactions": f"""{TRANSACTION_HEADER},{CLASHING},{INHERITED}
+T2,A1,Payment,Mobile,Failed,40,2023-01-15,2023-01-15 10:00:00,1,2,3,4,5,6,7,x,y,z
 T9,A1,Deposit,ATM,Completed,1,2024-01-01,2024-01-01""",
 }
 
@@ -106,7 +112,9 @@ class Story:
         yield "second run"
         run("2025-01-02")
         yield "idle run"
+        command("monitor", "flows", "--output", str(self.folder / "flows before"))
         command("reload", "2024-03-01", "2024-03-31", "--now", "2025-01-03")
+        command("monitor", "flows", "--output", str(self.folder / "flows"))
         yield "reload"
         outage = patch.object(AppendTable, "rewrite", side_effect=OSError("stopped midway"))
         with outage, pytest.raises(OSError, match="stopped midway"):
@@ -191,6 +199,16 @@ def test_later_records_neither_change_nor_rescue_the_first(story):
     assert story.after("second run", "gold_dim_branch", "days_since_opening") == [31]
 
 
+def test_added_columns_keep_their_values_whatever_their_names(story):
+    names = f"{CLASHING}_2".split(",")
+    for step in ("second run", "reload", "release", "refresh"):
+        for table in ("silver_customers", "silver_transactions"):
+            assert tuple("1234567") in story.after(step, table, *names)
+        columns = ("transaction_id", *INHERITED.split(","))
+        assert ("T2", "x", "y", "z") in story.after(step, "silver_transactions", *columns)
+        assert ("T2", "B1", "C1", "Savings") in story.after(step, "gold_fact_transactions", *columns)
+
+
 def test_a_late_transaction_reaches_the_kpis(story):
     columns = ("transaction_month", "total_transaction", "total_transaction_value")
     months = story.after("second run", "kpi_transaction_by_month", *columns)
@@ -215,6 +233,13 @@ def test_a_reload_touches_only_its_dates(story):
     assert loaded_on(story, "reload") == unchanged | {None: "01-03", "T6": "01-03"}
 
 
+def test_the_flow_monitor_equals_the_kpi_after_a_reload(story, spark):
+    columns = ("account_id", "total_inflow", "total_outflow", "total_transfer")
+    kpi = story.after("reload", "kpi_account_outflow_inflow", *columns)
+    assert tuples(spark.read.parquet(str(story.folder / "flows")), *columns) == kpi
+    assert ("A9", 1, 0, 0) in kpi
+
+
 def test_a_release_frees_children_and_does_not_double_reloaded_rows(story):
     assert loaded_on(story, "release") == loaded_on(story, "reload") | {"T7": "01-04"}
     assert story.after("release", "silver_transactions_quarantine", "transaction_id") == ["T9"]
@@ -254,6 +279,38 @@ def test_reports_and_monitors_read_the_stored_tables(story, spark, tmp_path):
     assert flows == [("A1", 100), ("A2", 0), ("A9", 3)]
 
 
+def test_an_erased_customer_is_in_no_file_and_does_not_come_back(spark, tmp_path):
+    payment = "Fee,ATM,Completed,5,2023-01-05,2023-01-05"
+    files = {
+        "customers": "customer_id,first_name,last_name,email\n"
+        "C1,Gone,Away,gone@example.test\nC2,Still,Here,here@example.test",
+        "branches": "branch_id,branch_type\nB1,Metro",
+        "accounts": f"""{ACCOUNT_HEADER},closing_date
+A1, C1,B1,Savings,Closed,2020-01-01,2023-12-31
+A2,C1,B1,,Closed,2020-01-01,2021-01-01
+A3,C2,B1,Savings,Closed,2020-01-01,2024-01-01""",
+        "transactions": f"{TRANSACTION_HEADER}\nT1, A1,{payment}\nT2,A2,{payment}\nT3,A3,{payment}",
+    }
+    for feed, content in files.items():
+        (tmp_path / "in" / feed).mkdir(parents=True)
+        (tmp_path / "in" / feed / "1.csv").write_text(content)
+    place = ["--env", "erasing", "--storage", str(tmp_path / "lake")]
+    run, erase = ["run", "--landing", str(tmp_path / "in"), *place], ["erase", "2024-01-01", *place]
+
+    cli.main(run, spark)
+    with patch.object(AppendTable, "rewrite", side_effect=OSError), pytest.raises(OSError):
+        cli.main(erase, spark)
+    cli.main(erase, spark)
+    cli.main(run, spark)
+
+    stored = [file for file in tmp_path.rglob("*.parquet") if "seen_" not in str(file)]
+    values = "".join(str(pq.ParquetFile(file).read().to_pylist()) for file in stored)
+    assert "here@" in values and not re.search("gone|C1|A1|A2|T1|T2", values)
+    assert tuples(spark.table("erasing_gold.gold_fact_transactions"), "transaction_id") == [("T3",)]
+    assert tuples(spark.table("erasing_gold.gold_dim_customer"), "customer_id") == [("C2",)]
+    assert tuples(spark.table("erasing_gold.kpi_account_outflow_inflow")) == [("A3", 0, 5, 0)]
+
+
 def test_a_first_run_without_files_publishes_empty_tables(spark, tmp_path, capsys):
     place = ["--env", "bare", "--storage", str(tmp_path / "it's a lake")]
     cli.main(["run", *place, "--landing", str(tmp_path / "in")], spark)

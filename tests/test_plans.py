@@ -36,4 +36,4 @@ def test_parents_are_broadcast_if_the_columns_used_are_small(flows_plan):
 
 
 def test_large_parents_are_joined_with_the_hot_account_salted(flows_plan):
-    assert re.search(r"SortMergeJoin \[account_id#\d+, _salt#", flows_plan("1k"))
+    assert re.search(r"SortMergeJoin \[account_id#\d+, \w*_salt#", flows_plan("1k"))

@@ -4,20 +4,26 @@ from __future__ import annotations
 
 import gzip
 import os
+import re
 from datetime import date
 from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
+from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS
+from tellerlake.sources import catalog
 from tellerlake.sources.extract import MID_YEAR, YEAR_END
 from tellerlake.sources.landing import LandingFolder, name_columns
 from tellerlake.sources.scratch import materialize, staged
 from tellerlake.sources.tables import LOAD, AppendTable, PartitionedTable, SnapshotTable
+from tellerlake.streaming import dedup
 from tellerlake.streaming.dedup import SeenKeys
+from tellerlake.streaming.subscription import Subscription
 from tellerlake.streaming.upsert import KeyedTable
 from tellerlake.warehouse import refresh
 from tellerlake.warehouse.layout import Warehouse
+from tellerlake.warehouse.run import Run
 from tests.building import NOON, fact_of, frame, plan_of, tuples
 
 MONDAY, TUESDAY, FRIDAY = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 5)
@@ -28,9 +34,8 @@ def files_in(folder) -> set:
 
 
 def test_scratch_space_is_in_the_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
     (stored,) = materialize(spark.range(1).coalesce(1)).inputFiles()
-    assert (shared or spark.sparkContext.getCheckpointDir()).removeprefix("file:") in stored
+    assert spark.conf.get("spark.checkpoint.dir") in stored
     with staged(spark, spark.range(1).coalesce(1)) as rows:
         (path,) = rows.inputFiles()
     assert not os.path.exists(path.removeprefix("file://"))
@@ -113,6 +118,72 @@ def test_a_correction_moves_its_row_and_spares_other_partitions(spark, tmp_path)
     assert files_in(tmp_path / f"data/day={FRIDAY}") == untouched
 
 
+def test_new_keys_leave_stored_files_alone_and_a_change_is_written_once(spark, tmp_path, monkeypatch):
+    table, writes = KeyedTable(spark, str(tmp_path), ["id"], ["seq"]), []
+    table.upsert(spark.range(2000).selectExpr("id", "1 AS seq"))
+    first = files_in(tmp_path)
+    table.upsert(spark.range(1990, 2020).selectExpr("id", "1 AS seq"))
+    assert first < files_in(tmp_path)
+
+    write = table._write
+    monkeypatch.setattr(table, "_write", lambda rows, *how: writes.append(rows.count()) or write(rows, *how))
+    table.upsert(spark.range(2010, 2011).selectExpr("id", "2 AS seq"))
+    assert first < files_in(tmp_path) and len(writes) == 1 and writes[0] <= 20
+    assert tuples(table.read().groupBy("seq").count()) == [(1, 2019), (2, 1)]
+
+
+def test_an_upsert_killed_in_mid_commit_is_made_whole_by_repeating_it(spark, tmp_path):
+    schema = "id int, seq int, day date"
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["seq"], partition_by="day")
+    # Key 1 has reached Tuesday but not left Monday, and Friday lies between its two folders.
+    rows = [(1, 1, MONDAY), (1, 2, TUESDAY), (2, 2, TUESDAY), (3, 2, FRIDAY), (4, 1, FRIDAY)]
+    table.fill(frame(spark, schema, rows))
+    (tmp_path / "data/.spark-staging-1").mkdir()
+    (tmp_path / f"data/day={FRIDAY}").rename(tmp_path / f"data/.spark-staging-1/day={FRIDAY}")
+    table.notes.set(overwriting=[str(day) for day in (MONDAY, TUESDAY, FRIDAY)])
+
+    table.upsert(frame(spark, schema, rows[1:4]))
+    assert tuples(table.read()) == rows[1:]
+
+
+def test_a_subscriber_gets_each_key_once_whenever_it_resumes(spark, tmp_path):
+    source, schema = PartitionedTable(spark, f"{tmp_path}/source", "day"), "id int, v int, day date"
+    prompt, late = (Subscription(source, f"{tmp_path}/{name}", ["id"]) for name in ("a", "b"))
+    source.add(frame(spark, schema, [(None, 1, MONDAY), (1, 1, FRIDAY)]), "one", ["id"])
+    prompt.catch_up("id", "v")
+    for _ in range(2):
+        source.rewrite([str(MONDAY)], frame(spark, schema, [(None, 2, MONDAY), (2, 2, MONDAY)]))
+        prompt.catch_up("id", "v")
+    late.catch_up("id", "v")
+    assert tuples(prompt.read(), "id", "v") == [(None, 1), (1, 1), (2, 2)]
+    assert tuples(late.read(), "id", "v") == [(None, 2), (1, 1), (2, 2)]
+
+
+def test_key_buckets_grow_with_the_keys_and_not_with_the_cluster(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dedup, "KEYS_PER_BUCKET", 10)
+    name, buckets = f"{Warehouse(spark, 'growing', str(tmp_path)).namespace('silver')}.seen", []
+    for load, ids in (("1", (0, 10)), ("2", (10, 15)), ("2", (10, 15)), ("3", (15, 50))):
+        seen = SeenKeys(spark, str(tmp_path), name)
+        seen.record(spark.range(*ids), "id", load)
+        buckets.append(seen.buckets)
+    assert buckets == [1, 2, 2, 8]
+    assert tuples(seen.first_unseen(spark.range(51), "id", ["id"], "4")) == [(50,)]
+
+
+def test_a_load_is_scanned_once_though_keys_and_parents_are_checked(unhelpful_spark, tmp_path):
+    spark, scanned = unhelpful_spark, unhelpful_spark.sparkContext.accumulator(0)
+    run = Run(Warehouse(spark, "once", str(tmp_path)), YEAR_END)
+    for parent in (CUSTOMERS, BRANCHES):
+        run.warehouse.clean(parent)._create(frame(spark, f"{parent.key} string", []).schema)
+    counted = F.udf(lambda key: scanned.add(1) or key).asNondeterministic()
+    raw = run.warehouse.bronze(ACCOUNTS)
+    for load in ("1", "2"):
+        raw.append(spark.range(3).selectExpr("id AS row_id", "string(id) AS account_id"), load)
+        stream = raw.stream().withColumn("account_id", counted("account_id"))
+        run.load_silver(ACCOUNTS, stream, ["row_id"])
+    assert scanned.value == 6
+
+
 def test_seen_keys_outlive_the_catalog_and_are_not_shuffled(unhelpful_spark, tmp_path):
     spark = unhelpful_spark
     name = f"{Warehouse(spark, 'keys', str(tmp_path)).namespace('silver')}.seen"
@@ -183,6 +254,29 @@ def test_a_failed_ingest_is_repeated_with_the_same_numbers(landing, monkeypatch)
     assert tuples(source.table.read(), "row_id", "n") == [(0, "1"), (1, "2"), (2, "3")]
 
 
+def test_stray_and_hidden_files_are_reported_and_not_read(landing):
+    folder, source = landing
+    (folder / "may/_drafts").mkdir(parents=True)
+    strays = [".3.csv", "_2.csv", "manifest.json", "may/4.csv.tmp", "may/_drafts/5.csv"]
+    for name in ("1.csv", "may/6.CSV", *strays):
+        (folder / name).write_text(f"name\n{name}")
+    source.ingest(YEAR_END)
+    assert tuples(source.table.read(), "name") == [("1.csv",), ("may/6.CSV",)]
+    assert source.passed_over() == [f"{folder}/{name}" for name in strays]
+
+
+def test_malformed_records_are_numbered_across_splits_and_blank_lines(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    (tmp_path / "in").mkdir()
+    lines = ["a,b", "short", "", " ", '"x,y",z', *["1,2", ""] * 3000, ' a,"",']
+    (tmp_path / "in/a.csv").write_bytes("\r\n".join(lines).encode())
+    malformed = AppendTable(session, f"{tmp_path}/malformed")
+    for _ in range(2):
+        LandingFolder(f"{tmp_path}/in", malformed).set_aside_malformed(malformed)
+    assert tuples(malformed.read()) == [("a.csv", 2, 2, 1, "short"), ("a.csv", 6006, 2, 3, ' a,"",')]
+
+
 def test_colliding_headers_get_columns_of_their_own():
     named = name_columns({"a": "a"}, ["A", "Email", "email", "", "row_id", "a"], ["email"])
     numbered = {"A": "A_2", "Email": "Email_2", "row_id": "row_id_2"}
@@ -211,3 +305,26 @@ def test_kpis_fold_in_each_load_once_and_start_over_after_a_rewrite(spark, tmp_p
     house.fact.rewrite([str(NOON.date())], fact_of(spark, [{"amount": 5.0}]))
     load(3, 1.0)
     assert totals() == [(6, 3, 5, 1), ("A1", 0, 6, 0)]
+
+
+def test_a_later_load_is_folded_and_registered_by_its_own_dates(spark, tmp_path, monkeypatch):
+    house, plans = Warehouse(spark, "dated", str(tmp_path)), []
+
+    def load(number: int, day: date) -> None:
+        rows = fact_of(spark, [{"transaction_id": f"T{number}", "transaction_date": day}])
+        house.fact.add(rows.withColumn(LOAD, F.lit(str(number))), str(number), ["transaction_id"])
+        refresh.refresh_kpis(house)
+        house.fact.publish()
+
+    load(1, MONDAY)
+    folded = refresh._folded
+    monkeypatch.setattr(refresh, "_folded", lambda *how: plans.append(rows := folded(*how)) or rows)
+    monkeypatch.setattr(catalog, "find_partitions", None)
+    load(2, FRIDAY)
+    monkeypatch.setattr(catalog, "add_partitions", None)
+    house.fact.publish()
+
+    assert len(plans) == 2 and spark.table(house.fact.name).count() == 2
+    for rows in plans:
+        assert re.search(r"PartitionFilters: \[[^]]*transaction_date", plan_of(rows))
+        assert not any(str(MONDAY) in file for file in rows.inputFiles())
