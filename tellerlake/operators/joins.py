@@ -16,7 +16,7 @@ SAMPLE_RATE = 0.01
 # Pieces are hashed to partitions, so several small ones per partition even out better than one.
 PIECES_PER_PARTITION = 4
 
-_KEY_HASH, _PIECES, _SALT, _TAKEN = map(working, ("key_hash", "pieces", "salt", "taken"))
+_SALT, _TAKEN = working("salt"), working("taken")
 
 
 def _estimated_bytes(plan: JavaObject) -> int:
@@ -61,16 +61,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(count / piece) for key, count in sampled.items() if count > piece}
 
 
-def _salted(rows: DataFrame, keys: Sequence[str], spread_by: str, pieces: dict[int, int]) -> DataFrame:
+def _salt(keys: Sequence[str], spread_by: str, pieces: dict[int, int]) -> Column:
     """Deal each listed key's rows into that many pieces, or if it is negative copy them to all."""
-    listed = ", ".join(f"({key}L, {count})" for key, count in pieces.items())
-    hot = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot({_KEY_HASH}, {_PIECES})"))
-    count = F.coalesce(_PIECES, F.lit(1))
+    key_hash = F.xxhash64(*keys)
+    listed = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in pieces.items())})")
+    # A map is searched from its start, so a set keeps the rows of ordinary keys away from it.
+    count = F.when(key_hash.isin(list(pieces)), listed[key_hash]).otherwise(1)
     # The salt is a function of the row, so a retried task deals its rows the same way again.
-    dealt = F.array(F.pmod(F.xxhash64(spread_by), count).cast("int"))
-    salts = F.when(count > 0, dealt).otherwise(F.sequence(F.lit(0), -count - 1))
-    marked = rows.withColumn(_KEY_HASH, F.xxhash64(*keys)).join(hot, _KEY_HASH, "left")
-    return marked.withColumn(_SALT, F.explode(salts)).drop(_KEY_HASH, _PIECES)
+    dealt = F.pmod(F.xxhash64(spread_by), count).cast("int")
+    if min(pieces.values()) > 0:
+        return dealt
+    return F.explode(F.when(count > 0, F.array(dealt)).otherwise(F.sequence(F.lit(0), -count - 1)))
 
 
 def salted_join(
@@ -82,12 +83,16 @@ def salted_join(
     pieces: dict[int, int],
     table_spread_by: str | None = None,
 ) -> DataFrame:
-    """Join with each hot key's rows dealt into pieces, and its partners copied to every piece."""
+    """Join with each hot key's rows dealt into pieces, and its partners copied to every piece.
+
+    A negative number of pieces turns that around, which only an inner join allows.
+    """
     if not pieces:
         return rows.join(table, list(keys), how)
     mirrored = {key: -count for key, count in pieces.items()}
-    partners = _salted(table, keys, table_spread_by or keys[0], mirrored)
-    return _salted(rows, keys, spread_by, pieces).join(partners, [*keys, _SALT], how).drop(_SALT)
+    dealt = rows.withColumn(_SALT, _salt(keys, spread_by, pieces))
+    partners = table.withColumn(_SALT, _salt(keys, table_spread_by or keys[0], mirrored))
+    return dealt.join(partners, [*keys, _SALT], how).drop(_SALT)
 
 
 def pair_up(
