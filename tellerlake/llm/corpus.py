@@ -36,7 +36,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def row_key() -> Column:
     """Tells rows apart, also where ids are null or repeated. A retried task finds the same key."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # With a nullable hash, a stored key has the type of a new one, and joining them needs no cast
+    # that would undo their partitioning.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash"))
 
 
 def spare_name(rows: DataFrame) -> str:
