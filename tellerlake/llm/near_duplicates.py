@@ -9,6 +9,9 @@ bucket would give, but those pairs are never made, and no bucket is capped:
 3. Where a bucket still holds several classes, those outside its largest class are compared with
    the rest in tiles of a bounded size. An exact bound on short bitmaps rules out most members, and
    only the others have their texts fetched and aligned.
+
+Tiles grow with the product of a bucket's two parts. One that would need many, as shared boilerplate
+makes them, first loses the members that have too few k-mers in common with any other class.
 """
 
 from __future__ import annotations
@@ -21,11 +24,13 @@ from tellerlake.llm.corpus import row_key, spare_name, unicode_text, with_fields
 from tellerlake.llm.order_minhash import OrderMinHash
 from tellerlake.operators.graph import connected_components
 from tellerlake.operators.joins import lookup
-from tellerlake.sources.scratch import discard, materialize
+from tellerlake.sources.scratch import discard, materialize, superseding
 
 # A block has about this many k-mers, counting some more for each member; a tile has two blocks.
 BLOCK_KMERS = 500_000
 MEMBER_KMERS = 500
+# From this many tiles on, counting a bucket's k-mers costs less than the tiles that it may save.
+MANY_TILES = 100
 
 
 def _members(nodes: DataFrame) -> DataFrame:
@@ -41,9 +46,8 @@ def _members(nodes: DataFrame) -> DataFrame:
     shared = ranked.select("node", "centrality", F.explode("buckets").alias("bucket"))
     central = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
     pivots = materialize(shared.groupBy("bucket").agg(central))
-    members = materialize(lookup(shared.drop("centrality"), pivots, ["bucket"], spread_by="node"))
-    discard(sizes, ranked, pivots)
-    return members
+    members = lookup(shared.drop("centrality"), pivots, ["bucket"], spread_by="node")
+    return superseding([sizes, ranked, pivots], members)
 
 
 def _links_to_pivots(others: DataFrame, texts: DataFrame, scheme: OrderMinHash) -> DataFrame:
@@ -60,28 +64,49 @@ def _links_to_pivots(others: DataFrame, texts: DataFrame, scheme: OrderMinHash)
     return both.where(verified("text", "pivot_text")).selectExpr("pivot AS src", "node AS dst")
 
 
-def _tiled(members: DataFrame, block_kmers: int) -> DataFrame:
-    """Each member of a bucket with several components, once for every ``tile`` of its ``block``.
+def _layouts(members: DataFrame, block_kmers: int) -> DataFrame:
+    """For each bucket of several components, the blocks ``inside`` and ``outside`` the largest."""
+    weights = members.groupBy("bucket", "component").agg(
+        F.sum(F.col("length") + MEMBER_KMERS).alias("weight"), F.min("length").alias("shortest")
+    )
+    layouts = weights.groupBy("bucket").agg(
+        F.max(F.struct("weight", "component"))["component"].alias("largest"),
+        F.ceil(F.max("weight") / block_kmers).alias("inside"),
+        F.ceil((F.sum("weight") - F.max("weight")) / block_kmers).alias("outside"),
+        F.min("shortest").alias("shortest"),
+    )
+    return materialize(layouts.where("outside > 0"))
+
+
+def _thinned(
+    members: DataFrame, crowded: DataFrame, texts: DataFrame, scheme: OrderMinHash
+) -> DataFrame:
+    """Without those members of crowded buckets that cannot align with another component. Stored."""
+    marked = lookup(members, crowded.select("bucket", "shortest"), ["bucket"], spread_by="node")
+    nodes = marked.where("shortest IS NOT NULL").select("node", F.xxhash64("component")).distinct()
+    kmer = F.explode(in_chunks(scheme.listed, "array<long>")("text")).alias("kmer")
+    kmers = materialize(texts.join(nodes.toDF("node", "part"), "node").select("node", "part", kmer))
+    common = kmers.groupBy("kmer").agg(F.expr("min(part) != max(part) AS shared")).where("shared")
+    shared = lookup(kmers, common, ["kmer"], "left_semi", spread_by="node").groupBy("node").count()
+
+    similarity, length = scheme.similarity, F.col("length")
+    partner = F.greatest("shortest", similarity * length)
+    needed = (length + partner) * similarity / (1 + similarity) - 1e-9
+    hopeful = F.isnull("shortest") | (F.col("count") >= needed)
+    kept = marked.join(shared, "node", "left").where(hopeful)
+    return superseding([kmers], kept.select(members.columns))
+
+
+def _tiled(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each member of a bucket with a layout, once for every ``tile`` of its ``block``.
 
     The members outside the largest component fill the first blocks, and a tile pairs one of these
     with itself or any later block.
     """
-    weights = members.groupBy("bucket", "component").agg(
-        F.sum(F.col("length") + MEMBER_KMERS).alias("weight")
-    )
-    layouts = (
-        weights.groupBy("bucket")
-        .agg(
-            F.max(F.struct("weight", "component"))["component"].alias("largest"),
-            F.ceil(F.max("weight") / block_kmers).alias("inside"),
-            F.ceil((F.sum("weight") - F.max("weight")) / block_kmers).alias("outside"),
-        )
-        .where("outside > 0")
-    )
     block = "if(component = largest, outside + pmod(draw, inside), pmod(draw, outside))"
     partners = "explode(sequence(0, outside - 1 + if(block < outside, inside, 0)))"
     return (
-        lookup(members, materialize(layouts), ["bucket"], "inner", spread_by="node")
+        lookup(members, layouts, ["bucket"], "inner", spread_by="node")
         .withColumn("draw", F.xxhash64("node", "bucket"))
         .withColumn("block", F.expr(block))
         .withColumn("partner", F.expr(partners))
@@ -119,6 +144,23 @@ def _merged(rows: DataFrame, components: DataFrame, spread_by: str) -> DataFrame
     return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
+def _mergers(
+    unsettled: DataFrame, texts: DataFrame, scheme: OrderMinHash, block_kmers: int
+) -> DataFrame:
+    """The components of the links between different components that share a bucket. Stored."""
+    members = materialize(unsettled)
+    layouts = _layouts(members, block_kmers)
+    crowded = layouts.where(f"outside * (outside + inside) >= {MANY_TILES}")
+    spent = [members, layouts]
+    if not crowded.isEmpty():
+        members = _thinned(members, crowded, texts, scheme)
+        layouts = _layouts(members, block_kmers)
+        spent += [members, layouts]
+    mergers = connected_components(_links_in_tiles(_tiled(members, layouts), texts, scheme))
+    discard(*spent)
+    return mergers
+
+
 def _classes(docs: DataFrame, scheme: OrderMinHash, block_kmers: int) -> DataFrame:
     """For the ``key`` of each document, its class's least key as ``component``. Stored."""
     keyed = docs.select(row_key().alias("key"), unicode_text().alias("text"))
@@ -140,17 +182,15 @@ def _classes(docs: DataFrame, scheme: OrderMinHash, block_kmers: int) -> DataFra
 
     outlines = texts.drop("text").join(families.drop("size"), "node", "left")
     outlines = outlines.withColumn("component", F.coalesce("component", "node"))
-    unsettled = materialize(others.select("bucket", "node").join(outlines, "node"))
-    mergers = connected_components(_links_in_tiles(_tiled(unsettled, block_kmers), texts, scheme))
+    unsettled = others.select("bucket", "node").join(outlines, "node")
+    mergers = _mergers(unsettled, texts, scheme, block_kmers)
 
-    copies = sketches.select("key", "digest")
     leaders = _merged(nodes.selectExpr("digest", "node AS component"), families, "digest")
-    leaders = materialize(_merged(leaders, mergers, "digest"))
-    classes = materialize(
-        lookup(copies.distinct(), leaders, ["digest"], spread_by="key", skewed_like=copies)
-    )
-    discard(sketches, nodes, members, texts, families, unsettled, mergers, leaders)
-    return classes.drop("digest")
+    leaders = _merged(leaders, mergers, "digest")
+    leaders = superseding([nodes, members, texts, families, mergers], leaders)
+    copies = sketches.select("key", "digest")
+    classes = lookup(copies.distinct(), leaders, ["digest"], spread_by="key", skewed_like=copies)
+    return superseding([sketches, leaders], classes.drop("digest"))
 
 
 def near_duplicate_classes(

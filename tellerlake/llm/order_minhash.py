@@ -57,6 +57,9 @@ class OrderMinHash:
             for start, end in pairwise(bounds)
         ]
 
+    def listed(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array([kmers.view(np.int64) for kmers in self.kmers(texts)], pa.list_(pa.int64()))
+
     def sketched(self, texts: pa.Array) -> pa.StructArray:
         """A ``digest`` of each text's k-mers, and the hashes of its sketches as ``buckets``."""
         orders, weights = _odd_numbers(self.sketches), _odd_numbers(self.kmers_per_sketch)

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tellerlake.llm import alignment
+from tellerlake.llm import alignment, near_duplicates
 from tellerlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tellerlake.llm.order_minhash import OrderMinHash
 from tests.building import frame, tuples
@@ -82,7 +82,9 @@ def test_texts_at_the_threshold_share_a_sketch(length, recall):
     assert np.mean([shared_sketches(*pair) > 0 for pair in pairs]) >= recall
 
 
-def test_classes_are_those_of_all_pairs(unhelpful_spark):
+@pytest.mark.parametrize("many_tiles", [2, 10_000])
+def test_classes_are_those_of_all_pairs(unhelpful_spark, monkeypatch, many_tiles):
+    monkeypatch.setattr(near_duplicates, "MANY_TILES", many_tiles)
     random, base = Random(3), words("family", 120)
     family = [edited(base, random, random.randint(0, 5)) for _ in range(50)]
     for _ in range(25):
