@@ -12,14 +12,17 @@ REPEATED_PASSAGES = f"""
 WITH split AS ({_WORDS}),
 places AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place,
-           unnest([array_to_string(words[n + 1:n + 35], ' ') FOR n IN range(len(words) - 34)]) AS run
+           unnest([array_to_string(words[n + 1:n + 35], ' ')
+                   FOR n IN range(len(words) - 34)]) AS run
     FROM split),
 starts AS (SELECT *, count(run) OVER (PARTITION BY run) > 1 AS repeats FROM places),
 marked AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    SELECT *,
+           bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
     FROM starts)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM split LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
@@ -28,16 +31,16 @@ _NORMAL_WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
 
+_RUNS = "[array_to_string(words[n + 1:n + size], ' ') FOR n IN range(len(words) - size + 1)]"
+
 BENCHMARK_OVERLAP = f"""
 WITH split AS (SELECT doc_id, {_NORMAL_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_NORMAL_WORDS} AS words, least(len(words), 13) AS size FROM benchmark),
 wanted AS (
-    SELECT item_id, size,
-           unnest([array_to_string(words[n + 1:n + size], ' ') FOR n IN range(len(words) - size + 1)]) AS run
+    SELECT item_id, size, unnest({_RUNS}) AS run
     FROM items WHERE size > 0),
 runs AS (
-    SELECT doc_id, unnest(range(len(words) - size + 1)) AS place,
-           unnest([array_to_string(words[n + 1:n + size], ' ') FOR n IN range(len(words) - size + 1)]) AS run
+    SELECT doc_id, unnest(range(len(words) - size + 1)) AS place, unnest({_RUNS}) AS run
     FROM split JOIN (SELECT DISTINCT size FROM wanted) ON size <= len(words)),
 hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS hit
@@ -66,7 +69,8 @@ measured AS (
                  IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(repeated, 0) AS n_repeat_words
-    FROM split LEFT JOIN (SELECT doc_id, count(*) AS repeated FROM covered GROUP BY 1) USING (doc_id))
+    FROM split
+    LEFT JOIN (SELECT doc_id, count(*) AS repeated FROM covered GROUP BY 1) USING (doc_id))
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
        NOT base_failed

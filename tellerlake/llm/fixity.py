@@ -87,7 +87,7 @@ def audit(first: MerkleTree, second: MerkleTree) -> DataFrame:
     ``length`` and ``url`` of the stretch, taken from an intact copy if there is one, and its state
     in the ``first`` and in the ``second`` replica: intact, damaged or missing. So it tells which
     bytes to copy from where. Lost or inserted bytes shift the records after them, which then count
-    as missing at their own offsets. Damage that both replicas share is no difference; a scan shows it.
+    as missing at their own offsets. Damage that both replicas share shows only in their scans.
 
     Equal replicas give no rows, and against an empty one every stretch is missing. Equal records
     are told apart by their offsets. A file listed twice with the same bytes counts once, and with
@@ -99,7 +99,7 @@ def audit(first: MerkleTree, second: MerkleTree) -> DataFrame:
         discard(above)
 
     def state(side: str) -> str:
-        return f"CASE {side}.intact WHEN true THEN 'intact' WHEN false THEN 'damaged' ELSE 'missing' END"
+        return f"if({side} IS NULL, 'missing', if({side}.intact, 'intact', 'damaged'))"
 
     best = F.expr("if(first.intact OR second IS NULL, first, second)")
     return differing.withColumn("best", best).selectExpr(

@@ -112,6 +112,5 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, with a checksum of its text."""
     docs = _texts(spark, data_dir).withColumn("text_crc32", F.crc32(whole_text().cast("binary")))
-    return plan_shards(docs, SHARDS).manifest.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    place = ["'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
+    return plan_shards(docs, SHARDS).manifest.selectExpr("doc_id", "size", "text_crc32", *place)

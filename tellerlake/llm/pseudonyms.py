@@ -156,7 +156,7 @@ FORMATS = {
 }
 
 _ANY_FORMAT = re.compile(
-    "|".join(f"{each.before}(?P<{kind}>{each.pattern}){each.after}" for kind, each in FORMATS.items())
+    "|".join(f"{it.before}(?P<{kind}>{it.pattern}){it.after}" for kind, it in FORMATS.items())
 )
 # Every value has one of these signs and lies within a line, so most lines need no closer look.
 _HINT = re.compile("[0-9@]")

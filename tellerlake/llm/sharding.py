@@ -56,7 +56,7 @@ def _opened(sizes: DataFrame, prefixes: set[str], digits: int) -> list[_Cell]:
 
 
 def _best_cuts(cells: Sequence[_Cell], shards: int) -> list[tuple[_Cell, bool]]:
-    """At the least capacity: the cell where each later shard starts, and whether it is cut in two."""
+    """At the least capacity: the cell where each later shard starts, and if it is cut in two."""
     starts = [0, *accumulate(cell.size for cell in cells)]
 
     def filled(capacity: int) -> list[int] | None:
@@ -106,8 +106,8 @@ def plan_shards(docs: DataFrame, shards: int, cell_digits: int = CELL_DIGITS) ->
     """The manifest has each row without its text, but with ``size``, ``shard`` and ``slot``.
 
     The size is the text's UTF-8 bytes and one for a separator. Slots count from 0 within a shard,
-    by digest and then id, nulls first. A group that exceeds the capacity gets a shard to itself,
-    and the others are still evened out. The last shards stay empty if they would not help.
+    by digest and then id, nulls first. An outsize group gets a shard to itself, and the capacity
+    is then the least for the others. The last shards stay empty if they would not lower it.
 
     Null and empty texts are one group, of size 1 a row. A long text is never split. Repeated rows
     take consecutive slots. Columns that have these names are replaced, and an empty table gives an
@@ -136,7 +136,7 @@ def plan_shards(docs: DataFrame, shards: int, cell_digits: int = CELL_DIGITS) ->
 
 
 def write_shards(docs: DataFrame, plan: ShardPlan, folder: str) -> None:
-    """Write a new folder with one subfolder a shard, whose files by name hold the slots in order."""
+    """Write a new folder with a subfolder per shard, whose files hold the slots in order."""
     order = ["shard", _digest(), "doc_id"]
     placed = docs.withColumn("shard", _shard_of(_digest(), plan.boundaries))
     ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)

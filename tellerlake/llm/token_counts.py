@@ -39,7 +39,8 @@ class UnigramCounter:
     The rules are those of the SentencePiece and Hugging Face unigram models. Only a strictly
     better score replaces a segmentation, so a tie goes to the one whose last piece is longest.
     A character that is no piece counts as its UTF-8 bytes with ``byte_fallback``; without it, a run
-    of such characters is one token. Scores are added in double precision.
+    of such characters is one token. Scores are added in double precision, as Hugging Face does.
+    SentencePiece adds in single precision, and may pick a worse segmentation once a sum is huge.
     """
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
@@ -63,7 +64,7 @@ class UnigramCounter:
         return lru_cache(CACHED_WORDS)(self._viterbi)
 
     def _matches(self, text: str) -> Iterable[tuple[int, tuple[int, float, int, bool]]]:
-        """By last character, longest first: length, score, tokens, and whether a run counts once."""
+        """By last character, longest first: length, score, tokens, and if a run counts once."""
         known = self._pieces.iter(text)
         if self._alphabet.issuperset(text):
             return known

@@ -38,8 +38,8 @@ def test_every_kind_of_damage_is_located_and_blamed(spark):
         "forged": (PLAIN[0], forged),
         "sound": (plain, plain),
     }
-    first = tree(spark, [*((name, both[0]) for name, both in replicas.items()), ("lost", PACKED[0])])
-    second = tree(spark, [(name, both[1]) for name, both in replicas.items()])
+    ones, others = ([(name, both[side]) for name, both in replicas.items()] for side in (0, 1))
+    first, second = tree(spark, [*ones, ("lost", PACKED[0])]), tree(spark, others)
     assert first.root() != second.root()
     assert tuples(audit(first, second)) == [
         ("body", at[3], len(PLAIN[3]), URLS[3], "intact", "damaged"),

@@ -33,7 +33,8 @@ def folder(data_root, tmp_path_factory) -> str:
     """A small given corpus and its benchmark, both with odd texts added."""
     target = tmp_path_factory.mktemp("corpus")
     for name, key in (("documents", "doc_id"), ("benchmark", "item_id")):
-        rows = pq.read_table(f"{data_root}/sf0.001/{name}.parquet", columns=[key, "text"]).to_pylist()
+        given = pq.read_table(f"{data_root}/sf0.001/{name}.parquet", columns=[key, "text"])
+        rows = given.to_pylist()
         rows += [{key: -1 - n, "text": text} for n, text in enumerate([*ODD_TEXTS, "of the"])]
         pq.write_table(pa.Table.from_pylist(rows), target / f"{name}.parquet")
     return str(target)
@@ -56,7 +57,8 @@ def test_job_agrees_with_its_sql(spark, folder, job):
 
 
 def test_the_manifest_has_each_text_size_and_checksum(spark, folder):
-    texts = [(text or "").encode() for text in by_id(read_table(spark, folder, "documents"), "text")]
+    docs = read_table(spark, folder, "documents")
+    texts = [(text or "").encode() for text in by_id(docs, "text")]
     manifest = by_id(jobs.shard_manifest(spark, folder), "size", "text_crc32", "law", "grown_shard")
     assert manifest == [(len(text) + 1, zlib.crc32(text), "bytes", None) for text in texts]
 
@@ -69,11 +71,12 @@ def test_a_run_without_a_key_warns(spark):
 def test_every_stage_of_the_pipeline_takes_effect(keyed_spark, tmp_path):
     # The address is made up.
     personal, item = f"{prose('mail', 80)} ann@example.test", prose("item", 20)
-    kept = {None: prose("no id", 60), 1: prose("copied", 200), 5: personal, 6: prose("long", 50_000)}
+    kept = {None: prose("no id", 60), 1: prose("copy", 200), 5: personal, 6: prose("long", 50_000)}
     dropped = {2: f"{kept[1]} too", 3: "short", 4: f"{prose(4, 80)} {item}", 7: None, 8: ""}
     ids, texts = zip(*kept.items(), *dropped.items(), (1, kept[1]))
     others = {name: [name] * len(ids) for name in ("kept", "n_words", "n_email", "others", "key")}
-    pq.write_table(pa.table({"doc_id": ids, "text": texts, **others}), tmp_path / "documents.parquet")
+    documents = pa.table({"doc_id": ids, "text": texts, **others})
+    pq.write_table(documents, tmp_path / "documents.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
 
     result = corpus_pipeline.run(keyed_spark, str(tmp_path))

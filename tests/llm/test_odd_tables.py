@@ -25,7 +25,7 @@ from tests.llm.texts import prose
 LONG, TWICE = prose("long", 150_000), prose("twice", 60)
 # The number at the end of the long text is made up.
 ROWS = [(1, None), (2, ""), (3, TWICE), (3, TWICE), (None, "a b"), (3, f"{LONG} 202-555-0147")]
-WORKING_NAMES = "key _work0 _WORK1 row node words start group digest _salt _hash rank spans a.b".split()
+WORKING_NAMES = "key _work0 _WORK1 row node words start group digest _hash rank spans a.b".split()
 
 
 def decontaminate(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tellerlake.llm.repeats import partition_by_prefix, remove_repeats
 from tellerlake.llm.suffix_trees import CODE_DIGITS, DIGIT_BITS, anchors, repeats_in_group
 from tests.building import frame, tuples
-from tests.llm.texts import ODD_TEXTS, by_id, corpus, prose, words
+from tests.llm.texts import ODD_TEXTS, by_id, corpus, prose
 
 
 def split(text: str | None) -> list[str]:
@@ -38,16 +38,17 @@ def test_one_subtree_finds_exactly_the_repeated_windows(texts, window):
         for fragment in [split(texts[key])[leaf["start"] :][: leaf["length"]]]
     ]
     places = [set() for _ in texts]
-    for span in repeats_in_group(window, pa.Table.from_pylist(leaves)).to_pylist() if leaves else []:
+    spans = repeats_in_group(window, pa.Table.from_pylist(leaves)).to_pylist() if leaves else []
+    for span in spans:
         places[span["key"]].update(range(span["start"], span["end"]))
     assert places == repeated_places(texts, window)
 
 
 def test_repeats_are_exact_when_common_passages_overfill_their_groups(unhelpful_spark):
-    random, licence, motto = Random(1), prose("licence", 60), words("motto", 30)
+    random, licence, motto = Random(1), prose("licence", 60), prose("motto", 30)
     texts = [f"{prose(n, 20)} {licence}\n{prose(-n, 20)}" for n in range(1, 40)]
     # A common phrase shorter than a window, which only a few texts continue alike.
-    texts += [" ".join([*words(n, 9), *motto, *words(n % 55, 5), f"end{n}"]) for n in range(100, 160)]
+    texts += [f"{prose(n, 9)} {motto} {prose(n % 55, 5)} end{n}" for n in range(100, 160)]
     texts += [f"a{n} {prose(length, length)} z{n}" for length in (34, 35) for n in range(2)]
     texts += [" ".join(random.choices("aaaaaaaaaaab", k=200)) for _ in range(3)]
     texts += ["la " * 35, "lo " * 36, f"{prose('twice', 40)} and " * 2, *ODD_TEXTS]
@@ -76,6 +77,7 @@ def test_prefixes_grow_only_until_their_suffixes_fit(spark):
         return code(*digits, *[0] * (CODE_DIGITS - len(digits)))
 
     counts = [(whole(1, 1), 4), (whole(1, 2), 6), (whole(2, 1, 1), 6), (whole(2, 1, 2), 6)]
-    groups = partition_by_prefix(frame(spark, "code long, count long", [*counts, (whole(3), 25)]), 10)
+    counts.append((whole(3), 25))
+    groups = partition_by_prefix(frame(spark, "code long, count long", counts), capacity=10)
     expected = [(code(1), 1), (code(1), 1), (code(2, 1, 1), 1), (code(2, 1, 2), 1), (whole(3), 3)]
     assert [row[1:] for row in tuples(groups)] == expected

@@ -35,7 +35,9 @@ def least_capacity(texts: list[str | None], shards: int) -> int:
     return best(len(groups), shards)
 
 
-@pytest.mark.parametrize(("shards", "copies", "digits"), [(8, 0, 1), (8, 400, 1), (3, 5, 3), (1, 0, 3)])
+@pytest.mark.parametrize(
+    ("shards", "copies", "digits"), [(8, 0, 1), (8, 400, 1), (3, 5, 3), (1, 0, 3)]
+)
 def test_no_contiguous_partition_has_a_smaller_largest_shard(spark, shards, copies, digits):
     random = Random(shards)
     texts = [prose(n % 280, random.randint(1, 60)) for n in range(300)]
@@ -48,11 +50,17 @@ def test_no_contiguous_partition_has_a_smaller_largest_shard(spark, shards, copi
         loads[shard] += size
     assert max(loads.values()) == least_capacity(texts, shards)
     assert sorted(loads) == list(range(shards))
-    others = sorted(loads.values())[: shards - bool(copies > 100)]
-    assert others[-1] < 1.25 * others[0]
+    if copies > 100:
+        before = [text for text in texts if digest(text) < digest(texts[-1])]
+        after = [text for text in texts if digest(text) > digest(texts[-1])]
+        splits = [(least_capacity(before, n), least_capacity(after, 7 - n)) for n in range(1, 7)]
+        assert sorted(loads.values())[-2] == min(map(max, splits))
+    else:
+        assert max(loads.values()) < 1.25 * min(loads.values())
 
     placed = sorted((shard, slot, digest(text)) for (shard, slot, _), text in zip(rows, texts))
-    assert [row[:2] for row in placed] == [(n, slot) for n in sorted(counts) for slot in range(counts[n])]
+    gapless = [(shard, slot) for shard in sorted(counts) for slot in range(counts[shard])]
+    assert [row[:2] for row in placed] == gapless
     assert [row[2] for row in placed] == sorted(map(digest, texts))
     assert len({(shard, text) for shard, _, text in placed}) == len(set(map(digest, texts)))
 
@@ -72,4 +80,4 @@ def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
         for file in files
         for doc_id in pq.ParquetFile(file).read()["doc_id"].to_pylist()
     ]
-    assert written == [(shard, n) for shard, _, n in tuples(plan.manifest, "shard", "slot", "doc_id")]
+    assert written == [row[::2] for row in tuples(plan.manifest, "shard", "slot", "doc_id")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import struct
 from random import Random
 
 import pytest
@@ -36,7 +37,7 @@ def unigram_model(scores: dict[str, float], byte_fallback: bool) -> Unigram:
 def library() -> tiktoken.Encoding:
     lines = map(bytes.split, read_vocabulary(jobs.RANK_FILE).splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -55,10 +56,17 @@ def test_a_tie_goes_to_the_longest_last_piece_and_not_to_the_fewest_pieces():
     assert UnigramCounter(scores, False).count("abcd") == 3
 
 
-def test_counts_are_those_of_sentencepiece(spark):
-    model = SentencePieceProcessor(model_proto=read_vocabulary(jobs.PIECE_MODEL_FILE) + AS_UNIGRAM)
+def test_counts_are_those_of_sentencepiece(spark, tmp_path, data_root):
+    # The file marks its pieces of spaces by a score of -1e9. SentencePiece adds in single
+    # precision, where that rounds all later scores away, so they get an ordinary one here.
+    marker, ordinary = (b"\x15" + struct.pack("<f", score) for score in (-1e9, -4e4))
+    proto = read_vocabulary(jobs.PIECE_MODEL_FILE).replace(marker, ordinary) + AS_UNIGRAM
+    (tmp_path / "unigram.model").write_bytes(proto)
     texts = [*ODD_TEXTS, "<s> It's 2024, isn't it?</s>", *(prose(n, 20) for n in range(200))]
-    counts = by_id(count_tokens(corpus(spark, texts), jobs.PIECE_MODEL_FILE), "n_tokens")
+    texts += by_id(read_table(spark, f"{data_root}/sf0.01", "documents"), "text")
+
+    counts = by_id(count_tokens(corpus(spark, texts), f"{tmp_path}/unigram.model"), "n_tokens")
+    model = SentencePieceProcessor(model_proto=proto)
     assert counts == [len(model.encode(text or "")) for text in texts]
 
 
@@ -74,8 +82,8 @@ def test_counts_of_whole_documents_are_those_of_a_unigram_tokenizer(spark, data_
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.text("astl'1٣ \n\t \x1c\x85.é😀", max_size=30), st.integers(1, 5))
 def test_segments_end_only_where_matches_do(text, length):
-    apart = [piece for part in segments(text, length) for piece in regex.findall(SPLIT_PATTERN, part)]
-    assert apart == regex.findall(SPLIT_PATTERN, text)
+    matches = regex.compile(SPLIT_PATTERN).findall
+    assert [piece for part in segments(text, length) for piece in matches(part)] == matches(text)
 
 
 @pytest.mark.parametrize("segment_chars", [3, 1 << 15])
@@ -83,7 +91,8 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, library, seg
     noise = "".join(Random(1).choices("ab 's\n\t.1é😀", k=3_000))
     texts = [*ODD_TEXTS, "<|endoftext|> they'll", noise, prose(1, 20_000), "ab" * 50_000]
     codec = BytePairCodec(spark, jobs.RANK_FILE, segment_chars)
-    encoded = codec.encode(corpus(spark, texts)).withColumn("back", codec.decode(F.col("token_ids")))
+    encoded = codec.encode(corpus(spark, texts))
+    encoded = encoded.withColumn("back", codec.decode(F.col("token_ids")))
     for text, (ids, count, back) in zip(texts, by_id(encoded, "token_ids", "n_tokens", "back")):
         assert ids == library.encode_ordinary(text or "")
         assert (count, back) == (len(ids), (text or "").encode())
@@ -97,7 +106,8 @@ def test_a_run_of_spaces_too_long_for_the_library_is_encoded(spark):
 
 def test_ids_decode_to_raw_bytes_or_to_null(spark, library):
     half = library.encode_ordinary("😀")[:1]
-    rows = frame(spark, "doc_id int, ids array<int>", enumerate([half, [], None, [None], [-1], [10**6]]))
+    arrays = [half, [], None, [None], [-1], [10**6]]
+    rows = frame(spark, "doc_id int, ids array<int>", enumerate(arrays))
     decoded = rows.withColumn("raw", BytePairCodec(spark, jobs.RANK_FILE).decode(F.col("ids")))
     assert by_id(decoded, "raw") == ["😀".encode()[:3], b"", None, None, None, None]
 

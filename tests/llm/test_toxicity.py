@@ -18,10 +18,10 @@ from tellerlake.llm.corpus import read_table
 from tellerlake.llm.string_kernel import GAP_DECAY, MOST_GAPS, Landmarks
 from tellerlake.llm.toxicity import fit_svm, score_toxicity, train_toxicity
 from tests.building import frame
-from tests.llm.texts import by_id, corpus, prose
+from tests.llm.texts import by_id, corpus
 
 INSULTS = ["nitwit", "blockhead", "numbskull", "dunce"]
-PLAIN = "you are the such a what with night block head number skill dance once white said my".split()
+PLAIN = "you are the such a what with night block head number skill dance once white my".split()
 
 
 def kernel(one: str, other: str) -> float:
@@ -54,7 +54,8 @@ def test_disguised_insults_are_found_after_training_on_plain_sentences(spark):
     random = Random(1)
 
     def sentence(word: str = "") -> str:
-        return " ".join([*random.choices(PLAIN, k=4), "you", word, "said", *random.choices(PLAIN, k=3)])
+        around = random.choices(PLAIN, k=7)
+        return " ".join([*around[:4], "you", word, "said", *around[4:]])
 
     examples = [sentence(insult) for insult in INSULTS * 30] + [sentence() for _ in range(300)]
     labels = frame(spark, "doc_id long, toxic int", [(n, int(n < 120)) for n in range(420)])
@@ -62,8 +63,9 @@ def test_disguised_insults_are_found_after_training_on_plain_sentences(spark):
 
     disguised = ["NITWIT!", "nitxwit", "b.l.o.c.k.h.e.a.d", "bloockhead", "numb5skull", "d u n c e"]
     toxic = [sentence(word) for word in disguised]
-    toxic.append(f"{prose(1, 30_000)} {sentence('dunce')}")
-    clean = [*(sentence() for _ in range(50)), prose(1, 30_000), "", None]
+    long = " ".join(sentence() for _ in range(3_000))
+    toxic.append(f"{long} {sentence('dunce')}")
+    clean = [*(sentence() for _ in range(50)), long, "", None]
     scored = score_toxicity(corpus(spark, toxic + clean), model)
     assert by_id(scored, "predicted") == [1] * len(toxic) + [0] * len(clean)
 
