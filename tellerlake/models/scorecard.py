@@ -53,7 +53,7 @@ class Scale:
 
 
 def _level_odds(cells: DataFrame, names: Sequence[str], rate: float) -> DataFrame:
-    """For each ``input`` and ``level``, how far its smoothed log-``odds`` exceed those of all rows."""
+    """For each ``input`` and ``level``, how far its smoothed log-``odds`` exceed the average."""
     prior = PRIOR_EVENTS / min(rate, 1 - rate)
     hits, misses = (f"sum(rows * {share})" for share in ("label", "(1 - label)"))
     ratio = f"({hits} / {rate}D + {prior}D) / ({misses} / {1 - rate}D + {prior}D)"

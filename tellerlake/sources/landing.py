@@ -216,7 +216,8 @@ class LandingFolder:
 
     def _note_headers(self, splits: Sequence[Row], load: str) -> None:
         files, path = self.table.notes.files, f"{self.table.path}/headers/{load}.json"
-        headers = [self._place(each.uri) | {"header": each.header} for each in splits if each.header]
+        firsts = (split for split in splits if split.header)
+        headers = [self._place(split.uri) | {"header": split.header} for split in firsts]
         if not files.exists(path):
             files.write_text(path, "\n".join(map(json.dumps, headers)))
 

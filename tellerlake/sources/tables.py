@@ -82,7 +82,8 @@ class Table:
         self._register("OPTIONS (recursiveFileLookup true)")
 
     def _register(self, layout: str) -> dict[str, str]:
-        return catalog.register(self.spark, self.name, self.data, self._shown(), layout, self.comment)
+        shown = self._shown()
+        return catalog.register(self.spark, self.name, self.data, shown, layout, self.comment)
 
     def _scan(self, *folders: str) -> DataFrame:
         schema = self.schema()
@@ -173,7 +174,7 @@ class PartitionedTable(Table):
         Read it only while no write is unfinished.
         """
         self.recover()
-        # A file that has gone since it was listed was rewritten, and its rows come with the new one.
+        # A file that has gone since it was listed was rewritten; its rows come with the new one.
         reader = self.spark.readStream.options(**ANY_AGE, ignoreMissingFiles=True)
         return reader.schema(self._shown()).parquet(self.data)
 
@@ -249,7 +250,9 @@ class PartitionedTable(Table):
             self._note_written(partitions)
             self.notes.set(pending=None, rewrites=self.notes.get("rewrites", 0) + 1)
 
-    def _overwrite(self, partitions: Collection[str], rows: DataFrame, filled: Collection[str]) -> None:
+    def _overwrite(
+        self, partitions: Collection[str], rows: DataFrame, filled: Collection[str]
+    ) -> None:
         """Like ``rewrite`` in a single write. A stop leaves each partition either old or new."""
         self._create(rows.schema)
         self.notes.set(overwriting=sorted(partitions))
@@ -326,7 +329,8 @@ class AppendTable(PartitionedTable):
     def stream(self) -> DataFrame:
         """The rows as a stream, but for restated ones. Read it only while no load is unfinished."""
         reader = self.spark.readStream.schema(self._shown().add(RESTATED, "boolean"))
-        return reader.options(**ANY_FILE).parquet(self.data).where(F.isnull(RESTATED)).drop(RESTATED)
+        rows = reader.options(**ANY_FILE).parquet(self.data)
+        return rows.where(F.isnull(RESTATED)).drop(RESTATED)
 
     def _create(self, schema: StructType) -> None:
         columns = [field for field in schema if field.name != LOAD]

@@ -69,9 +69,9 @@ class SeenKeys:
         earlier = self._notes.get("earlier" if self._notes.get("load") == load else "total", 0)
         total = earlier + rows.count()
         if doublings := (max(total - 1, 0) // (self.buckets * KEYS_PER_BUCKET)).bit_length():
-            kept = self.spark.read.schema(_SCHEMA).parquet(self._folder()).where(F.col(LOAD) != load)
+            kept = self.spark.read.schema(_SCHEMA).parquet(self._folder())
             self._use(self.buckets << doublings)
-            self._insert(kept.select(SEEN), "earlier")
+            self._insert(kept.where(F.col(LOAD) != load).select(SEEN), "earlier")
         self._notes.set(buckets=self.buckets, load=load, earlier=earlier, total=total)
         self._insert(rows.select(_as_seen(key).alias(SEEN)), load)
 

@@ -164,7 +164,7 @@ class AccountSessions(Monitor):
 
 
 def _earliest(rows: DataFrame, column: str, less: timedelta = timedelta()) -> Column:
-    """The first instant in a column as a constant, which lets a scan skip files by their statistics."""
+    """A column's first instant as a constant, which lets a scan skip files by their statistics."""
     first = rows.agg(F.min(F.unix_micros(column))).first()[0]
     return F.timestamp_micros(F.lit(first).cast("long") - micros(less))
 
@@ -178,8 +178,8 @@ class FailureStreaks(Monitor):
     """An alert for each run of at least ``least`` consecutive failures on an account.
 
     Runs of every length are kept, each with the time of the row that closed it. A load takes an
-    account up again at its earliest new row, and carries over the run that was open then. A late row
-    can fall anywhere, so all outcomes are kept too, but those of earlier periods are not read.
+    account up again at its earliest new row, and carries over the run that was open then. A late
+    row can fall anywhere, so all outcomes are kept too, but those of earlier periods are not read.
     """
 
     least: int = 3
@@ -235,7 +235,7 @@ class FailureStreaks(Monitor):
             .agg(F.min(F.struct(TIME, ID)).alias("restart"))
         )
         first = restarts.agg(period_number(F.min(f"restart.{TIME}"), self.period)).first()[0]
-        periods = [each for each in outcomes.partitions() if first is not None and int(each) >= first]
+        periods = [] if first is None else [n for n in outcomes.partitions() if int(n) >= first]
         recent = lookup(outcomes.only(periods), restarts, ["account_id"], "inner", spread_by=ID)
         later = self._pieces(recent.where(F.struct(TIME, ID) >= F.col("restart")))
         return later.union(carried.select(later.columns))
@@ -310,7 +310,7 @@ class ReversalMatches(Monitor):
     def _match(self, rows: DataFrame, load: str) -> None:
         sides = self._sides()
         sides.add(rows.withColumn(LOAD, F.lit(load)), load, [ID])
-        near = sides.only({str(int(own) + step) for own in sides.last_added() for step in (-1, 0, 1)})
+        near = sides.only({str(int(n) + step) for n in sides.last_added() for step in (-1, 0, 1)})
         new, earlier = near.where(F.col(LOAD) == load), near.where(F.col(LOAD) != load)
         self._matches().append(self._pairs(near, new).union(self._pairs(new, earlier)), load)
 

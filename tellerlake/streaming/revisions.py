@@ -1,4 +1,4 @@
-"""Stored results that a late row can change, kept as a snapshot and a short log of later changes."""
+"""Stored results that a late row can change, kept as a snapshot and a short log of changes."""
 
 from __future__ import annotations
 

@@ -59,8 +59,9 @@ class KeyedTable(PartitionedTable):
             return
         self.recover()
         with staged(self.spark, self._winners(changes)) as winners:
-            places = winners.select(F.explode_outer(_HOMES), F.col(self.partition_by).cast("string"))
-            losing, gaining = places.toDF("a", "b").agg(*map(F.collect_set, "ab")).first()
+            moves = winners.select(F.explode_outer(_HOMES), self.partition_by).toDF("old", "new")
+            places = moves.selectExpr("collect_set(old)", "collect_set(string(new))")
+            losing, gaining = places.first()
             rows, in_losing = winners.drop(_HOMES), self.in_partitions(losing)
             self._note_written(gaining)
             if losing:

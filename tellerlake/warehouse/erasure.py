@@ -49,8 +49,7 @@ def _erase_from(
     table.recover()
     stored = table.stored()
     names = [name for name in ids if name in stored.columns]
-    hit = {each for name in names for each in table.partitions_of(matched(stored, name, "left_semi"))}
-    if hit:
+    if hit := set().union(*(table.partitions_of(matched(stored, n, "left_semi")) for n in names)):
         kept = reduce(partial(matched, how="left_anti"), names, table.only(hit))
         table.rewrite(hit, kept.withColumn(RESTATED, F.lit(True)) if streamed else kept)
 

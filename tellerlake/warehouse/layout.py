@@ -96,7 +96,8 @@ class Warehouse:
 
     def malformed(self, feed: Feed) -> AppendTable:
         comment = f"Landed {feed.name} with more or fewer fields than their file's header"
-        return AppendTable(**self._place("bronze", f"bronze_{feed.name}_malformed"), comment=comment)
+        place = self._place("bronze", f"bronze_{feed.name}_malformed")
+        return AppendTable(**place, comment=comment)
 
     def clean(self, feed: Feed) -> Table:
         if feed is not CUSTOMERS:

@@ -73,4 +73,5 @@ def _folded(
         return aggregate(fact.stored().where(finished))
     written = fact.only(fact.written_since(covered["version"]))
     # A file holds a single load, so its statistics let the scan skip it if that is an older one.
-    return combine(table.read().union(aggregate(written.where(finished & (load > covered["load"])))))
+    added = written.where(finished & (load > covered["load"]))
+    return combine(table.read().union(aggregate(added)))

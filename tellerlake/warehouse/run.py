@@ -66,7 +66,9 @@ class Run:
         folders = [self.landing_folder(landing, feed, escaped_names) for feed in feeds]
         side_by_side(self.warehouse.spark, [partial(each.ingest, self.now) for each in folders])
 
-    def landing_folder(self, landing: str, feed: Feed, escaped_names: bool = False) -> LandingFolder:
+    def landing_folder(
+        self, landing: str, feed: Feed, escaped_names: bool = False
+    ) -> LandingFolder:
         folder, table = f"{landing}/{feed.name}", self.warehouse.bronze(feed)
         added = [*judgement_columns(feed.rules), QUARANTINED_AT]
         return LandingFolder(folder, table, feed.columns, added, escaped_names, self.patterns)

@@ -47,7 +47,7 @@ def ingest_csv_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ingested file: where it lay, when it was loaded and modified, and its number of records."""
+    """Each ingested file: where it lay, when it was loaded and modified, and its record count."""
     warehouse = ingested(spark, data_dir, FEEDS)
     records = over_feeds(lambda feed: warehouse.bronze(feed).read().select(*LINEAGE))
     return records.groupBy("feed", *LINEAGE).agg(F.count("*").alias("row_count"))

@@ -91,15 +91,17 @@ def test_failure_model_learns_from_the_rarest_of_many_levels(spark):
         for n, level in enumerate(levels)
         for _ in range(20 if n < 500 else 10)
     ]
-    rows = [*past, *(level | LATER | {"transaction_id": f"{n:03}"} for n, level in enumerate(levels))]
+    rows = past + [level | LATER | {"transaction_id": f"{n:03}"} for n, level in enumerate(levels)]
     scored = tuples(failures.failure_probabilities(fact_of(spark, rows), OCTOBER))
     assert all(abs(probability - n % 2) < 0.1 for n, (_, _, probability) in enumerate(scored))
 
 
 def test_merchant_model_learns_every_word_and_category(spark):
     def shops(branch: str) -> list[dict]:
-        names = (f"word{n} {branch}" for n in range(8000))
-        return [{"merchant_name": name, "merchant_category": f"K{n % 250}"} for n, name in enumerate(names)]
+        return [
+            {"merchant_name": f"word{n} {branch}", "merchant_category": f"K{n % 250}"}
+            for n in range(8000)
+        ]
 
     rows = [*shops("north"), *shops("south"), *(row | LATER for row in shops("new"))]
     scored = merchants.predicted_categories(fact_of(spark, rows), OCTOBER)
@@ -220,7 +222,7 @@ def test_forecast_from_a_single_row(spark, day):
 
 def test_forecast_learns_from_old_days_but_not_from_the_hole_after_a_stray_date(spark):
     steady = [{"transaction_date": DECEMBER - timedelta(days=ago)} for ago in range(1, 430)] * 10
-    old = [{"transaction_date": DECEMBER - timedelta(days=400 + n), "branch_id": "old"} for n in range(29)]
+    old = [row | {"branch_id": "old"} for row in steady[400:429]]
 
     def means(*strays: date) -> dict[str, float]:
         rows = [*steady, *old, *({"transaction_date": day} for day in strays)]

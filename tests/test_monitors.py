@@ -50,14 +50,14 @@ def test_late_rows_lengthen_close_and_cancel_a_streak(spark, tmp_path):
 def test_streaks_do_not_depend_on_how_tied_and_late_rows_are_delivered(spark, tmp_path):
     random, statuses = Random(5), ["Failed", "Failed", "Completed"]
     rows = [
-        at(n % 30 // 3, random.choice(statuses), account_id=f"A{n // 30}", transaction_id=f"T{n:04}")
+        at(n % 30 // 3, random.choice(statuses), account_id=f"{n // 30}", transaction_id=f"T{n:04}")
         for n in range(1200)
     ]
     deliveries = [[], [], []]
     for n, row in enumerate(rows):
         deliveries[random.randrange(3) if random.random() < 0.05 else n % 30 // 10].append(row)
     runs = groupby(rows, lambda row: (row["account_id"], row["transaction_status"]))
-    failures = [[row["transaction_id"] for row in run] for (_, status), run in runs if status == "Failed"]
+    failures = [[row["transaction_id"] for row in run] for key, run in runs if "Failed" in key]
     expected = [(ids[0], len(ids), int(ids[-1][1:]) % 30 == 29) for ids in failures if len(ids) > 2]
 
     columns = ("first_transaction_id", "failure_count", "is_open")
@@ -82,7 +82,7 @@ def test_a_timely_load_reads_no_old_period(spark, tmp_path, monkeypatch, kind, c
     inbox.append(fact_of(spark, deliveries[1]), "1")
     scan = PartitionedTable._scan
     with monkeypatch.context() as watch:
-        watch.setattr(PartitionedTable, "_scan", lambda t, *paths: read.extend(paths) or scan(t, *paths))
+        watch.setattr(PartitionedTable, "_scan", lambda *how: read.extend(how[1:]) or scan(*how))
         monitor.follow(inbox.stream())
     assert read and all("period=" in path and old.name not in path for path in read)
     assert tuples(monitor.read(), column) == [(expected,)]
@@ -93,7 +93,8 @@ def test_a_log_of_revisions_is_compacted(spark, tmp_path, monkeypatch):
     table = revisions.RevisedTable(spark, str(tmp_path), order_by="key")
     for load in (0, 1, 1, 2, 2, 3, 4):
         old = table.before(str(load), lambda rows: rows.where("key IS NULL"))
-        table.revise(str(load), old, frame(spark, "key int, load int", [(None, load), (load, load)]))
+        new = frame(spark, "key int, load int", [(None, load), (load, load)])
+        table.revise(str(load), old, new)
     assert tuples(table.read()) == [(None, 4), *((load, load) for load in range(5))]
     assert len(list(tmp_path.glob("log/*"))) == 2 and table.stored().count() == 5
 

@@ -60,7 +60,7 @@ def test_pairing_spreads_a_key_that_is_hot_on_either_side(unhelpful_spark, hot_s
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     left, right = (
-        spark.range(50_000 if side == hot_side else 2).selectExpr("int(id < 0) AS key", f"id AS {name}")
+        spark.range(50_000 if side == hot_side else 2).selectExpr("id < 0 AS key", f"id AS {name}")
         for side, name in enumerate("ab")
     )
     pairs = joins.pair_up(left, right, ["key"], ("a", "b"))

@@ -206,7 +206,8 @@ def test_added_columns_keep_their_values_whatever_their_names(story):
             assert tuple("1234567") in story.after(step, table, *names)
         columns = ("transaction_id", *INHERITED.split(","))
         assert ("T2", "x", "y", "z") in story.after(step, "silver_transactions", *columns)
-        assert ("T2", "B1", "C1", "Savings") in story.after(step, "gold_fact_transactions", *columns)
+        fact = story.after(step, "gold_fact_transactions", *columns)
+        assert ("T2", "B1", "C1", "Savings") in fact
 
 
 def test_a_late_transaction_reaches_the_kpis(story):

@@ -38,8 +38,8 @@ def ledger(spark):
 
 
 def test_balances_follow_booking_dates_and_round_half_a_cent_up(ledger):
-    rows = tuples(balances.running_balances(ledger[0]), "posting_number", "transaction_id", "balance")
-    assert rows == [
+    rows = balances.running_balances(ledger[0])
+    assert tuples(rows, "posting_number", "transaction_id", "balance") == [
         (1, "T1", 1000),
         (2, "T0", -100),
         (3, "T2", Decimal("-101.01")),
@@ -49,7 +49,8 @@ def test_balances_follow_booking_dates_and_round_half_a_cent_up(ledger):
 
 def test_statements_carry_the_balance_through_quiet_months(ledger):
     rows = tuples(balances.monthly_statements(*ledger, 2024))
-    assert [row[:2] for row in rows] == [(a, date(2024, m, 1)) for a in ("A1", "A2") for m in range(1, 13)]
+    months = [date(2024, month, 1) for month in range(1, 13)]
+    assert [row[:2] for row in rows] == [(account, m) for account in ("A1", "A2") for m in months]
     assert [tuple(map(float, row[2:])) for row in (*rows[:3], rows[11], rows[12])] == [
         (1000, 0, 0, 1000, 0),
         (1000, 0, 1100, -100, 1),
@@ -75,8 +76,8 @@ def test_rfm_scores_count_those_strictly_worse(spark):
         for customer, each in payments.items()
         for day, amount in each
     ]
-    scores = customers.rfm_scores(fact_of(spark, [*rows, on("2024-12-31", "Fee", 9)]), date(2025, 1, 1))
-    assert tuples(scores) == [
+    fact = fact_of(spark, [*rows, on("2024-12-31", "Fee", 9)])
+    assert tuples(customers.rfm_scores(fact, date(2025, 1, 1))) == [
         ("C1", 31, 1, 5, 1, 1, 2),
         ("C2", 31, 1, 5, 1, 1, 2),
         ("C3", 30, 1, Decimal("5.01"), 3, 1, 4),
@@ -125,6 +126,7 @@ def test_a_rejection_is_traced_to_the_record_at_fault(spark):
     def payment(number: int, key: str | None) -> tuple:
         return f"T{number}", key, "Payment", "ATM", "Completed", "5", "INR", *["2024-01-01"] * 2
 
+    paying = ["A1", "A2", "A2", "A3", "A4", "A5", "A6", None]
     records = {
         "customers": [("C1", "Ann", "Lee", "ann@example.test"), ("C2", "Bo", "Li", "no address")],
         "branches": [("B1", *[None] * 4, "Metro")],
@@ -136,7 +138,7 @@ def test_a_rejection_is_traced_to_the_record_at_fault(spark):
             account("A5", "C1", "B1", "Loan"),
             account("A6", "C1", "B1", None),
         ],
-        "transactions": [payment(*each) for each in enumerate([*"A1 A2 A2 A3 A4 A5 A6".split(), None])],
+        "transactions": [payment(*each) for each in enumerate(paying)],
     }
 
     def raw(feed):

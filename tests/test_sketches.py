@@ -81,5 +81,6 @@ def test_the_sketch_jobs_are_near_the_exact_figures_of_an_extract(spark, data_ro
     raw = spark.read.parquet(f"{extract}/raw_transactions.parquet").toPandas()
     accounts = Counter(filter(None, raw.account_id.dropna().str.strip(" ")))
     found = JOBS["approx_heavy_hitters"](spark, extract).where("column_name = 'account_id'")
-    sure, possible = ({a for a, n in accounts.items() if n >= s * accounts.total()} for s in (0.005, 0.004))
+    bars = (0.005 * accounts.total(), 0.004 * accounts.total())
+    sure, possible = ({account for account, n in accounts.items() if n >= bar} for bar in bars)
     assert sure <= {account for (account,) in tuples(found, "key_value")} <= possible

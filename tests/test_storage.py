@@ -118,7 +118,7 @@ def test_a_correction_moves_its_row_and_spares_other_partitions(spark, tmp_path)
     assert files_in(tmp_path / f"data/day={FRIDAY}") == untouched
 
 
-def test_new_keys_leave_stored_files_alone_and_a_change_is_written_once(spark, tmp_path, monkeypatch):
+def test_new_keys_leave_files_alone_and_a_change_is_written_once(spark, tmp_path, monkeypatch):
     table, writes = KeyedTable(spark, str(tmp_path), ["id"], ["seq"]), []
     table.upsert(spark.range(2000).selectExpr("id", "1 AS seq"))
     first = files_in(tmp_path)
@@ -126,7 +126,7 @@ def test_new_keys_leave_stored_files_alone_and_a_change_is_written_once(spark, t
     assert first < files_in(tmp_path)
 
     write = table._write
-    monkeypatch.setattr(table, "_write", lambda rows, *how: writes.append(rows.count()) or write(rows, *how))
+    monkeypatch.setattr(table, "_write", lambda *how: writes.append(how[0].count()) or write(*how))
     table.upsert(spark.range(2010, 2011).selectExpr("id", "2 AS seq"))
     assert first < files_in(tmp_path) and len(writes) == 1 and writes[0] <= 20
     assert tuples(table.read().groupBy("seq").count()) == [(1, 2019), (2, 1)]
@@ -274,7 +274,8 @@ def test_malformed_records_are_numbered_across_splits_and_blank_lines(spark, tmp
     malformed = AppendTable(session, f"{tmp_path}/malformed")
     for _ in range(2):
         LandingFolder(f"{tmp_path}/in", malformed).set_aside_malformed(malformed)
-    assert tuples(malformed.read()) == [("a.csv", 2, 2, 1, "short"), ("a.csv", 6006, 2, 3, ' a,"",')]
+    expected = [("a.csv", 2, 2, 1, "short"), ("a.csv", 6006, 2, 3, ' a,"",')]
+    assert tuples(malformed.read()) == expected
 
 
 def test_colliding_headers_get_columns_of_their_own():
