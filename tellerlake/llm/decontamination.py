@@ -14,10 +14,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.corpus import matches_of, row_key, whole_text, with_findings
+from tellerlake.llm.corpus import matches_of, row_key, spare_name, whole_text, with_findings
 from tellerlake.llm.spans import covered, cut_out, merged, span
 from tellerlake.operators.joins import lookup
-from tellerlake.sources.scratch import discard, materialize
+from tellerlake.sources.scratch import materialize, superseding
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -52,13 +52,16 @@ def _suspects(docs: DataFrame, windows: DataFrame) -> DataFrame:
         docs.select(row_key().alias("key"), _normal_words().alias("words"))
         .select("*", F.posexplode_outer("words").alias("start", "word"))
         .join(F.broadcast(openings.toDF("opening", "length")), F.expr("xxhash64(word) = opening"))
-        .selectExpr("key", "start", "slice(words, start + 1, length) AS window")
+        .withColumn("window", F.expr("slice(words, start + 1, length)"))
+        .selectExpr("key", "size(words) AS n_words", "start", "window")
         .join(F.broadcast(hashes), F.expr("xxhash64(window) = wanted"), "left_semi")
     )
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, length: int, broadcast_windows: int) -> DataFrame:
-    """For the ``key`` of each document with a hit: the ``spans`` and the ``item_ids``."""
+def _hits(
+    docs: DataFrame, benchmark: DataFrame, length: int, percent: float, broadcast_windows: int
+) -> DataFrame:
+    """For the ``key`` of each document with a hit: ``spans``, ``item_ids`` and ``contaminated``."""
     windows = materialize(benchmark_windows(benchmark, length))
     passes = max(math.ceil(windows.count() / broadcast_windows), 1)
     suspects = [
@@ -68,13 +71,13 @@ def _hits(docs: DataFrame, benchmark: DataFrame, length: int, broadcast_windows:
     confirmed = lookup(
         reduce(DataFrame.union, suspects), windows, ["window"], "inner", spread_by="key"
     )
-    gathered = confirmed.groupBy("key").agg(
+    gathered = confirmed.groupBy("key", "n_words").agg(
         merged(F.collect_set(span(F.col("start"), F.col("start") + F.size("window")))),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))),
     )
-    hits = materialize(gathered.toDF("key", "spans", "item_ids"))
-    discard(windows, *suspects)
-    return hits
+    hits = gathered.toDF("key", "n_words", "spans", "item_ids")
+    contaminated = 100 * covered(F.col("spans")) >= percent * F.col("n_words").cast("long")
+    return superseding([windows, *suspects], hits.withColumn("contaminated", contaminated))
 
 
 def find_contamination(
@@ -99,22 +102,29 @@ def find_contamination(
 
     def described(hit: Column) -> Column:
         spans = F.coalesce(hit["spans"], F.array())
-        n_hit = covered(spans)
         return F.struct(
-            n_hit.alias("n_hit"),
+            covered(spans).alias("n_hit"),
             spans.alias("hit_spans"),
             F.coalesce(hit["item_ids"], F.array()).alias("item_ids"),
-            ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated"),
+            hit["contaminated"].eqNullSafe(True).alias("contaminated"),
         )
 
-    hits = _hits(docs, benchmark, window_words, broadcast_windows)
+    hits = _hits(docs, benchmark, window_words, percent, broadcast_windows)
     counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
     return with_findings(counted, hits, described)
 
 
-def without_documents(found: DataFrame) -> DataFrame:
-    """The rows of ``find_contamination`` that are not contaminated, with their texts unchanged."""
-    return found.where("NOT contaminated")
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    percent: float = CONTAMINATED_PERCENT,
+    broadcast_windows: int = BROADCAST_WINDOWS,
+) -> DataFrame:
+    """The rows that ``find_contamination`` would not call contaminated, unchanged."""
+    hits, key = _hits(docs, benchmark, window_words, percent, broadcast_windows), spare_name(docs)
+    dropped = hits.where("contaminated").select("key").toDF(key)
+    return docs.join(dropped, row_key() == F.col(key), "left_anti")
 
 
 def without_spans(found: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerlake.llm import quality_rules
-from tellerlake.llm.decontamination import find_contamination, without_documents, without_spans
+from tellerlake.llm.decontamination import drop_contaminated, find_contamination, without_spans
 from tellerlake.llm.quality_rules import RULES, TOO_SHORT, Outcome, Rule
 from tests.building import frame, tuples
 from tests.llm.texts import by_id, corpus, prose, words
@@ -37,7 +37,7 @@ def test_hits_are_whole_windows_of_normalized_words(unhelpful_spark, broadcast_w
         (5, 3, [2], True),
         (0, 0, [], False),
     ]
-    assert tuples(without_documents(found), "doc_id") == [(1,), (3,), (5,)]
+    assert tuples(drop_contaminated(docs, benchmark)) == [(n, texts[n]) for n in (1, 3, 5)]
     rest = ["- Quiz: Next.", texts[1], f"{prose(1, 247)} ", f"{prose(1, 248)} ", "blue é, ", None]
     assert by_id(without_spans(found), "text") == rest
 
