@@ -8,17 +8,20 @@ an empty table gives an empty one.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.llm.byte_pairs import BytePairCodec
 from tellerlake.llm.corpus import read_table
-from tellerlake.llm.decontamination import find_contamination, without_documents
+from tellerlake.llm.decontamination import drop_contaminated
 from tellerlake.llm.jobs import RANK_FILE, pseudonym_key
 from tellerlake.llm.near_duplicates import drop_near_duplicates
 from tellerlake.llm.pseudonyms import pseudonymize
 from tellerlake.llm.quality_rules import judge_quality
-from tellerlake.sources.scratch import discard, materialize
+from tellerlake.session import build_session
+from tellerlake.sources.scratch import superseding
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -27,8 +30,8 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def _unpacked(rows: DataFrame, like: DataFrame) -> DataFrame:
-    others = F.col("others")
-    return rows.select([name if name == "text" else others[name].alias(name) for name in like.columns])
+    values = {name: F.col("others")[name] for name in like.columns} | {"text": F.col("text")}
+    return rows.select([value.alias(name) for name, value in values.items()])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +46,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is in the folder's benchmark."""
-    found = find_contamination(_packed(docs), read_table(spark, sf_dir, "benchmark"))
-    return _unpacked(without_documents(found), docs)
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +72,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, each written as Parquet and read again."""
     docs, spent = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        discard(*spent)
+        docs = superseding(spent, stage(spark, docs, sf_dir))
         spent = [docs]
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
