@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
 from typing import TypeVar
@@ -44,6 +44,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def batched_listing(spark: SparkSession) -> dict[str, str]:
+    """The setting that keeps Spark from starting a task for each folder or file that it lists."""
+    slots = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": slots}
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those tuning settings that the session has not chosen for itself.
@@ -68,11 +74,29 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                     spark.conf.unset(name)
 
 
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts a call in a thread. A call may wait for those started before it.
+
+    Every call has ended when the block is left, and the earliest one that failed is then raised.
+    """
+    started: list[Future] = []
+    with ThreadPoolExecutor() as pool:
+
+        def start(call: Callable, *args: object) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(call), *args))
+            return started[-1]
+
+        yield start
+    for future in started:
+        future.result()
+
+
 def side_by_side(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:
     """Make independent calls at once, so that small jobs fill the slots a large one leaves idle.
 
     Every call has ended by the time this returns or raises.
     """
-    with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+    with in_background(spark) as start:
+        started = [start(call) for call in calls]
     return [future.result() for future in started]

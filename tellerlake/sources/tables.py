@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tellerlake.names import working
 from tellerlake.operators.joins import without
-from tellerlake.session import preferring, side_by_side
+from tellerlake.session import batched_listing, preferring, side_by_side
 from tellerlake.sources import catalog
 from tellerlake.sources.files import Notes, OwnFolder
 
@@ -87,10 +87,7 @@ class Table:
 
     def _scan(self, *folders: str) -> DataFrame:
         schema = self.schema()
-        # Spark would list the partitions with a task each.
-        slots = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": slots}
-        with preferring(self.spark, listing):
+        with preferring(self.spark, batched_listing(self.spark)):
             reader = self.spark.read.schema(schema).option("basePath", self.data)
             return reader.parquet(*folders).to(schema)
 

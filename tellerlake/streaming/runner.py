@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tellerlake.session import preferring
+from tellerlake.session import batched_listing, preferring
 
 # State that never expires does not belong on the heap.
 STATE_ON_DISK = {
@@ -42,7 +42,8 @@ def drain(
     # The first run fixes the number of state partitions, and Spark's default suits few clusters.
     slots = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     writer = stream.writeStream.outputMode(output_mode).trigger(availableNow=True)
-    with preferring(spark, {} if output_mode == "append" else STATE_ON_DISK | slots):
+    stateful = {} if output_mode == "append" else STATE_ON_DISK | slots
+    with preferring(spark, batched_listing(spark) | stateful):
         query = writer.foreachBatch(on_batch).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
@@ -14,7 +15,7 @@ from tellerlake.operators.joins import fits_broadcast, without
 from tellerlake.operators.validation import QUARANTINED_AT, VERDICT, judgement_columns
 from tellerlake.plans import gold, silver
 from tellerlake.plans.feeds import ACCOUNTS, ARRIVAL, BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
-from tellerlake.session import side_by_side
+from tellerlake.session import in_background, side_by_side
 from tellerlake.sources.landing import CSV_FILES, LANDING_ORDER, LandingFolder
 from tellerlake.sources.tables import LOAD
 from tellerlake.streaming.fanout import Route, fan_out
@@ -23,9 +24,6 @@ from tellerlake.streaming.upsert import KeyedTable
 from tellerlake.warehouse.layout import UNRELEASED, Warehouse
 from tellerlake.warehouse.refresh import refresh_kpis
 
-# The feeds of a wave need only those of earlier waves.
-WAVES = ((CUSTOMERS, BRANCHES), (ACCOUNTS,), (TRANSACTIONS,))
-
 
 @dataclass(frozen=True)
 class Run:
@@ -91,17 +89,35 @@ class Run:
         order: Sequence[str] = ARRIVAL,
         to_gold: Collection[Feed] = FEEDS,
     ) -> None:
-        """Take streams of raw records into silver, parents first, and ``to_gold`` on into gold."""
-        waiting = []
-        for wave in WAVES:
-            feeds = [feed for feed in wave if feed in raw]
-            steps = [partial(self.load_silver, feed, raw[feed], order) for feed in feeds]
-            side_by_side(self.warehouse.spark, steps + waiting)
-            waiting = [partial(self.load_gold, feed) for feed in feeds if feed in to_gold]
-        side_by_side(self.warehouse.spark, waiting)
-
-    def load_silver(self, feed: Feed, raw: DataFrame, order: Sequence[str] = ARRIVAL) -> None:
-        """Judge the first record of each new key, once, against the parents that are clean now."""
+        """Take streams of raw records into silver, parents first, and ``to_gold`` on into gold.
+
+        All feeds start at once. A child waits for its parents only when it comes to check them.
+        """
+        loading: dict[Feed, Future] = {}
+
+        def on_to_gold(feed: Feed) -> None:
+            # The fact reads the accounts even if there was no transaction to wait for them.
+            for needed in filter(loading.get, feed.with_ancestors):
+                loading[needed].result()
+            self.load_gold(feed)
+
+        with in_background(self.warehouse.spark) as start:
+            for feed in (feed for feed in FEEDS if feed in raw):
+                parents = [loading[parent] for parent in feed.parents.values() if parent in raw]
+                loading[feed] = start(self.load_silver, feed, raw[feed], order, parents)
+            for feed in (feed for feed in loading if feed in to_gold):
+                start(on_to_gold, feed)
+
+    def load_silver(
+        self,
+        feed: Feed,
+        raw: DataFrame,
+        order: Sequence[str] = ARRIVAL,
+        parent_loads: Collection[Future] = (),
+    ) -> None:
+        """Judge the first record of each new key, once, against the parents that are clean when
+        ``parent_loads`` have ended.
+        """
         house = self.warehouse
         seen, accepted, verdict = house.seen_keys(feed), house.accepted(feed), F.col(VERDICT)
         routes = [
@@ -112,12 +128,16 @@ class Run:
 
         def handle(new: DataFrame, load: str) -> None:
             cleaned = silver.clean(feed, silver.with_known_columns(feed, new), self.strict)
-            parents = {parent: house.clean_keys(parent) for parent in feed.parents.values()}
-            # Looking for earlier keys or for hot parents would otherwise scan the files again.
-            if seen.any() or not all(map(fits_broadcast, parents.values())):
-                cleaned.persist()
             try:
+                # Looking for earlier keys or for hot parents would otherwise scan the files again.
+                if seen.any():
+                    cleaned.persist().count()
                 fresh = seen.first_unseen(cleaned, feed.key, order, load)
+                for parent_load in parent_loads:
+                    parent_load.result()
+                parents = {parent: house.clean_keys(parent) for parent in feed.parents.values()}
+                if not seen.any() and not all(map(fits_broadcast, parents.values())):
+                    cleaned.persist()
                 stage = silver.judge(feed, fresh, parents.get, self.now, {feed: cleaned})
                 stamped = stage.withColumn(QUARANTINED_AT, F.lit(self.now))
                 fan_out(stamped, routes, load, f"{accepted.path}/stage")
