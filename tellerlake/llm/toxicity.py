@@ -21,7 +21,7 @@ from string import ascii_lowercase, digits
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tellerlake.llm.batches import in_chunks, split_words, struct_of
@@ -33,8 +33,11 @@ EXAMPLES_PER_CLASS = 4_000
 LANDMARKS = 256
 ROUNDS = 3
 PENALTY = 30.0
+FALSE_ALARMS = 0.01
+# The margin of a sentence that resembles no landmark.
+CLEAN_MARGIN = -1.0
 # The log-likelihood ratio that makes a word a landmark; chance gives it to one word in 10,000.
-SURE_EVIDENCE = 7.0
+LEAST_EVIDENCE = 7.0
 SENTENCE_WORDS = 40
 # Each distinct word of a chunk is scored once, so large chunks save work.
 SCORING_BYTES = 16 << 20
@@ -101,10 +104,12 @@ class ToxicityModel:
     def _word_scores(self, words: pa.Array) -> np.ndarray:
         return np.concatenate([block @ self.weights for block in self.landmarks.kernel(words)])
 
-    def scored(self, texts: pa.Array) -> pa.StructArray:
+    def margins(self, texts: pa.Array) -> pa.Array:
         sentences = _Sentences(texts)
-        margins = sentences.highest(self._word_scores(sentences.vocabulary)) + self.bias
-        scores = np.round((1 + np.tanh(margins)) / 2, 9)
+        return pa.array(sentences.highest(self._word_scores(sentences.vocabulary)) + self.bias)
+
+    def scored(self, texts: pa.Array) -> pa.StructArray:
+        scores = np.round((1 + np.tanh(self.margins(texts))) / 2, 9)
         return struct_of(score=pa.array(scores), predicted=pa.array(np.int32(scores >= 0.5)))
 
     def lessons(self, texts: pa.Array, toxic: pa.Array) -> pa.ListArray:
@@ -128,22 +133,26 @@ def _nystrom_map(landmarks: Landmarks) -> np.ndarray:
     return vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimize half the squared norm plus the squared hinge losses."""
-    rows = np.c_[features, np.ones(len(features))] * signs[:, None]
-    ridge = np.r_[np.ones(features.shape[1]), 1e-3] / (2 * penalty)
+def fit_svm(features: np.ndarray, signs: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights that minimize half their squared norm plus the squared hinge losses.
+
+    The bias is not fitted. On hard examples alone, it could come to call an empty sentence toxic.
+    """
+    rows, needed = features * signs[:, None], 1 - signs * CLEAN_MARGIN
+    ridge = np.eye(rows.shape[1]) / (2 * penalty)
 
     def objective(point: np.ndarray) -> float:
-        return ridge @ point**2 + np.square(np.maximum(1 - rows @ point, 0)).sum()
+        return point @ ridge @ point + np.square(np.maximum(needed - rows @ point, 0)).sum()
 
     point, gain = np.zeros(rows.shape[1]), np.inf
     while gain > 1e-6:
         # Newton's step is the exact solution for the rows that are within the margin now.
-        inside = rows[rows @ point < 1]
-        target = np.linalg.solve(np.diag(ridge) + inside.T @ inside, inside.sum(axis=0))
+        within = rows @ point <= needed
+        inside = rows[within]
+        target = np.linalg.solve(ridge + inside.T @ inside, inside.T @ needed[within])
         best = min((point + (target - point) / 2**n for n in range(8)), key=objective)
         point, gain = best, objective(point) - objective(best)
-    return point[:-1], float(point[-1])
+    return point
 
 
 def _distinct_words(texts: pa.Array) -> pa.ListArray:
@@ -153,29 +162,54 @@ def _distinct_words(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, sentences.vocabulary.take(np.concatenate(each)))
 
 
-def _telling_words(examples: DataFrame, toxic_share: float, count: int) -> dict[str, float]:
-    """The words that lean most surely to toxic texts, each with the logarithm of its odds ratio."""
+def _telling_words(counts: DataFrame, most: int) -> dict[str, float]:
+    """The words that lean most surely to toxic texts, each with a first guess at its weight."""
+    # Going by texts rather than by words would make all words lean to the label with longer texts.
+    share, words = counts.selectExpr("try_divide(sum(bad), sum(bad + good))", "count(*)").first()
+    if share in (None, 0, 1):
+        return {}
 
-    def evidence(found: str, share: float) -> Column:
-        return F.expr(f"if({found} = 0, 0, {found} * ln({found} / (bad + good) / {share}d))")
+    def evidence(found: str, expected: float) -> Column:
+        return F.expr(f"if({found} = 0, 0, {found} * ln({found} / (bad + good) / {expected}d))")
 
-    words = F.explode(in_chunks(_distinct_words, "array<string>")("text")).alias("word")
     ranked = (
-        examples.select("toxic", words)
+        counts.where(F.col("bad") > share * (F.col("bad") + F.col("good")))
+        .withColumn("evidence", evidence("bad", share) + evidence("good", 1 - share))
+        .orderBy(F.desc("evidence"), "word")
+        .take(most)
+    )
+
+    def weight(row: Row) -> float:
+        log_odds = math.log((row.bad / share + 1) / (row.good / (1 - share) + 1))
+        # Among this many words, chance alone gives one the evidence of their logarithm.
+        return log_odds * min(row.evidence / math.log(1 + words), 1) ** 2
+
+    # With few examples little is sure, and the best words there are must do.
+    least = min(LEAST_EVIDENCE, max((row.evidence for row in ranked), default=0) / 8)
+    return {row.word: weight(row) for row in ranked if row.evidence >= least}
+
+
+def _first_guess(examples: DataFrame, landmarks: int) -> ToxicityModel | None:
+    """Telling words weighted by their odds, and unweighted the clean words most like them."""
+    word = F.explode(in_chunks(_distinct_words, "array<string>")("text")).alias("word")
+    counted = (
+        examples.select("toxic", word)
         .where("length(word) BETWEEN 1 AND 64")
         .groupBy("word")
         .agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
-        .where(F.col("bad") > toxic_share * (F.col("bad") + F.col("good")))
-        .withColumn("evidence", evidence("bad", toxic_share) + evidence("good", 1 - toxic_share))
-        .orderBy(F.desc("evidence"), "word")
-        .take(count)
     )
-    # With few examples nothing is sure, and the best words there are must do.
-    return {
-        row.word: math.log((row.bad / toxic_share + 1) / (row.good / (1 - toxic_share) + 1))
-        for row in ranked
-        if row.evidence >= min(SURE_EVIDENCE, ranked[0].evidence / 8)
-    }
+    with staged(examples.sparkSession, counted) as counts:
+        odds = _telling_words(counts, landmarks - landmarks // 4)
+        if not odds:
+            return None
+        weights = np.array(list(odds.values()))
+        telling = ToxicityModel(Landmarks(list(odds)), weights, 0.0)
+        others = counts.where((F.col("good") > 1) & ~F.col("word").isin(list(odds)))
+        confusion = in_chunks(telling.margins, "double")("word") * F.ln("good")
+        ranked = others.withColumn("confusion", confusion).orderBy(F.desc("confusion"), "word")
+        harmless = [row.word for row in ranked.take(landmarks // 4)]
+    padded = np.r_[weights, np.zeros(len(harmless))]
+    return ToxicityModel(Landmarks([*odds, *harmless]), padded, -weights.max() / 2)
 
 
 def _sampled_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -201,24 +235,24 @@ def train_toxicity(
     landmarks: int = LANDMARKS,
     rounds: int = ROUNDS,
     penalty: float = PENALTY,
+    false_alarms: float = FALSE_ALARMS,
 ) -> ToxicityModel:
     """Fit a model to the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     At most ``examples_per_class`` texts of each label are used, chosen by the hash of their id. In
-    each of the ``rounds``, up to two vectors of ``landmarks`` numbers are collected for each.
+    each of the ``rounds``, up to two vectors of ``landmarks`` numbers are collected for each. At
+    the end the bias is lowered if over ``false_alarms`` of the clean examples would count as toxic.
 
     Null labels and null ids are left out. An id counts once, with its greatest text, and as toxic
     if any of its labels says so. Without examples of both kinds, or without a word that tells them
     apart, all texts get one score: toxic if most examples are, and otherwise clean.
     """
     with staged(docs.sparkSession, _sampled_examples(docs, labels, examples_per_class)) as examples:
-        bad, total = examples.agg(F.count_if("toxic"), F.count("*")).first()
-        odds = _telling_words(examples, bad / total, landmarks) if 0 < bad < total else {}
-        if not odds:
-            return ToxicityModel(Landmarks([""]), np.zeros(1), 1.0 if 2 * bad > total else -1.0)
+        model = _first_guess(examples, landmarks)
+        if model is None:
+            mostly_toxic = examples.selectExpr("2 * count_if(toxic) > count(*)").first()[0]
+            return ToxicityModel(Landmarks([""]), np.zeros(1), 1.0 if mostly_toxic else -1.0)
 
-        guess = np.array(list(odds.values()))
-        model = ToxicityModel(Landmarks(list(odds)), guess, -guess.max() / 2)
         nystrom, clean = _nystrom_map(model.landmarks), []
         for _ in range(rounds):
             lessons = in_chunks(model.lessons, "array<array<float>>")("text", "toxic")
@@ -230,9 +264,12 @@ def train_toxicity(
             clean.append(features[~toxic])
             rows = np.vstack([features[toxic], *clean])
             signs = np.where(np.arange(len(rows)) < toxic.sum(), 1, -1)
-            weights, bias = fit_svm(rows, signs, penalty)
-            model = replace(model, weights=nystrom @ weights, bias=bias)
-        return model
+            weights = nystrom @ fit_svm(rows, signs, penalty)
+            model = replace(model, weights=weights, bias=CLEAN_MARGIN)
+
+        margins = examples.where("NOT toxic").select(in_chunks(model.margins, "double")("text"))
+        excess = np.quantile(margins.toArrow()[0], 1 - false_alarms, method="lower") + 1e-3
+        return replace(model, bias=model.bias - max(excess, 0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

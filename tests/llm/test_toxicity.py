@@ -18,7 +18,7 @@ from tellerlake.llm.corpus import read_table
 from tellerlake.llm.string_kernel import GAP_DECAY, MOST_GAPS, Landmarks
 from tellerlake.llm.toxicity import fit_svm, score_toxicity, train_toxicity
 from tests.building import frame
-from tests.llm.texts import by_id, corpus
+from tests.llm.texts import by_id, corpus, prose
 
 INSULTS = ["nitwit", "blockhead", "numbskull", "dunce"]
 PLAIN = "you are the such a what with night block head number skill dance once white my".split()
@@ -46,8 +46,8 @@ def test_the_kernel_is_the_weighted_count_of_shared_subsequences():
 
 def test_the_svm_finds_the_widest_margin():
     features = np.array([[0.0, 0], [0, 5], [-3, 1], [2, 0], [2, 5], [9, 9]])
-    weights, bias = fit_svm(features, np.array([-1, -1, -1, 1, 1, 1]), 1e4)
-    assert np.allclose([*weights, bias], [1, 0, -1], atol=0.01)
+    weights = fit_svm(features, np.array([-1, -1, -1, 1, 1, 1]), 1e4)
+    assert np.allclose(weights, [1, 0], atol=0.01)
 
 
 def test_disguised_insults_are_found_after_training_on_plain_sentences(spark):
@@ -70,6 +70,18 @@ def test_disguised_insults_are_found_after_training_on_plain_sentences(spark):
     assert by_id(scored, "predicted") == [1] * len(toxic) + [0] * len(clean)
 
 
+def test_long_toxic_examples_do_not_make_ordinary_words_suspect(spark):
+    def text(seed: int, words: int) -> str:
+        return ". ".join(prose((seed, n), 10) for n in range(words // 10))
+
+    examples = [f"{text(n, 900)} nitwit" if n < 150 else text(n, 100) for n in range(450)]
+    labels = frame(spark, "doc_id long, toxic int", [(n, int(n < 150)) for n in range(450)])
+    model = train_toxicity(corpus(spark, examples), labels)
+    unseen = [f"nitwit {text(999, 100)}", "", *(text(n, 100) for n in range(500, 700))]
+    toxic, empty, *clean = by_id(score_toxicity(corpus(spark, unseen), model), "predicted")
+    assert (toxic, empty) == (1, 0) and sum(clean) <= 6
+
+
 @pytest.mark.parametrize(
     ("labels", "expected"),
     [([], 0), ([(0, None), (None, 1)], 0), ([(0, 1), (0, 0), (2, 1)], 1), ([(0, 1), (1, 0)], 0)],
