@@ -27,7 +27,7 @@ from tellerlake.llm.spans import covered, cut_out, merged
 from tellerlake.llm.suffix_trees import ANCHORS, CODE_DIGITS, DIGIT_BITS, anchors, repeats_in_group
 from tellerlake.operators.joins import lookup
 from tellerlake.session import shuffle_partitions
-from tellerlake.sources.scratch import discard, materialize
+from tellerlake.sources.scratch import materialize, superseding
 
 WINDOW_WORDS = 35
 GROUP_SUFFIXES = 30_000
@@ -48,15 +48,14 @@ def partition_by_prefix(counts: DataFrame, capacity: int) -> DataFrame:
     totals = prefixes.groupBy("prefix").agg(F.sum("count").alias("total"))
     crowded = materialize(totals.where(F.col("total") > capacity))
     # Whatever a crowded prefix starts with is crowded too, so counting them gives the length.
-    groups = materialize(
+    groups = (
         lookup(prefixes, crowded, ["prefix"], spread_by="code")
         .groupBy("code", "count")
         .agg(F.count("total").alias("digits"))
         .select("code", _prefix("digits"), F.ceil(F.col("count") / capacity))
         .toDF("code", "prefix", "pieces")
     )
-    discard(crowded)
-    return groups
+    return superseding([crowded], groups)
 
 
 def _grouped_suffixes(texts: DataFrame, window: int, group_suffixes: int) -> DataFrame:
@@ -67,20 +66,20 @@ def _grouped_suffixes(texts: DataFrame, window: int, group_suffixes: int) -> Dat
     share = (counts.agg(F.sum("count")).first()[0] or 0) // shuffle_partitions(texts.sparkSession)
     groups = partition_by_prefix(counts, min(group_suffixes, max(share, SMALL_GROUP)))
     group = F.xxhash64("prefix", F.pmod(F.xxhash64("key", "start"), F.col("pieces")))
-    wanted = materialize(
+    wanted = (
         lookup(suffixes, groups, ["code"], "inner", spread_by="key")
         .withColumns({"group": group, "piece": F.col("pieces") > 1})
         .groupBy("key")
         .agg(F.collect_set(F.struct("group", "piece", "start", "lead", "length")).alias("suffixes"))
     )
-    discard(suffixes, counts, groups)
-    return wanted
+    return superseding([suffixes, counts, groups], wanted)
 
 
 def _searched(leaves: DataFrame, window: int) -> DataFrame:
     rest = StructType.fromDDL("start int, end int, fragment string")
     returns = StructType([leaves.schema["key"], *rest])
-    return leaves.groupBy("group").applyInArrow(lambda rows: repeats_in_group(window, rows), returns)
+    groups = leaves.groupBy("group")
+    return groups.applyInArrow(lambda group: repeats_in_group(window, group), returns)
 
 
 def find_repeats(
@@ -94,26 +93,23 @@ def find_repeats(
     fragment = F.expr("concat_ws(' ', slice(words, start + 1, length))").alias("fragment")
     # Two copies of a row show that it is repeated, and more would overfill its groups.
     copy = F.expr("row_number() OVER (PARTITION BY key ORDER BY key)")
+    copies = texts.withColumn("copy", copy).where("copy <= 2")
+    # Storing these frees the shuffle of the whole corpus before that of the fragments begins.
+    suspects = superseding([wanted], copies.join(wanted, "key"))
     leaves = (
-        texts.withColumn("copy", copy)
-        .where("copy <= 2")
-        .join(wanted, "key")
-        .select("key", "suffixes", F.explode(F.array(matches_of(F.col("text")))).alias("words"))
+        suspects.withColumn("words", F.explode(F.array(matches_of(F.col("text")))))
         .select("key", "words", F.inline("suffixes"))
         .select("group", "piece", "key", "start", "lead", fragment)
     )
-    found = materialize(_searched(leaves, window))
+    found = superseding([suspects], _searched(leaves, window))
     spans = found.where("fragment IS NULL")
     passed = found.where("fragment IS NOT NULL")
     if windows := passed.count():
         group = F.pmod(F.xxhash64("fragment"), F.lit(math.ceil(windows / SMALL_GROUP)))
         whole = {"group": group, "piece": F.lit(False), "lead": F.lit(0)}
         spans = spans.union(_searched(passed.withColumns(whole), window))
-    repeats = materialize(
-        spans.groupBy("key").agg(merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    )
-    discard(wanted, found)
-    return repeats
+    united = merged(F.collect_set(F.struct("start", "end"))).alias("spans")
+    return superseding([found], spans.groupBy("key").agg(united))
 
 
 def remove_repeats(
