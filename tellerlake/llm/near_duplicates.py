@@ -4,14 +4,15 @@ Texts that share a sketch meet in a bucket. The classes are those that aligning
 bucket would give, but those pairs are never made, and no bucket is capped:
 
 1. Texts with the same words become one node.
-2. Each member of a bucket is aligned with the bucket's most central member. That takes linear work
-   and joins a family of copies, however large.
-3. Where a bucket still holds several classes, those outside its largest class are compared with
-   the rest in tiles of a bounded size. An exact bound on short bitmaps rules out most members, and
-   only the others have their texts fetched and aligned.
+2. Each member of a bucket is aligned with the bucket's most central member, and joins the *family*
+   of the most central one that it matches. That takes linear work, however large the family.
+3. Where a bucket holds several families, those outside its largest are compared with the rest in
+   tiles of a bounded size. An exact bound on short bitmaps rules out most members, and only the
+   others have their texts fetched and aligned.
+4. The classes are the connected components of all these links.
 
 Tiles grow with the product of a bucket's two parts. One that would need many, as shared boilerplate
-makes them, first loses the members that have too few k-mers in common with any other class.
+makes them, first loses the members that have too few k-mers in common with any other family.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tellerlake.llm.batches import in_chunks
 from tellerlake.llm.corpus import row_key, spare_name, unicode_text, with_fields, with_findings
 from tellerlake.llm.order_minhash import OrderMinHash
 from tellerlake.operators.graph import connected_components
-from tellerlake.operators.joins import lookup
+from tellerlake.operators.joins import hot_keys, lookup, salted_join
 from tellerlake.sources.scratch import discard, materialize, superseding
 
 # A block has about this many k-mers, counting some more for each member; a tile has two blocks.
@@ -34,7 +35,9 @@ MANY_TILES = 100
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    """For each ``node`` that shares a ``bucket``: that bucket's most central node, as ``pivot``."""
+    """For each ``node`` that shares a ``bucket``: its most central node as ``pivot``, and that
+    one's ``centrality``. Stored.
+    """
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = materialize(entries.groupBy("bucket").count().where("count > 1"))
     # The original of a family shares more sketches than any of its edited copies does.
@@ -44,14 +47,14 @@ def _members(nodes: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("centrality"), F.collect_set("bucket").alias("buckets"))
     )
     shared = ranked.select("node", "centrality", F.explode("buckets").alias("bucket"))
-    central = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
-    pivots = materialize(shared.groupBy("bucket").agg(central))
+    central = F.expr("max(struct(centrality, node AS pivot)) AS central")
+    pivots = materialize(shared.groupBy("bucket").agg(central).select("bucket", "central.*"))
     members = lookup(shared.drop("centrality"), pivots, ["bucket"], spread_by="node")
     return superseding([sizes, ranked, pivots], members)
 
 
 def _links_to_pivots(others: DataFrame, texts: DataFrame, scheme: OrderMinHash) -> DataFrame:
-    pairs = others.select("pivot", "node").distinct()
+    pairs = others.select("pivot", "centrality", "node").distinct()
     both = lookup(
         pairs.join(texts.select("node", "text"), "node"),
         texts.selectExpr("node AS pivot", "text AS pivot_text"),
@@ -61,16 +64,16 @@ def _links_to_pivots(others: DataFrame, texts: DataFrame, scheme: OrderMinHash)
         skewed_like=others,
     )
     verified = in_chunks(scheme.verified, "boolean").asNondeterministic()
-    return both.where(verified("text", "pivot_text")).selectExpr("pivot AS src", "node AS dst")
+    return materialize(both.where(verified("text", "pivot_text")).drop("text", "pivot_text"))
 
 
 def _layouts(members: DataFrame, block_kmers: int) -> DataFrame:
-    """For each bucket of several components, the blocks ``inside`` and ``outside`` the largest."""
-    weights = members.groupBy("bucket", "component").agg(
+    """For each bucket of several families, the blocks ``inside`` and ``outside`` the largest."""
+    weights = members.groupBy("bucket", "family").agg(
         F.sum(F.col("length") + MEMBER_KMERS).alias("weight"), F.min("length").alias("shortest")
     )
     layouts = weights.groupBy("bucket").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("largest"),
+        F.max(F.struct("weight", "family"))["family"].alias("largest"),
         F.ceil(F.max("weight") / block_kmers).alias("inside"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_kmers).alias("outside"),
         F.min("shortest").alias("shortest"),
@@ -81,9 +84,9 @@ def _layouts(members: DataFrame, block_kmers: int) -> DataFrame:
 def _thinned(
     members: DataFrame, crowded: DataFrame, texts: DataFrame, scheme: OrderMinHash
 ) -> DataFrame:
-    """Without those members of crowded buckets that cannot align with another component. Stored."""
+    """Without those members of crowded buckets that cannot align with another family. Stored."""
     marked = lookup(members, crowded.select("bucket", "shortest"), ["bucket"], spread_by="node")
-    nodes = marked.where("shortest IS NOT NULL").select("node", F.xxhash64("component")).distinct()
+    nodes = marked.where("shortest IS NOT NULL").select("node", F.xxhash64("family")).distinct()
     kmer = F.explode(in_chunks(scheme.listed, "array<long>")("text")).alias("kmer")
     kmers = materialize(texts.join(nodes.toDF("node", "part"), "node").select("node", "part", kmer))
     common = kmers.groupBy("kmer").agg(F.expr("min(part) != max(part) AS shared")).where("shared")
@@ -100,10 +103,10 @@ def _thinned(
 def _tiled(members: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each member of a bucket with a layout, once for every ``tile`` of its ``block``.
 
-    The members outside the largest component fill the first blocks, and a tile pairs one of these
+    The members outside the largest family fill the first blocks, and a tile pairs one of these
     with itself or any later block.
     """
-    block = "if(component = largest, outside + pmod(draw, inside), pmod(draw, outside))"
+    block = "if(family = largest, outside + pmod(draw, inside), pmod(draw, outside))"
     partners = "explode(sequence(0, outside - 1 + if(block < outside, inside, 0)))"
     return (
         lookup(members, layouts, ["bucket"], "inner", spread_by="node")
@@ -115,11 +118,11 @@ def _tiled(members: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def _links_in_tiles(tiled: DataFrame, texts: DataFrame, scheme: OrderMinHash) -> DataFrame:
-    """Links between components, as ``src`` and ``dst``."""
+    """Links between families, as ``src`` and ``dst``."""
 
     def gathered(rows: DataFrame, *more: str) -> DataFrame:
-        part = F.xxhash64("component").alias("part")
-        member = F.struct("length", "node", "component", part, "block", "parities", *more)
+        part = F.xxhash64("family").alias("part")
+        member = F.struct("length", "node", "family", part, "block", "parities", *more)
         return rows.groupBy("tile").agg(F.sort_array(F.collect_list(member)).alias("members"))
 
     screened = in_chunks(scheme.screened, "array<int>")("members")
@@ -129,7 +132,7 @@ def _links_in_tiles(tiled: DataFrame, texts: DataFrame, scheme: OrderMinHash) ->
         .selectExpr("tile", "inline(transform(places, place -> members[place]))")
     )
     linked = in_chunks(scheme.linked, "array<array<int>>")("members")
-    ends = "struct(members[link[0]].component AS src, members[link[1]].component AS dst)"
+    ends = "struct(members[link[0]].family AS src, members[link[1]].family AS dst)"
     return (
         gathered(hopeful.join(texts.select("node", "text"), "node"), "text")
         .withColumn("links", linked)
@@ -137,17 +140,9 @@ def _links_in_tiles(tiled: DataFrame, texts: DataFrame, scheme: OrderMinHash) ->
     )
 
 
-def _merged(rows: DataFrame, components: DataFrame, spread_by: str) -> DataFrame:
-    """Rename each row's ``component`` to the one that it has become part of, if any."""
-    renaming = components.selectExpr("node AS component", "component AS merged")
-    joined = lookup(rows, renaming, ["component"], spread_by=spread_by)
-    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
-
-
-def _mergers(
+def _links_between_families(
     unsettled: DataFrame, texts: DataFrame, scheme: OrderMinHash, block_kmers: int
 ) -> DataFrame:
-    """The components of the links between different components that share a bucket. Stored."""
     members = materialize(unsettled)
     layouts = _layouts(members, block_kmers)
     crowded = layouts.where(f"outside * (outside + inside) >= {MANY_TILES}")
@@ -156,9 +151,7 @@ def _mergers(
         members = _thinned(members, crowded, texts, scheme)
         layouts = _layouts(members, block_kmers)
         spent += [members, layouts]
-    mergers = connected_components(_links_in_tiles(_tiled(members, layouts), texts, scheme))
-    discard(*spent)
-    return mergers
+    return superseding(spent, _links_in_tiles(_tiled(members, layouts), texts, scheme))
 
 
 def _classes(docs: DataFrame, scheme: OrderMinHash, block_kmers: int) -> DataFrame:
@@ -178,19 +171,23 @@ def _classes(docs: DataFrame, scheme: OrderMinHash, block_kmers: int) -> DataFra
     involved = involved.join(members.select("node").distinct(), "node")
     outline = in_chunks(scheme.outlined, "length long, parities binary")("text")
     texts = materialize(with_fields(involved, outline))
-    families = connected_components(_links_to_pivots(others, texts, scheme))
+    matches = _links_to_pivots(others, texts, scheme)
 
-    outlines = texts.drop("text").join(families.drop("size"), "node", "left")
-    outlines = outlines.withColumn("component", F.coalesce("component", "node"))
+    heads = matches.groupBy("node").agg(F.expr("max(struct(centrality, pivot)).pivot AS family"))
+    outlines = texts.drop("text").join(heads, "node", "left")
+    outlines = outlines.withColumn("family", F.coalesce("family", "node"))
     unsettled = others.select("bucket", "node").join(outlines, "node")
-    mergers = _mergers(unsettled, texts, scheme, block_kmers)
+    bridges = _links_between_families(unsettled, texts, scheme, block_kmers)
+    discard(members, texts)
 
-    leaders = _merged(nodes.selectExpr("digest", "node AS component"), families, "digest")
-    leaders = _merged(leaders, mergers, "digest")
-    leaders = superseding([nodes, members, texts, families, mergers], leaders)
+    components = connected_components(bridges.union(matches.select("pivot", "node")))
+    leaders = nodes.join(components, "node", "left")
+    leaders = leaders.selectExpr("digest", "coalesce(component, node) AS component")
     copies = sketches.select("key", "digest")
-    classes = lookup(copies.distinct(), leaders, ["digest"], spread_by="key", skewed_like=copies)
-    return superseding([sketches, leaders], classes.drop("digest"))
+    classes = salted_join(
+        copies.distinct(), leaders, ["digest"], "inner", "key", hot_keys(copies, ["digest"])
+    )
+    return superseding([sketches, nodes, matches, bridges, components], classes.drop("digest"))
 
 
 def near_duplicate_classes(
