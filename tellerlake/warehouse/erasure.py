@@ -17,7 +17,7 @@ from tellerlake.session import side_by_side
 from tellerlake.sources.tables import RESTATED, PartitionedTable
 from tellerlake.warehouse import contents
 from tellerlake.warehouse.layout import DIMENSIONS, Warehouse
-from tellerlake.warehouse.refresh import refresh_kpis
+from tellerlake.warehouse.refresh import FLOWS, refresh_kpis
 from tellerlake.warehouse.run import Run
 
 PERSONAL_FEEDS = (CUSTOMERS, ACCOUNTS, TRANSACTIONS)
@@ -79,4 +79,6 @@ def erase_former_customers(run: Run, cutoff: date) -> None:
     side_by_side(house.spark, steps)
     listed.clear()
     refresh_kpis(house)
+    # The copy that the refresh has just left still has the erased accounts' flows.
+    house.kpi(FLOWS).replace(house.kpi(FLOWS).read())
     house.publish()

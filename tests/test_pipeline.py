@@ -301,12 +301,11 @@ A3,C2,B1,Savings,Closed,2020-01-01,2024-01-01""",
     cli.main(run, spark)
     with patch.object(AppendTable, "rewrite", side_effect=OSError), pytest.raises(OSError):
         cli.main(erase, spark)
-    cli.main(erase, spark)
-    cli.main(run, spark)
-
-    stored = [file for file in tmp_path.rglob("*.parquet") if "seen_" not in str(file)]
-    values = "".join(str(pq.ParquetFile(file).read().to_pylist()) for file in stored)
-    assert "here@" in values and not re.search("gone|C1|A1|A2|T1|T2", values)
+    for command in (erase, run):
+        cli.main(command, spark)
+        stored = [file for file in tmp_path.rglob("*.parquet") if "seen_" not in str(file)]
+        values = "".join(str(pq.ParquetFile(file).read().to_pylist()) for file in stored)
+        assert "here@" in values and not re.search("gone|C1|A1|A2|T1|T2", values)
     assert tuples(spark.table("erasing_gold.gold_fact_transactions"), "transaction_id") == [("T3",)]
     assert tuples(spark.table("erasing_gold.gold_dim_customer"), "customer_id") == [("C2",)]
     assert tuples(spark.table("erasing_gold.kpi_account_outflow_inflow")) == [("A3", 0, 5, 0)]
