@@ -68,7 +68,8 @@ def resource_record(name: str, url: str, html: bytes, captured: datetime) -> byt
 def pack_archives(pages: DataFrame, captured: datetime, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Turn ``page_id``, ``url`` and ``html`` into compressed archives: ``file`` and ``content``.
 
-    Every row becomes a record. A null address is ``about:blank``, and a null page is empty.
+    Every row becomes a record, however long or often repeated. A null address is ``about:blank``,
+    and a null page is empty. Other columns are ignored, and no pages give no archives.
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,6 +71,7 @@ def test_packed_pages_read_back_alike_from_rows_and_from_files(spark, tmp_path):
     rows += [(3, "http://long.test", prose(1, 100_000))] * 2
     pages = frame(spark, "page_id long, url string, html string", rows).selectExpr("*", "1 AS file")
     files = tuples(pack_archives(pages, NOON, file_bytes=100_000))
+    assert pack_archives(pages.limit(0), NOON).isEmpty()
     for name, content in files:
         (tmp_path / name).write_bytes(content)
     assert len(files) > 1 and nested.encode() in gzip.decompress(files[0][1])
