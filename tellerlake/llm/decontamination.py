@@ -23,8 +23,8 @@ WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 BROADCAST_WINDOWS = 2_000_000
 
-# Words are parted by all of ASCII but its letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Words are parted by all of ASCII but its letters and digits. A list matches faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
