@@ -8,7 +8,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"\x20\x09-\x0D"
+# Java matches listed characters by one table lookup, but each range by a call of its own.
+WHITE_SPACE = r" \t\n\x0B\f\r"
 WORD = f"[^{WHITE_SPACE}]+"
 
 

@@ -8,38 +8,44 @@ the order of rejections per unit of time. The order never changes which document
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.corpus import WORD, let, matches_of, whole_text, with_fields
+from tellerlake.llm.corpus import WHITE_SPACE, WORD, let, matches_of, whole_text, with_fields
 
 SAMPLE_ROWS = 2_000
 
 Measures = Mapping[str, Column]
 
 
+def _recurring(entries: Column, kind: Callable[[Column], Column]) -> Column:
+    """The entries whose kind another has too. They must sort by their kind first."""
+
+    def tied(ordered: Column, entry: Column, n: Column) -> Column:
+        return kind(entry).isin(kind(F.get(ordered, n - 1)), kind(F.get(ordered, n + 1)))
+
+    return let(F.sort_array(entries), lambda ordered: F.filter(ordered, partial(tied, ordered)))
+
+
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a run of three that the text has more than once."""
 
-    def covered(ordered: Column) -> Column:
-        # Each entry is a run followed by its place, so equal runs are neighbours once sorted.
-        repeated = let(
-            F.transform(ordered, lambda entry: F.substring_index(entry, " ", 3)),
-            lambda runs: F.filter(
-                ordered, lambda _, n: runs[n].isin(F.get(runs, n - 1), F.get(runs, n + 1))
-            ),
-        )
-        starts = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
-        places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
-        return F.size(F.array_distinct(places))
-
-    entries = F.transform(
-        F.slice(words, 3, F.size(words)),
-        lambda third, n: F.concat_ws(" ", words[n], words[n + 1], third, n.cast("string")),
-    )
-    return let(F.sort_array(entries), covered)
+    def hashed(third: Column, n: Column) -> Column:
+        return F.shiftleft(F.hash(words[n], words[n + 1], third).cast("long"), 32) + n
+
+    def spelled(entry: Column) -> Column:
+        start = F.pmod(entry, F.lit(1 << 32)).cast("int") + 1
+        return F.struct(F.slice(words, start, 3).alias("run"), start.alias("start"))
+
+    # Sorting numbers, each a run's hash and place, leaves few runs to be sorted by their words.
+    numbers = F.transform(F.slice(words, 3, F.size(words)), hashed)
+    suspects = _recurring(numbers, lambda entry: F.shiftright(entry, 32))
+    starts = _recurring(F.transform(suspects, spelled), lambda entry: entry.run)["start"]
+    places = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
+    return F.size(F.array_distinct(places))
 
 
 def measures(text: Column, words: Column) -> dict[str, Column]:
@@ -52,7 +58,7 @@ def measures(text: Column, words: Column) -> dict[str, Column]:
         "n_lines": F.size(lines),
         "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
         "n_repeat_words": _repeat_words(words),
-        "n_letter_words": F.regexp_count(text, F.lit(r"\p{L}\S*")),
+        "n_letter_words": F.regexp_count(text, F.lit(rf"\p{{L}}[^{WHITE_SPACE}]*")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
     }
     return {name: count.cast("long") for name, count in counts.items()}
@@ -72,7 +78,7 @@ RULES = (
     REPEATED_WORDS,
     Rule("repeated_lines", lambda m: 100 * m["n_dup_lines"] > 50 * m["n_lines"]),
     Rule("many_symbols", lambda m: 100 * m["n_symbols"] > 10 * m["n_words"]),
-    Rule("odd_word_length", lambda m: ~m["word_chars"].between(3 * m["n_words"], 10 * m["n_words"])),
+    Rule("word_length", lambda m: ~m["word_chars"].between(3 * m["n_words"], 10 * m["n_words"])),
     Rule("few_letters", lambda m: 100 * m["n_letter_words"] < 80 * m["n_words"]),
     Rule("shouting", lambda m: 100 * m["n_capitals"] > 50 * m["word_chars"]),
 )

@@ -63,7 +63,7 @@ def test_each_rule_rejects_from_its_edge_on(spark):
         mixed("", 20): None,
         mixed("", 21): "few_letters",
         mixed("seventh", 100): None,
-        mixed("eleventh", 100): "odd_word_length",
+        mixed("eleventh", 100): "word_length",
         prose(1, 100).upper(): "shouting",
     }
     judged = quality_rules.judge_quality(corpus(spark, cases))
