@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.dates import month_start
@@ -15,8 +15,8 @@ from tellerlake.plans import terms
 # 2^14 registers: at most 16 KB a sketch, for a standard error of 0.8%.
 REGISTER_BITS = 14
 
-# Quantiles are within one part in this many of the rank asked for.
-RANK_ACCURACY = 10_000
+# A KLL sketch of this size takes at most 400 KB, and 99 of 100 ranks are off by less than 0.02%.
+QUANTILE_SKETCH_SIZE = 16_384
 
 # A frequent-items sketch of this many entries miscounts by less than 0.04% of all values.
 TRACKED_VALUES = 10_000
@@ -54,15 +54,17 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 
 def amount_quantiles(fact: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """Completed amounts at some percentiles, per transaction type and currency."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    amounts = F.percentile_approx("amount", fractions, RANK_ACCURACY)
+    fractions = F.lit([percentile / 100 for percentile in percentiles])
+    amounts = F.kll_sketch_get_quantile_double("sketch", fractions)
     return (
         fact.where(terms.is_completed() & is_finite(F.col("amount")))
+        .withColumn("merger", _merger())
+        .groupBy("transaction_type", "currency", "merger")
+        .agg(F.kll_sketch_agg_double("amount", QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("transaction_type", "currency")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.map_from_arrays(F.lit(list(percentiles)), amounts).alias("amounts"),
-        )
+        .agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("row_count", F.kll_sketch_get_n_double("sketch"))
+        .withColumn("amounts", F.map_from_arrays(F.lit(list(percentiles)), amounts))
         .selectExpr("*", "explode(amounts) AS (percentile, approx_amount)")
         .select("transaction_type", "currency", "percentile", "row_count", "approx_amount")
     )
