@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -162,21 +162,35 @@ _ANY_FORMAT = re.compile(
 _HINT = re.compile("[0-9@]")
 
 
+def _confirmed(match: re.Match[str] | None, cipher: Feistel) -> tuple[re.Match[str], str] | None:
+    """The longest reading of a match that passes its check, and that one's pseudonym."""
+    while match:
+        try:
+            return match, FORMATS[match.lastgroup].permute(match[match.lastgroup], cipher)
+        except ValueError:
+            # The next word may look like part of the value, as "EUR" does after an account number.
+            shorter = match.start() + len(match[0].rpartition(" ")[0])
+            match = _ANY_FORMAT.match(match.string, match.start(), shorter)
+    return None
+
+
 def rewrite(text: str, cipher: Feistel) -> tuple[str, Counter[str]]:
     """A text with every confirmed value permuted, and how many there were of each kind."""
     found: Counter[str] = Counter()
 
-    def replaced(match: re.Match[str]) -> str:
-        kind = match.lastgroup
-        try:
-            pseudonym = FORMATS[kind].permute(match[kind], cipher)
-        except ValueError:
-            return match[0]
-        found[kind] += 1
-        return match[0].removesuffix(match[kind]) + pseudonym
-
-    lines = text.split("\n")
-    lines = [_ANY_FORMAT.sub(replaced, line) if _HINT.search(line) else line for line in lines]
+    def pieces(line: str) -> Iterator[str]:
+        copied = searched = 0
+        while proposal := _ANY_FORMAT.search(line, searched):
+            # A true value may start inside a look-alike.
+            searched = proposal.start() + 1
+            if confirmed := _confirmed(proposal, cipher):
+                match, pseudonym = confirmed
+                found[match.lastgroup] += 1
+                yield line[copied : match.start(match.lastgroup)] + pseudonym
+                copied = searched = match.end()
+        yield line[copied:]
+
+    lines = ["".join(pieces(line)) if _HINT.search(line) else line for line in text.split("\n")]
     return "\n".join(lines), found
 
 
@@ -191,8 +205,9 @@ def _rewritten(cipher: Feistel, texts: pa.Array) -> pa.StructArray:
 def pseudonymize(docs: DataFrame, key: bytes, reverse: bool = False) -> DataFrame:
     """Rewrite ``text``, and add a count ``n_<kind>`` for each of the ``FORMATS``.
 
-    With ``reverse``, the same key restores the original values. Names and street addresses are
-    not looked for, and dates are those from 1900 to 2099.
+    With ``reverse``, the same key restores the original values, unless a pseudonym and the word
+    beside it happen to pass for one account number. Names and street addresses are not looked for,
+    and dates are those from 1900 to 2099.
 
     A null text stays null and an empty one empty, with counts of 0. Every text keeps its length,
     however great. Each row is rewritten by itself, whatever its id and however often it occurs.
