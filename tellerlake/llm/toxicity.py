@@ -1,13 +1,13 @@
 """Scoring toxicity with a support vector machine on a subsequence string kernel.
 
 The kernel of two sentences is the sum of the word kernel in ``string_kernel`` over their pairs of
-words. The Nyström method turns it into a few hundred features by way of landmark words, and a
-linear SVM is fitted to those. A text scores as its worst sentence, in one pass without a shuffle.
+distinct words. The Nyström method turns it into a few hundred features by way of landmark words,
+and a linear SVM is fitted to those. A text scores as its worst sentence, without a shuffle.
 
 A label may be for one sentence or for a longer text. All sentences of a clean text are clean, and a
 toxic text has at least one that is not. Training alternates between refitting and, in Spark,
-picking one sentence of each text: the hardest clean one, or the first that passes for toxic. The
-latter is also learned with a character put into its worst word.
+picking one sentence of each text: the hardest clean one, or the first that is surely toxic. The
+latter is also learned with a character put into each of its words.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ PENALTY = 30.0
 FALSE_ALARMS = 0.01
 # The margin of a sentence that resembles no landmark.
 CLEAN_MARGIN = -1.0
+# The margin from which the SVM has no loss on a toxic sentence.
+SURE_MARGIN = 1.0
 # The log-likelihood ratio that makes a word a landmark; chance gives it to one word in 10,000.
 LEAST_EVIDENCE = 7.0
 SENTENCE_WORDS = 40
@@ -50,33 +52,44 @@ def _closed_up() -> Column:
     return F.regexp_replace(unicode_text(), _SPACED_OUT, "")
 
 
-def _disguised(sentence: list[str], at: int) -> list[str]:
-    """A sentence with a character put inside one word. The sentence decides which, and where."""
-    fillers, word = ascii_lowercase + digits, sentence[at]
-    draw, filler = divmod(zlib.crc32(" ".join(sentence).encode()), len(fillers))
-    place = 1 + draw % max(len(word) - 1, 1)
-    return [*sentence[:at], word[:place] + fillers[filler] + word[place:], *sentence[at + 1 :]]
+def _disguised(sentence: list[str]) -> list[str]:
+    """A sentence with a character put inside each word. Its words decide which, and where.
+
+    If one insult were left plain, the model would have no need to recognize the others.
+    """
+    fillers, seed = ascii_lowercase + digits, zlib.crc32(" ".join(sentence).encode())
+
+    def padded(word: str) -> str:
+        draw, filler = divmod(zlib.crc32(word.encode(), seed), len(fillers))
+        place = 1 + draw % (len(word) - 1)
+        return word[:place] + fillers[filler] + word[place:]
+
+    return [padded(word) if len(word) > 1 else word for word in sentence]
 
 
 class _Sentences:
     """Texts as runs of lower-case words without punctuation, ended by a stop or a line break.
 
-    Every text ends on a word without characters, so that each has at least one sentence.
+    Every text ends on a word without characters, so that each has at least one sentence. A word
+    counts once in a sentence, or else repeating a harmless one would add up to an insult.
     """
 
     def __init__(self, texts: pa.Array):
         closed = pc.binary_join_element_wise(pc.replace_substring(texts, "\n", ". "), ".", " ")
-        tokens, self.text_bounds = split_words(closed)
+        tokens, text_bounds = split_words(closed)
         spellings, token = tokens.dictionary, tokens.indices.to_numpy()
         bare = pc.replace_substring_regex(pc.utf8_lower(spellings), r"[^\pL\pN]+", "")
         bare = bare.dictionary_encode()
-        self.vocabulary, self.words = bare.dictionary, bare.indices.to_numpy()[token]
+        self.vocabulary, words = bare.dictionary, bare.indices.to_numpy()[token]
         closing = pc.match_substring_regex(spellings, "[.!?]$").to_numpy(zero_copy_only=False)
         opens = np.r_[True, closing[token]]
         bounds = np.flatnonzero(opens)
         for long in np.flatnonzero(np.diff(bounds) > SENTENCE_WORDS):
             opens[bounds[long] : bounds[long + 1] : SENTENCE_WORDS] = True
-        self._bounds = np.flatnonzero(opens)
+        uses = np.cumsum(opens[:-1]) * len(self.vocabulary) + words
+        kept = np.sort(np.unique(uses, return_index=True)[1])
+        self.words, self.text_bounds = words[kept], np.searchsorted(kept, text_bounds)
+        self._bounds = np.searchsorted(kept, np.flatnonzero(opens))
         self._firsts = np.searchsorted(self._bounds, self.text_bounds)
 
     def highest(self, word_scores: np.ndarray) -> np.ndarray:
@@ -116,11 +129,12 @@ class ToxicityModel:
         """For each text, the kernels of the sentences to learn from with the landmarks."""
         sentences, toxic = _Sentences(texts), toxic.to_numpy(zero_copy_only=False)
         scores, spellings = self._word_scores(sentences.vocabulary), sentences.vocabulary
-        chosen = []
-        for words, bad in zip(sentences.picked(scores, np.where(toxic, -self.bias, np.inf)), toxic):
+        # A word that barely passes by chance would otherwise be picked, and so confirm itself.
+        chosen, enough = [], np.where(toxic, SURE_MARGIN - self.bias, np.inf)
+        for words, bad in zip(sentences.picked(scores, enough), toxic):
             chosen.append(spelled := spellings.take(words).to_pylist())
             if bad:
-                chosen.append(_disguised(spelled, scores[words].argmax()))
+                chosen.append(_disguised(spelled))
         kernel = self.landmarks.matrix([word for sentence in chosen for word in sentence])
         sums = np.add.reduceat(kernel, np.cumsum([0, *map(len, chosen[:-1])]))
         offsets = np.cumsum([0, *(1 + toxic)], dtype=np.int32)
@@ -155,6 +169,19 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, penalty: float) -> np.ndarr
     return point
 
 
+def best_boundary(clean: np.ndarray, toxic: np.ndarray, false_alarms: float) -> float:
+    """The lowest margin, from 0 up, that misjudges the fewest texts, counted as shares of a label.
+
+    At most ``false_alarms`` of the clean texts reach it. The SVM's own boundary is for single
+    sentences, and the worst of a long text's many sentences crosses it more easily.
+    """
+    clean, toxic, step = np.sort(clean), np.sort(toxic), 1e-3
+    lowest = max(np.quantile(clean, 1 - false_alarms, method="lower") + step, 0)
+    choices = np.maximum(clean + step, lowest)
+    missed, passed = (np.searchsorted(each, choices) / len(each) for each in (toxic, clean))
+    return float(choices[np.argmin(missed - passed)])
+
+
 def _distinct_words(texts: pa.Array) -> pa.ListArray:
     sentences = _Sentences(texts)
     each = [np.unique(sentences.words[slice(*run)]) for run in pairwise(sentences.text_bounds)]
@@ -241,7 +268,7 @@ def train_toxicity(
 
     At most ``examples_per_class`` texts of each label are used, chosen by the hash of their id. In
     each of the ``rounds``, up to two vectors of ``landmarks`` numbers are collected for each. At
-    the end the bias is lowered if over ``false_alarms`` of the clean examples would count as toxic.
+    the end the bias is moved to the ``best_boundary`` for the whole texts of the examples.
 
     Null labels and null ids are left out. An id counts once, with its greatest text, and as toxic
     if any of its labels says so. Without examples of both kinds, or without a word that tells them
@@ -267,9 +294,10 @@ def train_toxicity(
             weights = nystrom @ fit_svm(rows, signs, penalty)
             model = replace(model, weights=weights, bias=CLEAN_MARGIN)
 
-        margins = examples.where("NOT toxic").select(in_chunks(model.margins, "double")("text"))
-        excess = np.quantile(margins.toArrow()[0], 1 - false_alarms, method="lower") + 1e-3
-        return replace(model, bias=model.bias - max(excess, 0))
+        judged = examples.select(in_chunks(model.margins, "double")("text"), "toxic").toArrow()
+        margins, toxic = (column.to_numpy() for column in judged.columns)
+        boundary = best_boundary(margins[~toxic], margins[toxic], false_alarms)
+        return replace(model, bias=model.bias - boundary)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -16,7 +16,13 @@ import pytest
 from tellerlake.llm import jobs
 from tellerlake.llm.corpus import read_table
 from tellerlake.llm.string_kernel import GAP_DECAY, MOST_GAPS, Landmarks
-from tellerlake.llm.toxicity import fit_svm, score_toxicity, train_toxicity
+from tellerlake.llm.toxicity import (
+    ToxicityModel,
+    best_boundary,
+    fit_svm,
+    score_toxicity,
+    train_toxicity,
+)
 from tests.building import frame
 from tests.llm.texts import by_id, corpus, prose
 
@@ -50,6 +56,20 @@ def test_the_svm_finds_the_widest_margin():
     assert np.allclose(weights, [1, 0], atol=0.01)
 
 
+@pytest.mark.parametrize(
+    ("clean", "toxic", "expected"),
+    [
+        ([-1.0] * 200, [2.0, 3.0], 0),
+        ([-1.0] * 199 + [0.5], [2.0, 3.0], 0.5),
+        ([-1.0] * 199 + [2.5], [2.0, 3.0], 0),
+        ([-1.0] * 190 + [2.5] * 10, [2.0, 3.0], 2.5),
+    ],
+)
+def test_the_boundary_rises_only_for_fewer_errors_or_the_alarm_limit(clean, toxic, expected):
+    boundary = best_boundary(np.array(clean), np.array(toxic), false_alarms=0.01)
+    assert boundary == pytest.approx(expected, abs=0.01)
+
+
 def test_disguised_insults_are_found_after_training_on_plain_sentences(spark):
     random = Random(1)
 
@@ -70,6 +90,14 @@ def test_disguised_insults_are_found_after_training_on_plain_sentences(spark):
     assert by_id(scored, "predicted") == [1] * len(toxic) + [0] * len(clean)
 
 
+def test_repeating_a_harmless_word_does_not_add_up_to_an_insult(spark):
+    model = ToxicityModel(Landmarks(["nitwit"]), np.array([3.0]), -1.0)
+    assert 1 / 30 < 3 * kernel("outwit", "nitwit") < 1
+    texts = ["outwit", "Outwit, outwit " * 15, "outwit " * 30 + "nitwit"]
+    once, often, toxic = by_id(score_toxicity(corpus(spark, texts), model), "score")
+    assert once == often < 0.5 < toxic
+
+
 def test_long_toxic_examples_do_not_make_ordinary_words_suspect(spark):
     def text(seed: int, words: int) -> str:
         return ". ".join(prose((seed, n), 10) for n in range(words // 10))
@@ -92,11 +120,12 @@ def test_with_nothing_to_learn_all_texts_score_alike(spark, labels, expected):
     assert by_id(score_toxicity(docs, model), "predicted") == [expected] * 3
 
 
-def test_held_out_documents_are_classified_well(spark, data_root):
+def test_held_out_documents_are_classified_well(spark, data_root, record_testsuite_property):
     folder = f"{data_root}/sf0.1"
     scores = jobs.toxicity_scores(spark, folder).toPandas()
     assert len(scores) == 10_000 and scores.score.between(0, 1).all()
     assert (scores.predicted == (scores.score >= 0.5)).all()
     held_out = scores[scores.held_out].merge(read_table(spark, folder, "labels").toPandas())
     rates = held_out.groupby("toxic").predicted.mean()
+    record_testsuite_property("share_called_toxic_by_label", rates.to_dict())
     assert rates[1] > 0.85 and rates[0] < 0.025, rates
