@@ -2,29 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.operators.joins import hot_keys, salted_join
 from tellerlake.sources.scratch import materialize
 
 
-def _close_spellings(spelled: DataFrame) -> DataFrame:
-    """Pairs of spellings that share a pattern, and each repeated spelling paired with itself.
+def _patterns(spelled: DataFrame) -> DataFrame:
+    """A hash of each ``pattern`` of a ``spelling``, in time proportional to the text's length.
 
-    A pattern is a text with one gap, in place of a character or between two. Different texts share
-    one exactly if they are one edit apart, so a crowded block costs no more than its true matches.
+    Characters before the gap are hashed with their place from the start, and those after it with
+    their place from the end. Both sides of every gap are then running XORs.
     """
-    patterns = (
+    # The empty character at the end stands for the gap after the text.
+    characters = (
         spelled.select("spelling", "block", "text")
         .distinct()
-        .selectExpr("*", "explode(sequence(0, 2 * length(text))) AS gap")
         .selectExpr(
-            "xxhash64(block, left(text, gap div 2), substr(text, (gap + 3) div 2)) AS pattern",
             "spelling",
+            "xxhash64(block) AS block",
+            "crc32(text) AS checksum",
+            "length(text) AS length",
+            "regexp_extract_all(text, '(?s).?', 0) AS characters",
         )
-        .hint("merge")
+        .selectExpr("* EXCEPT (characters)", "posexplode(characters) AS (place, character)")
+        .withColumn("leading", F.xxhash64("character", "place"))
+        .withColumn("trailing", F.xxhash64("character", F.col("length") - F.col("place")))
     )
+    text = Window.partitionBy("spelling", "block", "checksum").orderBy("place")
+    earlier = text.rowsBetween(Window.unboundedPreceding, -1)
+    whole = text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    passed = F.coalesce(F.bit_xor("trailing").over(earlier), F.lit(0))
+    sides = {
+        "before": F.coalesce(F.bit_xor("leading").over(earlier), F.lit(0)),
+        "rest": F.bit_xor("trailing").over(whole).bitwiseXOR(passed),
+    }
+    afters = "explode(if(place = length, array(rest), array(rest, rest ^ `trailing`)))"
+    return (
+        characters.withColumns(sides)
+        .withColumn("after", F.expr(afters))
+        .select(F.xxhash64("block", "before", "after").alias("pattern"), "spelling")
+    )
+
+
+def _close_spellings(spelled: DataFrame) -> DataFrame:
+    """Pairs of spellings that share a pattern, and each repeated spelling paired with itself.
+
+    A pattern is a text with one gap, in place of a character or between two. Different texts share
+    one exactly if they are one edit apart, so a crowded block costs no more than its true matches.
+    """
+    patterns = _patterns(spelled).hint("merge")
     sharing = patterns.toDF("pattern", "one").join(patterns.toDF("pattern", "other"), "pattern")
     repeated = spelled.groupBy("spelling").count().where("count > 1")
     return (

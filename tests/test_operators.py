@@ -195,3 +195,11 @@ def test_close_pairs_match_brute_force(unhelpful_spark):
     people = frame(unhelpful_spark, "id int, born int, name string", rows)
     pairs = pairs_within_one_edit(people, "id", "born", "name")
     assert tuples(pairs.selectExpr("a.id AS one", "b.id AS other", "distance")) == expected
+
+
+def test_very_long_texts_are_searched_like_short_ones(spark):
+    long = "".join(f"{n}\n" for n in range(1_000))
+    names = [long, long[:2_000] + "𝄞" + long[2_000:], f"x{long}x", long * 50]
+    people = frame(spark, "id int, born int, name string", [(n, 1, names[n]) for n in range(4)])
+    pairs = pairs_within_one_edit(people, "id", "born", "name")
+    assert tuples(pairs.selectExpr("a.id AS one", "b.id AS other", "distance")) == [(0, 1, 1)]
