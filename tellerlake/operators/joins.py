@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.names import working
-from tellerlake.session import shuffle_partitions
+from tellerlake.session import tasks_for
 
 SAMPLE_RATE = 0.01
 # Pieces are hashed to partitions, so several small ones per partition even out better than one.
@@ -55,7 +55,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .orderBy(F.desc("count"), "key_hash")
     )
     # A hot key has more than one of this many equal pieces, so there are fewer of them than that.
-    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    pieces = PIECES_PER_PARTITION * tasks_for(rows.sparkSession, input_bytes(rows))
     sampled = dict(counts.take(pieces + 1))
     piece = sampled.pop(None, 0) / pieces
     return {key: math.ceil(count / piece) for key, count in sampled.items() if count > piece}

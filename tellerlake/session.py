@@ -29,6 +29,12 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Compressed rows take some twenty times their size once they are sorted or hashed.
+TASK_BYTES = 16 << 20
+SHUFFLED_PER_STORED_BYTE = 4
+# Spark gives a size beyond this for an input that it knows nothing about.
+_UNKNOWN_BYTES = 1 << 60
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,6 +50,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, stored_bytes: int) -> int:
+    """The shuffle partitions for an input of that size: no fewer than the session has."""
+    known = stored_bytes if stored_bytes < _UNKNOWN_BYTES else 0
+    return max(shuffle_partitions(spark), known * SHUFFLED_PER_STORED_BYTE // TASK_BYTES)
+
+
+def small_splits() -> dict[str, str]:
+    """The setting that bounds what one task reads from files."""
+    return {"spark.sql.files.maxPartitionBytes": str(TASK_BYTES)}
+
+
+def small_tasks(spark: SparkSession, stored_bytes: int) -> dict[str, str]:
+    """The settings under which a larger input makes more tasks, rather than larger ones."""
+    partitions = tasks_for(spark, stored_bytes)
+    return small_splits() | {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+
+
 def batched_listing(spark: SparkSession) -> dict[str, str]:
     """The setting that keeps Spark from starting a task for each folder or file that it lists."""
     slots = str(spark.sparkContext.defaultParallelism)

@@ -15,9 +15,10 @@ from tellerlake.sources import catalog
 from tellerlake.sources.files import Notes
 from tellerlake.sources.tables import LOAD
 
-KEYS_PER_BUCKET = 20_000_000
-# Of a load's files, per bucket; the keys are a small part of that.
-MOST_HASHED_BYTES = 64 << 20
+# One task writes a bucket, and holds its keys while it does.
+KEYS_PER_BUCKET = 1_000_000
+# Of a load's files, per bucket. A larger load shuffles about as much as the whole history would.
+MOST_HASHED_BYTES = 4 << 20
 
 SEEN = working("seen_key")
 _SCHEMA = StructType().add(SEEN, "string").add(LOAD, "string")
@@ -32,7 +33,7 @@ class SeenKeys:
     """The keys of earlier loads, in a bucketed catalog table.
 
     A streaming ``dropDuplicates`` would keep an arbitrary record of each load. With the keys in a
-    table the caller picks the record, and the history is scanned in place but never shuffled.
+    table the caller picks the record, and a daily load scans the history but never shuffles it.
     The number of buckets is ``buckets`` at least, and doubles as often as the keys require.
     """
 
@@ -57,12 +58,7 @@ class SeenKeys:
         first = first_per_key(keyed, [SEEN], order)
         if not self.any():
             return first.drop(SEEN)
-        offered = keyed.select(SEEN).distinct().repartition(self.buckets, SEEN)
-        # Hashing a daily load spares sorting the history. A load too large for that is merged.
-        if input_bytes(rows) <= self.buckets * MOST_HASHED_BYTES:
-            offered = offered.hint("shuffle_hash")
-        earlier = self.spark.table(self.name).where(F.col(LOAD) != load)
-        return first.join(earlier.join(offered, SEEN, "left_semi"), SEEN, "left_anti").drop(SEEN)
+        return first.join(self._earlier(keyed.select(SEEN), load), SEEN, "left_anti").drop(SEEN)
 
     def record(self, rows: DataFrame, key: str, load: str) -> None:
         """Remember a load's keys, in place of any that an earlier attempt at it recorded."""
@@ -75,6 +71,16 @@ class SeenKeys:
         self._notes.set(buckets=self.buckets, load=load, earlier=earlier, total=total)
         self._insert(rows.select(_as_seen(key).alias(SEEN)), load)
 
+    def _earlier(self, offered: DataFrame, load: str) -> DataFrame:
+        """Keys of other loads, among them all that are offered again."""
+        earlier = self.spark.table(self.name).where(F.col(LOAD) != load).select(SEEN)
+        # The buckets suit the history, and may be far too few for a large load.
+        if input_bytes(offered) > self.buckets * MOST_HASHED_BYTES:
+            return earlier
+        # Hashing a daily load spares sorting the history.
+        hashed = offered.distinct().repartition(self.buckets, SEEN).hint("shuffle_hash")
+        return earlier.join(hashed, SEEN, "left_semi")
+
     def _folder(self) -> str:
         return f"{self._path}/data-{self.buckets}"
 

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tellerlake.session import batched_listing, preferring
+from tellerlake.operators.joins import input_bytes
+from tellerlake.session import batched_listing, preferring, small_splits, small_tasks
 
 # State that never expires does not belong on the heap.
 STATE_ON_DISK = {
@@ -33,7 +34,8 @@ def drain(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         try:
-            handle(rows, f"load-{number:09d}")
+            with preferring(rows.sparkSession, small_tasks(rows.sparkSession, input_bytes(rows))):
+                handle(rows, f"load-{number:09d}")
         except Exception as failure:
             failures.append(failure)
             raise
@@ -43,7 +45,7 @@ def drain(
     slots = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     writer = stream.writeStream.outputMode(output_mode).trigger(availableNow=True)
     stateful = {} if output_mode == "append" else STATE_ON_DISK | slots
-    with preferring(spark, batched_listing(spark) | stateful):
+    with preferring(spark, batched_listing(spark) | small_splits() | stateful):
         query = writer.foreachBatch(on_batch).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
