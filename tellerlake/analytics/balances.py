@@ -11,9 +11,10 @@ from tellerlake.functions.dates import month_start
 from tellerlake.functions.money import MONEY, is_bookable, is_finite, sum_if, to_cents
 from tellerlake.operators.ordered import Running, running
 from tellerlake.plans import terms
-from tellerlake.sources.scratch import materialize
+from tellerlake.sources.scratch import materialize, materialize_in_small_tasks
 
 DAYS_PER_YEAR = 365
+PERIODS_PER_TASK = 400_000
 
 
 def postings(fact: DataFrame) -> DataFrame:
@@ -55,19 +56,30 @@ def _ledger(fact: DataFrame, accounts: DataFrame, year: int, period: Column) ->
     moves = posted.select(
         "account_id", F.greatest(period, F.lit(eve)).alias("day"), "transaction_type", signed
     )
-    months = F.explode(F.lit([date(year, month, 1) for month in range(1, 13)]))
-    calendar = accounts.where("account_id IS NOT NULL").select(
-        "account_id", "interest_rate", F.lit(True).alias("listed"), months.alias("day")
+    totals = {
+        "credits": sum_if(signed > 0, signed),
+        "debits": sum_if(signed < 0, -signed),
+        "interest": sum_if(terms.is_type("Interest Credit"), signed),
+        "posting_count": F.count(signed),
+    }
+    moved = moves.groupBy("account_id", "day").agg(*[totals[name].alias(name) for name in totals])
+    listed = accounts.where("account_id IS NOT NULL").select(
+        "account_id", "interest_rate", F.lit(True).alias("listed")
     )
+    entries = materialize_in_small_tasks(moved.unionByName(listed, allowMissingColumns=True))
+
+    # An account becomes twelve rows after the shuffle, which Spark cannot tell from its size.
+    months = [date(year, month, 1) for month in range(1, 13)]
+    days = F.when(F.col("listed"), F.lit(months)).otherwise(F.array("day"))
+    periods = entries.select(F.sum(F.size(days))).first()[0] or 0
+    tasks = max(fact.sparkSession.sparkContext.defaultParallelism, periods // PERIODS_PER_TASK + 1)
     so_far = Window.partitionBy("account_id").orderBy("day")
     return (
-        moves.unionByName(calendar, allowMissingColumns=True)
+        entries.repartition(tasks, "account_id")
+        .withColumn("day", F.explode(days))
         .groupBy("account_id", "day")
         .agg(
-            sum_if(signed > 0, signed).alias("credits"),
-            sum_if(signed < 0, -signed).alias("debits"),
-            sum_if(terms.is_type("Interest Credit"), signed).alias("interest"),
-            F.count(signed).alias("posting_count"),
+            *[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in totals],
             F.max("listed").alias("listed"),
             F.max("interest_rate").alias("interest_rate"),
         )

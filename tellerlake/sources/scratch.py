@@ -11,7 +11,8 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake.session import preferring
+from tellerlake.operators.joins import input_bytes
+from tellerlake.session import preferring, small_tasks
 from tellerlake.sources.files import OwnFolder
 
 # Once rows are stored, nothing reads the shuffle files that led to them.
@@ -57,6 +58,12 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return copy
 
 
+def materialize_in_small_tasks(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for plans whose tasks hold all that they read in memory."""
+    with preferring(rows.sparkSession, small_tasks(rows.sparkSession, input_bytes(rows))):
+        return materialize(rows)
+
+
 def discard(*copies: DataFrame) -> None:
     """Free copies that ``materialize`` returned, once nothing will read them again."""
     for copy in copies:
