@@ -19,3 +19,10 @@ def test_interest_is_accrued_in_tasks_that_follow_the_months(books):
     months = balances.interest_accruals(*books)
     assert months.rdd.getNumPartitions() >= 12
     assert tuples(months.groupBy("min_balance").count()) == [(0, 1193), (20, 7)]
+
+
+def test_statements_are_drawn_up_in_tasks_that_follow_the_months(books):
+    months = balances.monthly_statements(*books)
+    assert months.rdd.getNumPartitions() >= 12
+    counted = months.groupBy("closing_balance", "posting_count").count()
+    assert tuples(counted) == [(0, 0, 1193), (20, 0, 6), (20, 2, 1)]
