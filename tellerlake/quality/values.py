@@ -13,6 +13,7 @@ from tellerlake.operators.joins import lookup
 from tellerlake.plans.bank import Bank
 from tellerlake.plans.feeds import FEEDS, Feed
 from tellerlake.quality.outcomes import over_feeds
+from tellerlake.sources.scratch import materialize_in_small_tasks
 
 
 def unreadable_values(bank: Bank) -> DataFrame:
@@ -46,7 +47,8 @@ def column_profile(bank: Bank) -> DataFrame:
 
     value, count, trimmed = F.col("value"), F.col("count"), F.trim("value")
     commonest = F.min(F.when(value.isNotNull(), F.struct(-count, value)))
-    return (
+    # A task holds every distinct value that it has read, and each row brings several new ones.
+    return materialize_in_small_tasks(
         counted.union(listed)
         .groupBy("feed", "column_name")
         .agg(
