@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellerlake.names import working
+from tellerlake.session import preferring
 from tellerlake.sources.files import Notes
 from tellerlake.sources.tables import AppendTable
 
@@ -35,7 +36,10 @@ def fan_out(rows: DataFrame, routes: Sequence[Route], load: str, folder: str) ->
     if notes.get("written") != load:
         number = F.coalesce(*[F.when(route.condition, n) for n, route in enumerate(routes)])
         writer = rows.withColumn(_ROUTE, number).write.option("partitionOverwriteMode", "static")
-        writer.parquet(written, "overwrite", [_ROUTE])
+        # With a file open for each route, a task need not hold its rows to sort them by route.
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(len(routes) + 1)}
+        with preferring(rows.sparkSession, unsorted):
+            writer.parquet(written, "overwrite", [_ROUTE])
         notes.set(written=load)
     for n, route in enumerate(routes):
         schema = StructType([field for field in rows.schema if field.name not in route.omit])
