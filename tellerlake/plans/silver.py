@@ -63,3 +63,17 @@ def judge(
     leading = [*cleaned.columns, *judgement_columns(feed.rules)]
     inherited = [name for name in judged.columns if name not in leading]
     return judged.selectExpr(*map(quoted, leading + inherited))
+
+
+def unknown_parents(feed: Feed, cleaned: DataFrame, parents: Parents) -> list[DataFrame]:
+    """For each parent feed, the keys that records name in vain. Null is one of them."""
+    return [
+        cleaned.select(parent.key).distinct().join(parents(parent), parent.key, "left_anti")
+        for parent in feed.parents.values()
+    ]
+
+
+def judge_with_known_parents(feed: Feed, cleaned: DataFrame, now: datetime) -> DataFrame:
+    """Like ``judge``, for records that name none of the ``unknown_parents``."""
+    flagged = cleaned.withColumns(dict.fromkeys(feed.parents, F.lit(True)))
+    return validate(flagged, feed.rules, day_of(now))

@@ -189,18 +189,28 @@ class PartitionedTable(Table):
             catalog.add_partitions(self.spark, self.name, self.partition_by, written)
         catalog.set_property(self.spark, self.name, REGISTERED, str(self.version()))
 
-    def add(self, rows: DataFrame, load: str, keys: Sequence[str]) -> None:
+    def add(
+        self,
+        rows: DataFrame,
+        load: str,
+        keys: Sequence[str],
+        placed_like: DataFrame | None = None,
+        balance: bool = True,
+    ) -> None:
         """Add a load's rows to their partitions, once, however often the load is tried.
 
-        The stored keys are consulted only after an attempt that did not finish.
+        The stored keys are consulted only after an attempt that did not finish. The partitions are
+        looked for in ``placed_like`` if given, which saves computing costly rows twice. Turn
+        ``balance`` off for rows that have been rebalanced by partition already.
         """
         self.recover()
         if self.notes.get("finished") == load:
             return
         retry = self.notes.get("started") == load
         missing = without(rows, self.only(self.partitions_of(rows)), keys) if retry else rows
-        steps = [partial(self.partitions_of, rows), partial(self._append, missing, started=load)]
-        partitions, _ = side_by_side(self.spark, steps)
+        placed = rows if placed_like is None else placed_like
+        append = partial(self._append, missing, balance or retry, started=load)
+        partitions, _ = side_by_side(self.spark, [partial(self.partitions_of, placed), append])
         self._note_written(partitions)
         self.notes.set(finished=load, finished_at=self.version(), last_added=partitions)
 
@@ -269,13 +279,13 @@ class PartitionedTable(Table):
             nothing = no_rows(self.spark, rows.drop(self.partition_by).schema)
             nothing.write.mode("overwrite").parquet(self._folder(value))
 
-    def _append(self, rows: DataFrame, **noted: Any) -> None:
+    def _append(self, rows: DataFrame, balance: bool = True, **noted: Any) -> None:
         self._create(rows.schema)
         attempt = self.notes.get("attempt", 0) + 1
         self.notes.set(attempt=attempt, **noted)
         # Under a number of its own, a write cannot commit the leftovers of one that was killed.
         own_number = {"mapreduce.job.application.attempt.id": str(attempt)}
-        self._write(self._arranged(rows), "append", own_number)
+        self._write(self._arranged(rows) if balance else rows, "append", own_number)
 
     def _note_written(self, partitions: Collection[str]) -> None:
         self._journal.set(write=self.version() + 1, partitions=sorted(partitions))

@@ -24,7 +24,7 @@ SEEN = working("seen_key")
 _SCHEMA = StructType().add(SEEN, "string").add(LOAD, "string")
 
 
-def _as_seen(key: str) -> Column:
+def as_seen(key: str) -> Column:
     """A key that is never null, since a null-safe join could not use the buckets."""
     return F.coalesce(F.concat(F.col(key), F.lit("=")), F.lit(""))
 
@@ -54,12 +54,19 @@ class SeenKeys:
 
         Both steps go by the same column, so the rows are shuffled only once.
         """
-        keyed = rows.withColumn(SEEN, _as_seen(key))
+        keyed = rows.withColumn(SEEN, as_seen(key))
         first = first_per_key(keyed, [SEEN], order)
         if not self.any():
             return first.drop(SEEN)
         return first.join(self._earlier(keyed.select(SEEN), load), SEEN, "left_anti").drop(SEEN)
 
+    def contested(self, rows: DataFrame, key: str, load: str) -> DataFrame:
+        """The keys, ``as_seen``, of which ``first_unseen`` would drop a row."""
+        keys = rows.select(as_seen(key).alias(SEEN))
+        if self.any():
+            keys = keys.union(self._earlier(keys, load))
+        return keys.groupBy(SEEN).count().where("count > 1").select(SEEN)
+
     def record(self, rows: DataFrame, key: str, load: str) -> None:
         """Remember a load's keys, in place of any that an earlier attempt at it recorded."""
         earlier = self._notes.get("earlier" if self._notes.get("load") == load else "total", 0)
@@ -69,7 +76,7 @@ class SeenKeys:
             self._use(self.buckets << doublings)
             self._insert(kept.where(F.col(LOAD) != load).select(SEEN), "earlier")
         self._notes.set(buckets=self.buckets, load=load, earlier=earlier, total=total)
-        self._insert(rows.select(_as_seen(key).alias(SEEN)), load)
+        self._insert(rows.select(as_seen(key).alias(SEEN)), load)
 
     def _earlier(self, offered: DataFrame, load: str) -> DataFrame:
         """Keys of other loads, among them all that are offered again."""
