@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tellerlake.names import working
 from tellerlake.operators.joins import without
-from tellerlake.session import batched_listing, preferring, side_by_side
+from tellerlake.session import batched_listing, preferring, side_by_side, small_splits
 from tellerlake.sources import catalog
 from tellerlake.sources.files import Notes, OwnFolder
 
@@ -30,6 +30,8 @@ REGISTERED = "tellerlake.registered"
 # A file stream otherwise skips a new file that is over a week older than the newest it has seen.
 ANY_AGE = {"maxFileAge": "3650000d"}
 ANY_FILE = ANY_AGE | {"recursiveFileLookup": "true"}
+# Every record is kept in three layers, and again in each generation.
+COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -306,7 +308,7 @@ class PartitionedTable(Table):
     def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
         # Few rows can still mean many files, which one task would have to open in turn.
         spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
-        with preferring(rows.sparkSession, spread):
+        with preferring(rows.sparkSession, spread | COMPACT_FILES):
             rows.write.options(**options).parquet(self.data, mode, [self.partition_by])
 
 
@@ -319,7 +321,8 @@ class AppendTable(PartitionedTable):
     def append(self, rows: DataFrame, load: str) -> None:
         """Store a load. A load that is tried again takes the place of its earlier attempt."""
         self._create(rows.schema)
-        rows.write.mode("overwrite").parquet(self._folder(load))
+        with preferring(rows.sparkSession, small_splits() | COMPACT_FILES):
+            rows.write.mode("overwrite").parquet(self._folder(load))
 
     def adopt(self, files_in: str, schema: StructType, load: str) -> None:
         """Take over a folder of Parquet files, if there is one, as a load. Safe to repeat."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tellerlake.names import working
 from tellerlake.session import preferring
 from tellerlake.sources.files import Notes
-from tellerlake.sources.tables import AppendTable
+from tellerlake.sources.tables import COMPACT_FILES, AppendTable
 
 _ROUTE = working("route")
 
@@ -38,7 +38,7 @@ def fan_out(rows: DataFrame, routes: Sequence[Route], load: str, folder: str) ->
         writer = rows.withColumn(_ROUTE, number).write.option("partitionOverwriteMode", "static")
         # With a file open for each route, a task need not hold its rows to sort them by route.
         unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(len(routes) + 1)}
-        with preferring(rows.sparkSession, unsorted):
+        with preferring(rows.sparkSession, unsorted | COMPACT_FILES):
             writer.parquet(written, "overwrite", [_ROUTE])
         notes.set(written=load)
     for n, route in enumerate(routes):
