@@ -226,19 +226,28 @@ class PartitionedTable(Table):
         self._note_written(self.partitions())
         self._widen(rows.schema)
 
-    def rewrite(self, partitions: Collection[str], rows: DataFrame) -> None:
+    def rewrite(self, partitions: Collection[str], rows: DataFrame, thinning: bool = False) -> None:
         """Replace some partitions by ``rows``, which may be computed from those very partitions.
 
         The rows are staged first. If the job stops after that, ``recover`` completes the change.
+
+        With ``thinning``, the rows are what a filter leaves of those partitions. They are written
+        once, by the tasks that read them. A stop then leaves each partition either old or new, and
+        the caller must apply the filter again.
         """
         if not partitions:
             return
         self.recover()
+        rewritten = sorted({*self.notes.get("rewritten", ()), *partitions})
+        if thinning:
+            self._note_written(partitions)
+            self.notes.set(rewritten=rewritten, rewrites=self.notes.get("rewrites", 0) + 1)
+            self._overwrite(partitions, rows.where(self.in_partitions(partitions)), balance=False)
+            return
         staging = OwnFolder(self.spark, self.path, "staged")
         staged = f"{staging.path}/data"
         rows.where(self.in_partitions(partitions)).write.parquet(staged)
         self._create(rows.schema)
-        rewritten = sorted({*self.notes.get("rewritten", ()), *partitions})
         self.notes.set(pending=[staged, sorted(partitions)], rewritten=rewritten)
         self.recover()
         staging.remove()
@@ -260,22 +269,30 @@ class PartitionedTable(Table):
             self.notes.set(pending=None, rewrites=self.notes.get("rewrites", 0) + 1)
 
     def _overwrite(
-        self, partitions: Collection[str], rows: DataFrame, filled: Collection[str]
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        filled: Collection[str] = (),
+        balance: bool = True,
     ) -> None:
         """Like ``rewrite`` in a single write. A stop leaves each partition either old or new."""
         self._create(rows.schema)
         self.notes.set(overwriting=sorted(partitions))
-        self._replace(partitions, rows, filled)
+        self._replace(partitions, rows, filled, balance)
         self.notes.set(overwriting=None)
 
     def _replace(
-        self, partitions: Collection[str], rows: DataFrame, filled: Collection[str] = ()
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        filled: Collection[str] = (),
+        balance: bool = True,
     ) -> None:
         """``filled`` names partitions that are known to get rows, which saves looking."""
         # A dynamic overwrite passes over the partitions that have no rows any more.
         if emptied := set(partitions).difference(filled):
             emptied -= set(self.partitions_of(rows))
-        balanced = rows.hint("rebalance", self.partition_by)
+        balanced = rows.hint("rebalance", self.partition_by) if balance else rows
         self._write(balanced, "overwrite", {"partitionOverwriteMode": "dynamic"})
         for value in emptied & self.partitions():
             nothing = no_rows(self.spark, rows.drop(self.partition_by).schema)

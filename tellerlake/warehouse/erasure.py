@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tellerlake.functions.checks import holds
 from tellerlake.names import working
 from tellerlake.operators.joins import lookup
+from tellerlake.operators.sieve import fingerprints, sift
 from tellerlake.plans.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS
-from tellerlake.session import side_by_side
+from tellerlake.session import preferring, side_by_side, small_splits
+from tellerlake.sources.scratch import staged
 from tellerlake.sources.tables import RESTATED, PartitionedTable
 from tellerlake.warehouse import contents
 from tellerlake.warehouse.layout import DIMENSIONS, Warehouse
@@ -37,9 +39,16 @@ def former_customers(warehouse: Warehouse, cutoff: date) -> DataFrame:
 
 
 def _erase_from(
-    erased: DataFrame, table: PartitionedTable, ids: Mapping[str, Column], streamed: bool = False
+    erased: DataFrame,
+    prints: DataFrame,
+    table: PartitionedTable,
+    ids: Mapping[str, Column],
+    streamed: bool = False,
 ) -> None:
-    """Rewrite those partitions of a table in which one of the ``ids`` is among the erased."""
+    """Rewrite those partitions of a table in which one of the ``ids`` is among the erased.
+
+    ``prints`` are the erased ids' fingerprints. Rows that match none are never shuffled.
+    """
 
     def matched(rows: DataFrame, name: str, how: str) -> DataFrame:
         keyed = rows.withColumns({_ID: ids[name], _ROW: F.xxhash64("*")})
@@ -49,9 +58,29 @@ def _erase_from(
     table.recover()
     stored = table.stored()
     names = [name for name in ids if name in stored.columns]
-    if hit := set().union(*(table.partitions_of(matched(stored, n, "left_semi")) for n in names)):
-        kept = reduce(partial(matched, how="left_anti"), names, table.only(hit))
-        table.rewrite(hit, kept.withColumn(RESTATED, F.lit(True)) if streamed else kept)
+    sifted = partial(sift, values=[ids[name] for name in names], prints=prints)
+    with staged(table.spark, sifted(stored)[0]) as suspects:
+        found = (table.partitions_of(matched(suspects, name, "left_semi")) for name in names)
+        if hit := set().union(*found):
+            cleared = reduce(partial(matched, how="left_anti"), names, suspects)
+            _, others = sifted(table.only(hit))
+            kept = others.unionByName(cleared.hint("rebalance", table.partition_by))
+            kept = kept.withColumn(RESTATED, F.lit(True)) if streamed else kept
+            table.rewrite(hit, kept, thinning=True)
+
+
+def _erase_everywhere(house: Warehouse, erased: DataFrame, prints: DataFrame) -> None:
+    erase, published = partial(_erase_from, erased, prints), {name: F.col(name) for name in IDS}
+    gold = [house.fact, *(house.dimension(feed) for feed in PERSONAL_FEEDS if feed in DIMENSIONS)]
+    steps = [partial(erase, table, published) for table in gold]
+    for feed in PERSONAL_FEEDS:
+        ids = {name: feed.cleaned[name] for name in IDS if name in feed.columns}
+        others = [house.bronze(feed), house.quarantine(feed), house.undecided(feed)]
+        others += [house.clean(feed)] if feed is CUSTOMERS else []
+        steps += [partial(erase, table, ids) for table in others]
+        steps.append(partial(erase, house.accepted(feed), ids, streamed=True))
+    with preferring(house.spark, small_splits()):
+        side_by_side(house.spark, steps)
 
 
 def erase_former_customers(run: Run, cutoff: date) -> None:
@@ -67,16 +96,9 @@ def erase_former_customers(run: Run, cutoff: date) -> None:
     due = former_customers(house, cutoff)
     listed.replace(due.union(listed.read()) if listed.exists() else due)
 
-    erase, published = partial(_erase_from, listed.read()), {name: F.col(name) for name in IDS}
-    gold = [house.fact, *(house.dimension(feed) for feed in PERSONAL_FEEDS if feed in DIMENSIONS)]
-    steps = [partial(erase, table, published) for table in gold]
-    for feed in PERSONAL_FEEDS:
-        ids = {name: feed.cleaned[name] for name in IDS if name in feed.columns}
-        others = [house.bronze(feed), house.quarantine(feed), house.undecided(feed)]
-        others += [house.clean(feed)] if feed is CUSTOMERS else []
-        steps += [partial(erase, table, ids) for table in others]
-        steps.append(partial(erase, house.accepted(feed), ids, streamed=True))
-    side_by_side(house.spark, steps)
+    erased = listed.read()
+    with staged(house.spark, fingerprints(*map(erased.select, IDS))) as prints:
+        _erase_everywhere(house, erased, prints)
     listed.clear()
     refresh_kpis(house)
     # The copy that the refresh has just left still has the erased accounts' flows.
