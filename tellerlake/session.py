@@ -31,6 +31,7 @@ SETTINGS = {
 
 # Compressed rows take some twenty times their size once they are sorted or hashed.
 TASK_BYTES = 16 << 20
+FILES_PER_TASK = 64
 SHUFFLED_PER_STORED_BYTE = 4
 # Spark gives a size beyond this for an input that it knows nothing about.
 _UNKNOWN_BYTES = 1 << 60
@@ -57,8 +58,11 @@ def tasks_for(spark: SparkSession, stored_bytes: int) -> int:
 
 
 def small_splits() -> dict[str, str]:
-    """The setting that bounds what one task reads from files."""
-    return {"spark.sql.files.maxPartitionBytes": str(TASK_BYTES)}
+    """The settings that bound what one task reads, yet let it read many small files."""
+    return {
+        "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
+        "spark.sql.files.openCostInBytes": str(TASK_BYTES // FILES_PER_TASK),
+    }
 
 
 def small_tasks(spark: SparkSession, stored_bytes: int) -> dict[str, str]:

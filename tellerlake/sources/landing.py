@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tellerlake.names import WORKING_PREFIX
+from tellerlake.session import batched_listing, preferring
 from tellerlake.sources.extract import PROVENANCE
 from tellerlake.sources.files import Files
 from tellerlake.sources.tables import ANY_FILE, LOAD, AppendTable, no_rows
@@ -202,7 +203,9 @@ class LandingFolder:
         Files(spark, self.folder).make_folder(self.folder)
         wanted = "*" if self.escaped_names else f"{{{','.join(self.patterns)}}}"
         reader = spark.readStream.options(**ANY_FILE, maxFilesPerTrigger=MOST_FILES_PER_LOAD)
-        return reader.text(self.folder, lineSep="\n", pathGlobFilter=wanted).selectExpr(
+        with preferring(spark, batched_listing(spark)):
+            lines = reader.text(self.folder, lineSep="\n", pathGlobFilter=wanted)
+        return lines.selectExpr(
             "value",
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS offset",

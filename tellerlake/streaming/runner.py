@@ -45,13 +45,15 @@ def drain(
     slots = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     writer = stream.writeStream.outputMode(output_mode).trigger(availableNow=True)
     stateful = {} if output_mode == "append" else STATE_ON_DISK | slots
-    with preferring(spark, batched_listing(spark) | small_splits() | stateful):
-        query = writer.foreachBatch(on_batch).start(checkpointLocation=checkpoint)
-    try:
-        query.awaitTermination()
-    except StreamingQueryException:
-        if failures:
-            raise failures[0] from None
-        raise
-    finally:
-        query.stop()
+    # The query copies the session when it starts, but files are listed and split in the original.
+    with preferring(spark, batched_listing(spark) | small_splits()):
+        with preferring(spark, stateful):
+            query = writer.foreachBatch(on_batch).start(checkpointLocation=checkpoint)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            if failures:
+                raise failures[0] from None
+            raise
+        finally:
+            query.stop()
