@@ -14,7 +14,7 @@ from tellerlake.sources.scratch import staged
 from tellerlake.sources.tables import PartitionedTable
 from tellerlake.streaming.runner import drain
 
-PIECE, _KEY, _OLDEST, _HOMES = map(working, ("piece", "key", "oldest", "homes"))
+PIECE, _HASH, _KEY, _OLDEST, _HOMES = map(working, ("piece", "key_hash", "key", "oldest", "homes"))
 
 
 class KeyedTable(PartitionedTable):
@@ -65,7 +65,8 @@ class KeyedTable(PartitionedTable):
             rows, in_losing = winners.drop(_HOMES), self.in_partitions(losing)
             self._note_written(gaining)
             if losing:
-                survivors = without(self.only(losing), rows, self.keys)
+                replacing = winners.where(F.isnotnull(_HOMES))
+                survivors = without(self.only(losing), replacing, self.keys)
                 self._overwrite(losing, survivors.unionByName(rows.where(in_losing), True), gaining)
             if set(gaining).difference(losing):
                 self._append(rows.where(~in_losing))
@@ -75,19 +76,21 @@ class KeyedTable(PartitionedTable):
 
         Only a stop in mid-write can leave a key in two partitions.
         """
-        key, order = F.struct(*self.keys), F.struct(*self.sequence)
         stored = self.stored() if self._keys_move else self.only(self.partitions_of(changes))
+        as_stored = [F.col(name).try_cast(stored.schema[name].dataType) for name in self.keys]
+        # Spark sorts quickly by a leading number, whereas it compares structs field by field.
+        key = {_HASH: F.hash(*as_stored), _KEY: F.struct(*self.keys)}
+        changes, order = changes.withColumns(key), F.struct(*self.sequence)
         rivals = (
-            stored.withColumn(_KEY, key)
-            .join(changes.select(key.alias(_KEY)).distinct(), _KEY, "left_semi")
-            .groupBy(_KEY)
+            stored.withColumns(key)
+            .join(changes.select(*key).distinct(), list(key), "left_semi")
+            .groupBy(*key)
             .agg(F.min(order), F.collect_set(F.col(self.partition_by).cast("string")))
-            .toDF(_KEY, _OLDEST, _HOMES)
+            .toDF(*key, _OLDEST, _HOMES)
         )
-        latest = last_per_key(changes.withColumn(_KEY, key), [_KEY], self.sequence)
-        compared = latest.join(rivals, _KEY, "left")
+        compared = last_per_key(changes, list(key), self.sequence).join(rivals, list(key), "left")
         winners = compared.where(F.isnull(_OLDEST) | (order > F.col(_OLDEST)))
-        return self._placed(winners.drop(_KEY, _OLDEST), F.array_min(_HOMES))
+        return self._placed(winners.drop(*key, _OLDEST), F.array_min(_HOMES))
 
     def _placed(self, rows: DataFrame, *home: Column) -> DataFrame:
         if self.partition_by != PIECE:
