@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.names import working
+from tellerlake.session import preferring, small_splits
 from tellerlake.sources.files import Files
 from tellerlake.sources.scratch import scratch_folder
 from tellerlake.sources.tables import ANY_FILE, no_rows
@@ -37,7 +38,9 @@ class Deliveries:
         self._folder = scratch_folder(self._spark, "deliveries")
         self._numbers = iter(range(len(cuts) + 1))
         numbered = rows.withColumn(_DELIVERY, _delivery_number(F.col("ingestion_date"), cuts))
-        numbered.write.partitionBy(_DELIVERY).parquet(f"{self._folder}/held")
+        # Each task sorts what it has read by delivery.
+        with preferring(self._spark, small_splits()):
+            numbered.write.partitionBy(_DELIVERY).parquet(f"{self._folder}/held")
 
     def __iter__(self) -> Iterator[DataFrame]:
         return self
