@@ -38,8 +38,9 @@ class Deliveries:
         self._folder = scratch_folder(self._spark, "deliveries")
         self._numbers = iter(range(len(cuts) + 1))
         numbered = rows.withColumn(_DELIVERY, _delivery_number(F.col("ingestion_date"), cuts))
-        # Each task sorts what it has read by delivery.
-        with preferring(self._spark, small_splits()):
+        # With a file open for each delivery, a task need not hold its rows to sort them.
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(len(cuts) + 2)}
+        with preferring(self._spark, unsorted | small_splits()):
             numbered.write.partitionBy(_DELIVERY).parquet(f"{self._folder}/held")
 
     def __iter__(self) -> Iterator[DataFrame]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrameWriter
+
 from tellerlake import session
 from tellerlake.plans.feeds import TRANSACTIONS
 from tellerlake.sources.extract import MID_YEAR
@@ -18,3 +20,18 @@ def test_a_long_history_makes_many_tasks(spark, tmp_path, monkeypatch):
     assert most_tasks(spark, lambda: made.extend(Deliveries(rows, [MID_YEAR]))) > 20
     drain(made[-1], str(tmp_path), lambda new, _: tasks.append(new.rdd.getNumPartitions()))
     assert sum(tasks) > 20
+
+
+def test_each_delivery_has_its_own_open_file(spark, tmp_path, monkeypatch):
+    def watched(writer, *how):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        parquet(writer, *how)
+
+    open_files, counts, parquet = [], [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    arrival = "timestamp(if(id % 3 = 0, '2024-08-01', '2024-06-01'))"
+    rows = raw_records(spark, TRANSACTIONS, range(9), ingestion_date=arrival)
+    for stream in Deliveries(rows, [MID_YEAR]):
+        drain(stream, str(tmp_path), lambda new, _: counts.append(new.count()))
+    assert counts == [6, 3]
+    assert min(open_files) > len(counts)
