@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -58,9 +58,14 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return copy
 
 
+def tasks_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block in which work on these rows takes more tasks as they grow, not larger ones."""
+    return preferring(rows.sparkSession, small_tasks(rows.sparkSession, input_bytes(rows)))
+
+
 def materialize_in_small_tasks(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for plans whose tasks hold all that they read in memory."""
-    with preferring(rows.sparkSession, small_tasks(rows.sparkSession, input_bytes(rows))):
+    with tasks_sized_for(rows):
         return materialize(rows)
 
 
