@@ -85,9 +85,11 @@ def reload_fact_dates(run: Run, first: date, last: date, loaded_at: datetime | N
         clean = house.accepted(feed).read().where(wanted)
         return clean.unionByName(late.withColumn(UNRELEASED, F.lit(True)), allowMissingColumns=True)
 
-    enriched = gold.with_account_details(complete(TRANSACTIONS), complete(ACCOUNTS))
     days = [str(first + timedelta(days=day)) for day in range((last - first).days + 1)]
-    house.fact.rewrite(days, gold.fact_transactions(enriched, loaded_at or run.now, [UNRELEASED]))
+    with tasks_sized_for(house.accepted(TRANSACTIONS).stored()):
+        enriched = gold.with_account_details(complete(TRANSACTIONS), complete(ACCOUNTS))
+        rows = gold.fact_transactions(enriched, loaded_at or run.now, [UNRELEASED])
+        house.fact.rewrite(days, rows)
 
 
 def recover_corrections(bank: Bank, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from tellerlake import session
@@ -10,6 +12,7 @@ from tellerlake.sources.extract import MID_YEAR, YEAR_END
 from tellerlake.warehouse import repairs
 from tellerlake.warehouse.layout import Warehouse
 from tellerlake.warehouse.run import Run
+from tests.building import tuples
 from tests.scale.records import raw_records
 from tests.scale.watching import most_tasks
 
@@ -38,3 +41,10 @@ def test_a_large_quarantine_is_released_in_many_tasks(spark, later_run):
     assert most_tasks(spark, lambda: repairs.release_quarantined(later_run)) > 20
     assert later_run.warehouse.clean(TRANSACTIONS).read().count() == 8_000
     assert later_run.warehouse.quarantine(TRANSACTIONS).read().count() == 4_000
+
+
+def test_many_transactions_are_reloaded_in_many_tasks(spark, later_run):
+    first, last = date(2024, 6, 1), date(2024, 8, 1)
+    assert most_tasks(spark, lambda: repairs.reload_fact_dates(later_run, first, last)) > 20
+    by_date = later_run.warehouse.fact.read().groupBy("transaction_date").count()
+    assert tuples(by_date) == [(first, 4_000), (last, 4_000)]
