@@ -20,6 +20,11 @@ class Files:
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
+    def mounted(self, path: str) -> str | None:
+        """The path by which any program can open the file, unless it lies in a remote store."""
+        uri = self._system.makeQualified(self._path(path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

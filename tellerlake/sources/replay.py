@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import re
+import os
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
+from datetime import datetime
 from itertools import batched
-from urllib.parse import quote
+from pathlib import Path
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tellerlake.names import working
@@ -22,6 +23,10 @@ MOVING_THREADS = 16
 MOVES_AT_ONCE = 10_000
 
 _DELIVERY = working("delivery")
+# A row of an archive is a whole file, and Spark would read thousands of rows at a time.
+_FEW_FILES_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
+# From the encoding of web forms to that of paths, and then the marks that would mislead Spark.
+_RESPELLED = {r"\+": "%20", r"\*": "%2A", "%7E": "~", r"^\.|\.(?!csv$)": "%2E", "^_|_$": "%5F"}
 
 
 def _delivery_number(arrival: Column, cuts: Sequence[datetime]) -> Column:
@@ -62,43 +67,70 @@ class Landings:
     """Archived CSV files, put back under ``folder`` in deliveries split by ``landed_at``.
 
     A file lands as ``<feed>/<landing time>/<percent-encoded name>`` with its modification time.
-    Executors write the contents; only names and times are handled here.
+    In a mounted folder the executors do all of that. In any other store they write the contents,
+    and names and times are set from here.
     """
 
     def __init__(self, archive: DataFrame, cuts: Sequence[datetime]):
         scratch = scratch_folder(archive.sparkSession, "landings")
         self.folder, self._held = f"{scratch}/landing", f"{scratch}/held"
         self._files = Files(archive.sparkSession, scratch)
-        self._archive = archive.withColumns(
-            {
-                "slot": F.sha2("file_name", 256),
-                "delivery": _delivery_number(F.col("landed_at"), cuts),
-            }
+        self._archive = archive.select(
+            _delivery_number(F.col("landed_at"), cuts).alias(_DELIVERY),
+            F.concat_ws("/", _escaped("feed"), _stamp(), _escaped("file_name")).alias("place"),
+            F.unix_millis("modified_at").alias("modified"),
+            # Each file is ended with a line feed when it is written.
+            F.regexp_replace("content", "\n\\z", "").alias("text"),
         )
-        # The text writer ends each value with a line feed of its own.
-        contents = self._archive.select("slot", F.regexp_replace("content", "\n\\z", ""))
-        tasks = archive.sparkSession.sparkContext.defaultParallelism
-        if contents.rdd.getNumPartitions() < tasks:
-            contents = contents.repartition(tasks, "slot")
-        contents.write.partitionBy("slot").text(self._held, compression="none")
 
     def land(self, delivery: int) -> None:
-        due = self._archive.where(F.col("delivery") == delivery).select(
-            "slot", "feed", "file_name", F.unix_micros("landed_at"), F.unix_millis("modified_at")
-        )
+        due = self._archive.where(F.col(_DELIVERY) == delivery)
+        with preferring(due.sparkSession, small_splits() | _FEW_FILES_AT_ONCE):
+            if mounted := self._files.mounted(self.folder):
+                _write_in_place(due, mounted)
+            else:
+                self._write_and_move(due, f"{self._held}/{delivery}")
+
+    def _write_and_move(self, due: DataFrame, held: str) -> None:
+        def move(slot: str, place: str, modified: int) -> None:
+            (written,) = self._files.matches(f"{held}/slot={slot}/part-*")
+            self._files.set_modified(written, modified)
+            self._files.move(written, f"{self.folder}/{place}")
+
+        due = due.withColumn("slot", F.sha2("place", 256))
+        contents, names = due.select("slot", "text"), due.select("slot", "place", "modified")
+        tasks = due.sparkSession.sparkContext.defaultParallelism
+        if contents.rdd.getNumPartitions() < tasks:
+            contents = contents.repartition(tasks, "slot")
+        contents.write.partitionBy("slot").text(held, compression="none")
         with ThreadPoolExecutor(MOVING_THREADS) as pool:
-            for files in batched(due.toLocalIterator(), MOVES_AT_ONCE):
-                list(pool.map(self._move, *zip(*files)))
+            for files in batched(names.toLocalIterator(), MOVES_AT_ONCE):
+                list(pool.map(move, *zip(*files)))
+
+
+def _write_in_place(due: DataFrame, folder: str) -> None:
+    def write(file: Row) -> None:
+        path = Path(folder, file.place)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        # Spark skips hidden files, so a task that is stopped or repeated shows no part of one.
+        draft = path.with_name(f".{uuid4().hex}.draft")
+        draft.write_bytes(file.text + b"\n")
+        os.utime(draft, ns=(file.modified * 1_000_000,) * 2)
+        draft.replace(path)
+
+    due.select("place", "modified", F.col("text").cast("binary")).foreach(write)
+
 
-    def _move(self, slot: str, feed: str, name: str, landed: int, modified: int) -> None:
-        stamp = datetime(1970, 1, 1) + timedelta(microseconds=landed)
-        path = f"{self.folder}/{_escaped(feed)}/{stamp:%Y%m%dT%H%M%S%f}/{_escaped(name)}"
-        (written,) = self._files.matches(f"{self._held}/slot={slot}/part-*")
-        self._files.set_modified(written, modified)
-        self._files.move(written, path)
+def _stamp() -> Column:
+    """The landing time in UTC, whatever the session's zone, spelled so that it sorts."""
+    since_epoch = "unix_micros(landed_at) * INTERVAL '0.000001' SECOND"
+    utc = F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_epoch}")
+    return F.to_csv(F.struct(utc), {"timestampNTZFormat": "yyyyMMdd'T'HHmmssSSSSSS"})
 
 
-def _escaped(name: str) -> str:
+def _escaped(column: str) -> Column:
     """A name that any file system accepts, and Spark takes for neither hidden nor compressed."""
-    misleading = r"^[._]|\.(?!csv$)|_$"
-    return re.sub(misleading, lambda mark: f"%{ord(mark[0]):X}", quote(name, safe=""))
+    name = F.url_encode(column)
+    for pattern, spelling in _RESPELLED.items():
+        name = F.regexp_replace(name, pattern, spelling)
+    return name
