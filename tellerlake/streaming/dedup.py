@@ -58,7 +58,9 @@ class SeenKeys:
         first = first_per_key(keyed, [SEEN], order)
         if not self.any():
             return first.drop(SEEN)
-        return first.join(self._earlier(keyed.select(SEEN), load), SEEN, "left_anti").drop(SEEN)
+        # Keys compress so well that Spark, going by their files, would broadcast many millions.
+        earlier = self._earlier(keyed.select(SEEN), load).hint("merge")
+        return first.join(earlier, SEEN, "left_anti").drop(SEEN)
 
     def contested(self, rows: DataFrame, key: str, load: str) -> DataFrame:
         """The keys, ``as_seen``, of which ``first_unseen`` would drop a row."""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tellerlake.sources.scratch import materialize
+from tellerlake.streaming import dedup
 from tellerlake.streaming.dedup import SeenKeys
 from tellerlake.warehouse.layout import Warehouse
 from tests.building import plan_of
@@ -25,3 +28,14 @@ def test_a_large_load_does_not_go_through_a_small_historys_bucket(unhelpful_spar
     fresh = seen.first_unseen(rows, "k", ["id"], "2")
     assert "REPARTITION_BY_NUM" not in plan_of(fresh)
     assert tuple(fresh.selectExpr("count(*)", "min(id)").first()) == (59_990, 10)
+
+
+@pytest.mark.parametrize("hashed_bytes", [0, 1 << 30], ids=["large load", "daily load"])
+def test_a_history_in_small_files_is_not_broadcast(spark, tmp_path, monkeypatch, hashed_bytes):
+    monkeypatch.setattr(dedup, "MOST_HASHED_BYTES", hashed_bytes)
+    seen = no_keys(spark, tmp_path)
+    rows = materialize(spark.range(3_000).selectExpr("id", "string(nullif(id % 2000, 0)) AS k"))
+    seen.record(rows.where("id < 1000"), "k", "1")
+    fresh = seen.first_unseen(rows.where("id >= 1000"), "k", ["id"], "2")
+    assert sorted(row.id for row in fresh.collect()) == list(range(1_000, 2_000))
+    assert "Broadcast" not in plan_of(fresh)
