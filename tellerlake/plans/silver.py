@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.dates import day_of
 from tellerlake.functions.parsing import or_fail
 from tellerlake.functions.text import quoted
+from tellerlake.names import working
 from tellerlake.operators.joins import flag_known
 from tellerlake.operators.validation import judgement_columns, validate
 from tellerlake.plans.feeds import Feed
@@ -18,6 +19,8 @@ from tellerlake.plans.feeds import Feed
 # Gives a parent feed's clean keys, each once, with any columns that its children should inherit.
 Parents = Callable[[Feed], DataFrame]
 
+_KNOWN = working("known")
+
 
 def with_known_columns(feed: Feed, raw: DataFrame) -> DataFrame:
     """Add as nulls the feed's columns that no file has brought yet."""
@@ -66,11 +69,19 @@ def judge(
 
 
 def unknown_parents(feed: Feed, cleaned: DataFrame, parents: Parents) -> list[DataFrame]:
-    """For each parent feed, the keys that records name in vain. Null is one of them."""
-    return [
-        cleaned.select(parent.key).distinct().join(parents(parent), parent.key, "left_anti")
-        for parent in feed.parents.values()
-    ]
+    """For each parent feed, the keys that records name in vain. Null is one of them.
+
+    The keys of both sides are grouped. In an anti-join, Spark could give every task all the
+    parents, or one task all the children of a hot parent.
+    """
+
+    def unknown(parent: Feed) -> DataFrame:
+        named = cleaned.select(parent.key, F.lit(False).alias(_KNOWN))
+        known = parents(parent).select(parent.key, F.lit(True).alias(_KNOWN)).dropna()
+        keys = named.union(known).groupBy(parent.key).agg(F.max(_KNOWN).alias(_KNOWN))
+        return keys.where(~F.col(_KNOWN)).select(parent.key)
+
+    return [unknown(parent) for parent in feed.parents.values()]
 
 
 def judge_with_known_parents(feed: Feed, cleaned: DataFrame, now: datetime) -> DataFrame:
