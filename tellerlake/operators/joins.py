@@ -15,6 +15,8 @@ from tellerlake.session import tasks_for
 SAMPLE_RATE = 0.01
 # Pieces are hashed to partitions, so several small ones per partition even out better than one.
 PIECES_PER_PARTITION = 4
+# A key can take as little as a byte in a file, but takes over a hundred in a hash table.
+MOST_BROADCAST_KEYS = 1_000_000
 
 _SALT, _TAKEN = working("salt"), working("taken")
 
@@ -41,6 +43,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table._jdf.queryExecution().optimizedPlan()) <= limit
 
 
+def too_many_to_broadcast(keys: DataFrame) -> bool:
+    """Whether stored, distinct keys are more than a task should hold, whatever their files' size.
+
+    Files with fewer bytes than that many keys are not worth a count.
+    """
+    return input_bytes(keys) > MOST_BROADCAST_KEYS and keys.count() > MOST_BROADCAST_KEYS
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys too frequent for one task, with how many pieces each needs.
 
@@ -115,17 +125,20 @@ def lookup(
     spread_by: str,
     skewed_like: DataFrame | None = None,
     no_larger_than: DataFrame | None = None,
+    shuffle: bool = False,
 ) -> DataFrame:
     """Join many rows to a table: by broadcast if its size allows, otherwise with hot keys salted.
 
     ``spread_by`` is a column that varies among the rows of a key, such as their id. Hot keys are
     looked for in ``skewed_like`` if given, which saves computing costly rows twice. The size is
-    judged by ``no_larger_than`` if given, such as the rows that the table was picked from. Null
-    keys match nothing.
+    judged by ``no_larger_than`` if given, such as the rows that the table was picked from. With
+    ``shuffle`` the table is not broadcast, however small it looks. Null keys match nothing.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    if fits_broadcast(table if no_larger_than is None else no_larger_than):
+    if shuffle:
+        table = table.hint("merge")
+    elif fits_broadcast(table if no_larger_than is None else no_larger_than):
         return rows.join(F.broadcast(table), list(keys), how)
     if rows.isStreaming and skewed_like is None:
         raise ValueError("A stream cannot be sampled: give skewed_like, or join batch by batch")

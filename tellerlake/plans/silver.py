@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -45,15 +45,17 @@ def judge(
     parents: Parents,
     now: datetime,
     raw: Mapping[Feed, DataFrame] | None = None,
+    numerous: Collection[Feed] = (),
 ) -> DataFrame:
     """Check cleaned records against their parents and the feed's rules.
 
     ``raw`` only helps to plan the joins. The feed's raw records are a cheap place to look for hot
-    parents, and a parent's raw records bound the size of its clean ones.
+    parents, and a parent's raw records bound the size of its clean ones. Parents that are listed
+    as ``numerous`` are never broadcast.
     """
     rows, raw = cleaned, raw or {}
     for flag, parent in feed.parents.items():
-        key, known, advice = parent.key, parents(parent), {}
+        key, known, advice = parent.key, parents(parent), {"shuffle": parent in numerous}
         if feed in raw:
             advice["skewed_like"] = raw[feed].select(feed.cleaned[key].alias(key))
         if parent in raw:
